@@ -22,7 +22,9 @@ def climb_to_roots(nodes: DataFrame, key: str, parent: str, sums: Sequence[str]
     """
     # `above` is the ancestor exactly `stride` steps up; it turns null, and `root` is set, once the root is in reach.
     settled = F.count("root")
-    state, progress = stage_measured(_first_step(stage(nodes.select(key, parent, *sums)), key, parent, sums), settled=settled)
+    state, progress = stage_measured(
+        _first_step(stage(nodes.select(key, parent, *sums)), key, parent, sums), settled=settled
+    )
     stride, settled_before = 1, 0
     while settled_before < progress["settled"] < progress["rows"]:
         settled_before = progress["settled"]
@@ -58,7 +60,10 @@ def _double_stride(state: DataFrame, key: str, sums: Sequence[str], stride: int)
     return (
         union_by_name([moved, handed_up])
         .groupBy(key)
-        .agg(*[F.max(name).alias(name) for name in ("above", "root", "depth")], *[F.sum(name).alias(name) for name in sums])
+        .agg(
+            *[F.max(name).alias(name) for name in ("above", "root", "depth")],
+            *[F.sum(name).alias(name) for name in sums],
+        )
     )
 
 
@@ -131,4 +136,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lesser neighbours to the least of them."""
     least_below = links.groupBy("node").agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return lookup_join(links, least_below, ["node"]).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    return (
+        lookup_join(links, least_below, ["node"]).select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    )

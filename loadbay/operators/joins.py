@@ -153,7 +153,9 @@ def outer_join_all(frames: Sequence[DataFrame], key: str) -> DataFrame:
     keyed = [frame.filter(column(key).isNotNull()) for frame in frames]
 
     def product(factors: Column) -> Column:
-        return F.aggregate(factors, F.lit(1).cast("bigint"), lambda so_far, factor: so_far * F.greatest(factor, F.lit(1)))
+        return F.aggregate(
+            factors, F.lit(1).cast("bigint"), lambda so_far, factor: so_far * F.greatest(factor, F.lit(1))
+        )
 
     is_hot = product(F.col("_sizes")) > most_rows
     blocks = F.transform("_sizes", lambda size: F.greatest(F.ceil(size / block_rows), F.lit(1)))
@@ -174,9 +176,13 @@ def outer_join_all(frames: Sequence[DataFrame], key: str) -> DataFrame:
         block = F.pmod(F.xxhash64(*map(column, frame.columns)), length)
         own_cells = F.filter(all_cells, lambda cell: (F.floor(cell / stride) % length).eqNullSafe(block))
         hot_grids = grids.filter(F.col("_blocks").isNotNull()).select(key, "_blocks")
-        return lookup_join(frame, hot_grids, [key], stored=True).withColumn("_cell", F.explode(own_cells)).drop("_blocks")
+        return (
+            lookup_join(frame, hot_grids, [key], stored=True).withColumn("_cell", F.explode(own_cells)).drop("_blocks")
+        )
 
-    joined = grids.select(key, "_sizes", F.explode(all_cells).alias("_cell"))
+    # The number of tasks is fixed, because adaptive execution would size them by the rows before they multiply.
+    cells = grids.select(key, "_sizes", F.explode(all_cells).alias("_cell"))
+    joined = cells.repartition(shuffle_width(cells.sparkSession), key, "_cell")
     for axis, frame in enumerate(keyed):
         # Nulls stand in for a frame that lacks the key, but not for a block that no row happened to fall into.
         joined = (

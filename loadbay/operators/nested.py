@@ -12,7 +12,11 @@ from loadbay.functions.names import column, quoted
 
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:

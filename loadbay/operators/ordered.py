@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -113,7 +114,9 @@ def along(
     window = Window.partitionBy(*map(column, keys), SLICE).orderBy(*ordering)
     result = rows.withColumns({name: output.within_slice(window) for name, output in outputs.items()})
     if not was_cut:
-        return result.withColumns({name: output.combine(F.col(name), F.lit(None)) for name, output in outputs.items()}).drop(SLICE)
+        return result.withColumns(
+            {name: output.combine(F.col(name), F.lit(None)) for name, output in outputs.items()}
+        ).drop(SLICE)
 
     carried = {name: f"_carried_{name}" for name in outputs}
     slices_of_key = Window.partitionBy("_cut_key").orderBy("_cut_slice")
@@ -122,7 +125,10 @@ def along(
         .groupBy(_key(keys).alias("_cut_key"), F.col(SLICE).alias("_cut_slice"))
         .agg(*[output.summarize(F.struct(*ordering)).alias(carried[name]) for name, output in outputs.items()])
         .withColumns(
-            {carried[name]: output.across_slices(F.col(carried[name]), slices_of_key) for name, output in outputs.items()}
+            {
+                carried[name]: output.across_slices(F.col(carried[name]), slices_of_key)
+                for name, output in outputs.items()
+            }
         )
     )
     # Each cut adds at most two summaries, and the number of cuts follows the shuffle width, not the data.
@@ -145,27 +151,33 @@ def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored:
         df, measured = stage_measured(df)
         row_count = measured["rows"]
 
-    position = F.struct(_key(keys).alias("key"), F.struct(*map(column, order)).alias("order"))
-    cut_count, cuts = _sample_cuts(df, position, row_count)
-    if not cut_count:
+    position = F.struct(F.xxhash64(_key(keys)).alias("_key_hash"), *map(column, order))
+    cuts = _sample_cuts(df, position, row_count)
+    if cuts is None:
         return df.withColumn(SLICE, F.lit(0)), False
 
-    # A binary search for the number of cuts at or before the row.
-    strides = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
+    # A binary search for the number of cuts at or before the row, with one projection per step.
+    rows = df.withColumns(
+        {_IN_CUT_KEY: position["_key_hash"].isin(cuts.key_hashes), "_position": position, SLICE: F.lit(0)}
     )
-    before, after = (F.get(cuts, F.col(SLICE) + shift)["key"].eqNullSafe(_key(keys)) for shift in (-1, 0))
-    return df.withColumn(SLICE, cuts_passed).withColumn(_IN_CUT_KEY, before | after), True
+    for bit in reversed(range(cuts.number.bit_length())):
+        further = F.col(SLICE) + (1 << bit)
+        passed = F.col(_IN_CUT_KEY) & (F.get(cuts.positions, further - 1) <= F.col("_position"))
+        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    return rows.drop("_position"), True
 
 
 def _key(keys: Sequence[str]) -> Column:
     return F.struct(*map(column, keys)) if keys else F.lit(0)
 
 
-def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> tuple[int, Column | None]:
+class _Cuts(NamedTuple):
+    number: int
+    key_hashes: list[int]
+    positions: Column
+
+
+def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> _Cuts | None:
     """The positions at which to cut, as a sorted literal array, so that a re-run task cuts at the same rows.
 
     The sample holds about `_SAMPLES_PER_SLICE` rows per slice, whatever the size of the table.
@@ -173,19 +185,19 @@ def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> tuple[int,
     spark = df.sparkSession
     slice_rows = max(HOT_KEY_ROWS.of(spark), row_count // (_SLICES_PER_TASK * shuffle_width(spark)))
     if row_count <= slice_rows:
-        return 0, None
+        return None
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = df.select(position.alias("position")).sample(samples_per_slice / slice_rows, seed=0)
-    cut_count, cuts_json = (
-        sample.groupBy("position.key")
+    number, key_hashes, as_json = (
+        sample.groupBy("position._key_hash")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         .select(F.explode(F.filter("positions", lambda _, index: (index + 1) % samples_per_slice == 0)).alias("cut"))
-        .agg(F.count("*"), F.to_json(F.collect_list("cut"), _EXACT_JSON))
+        .agg(F.count("*"), F.collect_set("cut._key_hash"), F.to_json(F.collect_list("cut"), _EXACT_JSON))
         .first()
     )
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
-    return cut_count, F.sort_array(cuts)
+    positions = F.from_json(F.lit(as_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
+    return _Cuts(number, key_hashes, F.sort_array(positions)) if number else None
 
 
 def with_recent_values(

@@ -42,7 +42,9 @@ def distinct_versions(feed: DataFrame, *values: str | Column) -> DataFrame:
     return latest(dated(feed).select("id", *VERSION_RANK, *values), VERSION_KEY, ["export_id"])
 
 
-def version_history(versions: DataFrame, key: str = "id", time: str = "updated_at", *, stored: bool = False) -> DataFrame:
+def version_history(
+    versions: DataFrame, key: str = "id", time: str = "updated_at", *, stored: bool = False
+) -> DataFrame:
     """Add `version_no`, the range from `valid_from` up to `valid_to`, and `is_current` to distinct versions."""
     ranged = along(versions, [key], [time], stored=stored, version_no=row_number(), valid_to=following(column(time)))
     return ranged.withColumns(
@@ -94,8 +96,12 @@ def drop_superseded(log: DataFrame, version: Sequence[str], prefer: Sequence[str
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletions that turn `old` into `new`, with both rows as the structs `old` and `new`."""
     paired = old.select(key, F.struct("*").alias("old")).join(new.select(key, F.struct("*").alias("new")), key, "full")
-    differing = F.concat_ws(",", *[F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared])
-    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(differing != "", "update")
+    differing = F.concat_ws(
+        ",", *[F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared]
+    )
+    change = (
+        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").when(differing != "", "update")
+    )
     return (
         paired.withColumn("change_type", change)
         .filter(F.col("change_type").isNotNull())

@@ -63,7 +63,7 @@ def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's top parent and depth, and the accounts and recognized revenue below it; null on or below a loop."""
+    """Each account's top parent and depth, and the accounts and recognized revenue below it; null behind a loop."""
     accounts, revenue = read_tables(spark, data_dir, "accounts", "planned_revenue")
     own = or_zero(F.col("recognized_revenue"))
     nodes = accounts.join(recognized_revenue(revenue), "account_id", "left").withColumns(

@@ -2,16 +2,20 @@
 
 from loadbay.plans.fragments_sql import CURRENT_PROJECTS, UNSOLVED, current, total
 
-_RECOGNIZED = f"(SELECT {total('amount')} FROM planned_revenue WHERE account_id = accounts.account_id AND isrecognized = 'T')"
+_RECOGNIZED = f"""(
+    SELECT {total("amount")} FROM planned_revenue WHERE account_id = accounts.account_id AND isrecognized = 'T'
+)"""
 
 ACCOUNT_OVERVIEW = f"""
     WITH organizations AS {current("organization_export")},
-    tickets AS (SELECT account_id, status FROM {current("ticket_export")} JOIN organizations ON organizations.id = organization_id),
+    tickets AS (SELECT account_id, status FROM {current("ticket_export")} JOIN organizations
+        ON organizations.id = organization_id),
     projects AS (FROM {CURRENT_PROJECTS} WHERE status IN ('Queue', 'Active', 'Completed'))
     SELECT account_id, segment,
            (SELECT count(*) FROM organizations WHERE account_id = accounts.account_id) AS organization_count,
            (SELECT count(*) FROM tickets WHERE account_id = accounts.account_id) AS ticket_count,
-           (SELECT count(*) FROM tickets WHERE account_id = accounts.account_id AND status IN {UNSOLVED}) AS unsolved_count,
+           (SELECT count(*) FROM tickets WHERE account_id = accounts.account_id
+               AND status IN {UNSOLVED}) AS unsolved_count,
            (SELECT count(*) FROM projects WHERE customer_id = account_id::VARCHAR) AS project_count,
            (SELECT {total("deal_amount")} FROM projects WHERE customer_id = account_id::VARCHAR) AS deal_amount,
            {_RECOGNIZED} AS recognized_revenue

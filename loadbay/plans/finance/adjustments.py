@@ -78,13 +78,17 @@ def file_verdicts(parsed: DataFrame, accounts: DataFrame, *file_columns: str) ->
             F.sum(F.when(is_good & F.col("known").isNull(), lines).otherwise(0)).alias("unknown_lines"),
         )
     )
-    return counts.withColumn("outcome", F.when(F.col("bad_lines") + F.col("repeated_accounts") > 0, FAILED).otherwise(SUCCEEDED))
+    return counts.withColumn(
+        "outcome", F.when(F.col("bad_lines") + F.col("repeated_accounts") > 0, FAILED).otherwise(SUCCEEDED)
+    )
 
 
 def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The typed lines of the files that succeeded."""
     rejected = verdicts.filter(F.col("outcome") == FAILED).select("file_name")
-    return lookup_join(parsed.filter("is_data"), rejected, ["file_name"], "left_anti").drop("is_data", "problem", "line_text")
+    return lookup_join(parsed.filter("is_data"), rejected, ["file_name"], "left_anti").drop(
+        "is_data", "problem", "line_text"
+    )
 
 
 def adjusted_accounts(accounts: DataFrame, applied: DataFrame) -> DataFrame:
@@ -112,21 +116,31 @@ def apply_adjustment_files(
     accounts, applied = warehouse.snapshot(dimension), warehouse.log("applied_adjustments")
     with RunLog(warehouse).job("apply_adjustments", run) as job:
         with job.step("read") as step:
-            parsed, measured = stage_measured(parse_lines(_in_turn(read_lines(warehouse.spark, ready_folder), receipts)))
+            parsed, measured = stage_measured(
+                parse_lines(_in_turn(read_lines(warehouse.spark, ready_folder), receipts))
+            )
             verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path"))
             step.rows = measured["rows"]
         with job.step("stage") as step:
-            step.rows = warehouse.snapshot("staged_adjustments").reload(accepted_lines(parsed, verdicts).drop("file_path"))
+            step.rows = warehouse.snapshot("staged_adjustments").reload(
+                accepted_lines(parsed, verdicts).drop("file_path")
+            )
             staged = warehouse.read("staged_adjustments")
         with job.step("report") as step:
-            step.rows = warehouse.snapshot("rejected_adjustment_files").replace(verdicts.filter(F.col("outcome") == FAILED))
+            step.rows = warehouse.snapshot("rejected_adjustment_files").replace(
+                verdicts.filter(F.col("outcome") == FAILED)
+            )
             lines_per_account = staged.groupBy("account_id").agg(F.count("*").alias("line_count"))
-            warehouse.snapshot("unknown_accounts").replace(lines_per_account.join(accounts.read(), "account_id", "left_anti"))
+            warehouse.snapshot("unknown_accounts").replace(
+                lines_per_account.join(accounts.read(), "account_id", "left_anti")
+            )
         with job.step("update") as step:
             applied.create(staged.schema)
             content = F.struct("file_name", *HEADER)
             seen = applied.read().select(content.alias("content"))
-            job.rows = applied.append(staged.join(seen, content == F.col("content"), "left_anti"), unique_name(f"run{run.id}"))
+            job.rows = applied.append(
+                staged.join(seen, content == F.col("content"), "left_anti"), unique_name(f"run{run.id}")
+            )
             step.rows = accounts.replace(adjusted_accounts(accounts.read(), applied.read()))
         with job.step("archive") as step:
             step.rows = archive_files(verdicts)
@@ -147,7 +161,9 @@ def adjustment_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.snapshot("header_differences").replace(header_differences(lines))
     warehouse.snapshot("typed_lines").replace(data.filter(is_good).select(*place, *HEADER))
     warehouse.snapshot("quarantine").replace(data.filter(~is_good).select(*place, "line_text", "problem"))
-    return warehouse.read("typed_lines").unionByName(warehouse.read("quarantine").drop("line_text"), allowMissingColumns=True)
+    return warehouse.read("typed_lines").unionByName(
+        warehouse.read("quarantine").drop("line_text"), allowMissingColumns=True
+    )
 
 
 def account_adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +172,9 @@ def account_adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = stage(parse_lines(lines))
     as_text = F.create_map(*[part for name in ADJUSTABLE for part in (F.lit(name), F.col(name).cast("string"))])
     originals = accounts.select("account_id", as_text.alias("original"))
-    applied = lookup_join(accepted_lines(parsed, file_verdicts(parsed, accounts)), originals, ["account_id"], "inner", stored=True)
+    applied = lookup_join(
+        accepted_lines(parsed, file_verdicts(parsed, accounts)), originals, ["account_id"], "inner", stored=True
+    )
     line = ["account_id", "file_name", "dropped_at"]
     cells = (
         applied.select("line_id", *line, "original", F.explode(as_text).alias("column_name", "new_value"))

@@ -15,11 +15,13 @@ TYPED_LINES = f"""
     ), judged AS (
         SELECT *, CASE WHEN NOT regexp_matches(line_text, '{_LINE}') THEN 'shape'
                        WHEN NOT regexp_full_match(coalesce(cells[1], ''), '[0-9]{{1,18}}([.]0)?') THEN 'account_id'
-                       WHEN NOT regexp_full_match(cells[4], '-?[0-9]{{1,16}}([.][0-9]{{1,2}})?') THEN 'balance' END AS problem,
+                       WHEN NOT regexp_full_match(cells[4],
+                           '-?[0-9]{{1,16}}([.][0-9]{{1,2}})?') THEN 'balance' END AS problem,
                CASE WHEN problem IS NULL THEN cells END AS good
         FROM cut
     ), typed AS (
-        SELECT line_id, file_name, line_no, {utc("dropped_at")} AS dropped_at, string_split(good[1], '.')[1]::BIGINT AS account_id,
+        SELECT line_id, file_name, line_no, {utc("dropped_at")} AS dropped_at,
+               string_split(good[1], '.')[1]::BIGINT AS account_id,
                good[2] AS segment, good[3] AS owner, good[4]::DECIMAL(18, 2) AS balance, good[5] AS note, problem
         FROM judged
     ), accepted AS (
@@ -35,7 +37,8 @@ ADJUSTMENT_CSV_INGEST = f"WITH {TYPED_LINES} SELECT * EXCLUDE (dropped_at) FROM
 def _changes(name: str) -> str:
     return f"""
         SELECT line_id, '{name}' AS column_name, account_id, file_name, dropped_at,
-               coalesce(lag(accepted.{name}) OVER (PARTITION BY account_id ORDER BY dropped_at, line_id), accounts.{name})::VARCHAR
+               coalesce(lag(accepted.{name}) OVER (PARTITION BY account_id ORDER BY dropped_at, line_id),
+                   accounts.{name})::VARCHAR
                    AS old_value,
                accepted.{name}::VARCHAR AS new_value
         FROM accepted JOIN accounts USING (account_id) WHERE accepted.{name} IS NOT NULL

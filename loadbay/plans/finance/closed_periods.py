@@ -49,9 +49,14 @@ def load_closed_period_revenue(
     with log.job("reload_revenue", run) as job:
         with job.step("periods") as step:
             chosen = choose_closed_periods(revenue, periods, as_of)
-            step.rows, step.message = len(chosen), f"periods {chosen}" if chosen else "no closed period; loading all rows"
+            step.rows, step.message = (
+                len(chosen),
+                f"periods {chosen}" if chosen else "no closed period; loading all rows",
+            )
         with job.step("load") as step:
-            job.rows = step.rows = target.reload(stamp_load(semi_join_or_all(revenue, "postingperiod", chosen), run.now))
+            job.rows = step.rows = target.reload(
+                stamp_load(semi_join_or_all(revenue, "postingperiod", chosen), run.now)
+            )
     return target.read()
 
 
@@ -59,7 +64,9 @@ def closed_period_revenue_load(spark: SparkSession, data_dir: str, as_of: date =
     """The revenue lines of the last two periods that were closed on `as_of`."""
     warehouse, run = Warehouse.scratch(spark, "revenue"), Run(1, utc(as_of.year, as_of.month, as_of.day))
     revenue, periods = read_tables(spark, data_dir, "planned_revenue", "accounting_periods")
-    return load_closed_period_revenue(revenue, periods, warehouse.snapshot("closed_revenue"), as_of, RunLog(warehouse), run)
+    return load_closed_period_revenue(
+        revenue, periods, warehouse.snapshot("closed_revenue"), as_of, RunLog(warehouse), run
+    )
 
 
 def closed_period_backfill(

@@ -11,6 +11,7 @@ from loadbay.functions.money import exact_sum, or_zero, total
 from loadbay.functions.times import clock_kind, clock_reading, month_end, to_epoch, to_utc, utc_date
 from loadbay.operators.graphs import ancestor_pairs
 from loadbay.operators.joins import lookup_join
+from loadbay.operators.ordered import along, running_sum
 from loadbay.plans.finance.closed_periods import posting_periods
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.publishing import refresh_materialized
@@ -19,6 +20,8 @@ from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, read_tables
 
 FINANCE_ZONE = "America/New_York"
+LAST_CLOSED_MONTH = date(2024, 6, 1)
+MOVEMENTS = ("new", "returning", "expansion", "contraction", "churn")
 
 
 def refresh_revenue_feed(
@@ -76,7 +79,7 @@ def revenue_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_revenue_movement(spark: SparkSession, data_dir: str, last_month: date = date(2024, 6, 1)) -> DataFrame:
+def account_revenue_movement(spark: SparkSession, data_dir: str, last_month: date = LAST_CLOSED_MONTH) -> DataFrame:
     """Each account's changes in monthly revenue, as new, returning, expansion, contraction or churn.
 
     Only months with revenue are kept, at most one row per calendar month in the window; a gap after one is churn.
@@ -94,7 +97,9 @@ def account_revenue_movement(spark: SparkSession, data_dir: str, last_month: dat
         .withColumns(
             {
                 "is_first": F.lag(month).over(in_order).isNull(),
-                "before": or_zero(F.when(F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(earned).over(in_order))),
+                "before": or_zero(
+                    F.when(F.lag(month).over(in_order) == F.add_months(month, -1), F.lag(earned).over(in_order))
+                ),
                 "goes_on": F.lead(month).over(in_order).eqNullSafe(F.add_months(month, 1)),
             }
         )
@@ -114,11 +119,34 @@ def account_revenue_movement(spark: SparkSession, data_dir: str, last_month: dat
     )
 
 
+def revenue_monthly_bridge(spark: SparkSession, data_dir: str, last_month: date = LAST_CLOSED_MONTH) -> DataFrame:
+    """For each month with a change: how recurring revenue got from its opening to its closing total.
+
+    `net_retention` is the share of the opening total that the same accounts bring in this month.
+    """
+    change = F.col("amount") - F.col("previous_amount")
+    months = account_revenue_movement(spark, data_dir, last_month).groupBy("revenue_month").agg(
+        *[total(F.when(F.col("movement") == movement, change)).alias(f"{movement}_amount") for movement in MOVEMENTS],
+        total(change).alias("change"),
+    )
+    opening = or_zero(F.col("closing_amount") - F.col("change"))
+    retained = opening + F.col("expansion_amount") + F.col("contraction_amount") + F.col("churn_amount")
+    return along(months, [], ["revenue_month"], closing_amount=running_sum(F.col("change"))).select(
+        "revenue_month",
+        opening.alias("opening_amount"),
+        *[f"{movement}_amount" for movement in MOVEMENTS],
+        "closing_amount",
+        F.try_divide(retained.cast("double"), opening.cast("double")).alias("net_retention"),
+    )
+
+
 def revenue_times_to_utc(spark: SparkSession, data_dir: str, zone: str = FINANCE_ZONE) -> DataFrame:
     """Each line's local change time as an instant, flagged where daylight saving skips or doubles it."""
     reading = F.col("reading")
     instant = to_utc(reading, zone)
-    lines = read_table(spark, data_dir, "planned_revenue").select("id", clock_reading(F.col("lastmodified")).alias("reading"))
+    lines = read_table(spark, data_dir, "planned_revenue").select(
+        "id", clock_reading(F.col("lastmodified")).alias("reading")
+    )
     return lines.select(
         "id",
         clock_kind(reading, zone).alias("kind"),

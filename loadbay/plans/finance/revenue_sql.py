@@ -28,7 +28,8 @@ ACCOUNT_REVENUE_MOVEMENT = """
         FROM planned_revenue JOIN accounting_periods period ON period.id = postingperiod
         WHERE account_id IS NOT NULL AND isposting = 'T' AND startdate IS NOT NULL GROUP BY ALL
     ), calendar AS (
-        SELECT account_id, unnest(generate_series(min(revenue_month), DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS revenue_month
+        SELECT account_id,
+               unnest(generate_series(min(revenue_month), DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS revenue_month
         FROM earned GROUP BY account_id
     ), months AS (
         SELECT account_id, revenue_month, greatest(coalesce(amount, 0), 0)::DECIMAL(38, 2) AS amount
@@ -40,10 +41,29 @@ ACCOUNT_REVENUE_MOVEMENT = """
     )
     SELECT account_id, revenue_month, amount, previous_amount,
            CASE WHEN amount = 0 THEN 'churn' WHEN previous_amount = 0 AND best_before > 0 THEN 'returning'
-                WHEN previous_amount = 0 THEN 'new' WHEN amount > previous_amount THEN 'expansion' ELSE 'contraction' END AS movement
+                WHEN previous_amount = 0 THEN 'new' WHEN amount > previous_amount THEN 'expansion'
+                    ELSE 'contraction' END AS movement
     FROM compared WHERE amount <> previous_amount
 """
 
+_MOVED = ", ".join(
+    total("amount - previous_amount", f"movement = '{movement}'") + f" AS {movement}_amount"
+    for movement in ("new", "returning", "expansion", "contraction", "churn")
+)
+
+REVENUE_MONTHLY_BRIDGE = f"""
+    WITH movements AS MATERIALIZED ({ACCOUNT_REVENUE_MOVEMENT}), months AS (
+        SELECT revenue_month,
+               (SELECT {total("amount - previous_amount")} FROM movements
+                   WHERE revenue_month < this.revenue_month) AS opening_amount,
+               {_MOVED},
+               (SELECT sum(amount - previous_amount) FROM movements
+                   WHERE revenue_month <= this.revenue_month) AS closing_amount
+        FROM movements this GROUP BY revenue_month
+    )
+    SELECT *, (closing_amount - new_amount - returning_amount) / nullif(opening_amount, 0) AS net_retention FROM months
+"""
+
 # New York is four or five hours behind UTC; a reading is valid under each offset that converts back to it.
 REVENUE_TIMES_TO_UTC = r"""
     WITH readings AS (
@@ -58,6 +78,7 @@ REVENUE_TIMES_TO_UTC = r"""
     SELECT id, CASE WHEN reading IS NULL THEN 'unreadable' WHEN in_summer AND in_winter THEN 'doubled'
                     WHEN in_summer OR in_winter THEN 'plain' ELSE 'skipped' END AS kind,
            reading + to_hours(CASE WHEN in_summer THEN 4 ELSE 5 END) AS modified_at,
-           epoch(modified_at)::BIGINT AS modified_epoch, last_day(reading) AS local_month_end, last_day(modified_at) AS utc_month_end
+           epoch(modified_at)::BIGINT AS modified_epoch, last_day(reading) AS local_month_end,
+           last_day(modified_at) AS utc_month_end
     FROM tried
 """

@@ -23,7 +23,8 @@ def dated(feed: str) -> str:
 
 def current(feed: str) -> str:
     """Each record's latest row."""
-    return f"(FROM {dated(feed)} QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, export_id DESC) = 1)"
+    newest_first = "PARTITION BY id ORDER BY updated_at DESC, export_id DESC"
+    return f"(FROM {dated(feed)} QUALIFY row_number() OVER ({newest_first}) = 1)"
 
 
 def last_deliveries(rows: str) -> str:

@@ -31,7 +31,9 @@ def organization_change_history(spark: SparkSession, data_dir: str) -> DataFrame
 def organization_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's active users, and the agents among them, as ascending lists of ids."""
     users = current_version(read_table(spark, data_dir, "user_export"), "organization_id", "role", "active")
-    members = exclude_value(users, "active", False).dropna(subset="organization_id").select("organization_id", "id", "role")
+    members = (
+        exclude_value(users, "active", False).dropna(subset="organization_id").select("organization_id", "id", "role")
+    )
     lists = {"member_ids": F.col("id"), "agent_ids": F.when(F.col("role") == "agent", F.col("id"))}
     return group_concat(members, ["organization_id"], ["id"], lists, member_count=F.lit(1)).select(
         "organization_id", "member_count", *lists
@@ -63,7 +65,7 @@ def duplicate_user_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_snapshot_diff(spark: SparkSession, data_dir: str, copied_at: datetime = FIRST_LOAD_AT) -> DataFrame:
-    """The inserts, updates and deletions that would bring a copy of the active users, made at `copied_at`, up to date."""
+    """The inserts, updates and deletions that a copy of the active users, made at `copied_at`, now needs."""
     feed, compared = read_table(spark, data_dir, "user_export"), ["email", "name", "organization_id", "role", "tags"]
     copy, source = (
         exclude_value(current_version(rows, "active", *compared), "active", False)

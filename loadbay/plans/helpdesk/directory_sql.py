@@ -14,7 +14,8 @@ ORGANIZATION_CHANGE_HISTORY = f"""
                   - row_number() OVER (PARTITION BY id, name, account_id, plan, region ORDER BY updated_at) AS spell
         FROM states
     )
-    SELECT id, min(updated_at) AS valid_from, lead(min(updated_at)) OVER (PARTITION BY id ORDER BY min(updated_at)) AS valid_to,
+    SELECT id, min(updated_at) AS valid_from,
+           lead(min(updated_at)) OVER (PARTITION BY id ORDER BY min(updated_at)) AS valid_to,
            name, account_id, plan, region, count(*) AS version_count
     FROM numbered GROUP BY id, spell, name, account_id, plan, region
 """
@@ -48,7 +49,8 @@ _DIFFERING = ", ".join(
 
 USER_SNAPSHOT_DIFF = f"""
     WITH early AS (FROM user_export WHERE {utc("synced_at")} < {FIRST_LOAD_AT})
-    SELECT id, CASE WHEN stale.export_id IS NULL THEN 'insert' WHEN fresh.export_id IS NULL THEN 'delete' ELSE 'update' END
+    SELECT id, CASE WHEN stale.export_id IS NULL THEN 'insert' WHEN fresh.export_id IS NULL THEN 'delete'
+           ELSE 'update' END
                AS change_type,
            CASE WHEN change_type = 'update' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns,
            stale.export_id AS old_export_id, fresh.export_id AS new_export_id

@@ -25,7 +25,9 @@ def ticket_followup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "ticket_export")
     tickets = stage(current_version(feed, "status", "followup_ids", F.col(PARENT).alias("parent_id")))
     closed = tickets.filter(F.col("status") == "closed")
-    listed = closed.select("id", F.explode(F.array_compact("followup_ids")).alias("followup_id"), F.lit(1).alias("listed"))
+    listed = closed.select(
+        "id", F.explode(F.array_compact("followup_ids")).alias("followup_id"), F.lit(1).alias("listed")
+    )
     children = tickets.filter(F.col("parent_id") != F.col("id")).select(
         F.col("parent_id").alias("id"), F.col("id").alias("followup_id"), F.lit(0).alias("listed")
     )

@@ -6,7 +6,8 @@ _TICKETS = f"(SELECT id, status, followup_ids, via.source.from_.ticket_id AS par
 
 FOLLOWUP_CHAIN_ROOTS = f"""
     WITH RECURSIVE tickets AS MATERIALIZED {_TICKETS}, chains AS (
-        SELECT id, id AS root_id, 0 AS depth FROM tickets WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM tickets)
+        SELECT id, id AS root_id, 0 AS depth FROM tickets WHERE parent_id IS NULL
+               OR parent_id NOT IN (SELECT id FROM tickets)
         UNION ALL SELECT tickets.id, root_id, depth + 1 FROM chains JOIN tickets ON parent_id = chains.id
     )
     SELECT id, root_id, depth, chain_size
@@ -15,8 +16,10 @@ FOLLOWUP_CHAIN_ROOTS = f"""
 
 TICKET_FOLLOWUP_REPAIR = f"""
     WITH tickets AS {_TICKETS}, lists AS (
-        SELECT id, list_distinct(coalesce(followup_ids, [])) AS listed, list_sort(list_distinct(list_concat(listed, children))) AS whole
-        FROM tickets JOIN (SELECT parent_id AS id, list(id) AS children FROM tickets WHERE parent_id <> id GROUP BY parent_id) USING (id)
+        SELECT id, list_distinct(coalesce(followup_ids, [])) AS listed,
+               list_sort(list_distinct(list_concat(listed, children))) AS whole
+        FROM tickets JOIN (SELECT parent_id AS id, list(id) AS children FROM tickets WHERE parent_id <> id
+            GROUP BY parent_id) USING (id)
         WHERE status = 'closed'
     )
     SELECT id, array_to_string(whole, ',') AS followup_ids, len(listed)::INT AS listed_count,

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import quoted
-from loadbay.operators.joins import union_by_name
-from loadbay.operators.nested import json_records, with_json
+from loadbay.operators.nested import explode_with_parent, json_records, with_json
+from loadbay.operators.versions import current_version
+from loadbay.plans.helpdesk.ticket_rows import UNSOLVED
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
-from loadbay.sources.listings import LISTING, cursor_listings
+from loadbay.sources.listings import LISTING, cursor_listings, own_array
 from loadbay.sources.schemas import CURSOR_RECORDS
-from loadbay.staging import stage, stage_measured
+from loadbay.staging import stage_measured
+
+LIST_ENTITIES = ("groups", "group_memberships", "organization_fields", "organization_memberships")
 
 # Record keys that are reserved words in SQL, and the columns that hold them.
 COLUMN_NAMES = {"default": "is_default", "deleted": "is_deleted", "key": "field_key", "type": "field_type"}
@@ -53,13 +59,15 @@ def reload_list(warehouse: Warehouse, pages: DataFrame, entity: str, run: Run) -
             listings = cursor_listings(own_pages, [entity])
             trusted, measured = stage_measured(listings.trusted(own_pages).select("body"))
             step.rows = measured["rows"]
-        with job.step("report incomplete listings") as step:
-            step.rows = warehouse.snapshot(f"{entity}_incomplete_listings").replace(listings.incomplete())
-        with job.step("report undeclared keys") as step:
-            keys = undeclared_keys(trusted, entity, CURSOR_RECORDS[entity])
-            step.rows = warehouse.snapshot(f"{entity}_undeclared_keys").replace(keys)
-        with job.step("load") as step:
-            job.rows = step.rows = warehouse.snapshot(entity).reload(entity_rows(trusted, entity))
+        keys = undeclared_keys(trusted, entity, CURSOR_RECORDS[entity])
+        steps = {
+            "report listings": partial(
+                warehouse.snapshot(f"{entity}_incomplete_listings").replace, listings.incomplete
+            ),
+            "report keys": partial(warehouse.snapshot(f"{entity}_undeclared_keys").replace, keys),
+            "load": partial(warehouse.snapshot(entity).reload, entity_rows(trusted, entity)),
+        }
+        job.rows = job.steps_at_once(steps)["load"]
     return warehouse.read(entity)
 
 
@@ -87,17 +95,61 @@ def organization_memberships_full_load(spark: SparkSession, data_dir: str) -> Da
     return _reloaded(spark, data_dir, "organization_memberships")
 
 
-def cursor_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def _record_ids(pages: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """The listing, `page_id` and `id` of every record on the pages."""
+    kept = [*LISTING, "page_id"]
+    parsed = with_json(
+        pages, "page", F.col("body"), ", ".join(f"{entity} array<struct<id bigint>>" for entity in entities)
+    )
+    return explode_with_parent(parsed, kept, own_array("page", entities), "record").select(*kept, "record.id")
+
+
+def cursor_listing_audit(spark: SparkSession, data_dir: str, entities: Sequence[str] = LIST_ENTITIES) -> DataFrame:
     """Per listing: whether its cursor chain is complete, what it holds, and how many landed rows play no part in it."""
     pages = read_table(spark, data_dir, "api_pages")
-    listings = cursor_listings(pages, list(CURSOR_RECORDS))
-    visited = stage(pages.join(listings.visited.select("page_id"), "page_id", "left_semi").select(*LISTING, "body"))
-    records = union_by_name(
-        [json_records(visited.filter(F.col("entity") == entity), entity, "id bigint", LISTING) for entity in CURSOR_RECORDS]
+    listings = cursor_listings(pages, entities)
+    contents = (
+        _record_ids(pages.join(listings.visited, "page_id", "left_semi"), entities)
+        .groupBy(*LISTING)
+        .agg(F.count("*").alias("record_count"), F.count_distinct("id").alias("distinct_ids"))
     )
-    contents = records.groupBy(*LISTING).agg(F.count("*").alias("record_count"), F.count_distinct("id").alias("distinct_ids"))
     return (
         listings.outcomes.join(contents, LISTING, "left")
         .fillna(0, ["record_count", "distinct_ids"])
         .select(*LISTING, "outcome", "pages_read", "record_count", "distinct_ids", "stray_pages", "unusable_rows")
     )
+
+
+def repeated_list_records(spark: SparkSession, data_dir: str, entities: Sequence[str] = LIST_ENTITIES) -> DataFrame:
+    """The records that a full reload stores more than once, which would double rows in any join on their id."""
+    pages = read_table(spark, data_dir, "api_pages")
+    return (
+        _record_ids(cursor_listings(pages, entities).trusted(pages), entities)
+        .dropna(subset="id")
+        .groupBy("entity", "id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("page_id").alias("first_page_id"),
+            F.max("page_id").alias("last_page_id"),
+        )
+        .filter(F.col("copies") > 1)
+    )
+
+
+def ticket_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unsolved tickets per group and assignee, and whether the reloaded memberships put that agent in that group."""
+    tickets = current_version(read_table(spark, data_dir, "ticket_export"), "status", "group_id", "assignee_id")
+    pair = ["group_id", "assignee_id"]
+    members = (
+        group_memberships_full_load(spark, data_dir)
+        .select("group_id", F.col("user_id").alias("assignee_id"))
+        .distinct()
+    )
+    return (
+        tickets.filter(F.col("status").isin(*UNSOLVED))
+        .dropna(subset=pair)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("ticket_count"), F.min("updated_at").alias("oldest_change"))
+        .join(members.withColumn("is_member", F.lit(True)), pair, "left")
+        .fillna({"is_member": False})
+    )

@@ -1,6 +1,6 @@
 """The results of `list_loads` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import served_json
+from loadbay.plans.fragments_sql import UNSOLVED, current, served_json
 
 _WALKED = f"""
     WITH RECURSIVE attempts AS (
@@ -21,17 +21,20 @@ _WALKED = f"""
     ), visited AS (FROM pages JOIN walk USING (page_id) LEFT JOIN links USING (page_id)),
     outcomes AS (
         SELECT entity, listing_id, count(*) AS pages_read,
-               CASE WHEN NOT bool_and(has_more) THEN 'complete' WHEN count(next_id) = count(*) THEN 'loop' END AS outcome
+               CASE WHEN NOT bool_and(has_more) THEN 'complete'
+                   WHEN count(next_id) = count(*) THEN 'loop' END AS outcome
         FROM visited GROUP BY ALL
     ), records AS (
-        FROM (SELECT entity, listing_id, unnest(page->entity->'$[*]') AS record FROM visited) WHERE json_type(record) <> 'NULL'
+        FROM (SELECT entity, listing_id, page_id, unnest(page->entity->'$[*]') AS record FROM visited)
+        WHERE json_type(record) <> 'NULL'
     )
 """
 
 
 def _reloaded(entity: str, columns: str) -> str:
     return f"""{_WALKED}
-        SELECT (record->>'id')::BIGINT AS id, {columns}, record->>'created_at' AS created_at, record->>'updated_at' AS updated_at
+        SELECT (record->>'id')::BIGINT AS id, {columns}, record->>'created_at' AS created_at,
+               record->>'updated_at' AS updated_at
         FROM records JOIN outcomes USING (entity, listing_id) WHERE entity = '{entity}' AND outcome = 'complete'
     """
 
@@ -41,9 +44,12 @@ _USER = "(record->>'user_id')::BIGINT AS user_id"
 
 GROUPS_FULL_LOAD = _reloaded(
     "groups",
-    f"record->>'name' AS name, record->>'description' AS description, {_IS_DEFAULT}, (record->>'deleted')::BOOLEAN AS is_deleted",
+    f"""record->>'name' AS name, record->>'description' AS description, {_IS_DEFAULT},
+        (record->>'deleted')::BOOLEAN AS is_deleted""",
+)
+GROUP_MEMBERSHIPS_FULL_LOAD = _reloaded(
+    "group_memberships", f"{_USER}, (record->>'group_id')::BIGINT AS group_id, {_IS_DEFAULT}"
 )
-GROUP_MEMBERSHIPS_FULL_LOAD = _reloaded("group_memberships", f"{_USER}, (record->>'group_id')::BIGINT AS group_id, {_IS_DEFAULT}")
 ORGANIZATION_MEMBERSHIPS_FULL_LOAD = _reloaded(
     "organization_memberships", f"{_USER}, (record->>'organization_id')::BIGINT AS organization_id, {_IS_DEFAULT}"
 )
@@ -66,3 +72,18 @@ CURSOR_LISTING_AUDIT = f"""{_WALKED}
         FROM records GROUP BY ALL
     ) USING (entity, listing_id)
 """
+
+REPEATED_LIST_RECORDS = f"""{_WALKED}
+    SELECT entity, (record->>'id')::BIGINT AS id, count(*) AS copies,
+           min(page_id) AS first_page_id, max(page_id) AS last_page_id
+    FROM records JOIN outcomes USING (entity, listing_id) WHERE outcome = 'complete' AND id IS NOT NULL
+    GROUP BY ALL HAVING copies > 1
+"""
+
+TICKET_ASSIGNMENT_AUDIT = f"""
+    WITH members AS ({GROUP_MEMBERSHIPS_FULL_LOAD})
+    SELECT group_id, assignee_id, count(*) AS ticket_count, min(updated_at) AS oldest_change,
+           EXISTS (FROM members WHERE members.group_id = ticket.group_id AND user_id = assignee_id) AS is_member
+    FROM {current("ticket_export")} ticket
+    WHERE status IN {UNSOLVED} AND group_id IS NOT NULL AND assignee_id IS NOT NULL GROUP BY group_id, assignee_id
+"""

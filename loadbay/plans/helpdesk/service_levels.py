@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import iso_instant
 from loadbay.operators.aggregates import distribution
 from loadbay.operators.cleaning import exclude_value
-from loadbay.operators.nested import explode_with_parent
+from loadbay.operators.nested import explode_with_parent, flatten_structs
 from loadbay.operators.versions import current_version
 from loadbay.plans.helpdesk.ticket_lookups import METRICS, SLAS
 from loadbay.plans.replay import REPORT_TIME
-from loadbay.sources.folders import read_tables
+from loadbay.sources.folders import read_table, read_tables
 from loadbay.sources.lookups import last_answers
 
 
@@ -65,3 +65,21 @@ def sla_status_report(spark: SparkSession, data_dir: str, now: datetime = REPORT
             F.min(breached_at).alias("oldest_breach_at"),
         )
     )
+
+
+def ticket_sla_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service-level targets that come embedded in each current ticket, as flat rows; they cost no request."""
+    tickets = current_version(read_table(spark, data_dir, "ticket_export"), "slas.policy_metrics")
+    return flatten_structs(explode_with_parent(tickets, ["id"], "policy_metrics", "sla"), sep="_")
+
+
+def stale_ticket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets that were synced after their last usable metrics answer, or never got one: the next to ask for."""
+    feed, responses = read_tables(spark, data_dir, "ticket_export", "ticket_responses")
+    usable = METRICS.parsed(responses.filter(F.col("endpoint") == METRICS.endpoint)).filter(F.col("answer").isNotNull())
+    return (
+        feed.groupBy(F.col("id").alias("ticket_id"))
+        .agg(F.max("synced_at").alias("last_synced_at"))
+        .join(usable.groupBy("ticket_id").agg(F.max("fetched_at").alias("last_fetched_at")), "ticket_id", "left")
+        .filter(F.col("last_fetched_at").isNull() | (F.col("last_fetched_at") < F.col("last_synced_at")))
+    )

@@ -1,6 +1,6 @@
 """The results of `service_levels` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import REPORT_TIME, current, instant, last_answers, percentile
+from loadbay.plans.fragments_sql import REPORT_TIME, current, instant, last_answers, percentile, served_json, utc
 
 _TICKETS = f"(SELECT *, id AS ticket_id FROM {current('ticket_export')} WHERE status IS DISTINCT FROM 'deleted')"
 
@@ -8,7 +8,8 @@ GROUP_REPLY_TIMES = f"""
     SELECT group_id, priority, count(*) AS ticket_count, count(minutes) AS measured_count, avg(minutes) AS mean_minutes,
            {percentile("minutes", 50)} AS median_minutes, {percentile("minutes", 90)} AS p90_minutes
     FROM {_TICKETS} LEFT JOIN (
-        SELECT ticket_id, (answer->>'$.ticket_metric.reply_minutes.calendar')::INT AS minutes FROM {last_answers("metrics")}
+        SELECT ticket_id, (answer->>'$.ticket_metric.reply_minutes.calendar')::INT AS minutes
+        FROM {last_answers("metrics")}
     ) USING (ticket_id)
     GROUP BY group_id, priority
 """
@@ -25,3 +26,21 @@ SLA_STATUS_REPORT = f"""
            min(due_at) FILTER (stage = 'active' AND due_at < {REPORT_TIME}) AS oldest_breach_at
     FROM {_TICKETS} JOIN (SELECT *, {instant("breach_at")} AS due_at FROM entries) USING (ticket_id) GROUP BY ALL
 """
+
+TICKET_SLA_TARGETS = f"""
+    SELECT id, pos::INT AS pos, sla.metric AS sla_metric, sla.stage AS sla_stage,
+           sla.target.minutes AS sla_target_minutes
+    FROM (
+        SELECT id, generate_subscripts(slas.policy_metrics, 1) - 1 AS pos, unnest(slas.policy_metrics) AS sla
+        FROM {current("ticket_export")}
+    ) WHERE sla IS NOT NULL
+"""
+
+STALE_TICKET_METRICS = f"""
+    SELECT id AS ticket_id, {utc("max(synced_at)")} AS last_synced_at, {utc("max(fetched_at)")} AS last_fetched_at
+    FROM ticket_export LEFT JOIN (
+        SELECT ticket_id, max(fetched_at) AS fetched_at FROM ticket_responses
+        WHERE endpoint = 'metrics' AND (({served_json()})->>'ticket_metric') IS NOT NULL GROUP BY ticket_id
+    ) answers ON answers.ticket_id = id
+    GROUP BY id HAVING coalesce(last_fetched_at < last_synced_at, true)
+"""

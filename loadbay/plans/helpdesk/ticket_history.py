@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import iso_instant, to_epoch, utc_date
-from loadbay.operators.cleaning import unless_sentinel
-from loadbay.operators.custom_fields import field_ids, field_value
 from loadbay.operators.joins import as_of_join
 from loadbay.operators.ordered import along, following, previous
 from loadbay.operators.versions import VERSION_RANK, current_version, dated, distinct_versions, latest, version_history
-from loadbay.plans.helpdesk.ticket_rows import MISSING_TEXT, PRIVATE_FIELD, UNSOLVED
+from loadbay.plans.helpdesk.ticket_rows import UNSOLVED
 from loadbay.plans.replay import REPORT_TIME
 from loadbay.sources.folders import read_table, read_tables
 
@@ -34,7 +32,9 @@ def ticket_history_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_status_durations(spark: SparkSession, data_dir: str, until: datetime = REPORT_TIME) -> DataFrame:
     """Per ticket and status: the seconds spent in it up to `until`, and how often and when it was first entered."""
     changed_at, status = F.col("updated_at"), F.struct("status")
-    versions = distinct_versions(read_table(spark, data_dir, "ticket_export"), "status").filter(changed_at < F.lit(until))
+    versions = distinct_versions(read_table(spark, data_dir, "ticket_export"), "status").filter(
+        changed_at < F.lit(until)
+    )
     return (
         along(versions, ["id"], ["updated_at"], left_at=following(changed_at), status_before=previous(status))
         .groupBy("id", "status")
@@ -97,52 +97,3 @@ def ticket_organization_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "plan",
     )
     return as_of_join(tickets, states, ["organization_id"], "created_at", "organization_updated_at", "id")
-
-
-def _titles(field_table: DataFrame) -> DataFrame:
-    return field_table.select(F.col("id").alias("field_id"), "title")
-
-
-def ticket_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The custom values of current tickets in long form; `known` is false for an id that the field table lacks."""
-    feed, field_table = read_tables(spark, data_dir, "ticket_export", "ticket_fields")
-    value = unless_sentinel(field_value(F.col("fields"), F.col("field_id")), MISSING_TEXT)
-    return (
-        current_version(feed, "fields")
-        .withColumn("field_id", F.explode(field_ids(F.col("fields"))))
-        .select(F.col("id").alias("ticket_id"), "field_id", value.alias("value"))
-        .join(_titles(field_table), "field_id", "left")
-        .select(
-            "ticket_id",
-            "field_id",
-            "title",
-            F.col("title").isNotNull().alias("known"),
-            F.when(~F.col("title").eqNullSafe(PRIVATE_FIELD), F.col("value")).alias("field_value"),
-        )
-    )
-
-
-def ticket_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of a public custom field between two consecutive versions of a ticket.
-
-    Whole arrays are compared first, so only versions that changed something are taken apart.
-    """
-    feed, field_table = read_tables(spark, data_dir, "ticket_export", "ticket_fields")
-    old, new = F.col("before.fields"), F.col("fields")
-    pairs = along(distinct_versions(feed, "fields"), ["id"], ["updated_at"], before=previous(F.struct("fields")))
-    old_value, new_value = (unless_sentinel(field_value(side, F.col("field_id")), MISSING_TEXT) for side in (old, new))
-    return (
-        pairs.filter(F.col("before").isNotNull() & ~old.eqNullSafe(new))
-        .withColumn("field_id", F.explode(F.array_union(field_ids(old), field_ids(new))))
-        .select("id", "updated_at", "field_id", old_value.alias("old_value"), new_value.alias("new_value"))
-        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .join(_titles(field_table).filter(F.col("title") != PRIVATE_FIELD), "field_id")
-        .select(
-            F.col("id").alias("ticket_id"),
-            F.col("updated_at").alias("changed_at"),
-            "field_id",
-            "title",
-            "old_value",
-            "new_value",
-        )
-    )

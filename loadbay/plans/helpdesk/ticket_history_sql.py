@@ -1,6 +1,6 @@
 """The results of `ticket_history` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import REPORT_TIME, UNSOLVED, current, field_value, instant, versions
+from loadbay.plans.fragments_sql import REPORT_TIME, UNSOLVED, current, instant, versions
 
 _VERSIONS = versions("ticket_export")
 _IN_TIME = "WINDOW in_time AS (PARTITION BY id ORDER BY updated_at)"
@@ -12,7 +12,8 @@ TICKET_CURRENT_VIEW = f"""
 
 TICKET_HISTORY_VIEW = f"""
     SELECT id, (row_number() OVER in_time)::INT AS version_no, updated_at AS valid_from,
-           lead(updated_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current, export_id, status, priority, assignee_id
+           lead(updated_at) OVER in_time AS valid_to, valid_to IS NULL AS is_current, export_id, status, priority,
+           assignee_id
     FROM {_VERSIONS} {_IN_TIME}
 """
 
@@ -27,9 +28,11 @@ TICKET_STATUS_DURATIONS = f"""
 """
 
 TICKET_DAILY_BACKLOG = f"""
-    SELECT day::DATE AS backlog_date, priority, count(*) AS ticket_count, count(*) FILTER (assignee_id IS NULL) AS unassigned_count
+    SELECT day::DATE AS backlog_date, priority, count(*) AS ticket_count,
+           count(*) FILTER (assignee_id IS NULL) AS unassigned_count
     FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2024-06-30', INTERVAL 1 DAY) days(day)
-    JOIN ({TICKET_HISTORY_VIEW}) ON valid_from < day + INTERVAL 1 DAY AND day + INTERVAL 1 DAY <= coalesce(valid_to, 'infinity')
+    JOIN ({TICKET_HISTORY_VIEW}) ON valid_from < day + INTERVAL 1 DAY
+        AND day + INTERVAL 1 DAY <= coalesce(valid_to, 'infinity')
     WHERE status IN {UNSOLVED} GROUP BY ALL
 """
 
@@ -41,22 +44,3 @@ TICKET_ORGANIZATION_AS_OF = f"""
         ON organization.id = organization_id AND organization.updated_at <= created_at
     QUALIFY row_number() OVER (PARTITION BY ticket.id ORDER BY organization.updated_at DESC) = 1
 """
-
-TICKET_FIELD_VALUES = f"""
-    SELECT ticket_id, field_id, title, title IS NOT NULL AS known,
-           CASE WHEN title IS DISTINCT FROM 'Current Summary' THEN {field_value("fields", "field_id")} END AS field_value
-    FROM (
-        SELECT id AS ticket_id, fields, unnest(list_distinct(list_transform(fields, lambda field: field.id))) AS field_id
-        FROM {current("ticket_export")}
-    ) LEFT JOIN ticket_fields ON ticket_fields.id = field_id
-"""
-
-TICKET_FIELD_CHANGES = f"""
-    SELECT ticket_id, changed_at, field_id, title,
-           {field_value("fields_before", "field_id")} AS old_value, {field_value("fields", "field_id")} AS new_value
-    FROM (
-        SELECT id AS ticket_id, updated_at AS changed_at, fields, lag(fields) OVER in_time AS fields_before
-        FROM {_VERSIONS} {_IN_TIME} QUALIFY row_number() OVER in_time > 1
-    ), (SELECT id AS field_id, title FROM ticket_fields WHERE title <> 'Current Summary')
-    WHERE old_value IS DISTINCT FROM new_value
-"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from loadbay.operators.aggregates import group_concat
 from loadbay.operators.cleaning import exclude_value, stamp_load
 from loadbay.operators.custom_fields import field_titles
 from loadbay.operators.incremental import high_watermark, unstored_versions
-from loadbay.operators.joins import lookup_join
-from loadbay.operators.versions import VERSION_KEY, current_version, dated, distinct_versions, version_history
+from loadbay.operators.joins import lookup_join, union_by_name
+from loadbay.operators.versions import VERSION_KEY, current_version, dated, distinct_versions, latest, version_history
 from loadbay.plans.helpdesk.ticket_lookups import METRICS, SIDE_CONVERSATIONS, LookupLoad, tickets_to_ask
 from loadbay.plans.helpdesk.ticket_rows import (
     ID_LISTS,
@@ -27,12 +28,11 @@ from loadbay.plans.helpdesk.ticket_rows import (
     titled_column,
 )
 from loadbay.plans.replay import ONE_RUN, TWO_RUNS, replay
-from loadbay.session import concurrently
 from loadbay.sinks.publishing import refresh_materialized
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
-from loadbay.sinks.tables import BATCH, LogTable
+from loadbay.sinks.tables import BATCH, LogTable, SnapshotTable
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.folders import read_tables
+from loadbay.sources.folders import literal_rows, read_tables
 from loadbay.sources.lookups import RecordedService, TicketService
 from loadbay.staging import stage
 
@@ -40,15 +40,23 @@ from loadbay.staging import stage
 # their own, so the fill reads and rewrites nothing else.
 AWAITS = "awaits_followups"
 
+# The columns that history tables repeat; all others are a join away, in the log.
+TRACKED = ("status", "priority", "organization_id", "requester_id", "assignee_id", "group_id")
+
 # The metrics of loaded tickets are kept apart from those of the load that follows sync times, which has its own mark.
-_RELATED = (replace(METRICS, target="loaded_ticket_metrics"), replace(SIDE_CONVERSATIONS, target="loaded_side_conversations"))
+_RELATED = (
+    replace(METRICS, target="loaded_ticket_metrics"),
+    replace(SIDE_CONVERSATIONS, target="loaded_side_conversations"),
+)
 
 
 def ticket_log(warehouse: Warehouse) -> LogTable:
     return warehouse.log("tickets", section=AWAITS)
 
 
-def load_tickets(warehouse: Warehouse, feed: DataFrame, field_table: DataFrame, service: TicketService, run: Run) -> None:
+def load_tickets(
+    warehouse: Warehouse, feed: DataFrame, field_table: DataFrame, service: TicketService, run: Run
+) -> None:
     """Append the ticket versions changed since the log's mark, and bring everything that depends on them up to date.
 
     The append is the run's one decisive step. All later steps work from the stored batch, and a run begins by
@@ -57,8 +65,8 @@ def load_tickets(warehouse: Warehouse, feed: DataFrame, field_table: DataFrame,
     log = ticket_log(warehouse)
     with RunLog(warehouse).job("load_tickets", run) as job:
         with job.step("fields") as step:
-            step.rows = warehouse.snapshot("ticket_fields").reload(field_table)
-            titles = field_titles(warehouse.read("ticket_fields"))
+            step.rows = warehouse.snapshot("loaded_ticket_fields").reload(field_table)
+            titles = field_titles(warehouse.read("loaded_ticket_fields"))
             if not log.exists:
                 log.create(_sectioned(_stamped(dated(feed), {}, run)).schema)
             columns = evolve_schema(log, titles)
@@ -66,7 +74,7 @@ def load_tickets(warehouse: Warehouse, feed: DataFrame, field_table: DataFrame,
 
         with job.step("load") as step:
             mark = high_watermark(log.read(), "updated_at")
-            rows = _stamped(unstored_versions(dated(redacted(feed, titles)), log.read(), mark), columns, run)
+            rows = _stamped(unstored_versions(dated(redacted(feed, titles, columns)), log.read(), mark), columns, run)
             if mark is not None:
                 rows = stage(rows)
                 awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
@@ -74,11 +82,9 @@ def load_tickets(warehouse: Warehouse, feed: DataFrame, field_table: DataFrame,
             job.rows = step.rows = log.append(_sectioned(rows), run.id)
         _complete_batches(warehouse, service, run.now, job)
 
-        views = [
-            ("ticket_history", lambda: version_history(log.read().drop(AWAITS), stored=True)),
-            ("ticket_current", lambda: warehouse.read("ticket_history").filter("is_current")),
-        ]
-        refresh_materialized(warehouse, views, job)
+        with job.step("refresh ticket_history") as step:
+            tracked = log.read().select(*VERSION_KEY, "export_id", *TRACKED)
+            step.rows = warehouse.snapshot("ticket_history").replace(version_history(tracked, stored=True))
 
 
 def backfill_followups(arrived: DataFrame, awaiting: DataFrame, now: datetime) -> DataFrame:
@@ -98,24 +104,28 @@ def _sectioned(rows: DataFrame) -> DataFrame:
 
 
 def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetime, job: LoggedJob) -> None:
-    """For each stored batch not yet marked complete: drop what it supersedes, and look up its tickets."""
+    """Carry every stored batch that is not marked complete into the dependent tables. Each step may be repeated."""
     log, completed = ticket_log(warehouse), warehouse.log("completed_ticket_batches")
+    loads = [LookupLoad(warehouse, lookup, service) for lookup in _RELATED]
     for run_id in sorted(map(int, log.batches() - completed.batches())):
-        batch = log.read_batch(run_id)
+        batch, run = log.read_batch(run_id), Run(run_id, now)
         first_stored = F.col("load_run") == run_id
+        lookups = {
+            load.lookup.endpoint: partial(load.load, tickets_to_ask(batch.filter(first_stored), load.lookup), run)
+            for load in loads
+        }
+        upkeep = {
+            "drop superseded": partial(_drop_filled, log, batch.filter(~first_stored)),
+            "refresh ticket_current": partial(_merge_current, warehouse.snapshot("ticket_current"), log, batch),
+        }
+        job.steps_at_once(lookups | upkeep)
+        completed.append(literal_rows(warehouse.spark, [(now,)], "completed_at timestamp"), run_id)
 
-        def drop_superseded() -> None:
-            with job.step("drop superseded") as step:
-                step.rows = _drop_filled(log, batch.filter(~first_stored))
 
-        def look_up(load: LookupLoad) -> None:
-            with job.step(load.lookup.endpoint) as step:
-                load.fetch(tickets_to_ask(batch.filter(first_stored), load.lookup), Run(run_id, now))
-                step.rows = load.append_landed()
-
-        loads = [LookupLoad(warehouse, lookup, service) for lookup in _RELATED]
-        concurrently(warehouse.spark, [drop_superseded, *[lambda load=load: look_up(load) for load in loads]])
-        completed.append(batch.agg(F.count("*").alias("row_count")), run_id)
+def _merge_current(current: SnapshotTable, log: LogTable, batch: DataFrame) -> int:
+    """Bring the table of latest versions up to date from one batch; only the first time is the whole log read."""
+    candidates = union_by_name([batch, current.read()]) if current.exists else log.read()
+    return current.replace(latest(candidates.drop(AWAITS), ["id"], ["updated_at", F.col("followup_ids").isNotNull()]))
 
 
 def _drop_filled(log: LogTable, filled: DataFrame) -> int:
@@ -123,7 +133,9 @@ def _drop_filled(log: LogTable, filled: DataFrame) -> int:
     copies_by_run = dict(filled.groupBy("load_run").count().collect())
     for run_id in copies_by_run:
         awaiting = log.read_batch(run_id).filter(F.col(AWAITS) == 1)
-        log.rewrite({BATCH: run_id, AWAITS: 1}, awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti"))
+        log.rewrite(
+            {BATCH: run_id, AWAITS: 1}, awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
+        )
     return sum(copies_by_run.values())
 
 
@@ -170,14 +182,19 @@ def customer_view(history: DataFrame, current: DataFrame, users: DataFrame, orga
     )
 
 
-def refresh_ticket_views(warehouse: Warehouse, feed: DataFrame, users: DataFrame, organizations: DataFrame, run: Run) -> None:
+def refresh_ticket_views(
+    warehouse: Warehouse, feed: DataFrame, users: DataFrame, organizations: DataFrame, run: Run
+) -> None:
     """Rebuild `ticket_versions` and `ticket_states` from the feed, and then `customer_tickets` from these two."""
-    versions = distinct_versions(feed, "status", "priority", "organization_id", "requester_id", "assignee_id", "group_id")
+    versions = distinct_versions(feed, *TRACKED)
     read = warehouse.read
     views = [
         ("ticket_versions", lambda: version_history(versions)),
         ("ticket_states", lambda: read("ticket_versions").filter("is_current")),
-        ("customer_tickets", lambda: customer_view(read("ticket_versions"), read("ticket_states"), users, organizations)),
+        (
+            "customer_tickets",
+            lambda: customer_view(read("ticket_versions"), read("ticket_states"), users, organizations),
+        ),
     ]
     with RunLog(warehouse).job("refresh_ticket_views", run) as job:
         job.rows = refresh_materialized(warehouse, views, job)
@@ -186,5 +203,7 @@ def refresh_ticket_views(warehouse: Warehouse, feed: DataFrame, users: DataFrame
 def ticket_views_refresh(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) -> DataFrame:
     """Refresh the history and current ticket tables and return the customer-facing view built on them."""
     warehouse = Warehouse.scratch(spark, "ticket_views")
-    refresh_ticket_views(warehouse, *read_tables(spark, data_dir, "ticket_export", "user_export", "organization_export"), run)
+    refresh_ticket_views(
+        warehouse, *read_tables(spark, data_dir, "ticket_export", "user_export", "organization_export"), run
+    )
     return warehouse.read("customer_tickets")

@@ -5,7 +5,8 @@ from loadbay.plans.fragments_sql import current, field_value, filled, list_text,
 TICKET_INCREMENTAL_LOAD = f"""
     WITH stored AS {loaded_in_two_runs("ticket_export")},
     titled AS (
-        SELECT min(id) FILTER (title = 'Tier') AS tier_id, min(id) FILTER (title = 'Renewal Risk') AS risk_id FROM ticket_fields
+        SELECT min(id) FILTER (title = 'Tier') AS tier_id, min(id) FILTER (title = 'Renewal Risk') AS risk_id
+        FROM ticket_fields
     ), children AS (
         SELECT parent_id AS id, string_agg(child_id, ',' ORDER BY child_id) AS child_ids
         FROM (SELECT DISTINCT via.source.from_.ticket_id AS parent_id, id AS child_id FROM stored WHERE load_run = 2)
@@ -19,7 +20,8 @@ TICKET_INCREMENTAL_LOAD = f"""
            {filled(list_text("follower_ids"))} AS follower_ids,
            {filled(list_text("email_cc_ids"))} AS email_cc_ids,
            {filled(list_text("sharing_agreement_ids"))} AS sharing_agreement_ids,
-           coalesce({filled(list_text("followup_ids"))}, CASE WHEN load_run = 1 AND status = 'closed' THEN child_ids END)
+           coalesce({filled(list_text("followup_ids"))}, CASE WHEN load_run = 1
+               AND status = 'closed' THEN child_ids END)
                AS followup_ids,
            via.source.from_.ticket_id AS parent_id
     FROM titled, stored LEFT JOIN children USING (id)
@@ -31,7 +33,8 @@ TICKET_VIEWS_REFRESH = f"""
            requester_id, requester.name AS requester_name, requester.role AS requester_role
     FROM {current("ticket_export")} ticket
     JOIN (
-        SELECT id, count(*) AS version_count, min(updated_at) AS first_updated_at FROM {versions("ticket_export")} GROUP BY id
+        SELECT id, count(*) AS version_count, min(updated_at) AS first_updated_at FROM {versions("ticket_export")}
+        GROUP BY id
     ) ages ON ages.id = ticket.id
     LEFT JOIN {current("organization_export")} organization ON organization.id = ticket.organization_id
     LEFT JOIN {current("user_export")} requester ON requester.id = requester_id

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import exclude_value, stamp_load
 from loadbay.operators.incremental import changed_keys, high_watermark
+from loadbay.operators.joins import union_by_name
 from loadbay.operators.nested import explode_with_parent, flatten_structs, unpivot_metrics, with_json
 from loadbay.operators.ordered import batch_ordinal
-from loadbay.plans.replay import ONE_RUN, TWO_RUNS, replay
+from loadbay.operators.versions import latest
+from loadbay.plans.replay import ONE_RUN, TWO_RUNS, landed_before, replay
 from loadbay.session import concurrently
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import BATCH, LogTable
@@ -27,7 +29,10 @@ from loadbay.sources.lookups import RecordedService, TicketService
 from loadbay.sources.schemas import METRICS_ANSWER, SIDE_CONVERSATIONS_ANSWER, SLAS_ANSWER
 
 REJECTS = "failed_lookups"
-_REJECT_COLUMNS = "ticket_id bigint, endpoint string, run_id bigint, reason string, status int, failed_at timestamp"
+_REJECT_COLUMNS = """
+    ticket_id bigint, endpoint string, run_id bigint, reason string, status int, failed_at timestamp,
+    date_inserted timestamp
+"""
 
 # The durations in a ticket's metrics, and the two clocks that each is measured on.
 DURATIONS = ("reply_minutes", "resolution_minutes", "wait_minutes")
@@ -93,6 +98,9 @@ class LookupLoad:
     lookup: Lookup
     service: TicketService
 
+    def __post_init__(self) -> None:
+        self.rejects.create(_REJECT_COLUMNS)
+
     @property
     def landing(self) -> LogTable:
         return self.warehouse.log(f"{self.lookup.target}_answers", section="failed")
@@ -105,6 +113,11 @@ class LookupLoad:
     def target(self) -> LogTable:
         return self.warehouse.log(self.lookup.target)
 
+    def load(self, tickets: DataFrame, run: Run, **stamps: object) -> int:
+        """Fetch and append in one go; return the number of rows appended."""
+        self.fetch(tickets, run, **stamps)
+        return self.append_landed()
+
     def fetch(self, tickets: DataFrame, run: Run, **stamps: object) -> int:
         """Ask once for each distinct `ticket_id` and land the answers, unless this run has done so already."""
         if self._reject_batch(run.id) in self.rejects.batches():
@@ -122,12 +135,13 @@ class LookupLoad:
 
     def set_failures_aside(self) -> int:
         """Move failed requests from the landing table to the reject table, from where they can be asked again."""
-        self.rejects.create(_REJECT_COLUMNS)
         moved = 0
         for partition in self.landing.partitions() if self.landing.exists else []:
             if partition["failed"] == "1":
                 failures = self.landing.read_batch(partition[BATCH]).filter("failed = 1")
-                moved += self.rejects.append(dead_letter(failures, self.lookup.endpoint), self._reject_batch(partition[BATCH]))
+                moved += self.rejects.append(
+                    dead_letter(failures, self.lookup.endpoint), self._reject_batch(partition[BATCH])
+                )
                 self.landing.drop_partitions([partition])
         return moved
 
@@ -141,6 +155,13 @@ class LookupLoad:
             appended += self.target.append(rows, batch)
         return appended
 
+    def open_failures(self) -> DataFrame:
+        """The last failure of each ticket for which no usable answer has landed since."""
+        own = self.rejects.read_with_batch().filter(F.col(BATCH).startswith(self._reject_batch(""))).drop(BATCH)
+        answered = self.landing.read().filter("failed = 0").select("ticket_id", "date_inserted")
+        last_word = latest(union_by_name([own, answered]), ["ticket_id"], ["date_inserted", F.col("reason").isNull()])
+        return last_word.dropna(subset="reason")
+
     def read(self) -> DataFrame:
         """The target's rows; none, but with their columns, if no answer has been usable yet."""
         if self.target.exists:
@@ -160,6 +181,7 @@ def dead_letter(failures: DataFrame, endpoint: str) -> DataFrame:
         "reason",
         "status",
         F.col("fetched_at").alias("failed_at"),
+        "date_inserted",
     )
 
 
@@ -183,6 +205,13 @@ def load_changed_tickets(load: LookupLoad, feed: DataFrame, run: Run) -> None:
             job.rows = step.rows = load.append_landed()
 
 
+def retry_failed_lookups(load: LookupLoad, run: Run) -> None:
+    """Ask again for every open failure, and append the answers that are usable now. The target's mark stays."""
+    with RunLog(load.warehouse).job(f"retry_{load.lookup.endpoint}", run) as job, job.step("load") as step:
+        load.set_failures_aside()
+        job.rows = step.rows = load.load(load.open_failures(), run)
+
+
 def load_side_conversations(warehouse: Warehouse, feed: DataFrame, service: TicketService, run: Run) -> DataFrame:
     """Append the side conversations of every undeleted ticket that has no usable answer yet; return the table."""
     load = LookupLoad(warehouse, SIDE_CONVERSATIONS, service)
@@ -200,7 +229,9 @@ def load_side_conversations(warehouse: Warehouse, feed: DataFrame, service: Tick
 def ticket_side_conversations_load(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) -> DataFrame:
     """The side conversations of all undeleted tickets, from the recorded answers."""
     feed, responses = read_tables(spark, data_dir, "ticket_export", "ticket_responses")
-    stored = load_side_conversations(Warehouse.scratch(spark, "side_conversations"), feed, RecordedService(responses), run)
+    stored = load_side_conversations(
+        Warehouse.scratch(spark, "side_conversations"), feed, RecordedService(responses), run
+    )
     return stored.select(
         "ticket_id",
         "pos",
@@ -240,8 +271,30 @@ def failed_lookup_log(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) ->
     """Ask all three endpoints for every ticket, land the usable answers, and return the reject table."""
     feed, responses = read_tables(spark, data_dir, "ticket_export", "ticket_responses")
     warehouse = Warehouse.scratch(spark, "lookups")
-    loads = [LookupLoad(warehouse, lookup, RecordedService(responses)) for lookup in (METRICS, SLAS, SIDE_CONVERSATIONS)]
-    concurrently(spark, [partial(load.fetch, tickets_to_ask(feed, load.lookup), run) for load in loads])
-    for load in loads:
+    loads = [
+        LookupLoad(warehouse, lookup, RecordedService(responses)) for lookup in (METRICS, SLAS, SIDE_CONVERSATIONS)
+    ]
+
+    def ask(load: LookupLoad) -> None:
+        load.fetch(tickets_to_ask(feed, load.lookup), run)
         load.set_failures_aside()
-    return warehouse.log(REJECTS).read()
+
+    concurrently(spark, [partial(ask, load) for load in loads])
+    return warehouse.log(REJECTS).read().drop("date_inserted")
+
+
+def failed_lookup_retry(spark: SparkSession, data_dir: str, runs: Sequence[Run] = TWO_RUNS) -> DataFrame:
+    """The metrics requests that failed in a first load, and whether asking again later recovered each."""
+    feed, responses = read_tables(spark, data_dir, "ticket_export", "ticket_responses")
+    warehouse, (first, later) = Warehouse.scratch(spark, "lookup_retry"), runs
+    early_service = RecordedService(landed_before(responses, first, "fetched_at"))
+    load_changed_tickets(LookupLoad(warehouse, METRICS, early_service), landed_before(feed, first), first)
+    load = LookupLoad(warehouse, METRICS, RecordedService(responses))
+    retry_failed_lookups(load, later)
+    return (
+        load.rejects.read()
+        .filter(F.col("run_id") == first.id)
+        .select("ticket_id", F.col("reason").alias("first_reason"))
+        .join(load.open_failures().select("ticket_id", F.col("reason").alias("open_reason")), "ticket_id", "left")
+        .withColumn("recovered", F.col("open_reason").isNull())
+    )

@@ -10,17 +10,20 @@ _APPENDED = f"""
     synced AS (SELECT id AS ticket_id, {utc("synced_at")} AS synced_at FROM ticket_export),
     early AS (FROM synced WHERE synced_at < {FIRST_LOAD_AT}),
     first_run AS (
-        SELECT 1 AS load_run, *, (SELECT max(synced_at) FROM early) AS max_ticket_sync FROM rows SEMI JOIN early USING (ticket_id)
+        SELECT 1 AS load_run, *, (SELECT max(synced_at) FROM early) AS max_ticket_sync
+        FROM rows SEMI JOIN early USING (ticket_id)
     ),
     later AS (FROM synced WHERE coalesce(synced_at > (SELECT max(max_ticket_sync) FROM first_run), true)),
     appended AS (
-        FROM first_run UNION ALL SELECT 2, *, (SELECT max(synced_at) FROM synced) FROM rows SEMI JOIN later USING (ticket_id)
+        FROM first_run UNION ALL SELECT 2, *, (SELECT max(synced_at) FROM synced)
+        FROM rows SEMI JOIN later USING (ticket_id)
     )
 """
 
 TICKET_METRICS_INCREMENTAL_LOAD = f"""
     WITH metrics AS (
-        SELECT ticket_id, answer->'ticket_metric' AS metric, unnest(['calendar', 'business']) AS type FROM {last_answers("metrics")}
+        SELECT ticket_id, answer->'ticket_metric' AS metric, unnest(['calendar', 'business']) AS type
+        FROM {last_answers("metrics")}
     ), rows AS (
         SELECT ticket_id, type, (metric->>'replies')::INT AS replies, (metric->>'reopens')::INT AS reopens,
                (metric->'reply_minutes'->>type)::INT AS reply_minutes,
@@ -77,3 +80,13 @@ FAILED_LOOKUP_LOG = " UNION ALL ".join(
         _failures(_UNDELETED, "side_conversations", "side_conversations"),
     ]
 )
+
+FAILED_LOOKUP_RETRY = f"""
+    WITH first_load AS (
+        WITH ticket_export AS (FROM main.ticket_export WHERE {utc("synced_at")} < {FIRST_LOAD_AT}),
+        ticket_responses AS (FROM main.ticket_responses WHERE {utc("fetched_at")} < {FIRST_LOAD_AT})
+        {_failures(_ALL_TICKETS, "metrics", "ticket_metric")}
+    )
+    SELECT ticket_id, first_load.reason AS first_reason, retry.reason AS open_reason, open_reason IS NULL AS recovered
+    FROM first_load LEFT JOIN ({_failures(_ALL_TICKETS, "metrics", "ticket_metric")}) retry USING (ticket_id)
+"""

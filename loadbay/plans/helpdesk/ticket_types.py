@@ -62,6 +62,8 @@ def ticket_type_classifier(spark: SparkSession, data_dir: str, trained_before: d
             train_type_classifier(tickets.filter("teaches"), path)
         with job.step("predict") as step:
             job.rows = step.rows = proposals.replace(propose_types(tickets.filter(~F.col("teaches")), path))
-            (accuracy,) = proposals.read().agg(F.avg((F.col("predicted_type") == F.col("actual_type")).cast("int"))).first()
+            (accuracy,) = proposals.read().agg(
+                F.avg((F.col("predicted_type") == F.col("actual_type")).cast("int"))
+            ).first()
             step.message = f"held-out accuracy {accuracy}"
     return proposals.read()

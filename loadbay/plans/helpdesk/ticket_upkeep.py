@@ -28,7 +28,9 @@ def merge_ticket_batch(warehouse: Warehouse, batch: DataFrame, batch_date: date,
     )
     table.merge(changes, batch_date.toordinal(), _apply_outranking)
     applied = table.read().filter(F.col("last_batch") == F.lit(batch_date))
-    counts = [F.count_if(F.col("last_change") == change).alias(f"{change}s") for change in ("insert", "update", "delete")]
+    counts = [
+        F.count_if(F.col("last_change") == change).alias(f"{change}s") for change in ("insert", "update", "delete")
+    ]
     warehouse.log("ticket_merges").append(applied.agg(*counts), batch_date)
 
 

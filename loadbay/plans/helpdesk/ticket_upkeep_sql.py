@@ -15,10 +15,12 @@ TICKET_CURRENT_UPSERT = f"""
 
 TICKET_LOG_COMPACTION = f"""
     WITH log AS (
-        SELECT *, {instant("updated_at")} AS changed_at, coalesce(len({present("followup_ids")}), 0)::INT AS followup_count
+        SELECT *, {instant("updated_at")} AS changed_at,
+               coalesce(len({present("followup_ids")}), 0)::INT AS followup_count
         FROM ticket_export
     )
-    SELECT export_id, id, updated_at, {utc("synced_at")} AS synced_at, status, followup_count, count(*) OVER copies - 1 AS removed
+    SELECT export_id, id, updated_at, {utc("synced_at")} AS synced_at, status, followup_count,
+           count(*) OVER copies - 1 AS removed
     FROM log
     WINDOW copies AS (PARTITION BY id, changed_at, CASE WHEN changed_at IS NULL THEN export_id END)
     QUALIFY row_number() OVER (copies ORDER BY followup_count > 0 DESC, log.synced_at DESC, export_id DESC) = 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from loadbay.functions.times import utc, utc_date
 from loadbay.operators.cleaning import nullify_sentinels, stamp_load
 from loadbay.operators.incremental import high_watermark, unstored_versions
 from loadbay.operators.nested import flatten_structs, stringify_nested
-from loadbay.operators.versions import dated
+from loadbay.operators.versions import VERSION_KEY, dated, distinct_versions
 from loadbay.plans.replay import TWO_RUNS, landed_before, replay
-from loadbay.sinks.run_log import SUCCESS, Run, RunLog
+from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
@@ -67,7 +68,9 @@ class VersionLoad:
                 mark = high_watermark(stored, "updated_at")
             with job.step("clean") as step:
                 # Flattening comes first, so no plain address gets into a shuffle file or a staged table.
-                fresh, measured = stage_measured(unstored_versions(self.flatten(dated(self.feed)), stored, mark, self.lookback))
+                fresh, measured = stage_measured(
+                    unstored_versions(self.flatten(dated(self.feed)), stored, mark, self.lookback)
+                )
                 step.rows = measured["rows"]
             with job.step("load") as step:
                 recovered = F.coalesce(F.col("updated_at") < F.lit(mark), F.lit(False))
@@ -77,11 +80,7 @@ class VersionLoad:
 def run_loads(warehouse: Warehouse, loads: Sequence[VersionLoad], run: Run, resumes: Sequence[int] = ()) -> None:
     """Run the loads in order and raise the first failure. Loads that succeeded in the runs `resumes` are skipped."""
     log = RunLog(warehouse)
-    succeeded = log.runs().filter(F.col("job_execution_id").isin(list(resumes)) & (F.col("status") == SUCCESS))
-    finished = {row.job_name for row in succeeded.select("job_name").collect()}
-    for load in loads:
-        if load.name not in finished:
-            load.run(log, run)
+    log.run_in_order({load.name: partial(load.run, log, run) for load in loads}, resumes)
 
 
 def _replayed(
@@ -139,3 +138,14 @@ def ticket_lookback_append(
         VersionLoad("load_ticket_states", landed_before(feed, run), target, ticket_states, lookback).run(log, run)
     run_date = utc_date(F.col("date_inserted")).alias("run_date")
     return target.read().select("id", "updated_at", "export_id", "status", run_date, "recovered")
+
+
+def user_load_reconciliation(spark: SparkSession, data_dir: str, runs: Sequence[Run] = TWO_RUNS) -> DataFrame:
+    """Where the loaded user log differs from its feed: versions it 'missed', and those 'redelivered' after loading."""
+    stored = user_incremental_load(spark, data_dir, runs).select(*VERSION_KEY, "export_id")
+    return (
+        distinct_versions(read_table(spark, data_dir, "user_export"))
+        .join(stored.withColumnRenamed("export_id", "stored_export_id"), list(VERSION_KEY), "left")
+        .filter(~F.col("export_id").eqNullSafe(F.col("stored_export_id")))
+        .withColumn("finding", F.when(F.col("stored_export_id").isNull(), "missed").otherwise("redelivered"))
+    )

@@ -1,6 +1,15 @@
 """The results of `version_loads` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import FIRST_LOAD_AT, REPORT_TIME, dated, encoded, last_deliveries, list_text, loaded_in_two_runs
+from loadbay.plans.fragments_sql import (
+    FIRST_LOAD_AT,
+    REPORT_TIME,
+    dated,
+    encoded,
+    last_deliveries,
+    list_text,
+    loaded_in_two_runs,
+    versions,
+)
 
 _DATE_INSERTED = f"CASE load_run WHEN 1 THEN {FIRST_LOAD_AT} ELSE {REPORT_TIME} END AS date_inserted"
 
@@ -16,7 +25,8 @@ ORGANIZATION_INCREMENTAL_LOAD = f"""
            nullif({list_text("domain_names", quote=True)}, '') AS domain_names,
            nullif({list_text("tags", quote=True)}, '') AS tags,
            nullif({encoded("organization_fields.contact_email")}, '') AS contact_email,
-           nullif(organization_fields.plan, '') AS plan, nullif(organization_fields.region, '') AS region, {_DATE_INSERTED}
+           nullif(organization_fields.plan, '') AS plan, nullif(organization_fields.region, '') AS region,
+           {_DATE_INSERTED}
     FROM {loaded_in_two_runs("organization_export")}
 """
 
@@ -38,7 +48,15 @@ _RUN_DAYS = ("2023-04-01", "2023-07-01", "2023-10-01", "2024-01-01", "2024-04-01
 
 TICKET_LOOKBACK_APPEND = f"""
     WITH feed AS (SELECT id, updated_at, export_id, status, synced_at FROM {dated("ticket_export")}),
-    after_run_0 AS (SELECT id, updated_at, export_id, status, NULL::DATE AS run_date, false AS recovered FROM feed WHERE false),
+    after_run_0 AS (SELECT id, updated_at, export_id, status, NULL::DATE AS run_date, false AS recovered FROM feed
+        WHERE false),
     {", ".join(_after_run(number, day) for number, day in enumerate(_RUN_DAYS, 1))}
     FROM after_run_{len(_RUN_DAYS)}
 """
+
+USER_LOAD_RECONCILIATION = f"""
+    SELECT id, updated_at, feed.export_id, stored.export_id AS stored_export_id,
+           CASE WHEN stored.export_id IS NULL THEN 'missed' ELSE 'redelivered' END AS finding
+    FROM {versions("user_export")} feed LEFT JOIN {loaded_in_two_runs("user_export")} stored USING (id, updated_at)
+    WHERE feed.export_id IS DISTINCT FROM stored.export_id
+"""

@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import iso_instant, to_epoch, utc_date
+from loadbay.functions.times import iso_instant, to_epoch, utc_date, utc_month
+from loadbay.operators.aggregates import distribution
 from loadbay.operators.joins import lookup_join, union_by_name
 from loadbay.operators.ordered import along, earlier_max
 from loadbay.operators.versions import VERSION_KEY, dated
@@ -83,7 +84,30 @@ def late_versions_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup_join(arrivals, marks, ["day"], "inner")
         .filter(changed_at < mark)
-        .select(*VERSION_KEY, "first_synced_at", mark, (to_epoch(mark) - to_epoch(changed_at)).alias("lookback_seconds"))
+        .select(
+            *VERSION_KEY, "first_synced_at", mark, (to_epoch(mark) - to_epoch(changed_at)).alias("lookback_seconds")
+        )
+    )
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str, feeds: Sequence[str] = INCREMENTAL_FEEDS) -> DataFrame:
+    """How long versions took to land, per feed and month of the change: the figures to choose a look-back by."""
+    percentiles = {"median_seconds": 0.5, "p99_seconds": 0.99}
+    arrivals = (
+        union_by_name(
+            [
+                dated(read_table(spark, data_dir, name)).select(F.lit(name).alias("feed"), *VERSION_KEY, "synced_at")
+                for name in feeds
+            ]
+        )
+        .groupBy("feed", *VERSION_KEY)
+        .agg((to_epoch(F.min("synced_at")) - to_epoch(F.col("updated_at"))).alias("seconds"))
+        .withColumn("change_month", utc_month(F.col("updated_at")))
+    )
+    return distribution(arrivals, ["feed", "change_month"], "seconds", percentiles).select(
+        "feed", "change_month", F.col("row_count")
+        .alias("version_count"), *percentiles, F.col("max")
+        .alias("max_seconds")
     )
 
 
@@ -133,7 +157,10 @@ def orphan_counts(tables: Mapping[str, DataFrame], relations: Mapping[str, Relat
         return tables[table].select(target.alias("target"), F.col(name).alias("key"))
 
     used = union_by_name(
-        [keys(relation.table, relation.column, relation).withColumn("relation", F.lit(name)) for name, relation in relations.items()]
+        [
+            keys(relation.table, relation.column, relation).withColumn("relation", F.lit(name))
+            for name, relation in relations.items()
+        ]
     )
     targets = {(relation.target, relation.key): relation for relation in relations.values()}
     present = union_by_name([keys(*target, relation) for target, relation in targets.items()]).distinct()

@@ -1,13 +1,14 @@
 """The results of `feeds` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import dated, instant, utc
+from loadbay.plans.fragments_sql import dated, instant, percentile, utc
 from loadbay.plans.monitoring.feeds import INCREMENTAL_FEEDS, RELATIONS, TICKET_TEXT_COLUMNS
 
 LOAD_WATERMARKS = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, count(*) AS row_count, count(*) - count(changed_at) AS unreadable_rows,
            max(changed_at) AS max_updated_at, epoch(max(changed_at))::BIGINT AS start_time,
-           count(DISTINCT export_id) FILTER (changed_at = newest) AS boundary_rows, {utc("max(synced_at)")} AS max_synced_at,
+           count(DISTINCT export_id) FILTER (changed_at = newest) AS boundary_rows,
+           {utc("max(synced_at)")} AS max_synced_at,
            (epoch_us(max(synced_at))::DECIMAL(30, 0) * 0.000001)::DECIMAL(18, 6) AS sync_epoch
     FROM (SELECT *, {instant("updated_at")} AS changed_at, max(changed_at) OVER () AS newest FROM {feed})
     """
@@ -25,11 +26,23 @@ LATE_VERSIONS_MISSED = f"""
     JOIN marks ON day = first_synced_at::DATE WHERE updated_at < load_mark
 """
 
+FEED_ARRIVAL_LAG = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, date_trunc('month', updated_at)::DATE AS change_month, count(*) AS version_count,
+           {percentile("lag", 50)} AS median_seconds, {percentile("lag", 99)} AS p99_seconds, max(lag) AS max_seconds
+    FROM (SELECT id, updated_at, date_diff('second', updated_at, min(synced_at)) AS lag FROM {dated(feed)} GROUP BY 1,
+        2)
+    GROUP BY change_month
+    """
+    for feed in INCREMENTAL_FEEDS
+)
+
 TICKET_TEXT_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
            count(*) FILTER ({name} = '') AS empty_count, count(*) FILTER ({name} = 'X') AS placeholder_count,
-           count(DISTINCT {name}) AS distinct_count, max(length({name}))::INT AS max_chars, max(strlen({name}))::INT AS max_bytes
+           count(DISTINCT {name}) AS distinct_count, max(length({name}))::INT AS max_chars,
+           max(strlen({name}))::INT AS max_bytes
     FROM ticket_export
     """
     for name in TICKET_TEXT_COLUMNS

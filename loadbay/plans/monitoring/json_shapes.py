@@ -40,7 +40,9 @@ def _count_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 bodies[(source, *place)] += 1
         if occurrences:
             columns = [*zip(*occurrences), occurrences.values(), bodies.values()]
-            yield pa.record_batch(list(map(list, columns)), names=["source", "path", "json_type", "occurrences", "bodies"])
+            yield pa.record_batch(
+                list(map(list, columns)), names=["source", "path", "json_type", "occurrences", "bodies"]
+            )
 
 
 def discover_json_schema(answers: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ JSON_SCHEMA_DISCOVERY = f"""
     ), typed AS (
         SELECT row_id, source, path[2:] AS path,
                CASE coalesce(json_type(node), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object'
-                    WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+                    WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                        ELSE 'number' END AS json_type
         FROM nodes WHERE path <> ''
     )
     SELECT source, path, json_type, count(*) AS occurrences, count(DISTINCT row_id) AS bodies,

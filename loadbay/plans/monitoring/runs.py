@@ -54,7 +54,9 @@ def health_board(steps: DataFrame) -> DataFrame:
     failed, succeeded = F.col("state") == FAILED, F.col("state") == SUCCESS
     runs = steps.groupBy(*RUN).agg(_run_status().alias("state"))
     # The failed runs of one streak have the same number of other runs before them.
-    placed = along(runs, ["job_name"], ["job_execution_id"], place=row_number(), streak=running_sum((~failed).cast("int")))
+    placed = along(
+        runs, ["job_name"], ["job_execution_id"], place=row_number(), streak=running_sum((~failed).cast("int"))
+    )
     run = F.struct("job_execution_id", "place", "state")
     streaks = placed.groupBy("job_name", "streak").agg(
         F.count_if(failed).alias("failures"), F.max(run).alias("latest"), F.max(F.when(succeeded, run)).alias("success")
@@ -94,10 +96,18 @@ def overlapping_runs(steps: DataFrame) -> DataFrame:
 
     Runs are not paired. A run overlaps all that began by its end, less those that were over before its start.
     """
-    runs = steps.groupBy(*RUN).agg(F.min("exec_timestamp").alias("start_time"), F.max("exec_timestamp").alias("end_time"))
+    runs = steps.groupBy(*RUN).agg(
+        F.min("exec_timestamp").alias("start_time"), F.max("exec_timestamp").alias("end_time")
+    )
     is_end = F.col("is_end")
     edges = runs.select(*RUN, F.posexplode(F.array("start_time", "end_time")).alias("is_end", "at"))
-    counted = along(edges, ["job_name"], ["at", "is_end", "job_execution_id"], begun=running_sum(1 - is_end), over=running_sum(is_end))
+    counted = along(
+        edges,
+        ["job_name"],
+        ["at", "is_end", "job_execution_id"],
+        begun=running_sum(1 - is_end),
+        over=running_sum(is_end),
+    )
     return (
         counted.groupBy(*RUN)
         .agg(

@@ -44,14 +44,19 @@ def child_rows(projects: DataFrame, child: str) -> DataFrame:
     if child == "result":
         fields = projects.schema[child].dataType.fieldNames()
         return expand_struct(projects, child, keep=[holder, F.lit(0).alias("pos")]).dropna(how="all", subset=fields)
-    return flatten_structs(expand_struct(explode_with_parent(projects, [holder], child, "child"), "child", keep=[HOLDER, "pos"]))
+    return flatten_structs(
+        expand_struct(explode_with_parent(projects, [holder], child, "child"), "child", keep=[HOLDER, "pos"])
+    )
 
 
-def load_project_tables(warehouse: Warehouse, export: DataFrame) -> None:
-    """Replace `projects` and the six `project_<child>` tables."""
+def load_project_tables(warehouse: Warehouse, export: DataFrame) -> int:
+    """Replace `projects` and the six `project_<child>` tables; return the number of rows in all of them."""
     projects = stage(current_projects(export))
-    tables = {"projects": projects.drop(*CHILDREN)} | {f"project_{child}": child_rows(projects, child) for child in CHILDREN}
-    concurrently(warehouse.spark, [partial(warehouse.snapshot(name).replace, rows) for name, rows in tables.items()])
+    tables = (
+        {"projects": projects.drop(*CHILDREN)} | {f"project_{child}": child_rows(projects, child) for child in CHILDREN}
+    )
+    writes = [partial(warehouse.snapshot(name).replace, rows) for name, rows in tables.items()]
+    return sum(concurrently(warehouse.spark, writes))
 
 
 def project_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,18 @@ from loadbay.plans.fragments_sql import CURRENT_PROJECTS
 def _children(child: str, child_id: str, label: str, named: str = "holder", items: str | None = None) -> str:
     items = items or child
     return f"""
-        SELECT holder AS project_id, '{child}' AS child, pos::INT AS pos, item.{child_id} AS child_id, item.{label} AS label,
+        SELECT holder AS project_id, '{child}' AS child, pos::INT AS pos, item.{child_id} AS child_id,
+               item.{label} AS label,
                {named} AS named_project_id, {named} IS DISTINCT FROM holder AS misfiled
         FROM (SELECT id AS holder, generate_subscripts({items}, 1) - 1 AS pos, unnest({items}) AS item FROM projects)
         WHERE item IS NOT NULL
     """
 
 
-_RESULT = "[CASE WHEN coalesce(result.id, result.value, result.status, result.created_at, result.updated_at) IS NOT NULL THEN result END]"
+_RESULT = """[
+    CASE WHEN coalesce(result.id, result.value, result.status, result.created_at, result.updated_at) IS NOT NULL
+         THEN result END
+]"""
 
 PROJECT_CHILD_TABLES = f"WITH projects AS {CURRENT_PROJECTS} " + " UNION ALL ".join(
     [

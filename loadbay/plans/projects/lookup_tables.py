@@ -12,7 +12,6 @@ from loadbay.operators.joins import union_by_name
 from loadbay.operators.nested import json_records
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 from loadbay.plans.replay import ONE_RUN
-from loadbay.session import concurrently
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
@@ -37,15 +36,13 @@ def reload_project_lookups(warehouse: Warehouse, pages: DataFrame, run: Run, wor
             listings = numbered_listings(own_pages, list(NUMBERED_RECORDS))
             trusted, measured = stage_measured(listings.trusted(own_pages).select("entity", "body"))
             step.rows = measured["rows"]
-        with job.step("report incomplete listings") as step:
-            step.rows = warehouse.snapshot("lookup_incomplete_listings").replace(listings.incomplete())
-
-        def reload(entity: str) -> int:
-            with job.step(f"load {entity}") as step:
-                step.rows = warehouse.snapshot(entity).reload(lookup_rows(trusted, entity, workspace, run))
-            return step.rows
-
-        job.rows = sum(concurrently(warehouse.spark, [partial(reload, entity) for entity in NUMBERED_RECORDS]))
+        report = partial(warehouse.snapshot("lookup_incomplete_listings").replace, listings.incomplete)
+        loads = {
+            f"load {entity}": partial(warehouse.snapshot(entity).reload, lookup_rows(trusted, entity, workspace, run))
+            for entity in NUMBERED_RECORDS
+        }
+        counts = job.steps_at_once({"report listings": report, **loads})
+        job.rows = sum(counts[step_name] for step_name in loads)
 
 
 def project_lookups_reload(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) -> DataFrame:
@@ -53,7 +50,9 @@ def project_lookups_reload(spark: SparkSession, data_dir: str, run: Run = ONE_RU
     warehouse = Warehouse.scratch(spark, "project_lookups")
     reload_project_lookups(warehouse, read_table(spark, data_dir, "api_pages"), run)
     tables = [
-        warehouse.read(entity).withColumnsRenamed({"value": "name", "order": "stage_order"}).withColumn("entity", F.lit(entity))
+        warehouse.read(entity)
+        .withColumnsRenamed({"value": "name", "order": "stage_order"})
+        .withColumn("entity", F.lit(entity))
         for entity in NUMBERED_RECORDS
     ]
     return union_by_name(tables).select(

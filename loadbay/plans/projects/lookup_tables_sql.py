@@ -10,7 +10,8 @@ PROJECT_LOOKUPS_RELOAD = f"""
         QUALIFY row_number() OVER (PARTITION BY entity, listing_id, page_no ORDER BY page_id DESC) = 1
     ), whole AS (
         FROM pages JOIN (
-            SELECT entity, listing_id, greatest((page->>'$.meta.last_page')::INT, 1) AS last_page FROM pages WHERE page_no = 1
+            SELECT entity, listing_id, greatest((page->>'$.meta.last_page')::INT, 1) AS last_page FROM pages
+            WHERE page_no = 1
         ) USING (entity, listing_id)
         WHERE page_no BETWEEN 1 AND last_page QUALIFY count(*) OVER (PARTITION BY entity, listing_id) = last_page
     )
@@ -20,5 +21,6 @@ PROJECT_LOOKUPS_RELOAD = f"""
            CASE WHEN entity <> 'stages' THEN {REPORT_TIME} END AS date_inserted
     FROM (SELECT entity, unnest(page->'$.data[*]') AS record FROM whole)
     WHERE json_type(record) <> 'NULL' AND CASE entity WHEN 'stages' THEN (record->>'workspace_id') = '{MAIN_WORKSPACE}'
-                                                      WHEN 'metas' THEN (record->>'type') = 'project_result' ELSE true END
+                                                      WHEN 'metas' THEN (record->>'type') = 'project_result'
+                                                          ELSE true END
 """

@@ -29,7 +29,9 @@ def project_fanout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in children:
         wide_rows *= F.greatest(name, F.lit(1))
     projects = current_projects(read_table(spark, data_dir, "project_export"), *counts)
-    forecast, measured = stage_measured(projects.select("id", *children, wide_rows.alias("wide_rows")), all=F.sum("wide_rows"))
+    forecast, measured = stage_measured(
+        projects.select("id", *children, wide_rows.alias("wide_rows")), all=F.sum("wide_rows")
+    )
     return forecast.withColumn("share", F.col("wide_rows") / F.lit(measured["all"]).cast("bigint"))
 
 
@@ -95,7 +97,9 @@ def project_bridge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     projects = stage(current_projects(read_table(spark, data_dir, "project_export"), "deal_amount", "bridges"))
     record = ["service", "resource_id"]
     bridges = projects.select("id", F.inline("bridges")).select("id", *record).dropna()
-    ties = lookup_join(bridges, bridges.groupBy(*record).agg(F.min("id").alias("least_id")), record).select("id", "least_id")
+    ties = lookup_join(
+        bridges, bridges.groupBy(*record).agg(F.min("id").alias("least_id")), record
+    ).select("id", "least_id")
     members = projects.join(connected_components(ties).toDF("id", "component"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("cluster_id"), "deal_amount"
     )

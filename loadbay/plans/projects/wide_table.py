@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.strings import strip_chars
 from loadbay.operators.cleaning import map_text_columns, prefix_columns, stamp_load
-from loadbay.operators.joins import lookup_join, outer_join_all
+from loadbay.operators.joins import lookup_join, outer_join_all, union_by_name, with_group_totals
 from loadbay.operators.nested import expand_struct, explode_children, explode_with_parent, pivot_concat
-from loadbay.plans.projects.child_tables import CHILDREN
+from loadbay.plans.projects.child_tables import CHILDREN, HOLDER
 from loadbay.plans.projects.records import LIVE_STATUSES, MAIN_WORKSPACE, current_projects
 from loadbay.plans.replay import ONE_RUN
 from loadbay.session import concurrently
@@ -30,6 +30,12 @@ from loadbay.staging import stage
 BRIDGE_TYPES = ("linked", "parent")
 
 
+def bridge_services(projects: DataFrame) -> DataFrame:
+    """One row per project and `bridge_service`, with the outside ids of each bridge type joined by spaces."""
+    pivoted = pivot_concat(projects, "id", "bridges", "service", "type", "resource_id", BRIDGE_TYPES)
+    return prefix_columns(pivoted, "bridge_", ["service"])
+
+
 def wide_projects(projects: DataFrame, now: datetime, stripped: str = "'") -> DataFrame:
     """The wide rows of the given projects, with the characters `stripped` removed from all text.
 
@@ -40,18 +46,17 @@ def wide_projects(projects: DataFrame, now: datetime, stripped: str = "'") -> Da
     def cleaned(rows: DataFrame) -> DataFrame:
         return map_text_columns(rows, partial(strip_chars, chars=stripped))
 
-    def named_children(child: str, key_path: str, unprefixed: tuple[str, ...] = ()) -> DataFrame:
-        rows = explode_children(projects, child, key_path, "_project")
+    def named_children(child: str, unprefixed: tuple[str, ...] = ()) -> DataFrame:
+        rows = explode_children(projects, child, CHILDREN[child].named_project_id, "_project")
         own = [name for name in rows.columns if not name.startswith(("_project", *unprefixed))]
         return prefix_columns(rows, f"{child}_", own).withColumnRenamed("_project", "id")
 
-    bridges = pivot_concat(projects, "id", "bridges", "service", "type", "resource_id", BRIDGE_TYPES)
     reasons = explode_with_parent(projects, ["id"], "result_reasons", "reason")
     children = [
-        prefix_columns(bridges, "bridge_", ["service"]),
-        named_children("tags", "association.source_id"),
-        named_children("territories", "association.source_id"),
-        named_children("stage_history", "project_id", unprefixed=("stage_from.", "stage_to.")),
+        bridge_services(projects),
+        named_children("tags"),
+        named_children("territories"),
+        named_children("stage_history", unprefixed=("stage_from.", "stage_to.")),
         expand_struct(reasons, "reason", "result_reasons_", keep=["id"]),
     ]
     results = cleaned(expand_struct(projects, "result", "result_")).dropna(how="all").distinct()
@@ -66,7 +71,9 @@ def wide_projects(projects: DataFrame, now: datetime, stripped: str = "'") -> Da
 
 
 def load_wide_projects(
-    warehouse: Warehouse, export: DataFrame, run: Run, workspace: str = MAIN_WORKSPACE, statuses: Sequence[str] = LIVE_STATUSES
+    warehouse: Warehouse, export: DataFrame, run: Run, workspace: str = MAIN_WORKSPACE, statuses: Sequence[
+        str
+    ] = LIVE_STATUSES
 ) -> DataFrame:
     """Build the wide rows in `staged_wide_projects`, publish them to `wide_projects`, and return that table."""
     target = warehouse.snapshot("wide_projects")
@@ -82,4 +89,37 @@ def load_wide_projects(
 
 def project_wide_load(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) -> DataFrame:
     """The wide table of the main workspace's queued, active and completed projects."""
-    return load_wide_projects(Warehouse.scratch(spark, "wide_projects"), read_table(spark, data_dir, "project_export"), run)
+    return load_wide_projects(
+        Warehouse.scratch(spark, "wide_projects"), read_table(spark, data_dir, "project_export"), run
+    )
+
+
+def project_bridge_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's linked and parent records per outside system, for looking a project up from there."""
+    return bridge_services(current_projects(read_table(spark, data_dir, "project_export"), "bridges"))
+
+
+def project_result_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contents of each result id that has more than one; they multiply the wide rows of all its projects."""
+    results = expand_struct(
+        current_projects(read_table(spark, data_dir, "project_export"), "result"), "result", "result_"
+    )
+    contents = stage(
+        results.dropna(subset="result_id").groupBy(*results.columns).agg(F.count("*").alias("project_count"))
+    )
+    return with_group_totals(contents, ["result_id"], content_count=F.count("*")).filter(F.col("content_count") > 1)
+
+
+def project_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The children that name no project or an unknown one, which the wide table shows without a project."""
+    naming = {child: kind.named_project_id for child, kind in CHILDREN.items() if kind.named_project_id != HOLDER}
+    export = read_table(spark, data_dir, "project_export")
+    projects = stage(current_projects(export, *naming))
+    named = [
+        explode_children(projects, child, key_path, "named_project_id").select(
+            F.lit(child).alias("child"), "named_project_id"
+        )
+        for child, key_path in naming.items()
+    ]
+    counts = union_by_name(named).groupBy("named_project_id", "child").agg(F.count("*").alias("child_count"))
+    return counts.join(projects.select(F.col("id").alias("named_project_id")), "named_project_id", "left_anti")

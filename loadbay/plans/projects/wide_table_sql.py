@@ -1,6 +1,7 @@
 """The result of `wide_table` in DuckDB SQL."""
 
 from loadbay.plans.fragments_sql import CURRENT_PROJECTS, REPORT_TIME
+from loadbay.plans.projects.child_tables_sql import PROJECT_CHILD_TABLES
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 
 _TIMES = ("created_at", "updated_at")
@@ -15,11 +16,21 @@ def _columns(prefix: str, paths: tuple[str, ...]) -> str:
 
 
 def _children(child: str, key: str, columns: str) -> str:
-    return f"(SELECT DISTINCT {key} AS id, {columns} FROM (SELECT id, unnest({child}) AS item FROM projects) WHERE item IS NOT NULL)"
+    items = f"(SELECT id, unnest({child}) AS item FROM projects)"
+    return f"(SELECT DISTINCT {key} AS id, {columns} FROM {items} WHERE item IS NOT NULL)"
 
 
+_SOURCE = "item.association.source_id"
 _STAGES = _columns("", tuple(f"{side}.{name}" for side in ("stage_from", "stage_to") for name in _STAGE))
 
+_SERVICES = """
+    SELECT id, item.service AS bridge_service,
+           string_agg(item.resource_id, ' ' ORDER BY pos) FILTER (item.type = 'linked') AS linked,
+           string_agg(item.resource_id, ' ' ORDER BY pos) FILTER (item.type = 'parent') AS parent
+    FROM (SELECT id, generate_subscripts(bridges, 1) AS pos, unnest(bridges) AS item FROM projects)
+    WHERE item.service IS NOT NULL AND item.type IS NOT NULL GROUP BY id, item.service
+"""
+
 PROJECT_WIDE_LOAD = f"""
     WITH projects AS (
         SELECT unnest(cast_to_type(replace(to_json(served), '''', '')::JSON, served)) FROM {CURRENT_PROJECTS} served
@@ -27,19 +38,28 @@ PROJECT_WIDE_LOAD = f"""
     ), results AS (
         SELECT DISTINCT {_columns("result_", ("id", "value", "status", *_TIMES))}, item.id AS result_id_new
         FROM (SELECT result AS item FROM projects)
-    ), services AS (
-        SELECT id, item.service AS bridge_service,
-               string_agg(item.resource_id, ' ' ORDER BY pos) FILTER (item.type = 'linked') AS linked,
-               string_agg(item.resource_id, ' ' ORDER BY pos) FILTER (item.type = 'parent') AS parent
-        FROM (SELECT id, generate_subscripts(bridges, 1) AS pos, unnest(bridges) AS item FROM projects)
-        WHERE item.service IS NOT NULL AND item.type IS NOT NULL GROUP BY id, item.service
-    )
+    ), services AS ({_SERVICES})
     SELECT *, NULL::VARCHAR AS stage_from, NULL::VARCHAR AS stage_to, {REPORT_TIME} AS date_inserted
     FROM (SELECT * EXCLUDE (export_id, bridges, tags, territories, stage_history, result, result_reasons) FROM projects)
     LEFT JOIN results USING (result_id)
     FULL JOIN services USING (id)
-    FULL JOIN {_children("tags", "item.association.source_id", _columns("tags_", ("id", "label", *_LINKED)))} USING (id)
-    FULL JOIN {_children("territories", "item.association.source_id", _columns("territories_", ("id", "name", *_LINKED)))} USING (id)
-    FULL JOIN {_children("stage_history", "item.project_id", _columns("stage_history_", _CHANGE) + ", " + _STAGES)} USING (id)
+    FULL JOIN {_children("tags", _SOURCE, _columns("tags_", ("id", "label", *_LINKED)))} USING (id)
+    FULL JOIN {_children("territories", _SOURCE, _columns("territories_", ("id", "name", *_LINKED)))} USING (id)
+    FULL JOIN {_children("stage_history", "item.project_id", _columns("stage_history_", _CHANGE) + ", " + _STAGES)}
+        USING (id)
     LEFT JOIN {_children("result_reasons", "id", _columns("result_reasons_", ("id", "title", *_TIMES)))} USING (id)
 """
+
+PROJECT_BRIDGE_PIVOT = f"WITH projects AS {CURRENT_PROJECTS} {_SERVICES}"
+
+PROJECT_RESULT_CONFLICTS = f"""
+    SELECT *, count(*) OVER (PARTITION BY result_id) AS content_count FROM (
+        SELECT {_columns("result_", ("id", "value", "status", *_TIMES))}, count(*) AS project_count
+        FROM (SELECT result AS item FROM {CURRENT_PROJECTS}) WHERE item.id IS NOT NULL GROUP BY ALL
+    ) QUALIFY content_count > 1
+"""
+
+PROJECT_ORPHAN_CHILDREN = f"""
+    SELECT named_project_id, child, count(*) AS child_count
+    FROM ({PROJECT_CHILD_TABLES}) ANTI JOIN project_export ON id = named_project_id GROUP BY ALL
+"""

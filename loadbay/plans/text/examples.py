@@ -12,7 +12,7 @@ from loadbay.staging import stage_measured
 
 
 def padded_examples(encoded: DataFrame, width: int) -> DataFrame:
-    """For every word but a document's first: its `pos`, the `width` ids before it as `predictors`, and its id as `label`.
+    """For every word but a document's first: `pos`, the `width` ids before it as `predictors`, and its `label`.
 
     The document is padded once and each example is a slice of it, so the work is linear and needs no shuffle.
     """
@@ -45,7 +45,9 @@ def store_examples(warehouse: Warehouse, documents: DataFrame, context_words: in
     width, label_size = min(context_words, max((measured["longest"] or 0) - 1, 0)), vocabulary.count() + 1
     examples = padded_examples(encoded, width).withColumn("one_hot_label", one_hot(F.col("label"), label_size))
     warehouse.snapshot("examples").replace(examples)
-    warehouse.snapshot("example_layout").replace(literal_rows(warehouse.spark, [(width, label_size)], "width int, label_size int"))
+    warehouse.snapshot("example_layout").replace(
+        literal_rows(warehouse.spark, [(width, label_size)], "width int, label_size int")
+    )
     return warehouse.read("examples")
 
 

@@ -1,6 +1,8 @@
 """The results of `vocabulary` in DuckDB SQL."""
 
-WORDS = r"list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n!-&(-/:-@\[-`{-~]'), lambda piece: piece <> '')"
+WORDS = r"""list_filter(
+    regexp_split_to_array(lower(coalesce(text, '')), '[ \t\n!-&(-/:-@\[-`{-~]'), lambda piece: piece <> ''
+)"""
 
 DOCUMENT_TOKENS = f"""
     SELECT doc_id, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS word
@@ -14,7 +16,8 @@ WORD_VOCABULARY = f"""
 """
 
 ENCODE_AND_DECODE_TEXTS = f"""
-    WITH turns AS MATERIALIZED (SELECT row_number() OVER () AS row_id, conv_id, turn, {WORDS} AS words FROM conversations),
+    WITH turns AS MATERIALIZED (SELECT row_number() OVER () AS row_id, conv_id, turn, {WORDS} AS words
+        FROM conversations),
     known AS (
         SELECT row_id, list(word_id ORDER BY pos) AS ids, string_agg(word, ' ' ORDER BY pos) AS decoded
         FROM (SELECT row_id, generate_subscripts(words, 1) AS pos, unnest(words) AS word FROM turns)

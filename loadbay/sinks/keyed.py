@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from loadbay.functions.names import quoted
 from loadbay.sinks.tables import BATCH, LogTable
@@ -16,6 +17,7 @@ BUCKET = "key_bucket"
 
 _MERGED_UP_TO = "loadbay.mergedUpTo"
 _BUCKET_COUNT = "loadbay.buckets"
+_NO_BATCH = -1
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -36,6 +38,12 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.copies.spark.table(self.name)
 
+    def create(self, schema: StructType) -> None:
+        """Define the table, empty, unless it exists."""
+        if not self.copies.exists:
+            self.copies.create(StructType([*schema, StructField(BUCKET, IntegerType())]))
+            self._publish(_NO_BATCH)
+
     def upsert(self, changes: DataFrame, batch: int) -> bool:
         """Let the rows of `changes` take the place of stored rows with the same keys."""
         keys = list(self.keys)
@@ -51,11 +59,11 @@ class KeyedTable:
 
         Batch numbers rise. A batch that was merged before changes nothing, and the result is then False.
         """
-        if not self.copies.exists:
-            self.copies.create(changes.withColumn(BUCKET, F.lit(0)).schema)
+        self.create(changes.schema)
         properties = dict(self.copies.spark.sql(f"SHOW TBLPROPERTIES {self.copies.name}").collect())
-        merged_up_to = int(properties.get(_MERGED_UP_TO, -1))
+        merged_up_to = int(properties.get(_MERGED_UP_TO, _NO_BATCH))
         buckets = int(properties.get(_BUCKET_COUNT, self.buckets))
+        # This clears away, or completes, whatever a stopped merge has left.
         self._publish(merged_up_to)
         if batch <= merged_up_to:
             return False

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.files import write_text
 from loadbay.functions.names import sql_literal
+from loadbay.session import concurrently
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.staging import unique_name
 
@@ -51,7 +54,7 @@ class RunLog:
     """Writes and reads the audit tables of one warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         for name, columns in _TABLES.items():
             warehouse.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.qualified(name)} ({columns}) "
@@ -79,13 +82,26 @@ class RunLog:
         job.record_step(LAST_STEP, SUCCESS, Outcome(job.rows))
         self.record("job_runs", entry, {**opening, "end_time": _clock(), **_result(SUCCESS, Outcome(job.rows))})
 
+    def run_in_order(self, jobs: Mapping[str, Callable[[], object]], resumes: Sequence[int] = ()) -> None:
+        """Call jobs, named as they log themselves, and raise the first failure.
+
+        Jobs that succeeded in one of the runs `resumes` are skipped.
+        """
+        finished = set()
+        if resumes:
+            succeeded = self.runs().filter(F.col("job_execution_id").isin(*resumes) & (F.col("status") == SUCCESS))
+            finished = {name for (name,) in succeeded.select("job_name").collect()}
+        for name, job in jobs.items():
+            if name not in finished:
+                job()
+
     def record(self, table: str, entry: str, values: dict[str, object]) -> None:
-        folder = quote(self._warehouse.folder(table), safe="/:@")
+        folder = quote(self.warehouse.folder(table), safe="/:@")
         write_text(f"{folder}/{entry}.json", json.dumps(values) + "\n")
 
     def _read(self, name: str) -> DataFrame:
-        self._warehouse.spark.catalog.refreshTable(self._warehouse.qualified(name))
-        return self._warehouse.read(name)
+        self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(name))
+        return self.warehouse.read(name)
 
 
 @dataclass
@@ -107,6 +123,16 @@ class LoggedJob:
             raise
         self.record_step(name, SUCCESS, outcome)
 
+    def steps_at_once(self, steps: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+        """Run independent steps side by side. Each returns its row count, and so does this, by name."""
+
+        def logged(name: str) -> int:
+            with self.step(name) as outcome:
+                outcome.rows = steps[name]()
+            return outcome.rows
+
+        return dict(zip(steps, concurrently(self.log.warehouse.spark, [partial(logged, name) for name in steps])))
+
     def record_step(self, name: str, status: str, outcome: Outcome) -> None:
         values = {**self.identity, "step_name": name, "exec_timestamp": _clock(), **_result(status, outcome)}
         self.log.record("job_steps", unique_name("step"), values)

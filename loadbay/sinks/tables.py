@@ -7,6 +7,7 @@ pointed at are left to the storage's own retention rules.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -39,7 +40,7 @@ def conform(df: DataFrame, schema: StructType, target: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     """What all kinds of table share: a qualified `name`, a `folder` for their data, and a definition."""
 
     spark: SparkSession
@@ -56,9 +57,9 @@ class Table:
     def read_if_exists(self) -> DataFrame | None:
         return self.read() if self.exists else None
 
+    @abstractmethod
     def create(self, schema: StructType | str) -> None:
         """Define the table, empty, unless it exists."""
-        self._define(_as_struct(schema))
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
         """Extend the definition. Stored files stay as written and read null in the new columns."""
@@ -87,6 +88,9 @@ class Table:
 class SnapshotTable(Table):
     """A table whose rows are always replaced together."""
 
+    def create(self, schema: StructType | str) -> None:
+        self._define(_as_struct(schema))
+
     def adopt(self, path: str) -> None:
         """Define the table, unless it exists, over parquet files that lie elsewhere. They are only ever read."""
         self._define(self.spark.read.parquet(path).schema, location=path)

@@ -60,7 +60,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     in_turn = lines.withColumn("turn", F.monotonically_increasing_id())
     encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return along(in_turn, ["file_path"], ["split_start", "turn"], line_no=row_number()).select(
-        "file_path", F.url_decode(encoded_name).alias("file_name"), "dropped_at", F.col("line_no").cast("int"), "line_text"
+        "file_path", F.url_decode(encoded_name)
+        .alias("file_name"), "dropped_at", F.col("line_no")
+        .cast("int"), "line_text"
     )
 
 

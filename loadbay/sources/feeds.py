@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.nested import json_records
-from loadbay.operators.ordered import along, following
+from loadbay.functions.names import quoted
+from loadbay.operators.nested import explode_with_parent, with_json
+from loadbay.operators.ordered import along, batch_ordinal, following
 from loadbay.sinks.tables import LogTable
 from loadbay.sources.folders import literal_rows
-from loadbay.sources.rest import FEED_CURSORS, RestClient, with_parameter
+from loadbay.sources.rest import RestClient
+from loadbay.sources.transport import FEED_CURSORS, with_parameter
 
 
-def read_feed(
+def land_feed(
     client: RestClient,
     url: str,
     start_time: int,
-    member: str,
-    schema: str,
     landing: LogTable,
     bookmarks: DataFrame | None = None,
     pages_per_leg: int = 1000,
 ) -> DataFrame:
-    """Land the feed's pages from `start_time` until `end_of_stream`, and return the records in their `member`.
+    """Land the feed's pages from `start_time` until `end_of_stream`, and return the usable ones.
 
     A feed is one chain of cursors, which only one task can follow. `bookmarks` (`position`, `cursor`) are cursors
     known to lie on that chain; the stretches between them are read in parallel. After a stop, call this again with
@@ -35,6 +37,7 @@ def read_feed(
     chains = along(starts, [], ["position"], stop_cursor=following(F.col("cursor"))).select(
         F.concat_ws("#", F.lit(feed_url), "cursor").alias("chain_id"),
         F.lit(feed_url).alias("url"),
+        "position",
         F.col("cursor").alias("start_cursor"),
         "stop_cursor",
     )
@@ -42,4 +45,13 @@ def read_feed(
     unfinished = chains.join(pages.filter("is_last"), "chain_id", "left_anti").count()
     if unfinished:
         raise ConnectionError(f"{unfinished} stretches of the feed did not reach their end; run the read again")
-    return json_records(pages.filter("usable"), member, schema)
+    return pages.filter("usable")
+
+
+def deliveries(pages: DataFrame, member: str, schema: str, order: Sequence[str] = ("position", "page_no")) -> DataFrame:
+    """The records of pages served in `order`, with their place as `export_id` and their arrival as `synced_at`."""
+    parsed = with_json(pages, "page", F.col("body"), f"{quoted(member)} array<struct<{schema}>>")
+    records = explode_with_parent(
+        parsed, [*order, F.col("fetched_at").alias("synced_at")], F.col("page")[member], "record"
+    )
+    return batch_ordinal(records, [*order, "pos"], "export_id").select("export_id", "synced_at", "record.*")

@@ -20,8 +20,9 @@ from loadbay.operators.nested import with_json
 from loadbay.operators.versions import latest
 from loadbay.session import SHORT_LISTING_PAGES
 from loadbay.sinks.tables import LogTable
-from loadbay.sources.rest import LIST_CURSORS, RestClient
-from loadbay.staging import stage, stage_measured
+from loadbay.sources.rest import RestClient
+from loadbay.sources.transport import LIST_CURSORS
+from loadbay.staging import stage
 
 LISTING = ["entity", "listing_id"]
 COMPLETE, MISSING, LOOP = "complete", "missing", "loop"
@@ -34,17 +35,18 @@ class Listings:
     outcomes: DataFrame
     visited: DataFrame
 
+    @property
     def incomplete(self) -> DataFrame:
         return self.outcomes.filter(F.col("outcome") != COMPLETE).select(*LISTING, "outcome")
 
     def trusted(self, pages: DataFrame) -> DataFrame:
         """Those of `pages` that make up the complete listings."""
-        whole = lookup_join(self.visited, self.incomplete(), LISTING, "left_anti")
+        whole = lookup_join(self.visited, self.incomplete, LISTING, "left_anti")
         return pages.join(whole.select("page_id"), "page_id", "left_semi")
 
 
 def fetch_cursor_listings(client: RestClient, endpoints: DataFrame, landing: LogTable) -> DataFrame:
-    """Land the pages of each `entity`, `listing_id` and `url`. Use a new landing table per reload, the same to resume."""
+    """Land the pages of each `entity`, `listing_id` and `url`. A landing table serves one reload and its retries."""
     no_cursor = F.lit(None).cast("string")
     chains = endpoints.withColumns({"chain_id": F.col("url"), "start_cursor": no_cursor, "stop_cursor": no_cursor})
     return _as_landed_pages(client.cursor_pages(chains, LIST_CURSORS, landing))
@@ -74,15 +76,16 @@ def cursor_listings(pages: DataFrame, entities: Sequence[str]) -> Listings:
         _served_body(),
         f"{arrays}, meta struct<has_more boolean>, links struct<next string>",
     )
-    records = F.coalesce(*[F.when(F.col("entity") == entity, F.col("page")[entity]) for entity in entities])
     attempts = parsed.select(
         *LISTING,
         _step(F.col("page_cursor")).alias("step"),
-        records.isNotNull().alias("usable"),
+        own_array("page", entities).isNotNull().alias("usable"),
         "page_id",
         F.when(F.col("page.meta.has_more"), _step(F.col("page.links.next"))).alias("next_step"),
     )
-    steps = stage(latest(attempts, [*LISTING, "step"], ["usable", "page_id"], unusable_rows=F.count_if(~F.col("usable"))))
+    steps = stage(
+        latest(attempts, [*LISTING, "step"], ["usable", "page_id"], unusable_rows=F.count_if(~F.col("usable")))
+    )
     visited = stage(_walk(steps.filter("usable")))
 
     tallies = union_by_name(
@@ -114,7 +117,9 @@ def numbered_listings(pages: DataFrame, entities: Sequence[str]) -> Listings:
         F.greatest("page.meta.last_page", F.lit(1)).alias("last_page"),
     )
     chosen = stage(latest(attempts, [*LISTING, "page_no"], ["usable", "page_id"]))
-    lengths = chosen.filter(F.col("usable") & (F.col("page_no") == 1)).select(*LISTING, F.col("last_page").alias("length"))
+    lengths = chosen.filter(F.col("usable") & (F.col("page_no") == 1)).select(
+        *LISTING, F.col("last_page").alias("length")
+    )
     measured = lookup_join(chosen, lengths, LISTING)
     needed = F.col("usable") & F.col("page_no").between(1, F.col("length"))
     outcomes = measured.groupBy(*LISTING).agg(
@@ -123,6 +128,11 @@ def numbered_listings(pages: DataFrame, entities: Sequence[str]) -> Listings:
     return Listings(outcomes, measured.filter(needed).select(*LISTING, "page_id"))
 
 
+def own_array(page: str, entities: Sequence[str]) -> Column:
+    """Of a parsed page's arrays, the one that is named like the row's entity."""
+    return F.coalesce(*[F.when(F.col("entity") == entity, F.col(page)[entity]) for entity in entities])
+
+
 def _served_body() -> Column:
     return F.when(F.col("status") == 200, F.col("body"))
 
@@ -138,8 +148,8 @@ def _walk(steps: DataFrame) -> DataFrame:
     Listings of a checked, small length are walked inside one row. All others are walked by pointer doubling.
     """
     too_long = F.col("count") > SHORT_LISTING_PAGES.of(steps.sparkSession)
-    long_listings, measured = stage_measured(steps.groupBy(*LISTING).count().filter(too_long).drop("count"))
-    if not measured["rows"]:
+    long_listings = steps.groupBy(*LISTING).count().filter(too_long).drop("count")
+    if long_listings.isEmpty():
         return _walk_in_row(steps)
     short, long = (lookup_join(steps, long_listings, LISTING, how) for how in ("left_anti", "left_semi"))
     return _walk_in_row(short).unionByName(_walk_by_doubling(long))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loadbay.operators.versions import latest
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
-from loadbay.sources.rest import Record, Response, RestClient, Send
+from loadbay.sources.rest import RestClient
+from loadbay.sources.transport import Record, Response, Send
 
 REQUEST = ["ticket_id", "endpoint"]
 
@@ -78,7 +79,9 @@ def replay_retries(responses: DataFrame, max_attempts: int, concurrency: int) ->
     """Run the client's retry rule against recorded traffic, to see what a setting would have fetched."""
     # Spark applies a rank limit on the map side too, and the client can never ask for a later response.
     in_order = Window.partitionBy(*REQUEST).orderBy("response_id")
-    reachable = responses.withColumn("_attempt", F.row_number().over(in_order)).filter(F.col("_attempt") <= max_attempts)
+    reachable = responses.withColumn("_attempt", F.row_number().over(in_order)).filter(
+        F.col("_attempt") <= max_attempts
+    )
     requests = reachable.groupBy(*REQUEST).agg(
         F.sort_array(F.collect_list(F.struct("response_id", "status", "body"))).alias("recording")
     )
@@ -88,10 +91,12 @@ def replay_retries(responses: DataFrame, max_attempts: int, concurrency: int) ->
 
 
 def lookup_retry_outcomes(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:
-    """Request every recorded ticket and endpoint with bounded retries, land the final answers and tell how each ended."""
+    """Request every recorded ticket and endpoint with bounded retries, land the answers and tell how each ended."""
     answers = replay_retries(
         read_table(spark, data_dir, "ticket_responses"), max_attempts, spark.sparkContext.defaultParallelism
     )
     landing = Warehouse.scratch(spark, "retries").log("answers")
     landing.append(answers, batch=1)
-    return landing.read().select(*REQUEST, "attempts", "response_id", "status", retry_outcome(F.col("status")).alias("outcome"))
+    return landing.read().select(
+        *REQUEST, "attempts", "response_id", "status", retry_outcome(F.col("status")).alias("outcome")
+    )

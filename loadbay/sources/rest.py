@@ -1,18 +1,11 @@
-"""HTTP APIs, read from Spark tasks. Tasks only fetch; the raw answers are landed and then parsed in the JVM.
-
-A task makes one request at a time, so `concurrency`, the number of tasks, limits the load on the service.
-"""
+"""HTTP APIs, read from Spark tasks. Tasks only fetch; the raw answers are landed and then parsed in the JVM."""
 
 from __future__ import annotations
 
-import json
-import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import islice
-from typing import Any, NamedTuple, Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,76 +16,20 @@ from pyspark.sql.types import StructType
 from loadbay.operators.nested import with_json
 from loadbay.operators.versions import latest
 from loadbay.sinks.tables import LogTable
-from loadbay.staging import stage, stage_measured, unique_name
+from loadbay.sources.transport import CursorStyle, Record, Transport, ask, follow
+from loadbay.staging import stage, unique_name
 
 _ANSWER = "attempts int, status int, body string, fetched_at timestamp"
 _CURSOR_PAGE = f"page_no int, page_cursor string, next_cursor string, usable boolean, is_last boolean, {_ANSWER}"
 _ANSWERS_PER_BATCH = 256
 
-Record = dict[str, Any]
-
-
-class Response(NamedTuple):
-    """`status` is None if the request timed out. `final` says that asking again is of no use."""
-
-    status: int | None
-    body: str | None
-    final: bool = False
-
-
-Send = Callable[[Record], Response]
-
-
-class Transport(Protocol):
-    """How requests reach a service. It is sent to the executors and opened once per task."""
-
-    def open(self) -> Send: ...
-
-
-@dataclass(frozen=True)
-class HttpTransport:
-    """GET the request's `url`, over one connection per task. Credentials go into `headers`."""
-
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    timeout_seconds: float = 30
-
-    def open(self) -> Send:
-        import requests
-
-        session = requests.Session()
-        session.headers.update(self.headers)
-
-        def send(request: Record) -> Response:
-            reply = session.get(request["url"], timeout=self.timeout_seconds)
-            return Response(reply.status_code, reply.content.decode(errors="replace"))
-
-        return send
-
-
-@dataclass(frozen=True)
-class CursorStyle:
-    """Where a cursor-paged API takes its cursor, and where a page tells the next one and that it is the last."""
-
-    parameter: str
-    next_cursor: Callable[[Record], str | None]
-    is_last: Callable[[Record], bool]
-
-
-LIST_CURSORS = CursorStyle("page[after]", lambda page: page["links"]["next"], lambda page: not page["meta"]["has_more"])
-FEED_CURSORS = CursorStyle("cursor", lambda page: page["cursor"], lambda page: page["end_of_stream"])
-
-
-def with_parameter(url: str, name: str, value: object) -> str:
-    return f"{url}{'&' if '?' in url else '?'}{name}={quote(str(value), safe='')}"
-
-
-def is_passing_failure(status: int | None) -> bool:
-    """Timeouts, throttling and server errors are worth another request."""
-    return status is None or status == 429 or status >= 500
+_Work = Callable[[Callable[[Record], Record], Record], Iterable[Record]]
 
 
 @dataclass(frozen=True)
 class RestClient:
+    """A task makes one request at a time, so `concurrency`, the number of tasks, limits the load on the service."""
+
     transport: Transport
     concurrency: int = 8
     max_attempts: int = 3
@@ -103,7 +40,7 @@ class RestClient:
 
         A failure is an answer like any other and stops nothing. Land the result before using it twice.
         """
-        return self._run(requests, _ANSWER, lambda send, request: [self._ask(send, request)])
+        return self._in_tasks(requests, _ANSWER, lambda get, request: [get(request)])
 
     def numbered_pages(self, listings: DataFrame) -> DataFrame:
         """Fetch the first page of each row's `url` and then, all in parallel, the others up to `meta.last_page`."""
@@ -131,84 +68,43 @@ class RestClient:
         pages are the only progress there is: calling this again resumes each chain from its last good cursor.
         A chain that fails, or goes in circles, is left for the next call and stops no other.
         """
-        todo = chains.withColumn("_first_page_no", F.lit(1))
-        if landing.exists:
-            todo = _resumed(chains, landing.read())
+        todo = _resumed(chains, landing.read()) if landing.exists else chains.withColumn("first_page_no", F.lit(1))
         while True:
-            todo, measured = stage_measured(todo)
-            if landing.exists and not measured["rows"]:
-                return landing.read()
             leg = unique_name("leg")
-            pages = self._run(todo, _CURSOR_PAGE, lambda send, chain: islice(self._follow(send, chain, style), pages_per_leg))
-            landing.append(pages.drop("start_cursor", "stop_cursor", "_first_page_no"), leg)
-            unfinished = landing.read_batch(leg).groupBy("chain_id").agg(F.count_if("usable").alias("pages"))
-            full_legs = unfinished.filter(F.col("pages") == pages_per_leg)
-            todo = _resumed(chains.join(full_legs, "chain_id", "left_semi"), landing.read())
-
-    def _ask(self, send: Send, request: Record) -> Record:
-        for attempt in range(1, self.max_attempts + 1):
-            try:
-                response = send(request)
-            except OSError:
-                response = Response(None, None)
-            if response.final or not is_passing_failure(response.status) or attempt == self.max_attempts:
-                break
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-        return {"attempts": attempt, "status": response.status, "body": response.body, "fetched_at": datetime.now(timezone.utc)}
-
-    def _follow(self, send: Send, chain: Record, style: CursorStyle) -> Iterator[Record]:
-        cursor, page_no, seen = chain["start_cursor"], chain["_first_page_no"], set()
-        while cursor not in seen:
-            seen.add(cursor)
-            answer = self._ask(send, {**chain, "url": _cursor_url(chain["url"], style, cursor)})
-            usable, next_cursor, is_last = _read_paging(answer, style)
-            is_last = is_last or (next_cursor is not None and next_cursor == chain["stop_cursor"])
-            paging = {"next_cursor": next_cursor, "usable": usable, "is_last": is_last}
-            yield {**answer, **paging, "page_no": page_no, "page_cursor": cursor}
-            if is_last or not usable:
-                return
-            cursor, page_no = next_cursor, page_no + 1
-
-    def _run(self, requests: DataFrame, added: str, work: Callable[[Send, Record], Iterable[Record]]) -> DataFrame:
+            pages = self._in_tasks(todo, _CURSOR_PAGE, partial(follow, style, pages_per_leg))
+            if landing.append(pages.drop("start_cursor", "stop_cursor", "first_page_no"), leg) < pages_per_leg:
+                return landing.read()
+            progress = landing.read_batch(leg).groupBy("chain_id").agg(F.count_if("usable").alias("pages"))
+            going_on = chains.join(progress.filter(F.col("pages") == pages_per_leg), "chain_id", "left_semi")
+            todo = _resumed(going_on, landing.read())
+
+    def _in_tasks(self, requests: DataFrame, added: str, work: _Work) -> DataFrame:
         """Give each request row to `work` in one of `concurrency` tasks; its records extend the row by `added`."""
         schema = StructType([*requests.schema, *StructType.fromDDL(added)]).toNullable()
-        arrow_schema, transport = to_arrow_schema(schema), self.transport
+        arrow_schema = to_arrow_schema(schema)
+        transport, patience = self.transport, (self.max_attempts, self.backoff_seconds)
 
         def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            send = transport.open()
-            answers = ({**row, **answer} for batch in batches for row in batch.to_pylist() for answer in work(send, row))
+            get = partial(ask, transport.open(), *patience)
+            answers = ({**row, **answer} for batch in batches for row in batch.to_pylist() for answer in work(get, row))
             while chunk := list(islice(answers, _ANSWERS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
         return requests.repartition(self.concurrency, *requests.columns).mapInArrow(fetch, schema)
 
 
-def _cursor_url(url: str, style: CursorStyle, cursor: str | None) -> str:
-    """A cursor is a token or a link. Links are followed only within the endpoint, where the credentials belong."""
-    if cursor is None:
-        return url
-    return cursor if cursor.startswith(url.partition("?")[0] + "?") else with_parameter(url, style.parameter, cursor)
-
-
-def _read_paging(answer: Record, style: CursorStyle) -> tuple[bool, str | None, bool]:
-    """Whether the answer is a page at all, its next cursor, and whether it is the last."""
-    try:
-        page = json.loads(answer["body"]) if answer["status"] == 200 else None
-        return True, style.next_cursor(page), bool(style.is_last(page))
-    except (TypeError, KeyError, ValueError):
-        return False, None, False
-
-
 def _resumed(chains: DataFrame, landed: DataFrame) -> DataFrame:
     """The chains that have neither ended nor looped, each set to start after its last good page."""
-    # While a chain moves on, each of its pages names a cursor that no other page named or started from.
-    cursors = F.explode(F.array(F.struct(F.col("page_cursor").alias("at")), F.struct(F.col("next_cursor").alias("at"))))
-    good_pages = landed.filter("usable").select("chain_id", "page_no", "next_cursor", "is_last", cursors.alias("_cursor"))
+    # The n pages of a chain that moves on start from or name n + 1 different cursors.
+    cursors = F.array(*[F.struct(F.col(name).alias("cursor")) for name in ("page_cursor", "next_cursor")])
+    good_pages = landed.filter("usable").select(
+        "chain_id", "page_no", "next_cursor", "is_last", F.explode(cursors).alias("_cursor")
+    )
     tips = latest(good_pages, ["chain_id"], ["page_no"], _cursors=F.count_distinct("_cursor"))
     started = F.col("page_no").isNotNull()
     return (
         chains.join(tips, "chain_id", "left")
         .filter(~started | (~F.col("is_last") & (F.col("_cursors") > F.col("page_no"))))
         .withColumn("start_cursor", F.when(started, F.col("next_cursor")).otherwise(F.col("start_cursor")))
-        .select(*chains.columns, (F.zeroifnull("page_no") + 1).alias("_first_page_no"))
+        .select(*chains.columns, (F.zeroifnull("page_no") + 1).alias("first_page_no"))
     )

@@ -3,10 +3,10 @@
 _TIMES = "created_at string, updated_at string"
 _AUTHORS = "created_by_type string, created_by_id string, updated_by_type string, updated_by_id string"
 
-FEEDS = {
-    "ticket_export": """
-        export_id bigint, id bigint, synced_at timestamp, updated_at string, created_at string,
-        status string, priority string, ticket_type string,
+# The records of the incremental endpoints.
+FEED_RECORDS = {
+    "tickets": """
+        id bigint, updated_at string, created_at string, status string, priority string, ticket_type string,
         organization_id bigint, requester_id bigint, assignee_id bigint, group_id bigint,
         subject string, description string, tags array<string>,
         collaborator_ids array<bigint>, follower_ids array<bigint>, email_cc_ids array<bigint>,
@@ -15,11 +15,20 @@ FEEDS = {
         via struct<channel string, source struct<from_ struct<ticket_id bigint>>>,
         slas struct<policy_metrics array<struct<metric string, stage string, target struct<minutes int>>>>
     """,
-    "user_export": """
-        export_id bigint, id bigint, synced_at timestamp, updated_at string,
-        name string, email string, role string, active boolean, organization_id bigint, tags array<string>,
-        photo struct<file_name string, thumbnails array<struct<url string>>>
+    "users": """
+        id bigint, updated_at string, name string, email string, role string, active boolean, organization_id bigint,
+        tags array<string>, photo struct<file_name string, thumbnails array<struct<url string>>>
+    """,
+    "organizations": """
+        id bigint, updated_at string, name string, account_id bigint, domain_names array<string>, tags array<string>,
+        organization_fields struct<contact_email string, plan string, region string>
     """,
+}
+
+# The landed tables that can be read as streams.
+FEEDS = {
+    "ticket_export": f"export_id bigint, synced_at timestamp, {FEED_RECORDS['tickets']}",
+    "user_export": f"export_id bigint, synced_at timestamp, {FEED_RECORDS['users']}",
     "ticket_responses": """
         response_id bigint, ticket_id bigint, endpoint string, fetched_at timestamp, status int, body string
     """,
@@ -34,18 +43,46 @@ CURSOR_RECORDS = {
     "groups": f"id bigint, name string, description string, default boolean, deleted boolean, {_TIMES}",
     "group_memberships": f"id bigint, user_id bigint, group_id bigint, default boolean, {_TIMES}",
     "organization_memberships": f"id bigint, user_id bigint, organization_id bigint, default boolean, {_TIMES}",
-    "organization_fields": f"id bigint, key string, title string, type string, active boolean, options string, {_TIMES}",
+    "organization_fields": (
+        f"id bigint, key string, title string, type string, active boolean, options string, {_TIMES}"
+    ),
+    "ticket_fields": f"id bigint, title string, type string, active boolean, {_TIMES}",
 }
 
 NUMBERED_RECORDS = {
     "stages": (
-        f"id string, name string, status string, is_active boolean, order int, workspace_id string, {_TIMES}, {_AUTHORS}"
+        "id string, name string, status string, is_active boolean, order int, workspace_id string, "
+        f"{_TIMES}, {_AUTHORS}"
     ),
     "workspaces": f"id string, name string, {_TIMES}",
     "territories": f"id string, name string, color string, {_TIMES}",
     "metas": f"id string, type string, value string, status string, {_TIMES}",
 }
 
+_LINKED = f"color string, {_TIMES}, association struct<id string, source_id string, target_id string>"
+
+PROJECT_RECORD = f"""
+    id string, title string, status string, health_color string, comment string, deal_amount decimal(18, 2),
+    {_TIMES}, {_AUTHORS}, archived_at string,
+    description string, description_text string, description_html string,
+    next_step string, next_step_text string, next_step_html string, next_updated_by_id string, next_updated_at string,
+    start_date string, due_date string, estimated_start_date string, estimated_end_date string,
+    customer_id string, customer_name string, partner_id string, stage_id string, workspace_id string,
+    result_id string, template_group_id string,
+    total_tasks int, total_completed_tasks int, total_success_criteria int, total_completed_success_criteria int,
+    active_days int, stage_active_days int,
+    bridges array<struct<service string, type string, resource_id string>>,
+    tags array<struct<id string, label string, {_LINKED}>>,
+    territories array<struct<id string, name string, {_LINKED}>>,
+    stage_history array<struct<
+        id string, project_id string, stage_from_id string, stage_to_id string, status_from string, status_to string,
+        days int, {_TIMES}, {_AUTHORS},
+        stage_from struct<{NUMBERED_RECORDS["stages"]}>, stage_to struct<{NUMBERED_RECORDS["stages"]}>
+    >>,
+    result struct<id string, value string, status string, {_TIMES}>,
+    result_reasons array<struct<id string, title string, {_TIMES}>>
+"""
+
 # The minutes are maps because a key with a null value and a missing key mean different things.
 METRICS_ANSWER = """
     ticket_metric struct<

@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without the setting."""
@@ -45,13 +49,34 @@ def write_measured(df: DataFrame, folder: str, partition_by: Sequence[str] = (),
 
 def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute `df` once. Return the stored rows, and `rows` with the given aggregates."""
-    folder = new_folder(df.sparkSession, "stage")
+    folder = _new_stage_folder(df.sparkSession)
     measured = write_measured(df, folder, **measures)
     return df.sparkSession.read.schema(df.schema).parquet(folder), measured
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the stored rows."""
-    folder = new_folder(df.sparkSession, "stage")
+    folder = _new_stage_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that this block stages, and only those, when it ends. Its staged frames end with it."""
+    staged: list[str] = []
+    outer_scope = _staged_in_scope.set(staged)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer_scope)
+        for folder in staged:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _new_stage_folder(spark: SparkSession) -> str:
+    folder, staged = new_folder(spark, "stage"), _staged_in_scope.get()
+    if staged is not None:
+        staged.append(folder)
+    return folder

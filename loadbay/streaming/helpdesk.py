@@ -18,7 +18,14 @@ from loadbay.operators.joins import join_within, union_by_name
 from loadbay.operators.versions import VERSION_RANK, current_version, dated, latest
 from loadbay.plans.helpdesk.service_levels import minutes_in_answer
 from loadbay.plans.helpdesk.ticket_lookups import METRICS
-from loadbay.plans.helpdesk.ticket_rows import PARENT, PRIVATE_COLUMN, evolve_schema, flat_tickets, redacted, titled_column
+from loadbay.plans.helpdesk.ticket_rows import (
+    PARENT,
+    PRIVATE_COLUMN,
+    evolve_schema,
+    flat_tickets,
+    redacted,
+    titled_column,
+)
 from loadbay.sinks.tables import BATCH
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
@@ -35,13 +42,14 @@ def stream_tickets(warehouse: Warehouse, feed: DataFrame, read_fields: Callable[
 
     def store(batch: DataFrame, number: int) -> None:
         titles = field_titles(read_fields())
-        arrived = stage(redacted(batch, titles).dropDuplicates(["export_id"]))
-        readable = dated(unseen_rows(arrived, tickets.read_if_exists(), "export_id"))
+        columns = evolve_schema(tickets, titles)
+        arrived = stage(redacted(batch, titles, columns).dropDuplicates(["export_id"]))
+        readable = dated(unseen_rows(arrived, tickets.read(), "export_id"))
         undated = arrived.filter(iso_instant(F.col("updated_at")).isNull())
-        tickets.create(flat_tickets(readable, {}).schema)
-        tickets.append(flat_tickets(readable, evolve_schema(tickets, titles)), number)
+        tickets.append(flat_tickets(readable, columns), number)
         quarantine.append(unseen_rows(undated, quarantine.read_if_exists(), "export_id"), number)
 
+    tickets.create(flat_tickets(dated(feed), {}).schema)
     drain(redact_columns(feed, [PRIVATE_COLUMN]), store, warehouse, "streamed_tickets")
 
 
@@ -66,19 +74,25 @@ def streamed_tickets(warehouse: Warehouse, field_table: DataFrame) -> DataFrame:
 def ticket_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the ticket feed into a ticket table and return it."""
     warehouse = Warehouse.scratch(spark, "ticket_stream")
-    stream_tickets(warehouse, stream_feed(spark, data_dir, "ticket_export"), lambda: read_table(spark, data_dir, "ticket_fields"))
+    stream_tickets(
+        warehouse, stream_feed(spark, data_dir, "ticket_export"), lambda: read_table(spark, data_dir, "ticket_fields")
+    )
     return streamed_tickets(warehouse, read_table(spark, data_dir, "ticket_fields"))
 
 
 def stream_users(warehouse: Warehouse, feed: DataFrame, buckets: int = 8) -> DataFrame:
     """Keep `current_users` at each user's latest version, with the address encoded as it is read; return the table."""
     users = warehouse.keyed("current_users", ["id"], buckets)
+    encoded = feed.drop("tags", "photo").withColumn("email", encode_pii(F.col("email")))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return current_version(rows, "name", "email", "role", "active", "organization_id")
 
     def merge(batch: DataFrame, number: int) -> None:
-        changes = current_version(batch, "name", "email", "role", "active", "organization_id")
-        users.merge(changes, number, lambda stored, arrived: latest(stored.unionByName(arrived), ["id"], VERSION_RANK))
+        users.merge(newest(batch), number, lambda stored, new: latest(stored.unionByName(new), ["id"], VERSION_RANK))
 
-    drain(feed.drop("tags", "photo").withColumn("email", encode_pii(F.col("email"))), merge, warehouse, "current_users")
+    users.create(newest(encoded).schema)
+    drain(encoded, merge, warehouse, "current_users")
     return users.read()
 
 
@@ -88,7 +102,9 @@ def user_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closing_metrics(
-    warehouse: Warehouse, feed: DataFrame, responses: DataFrame, within: timedelta = timedelta(hours=1), buckets: int = 8
+    warehouse: Warehouse, feed: DataFrame, responses: DataFrame, within: timedelta = timedelta(
+        hours=1
+    ), buckets: int = 8
 ) -> DataFrame:
     """Match each closing of a ticket with the metrics fetched `within` after it; return `closing_metrics`.
 
@@ -113,14 +129,18 @@ def stream_closing_metrics(
 
         reach = [F.timestamp_micros(F.lit(times[end]).cast("bigint")) for end in ("earliest", "latest")]
         near_closings = closings.read_with_batch().filter(F.col("synced_at").between(*reach))
-        near_fetches = fetches.read_with_batch().filter(F.col("fetched_at").between(*reach))
-        pairs = join_within(
-            near_closings, near_fetches.withColumnRenamed(BATCH, "fetch_batch"), ["ticket_id"], "synced_at", "fetched_at", within
-        )
-        new_pairs = pairs.filter(F.lit(str(number)).isin(F.col(BATCH), F.col("fetch_batch")))
-        result.merge(union_by_name([new_pairs, closings.read_batch(number)]).select(*columns), number, _matches_replace_blanks)
-
-    drain(union_by_name([closed, fetched]), match, warehouse, "closing_metrics")
+        near_fetches = fetches.read().filter(F.col("fetched_at").between(*reach))
+        sides = [
+            (closings.read_batch(number), near_fetches),
+            (near_closings.filter(F.col(BATCH) != str(number)), fetches.read_batch(number)),
+        ]
+        new_pairs = [join_within(*pair, ["ticket_id"], "synced_at", "fetched_at", within) for pair in sides]
+        changes = union_by_name([*new_pairs, closings.read_batch(number)]).select(*columns)
+        result.merge(changes, number, _matches_replace_blanks)
+
+    both = union_by_name([closed, fetched]).select(*columns)
+    result.create(both.schema)
+    drain(both, match, warehouse, "closing_metrics")
     return result.read()
 
 

@@ -8,12 +8,14 @@ TICKET_STREAM_LOAD = f"""
            {field_value("fields", "area_id")} AS product_area, {filled(list_text("tags", quote=True))} AS tags,
            via.source.from_.ticket_id AS parent_id
     FROM {dated("ticket_export")}, (
-        SELECT min(id) FILTER (title = 'Tier') AS tier_id, min(id) FILTER (title = 'Product Area') AS area_id FROM ticket_fields
+        SELECT min(id) FILTER (title = 'Tier') AS tier_id, min(id) FILTER (title = 'Product Area') AS area_id
+        FROM ticket_fields
     )
 """
 
 USER_STREAM_UPSERT = f"""
-    SELECT id, updated_at, export_id, name, {encoded("email")} AS email, role, active, organization_id FROM {current("user_export")}
+    SELECT id, updated_at, export_id, name, {encoded("email")} AS email, role, active, organization_id
+    FROM {current("user_export")}
 """
 
 CLOSED_TICKET_METRICS_STREAM = f"""

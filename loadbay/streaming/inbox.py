@@ -10,9 +10,16 @@ from loadbay.sources.csv_files import archive_files, number_lines, with_file_ori
 from loadbay.staging import stage
 from loadbay.streaming.runner import drain
 
+_LEDGER_COLUMNS = """
+    file_name string, file_path string,
+    line_count bigint, bad_lines bigint, repeated_accounts bigint, unknown_lines bigint, outcome string
+"""
 
-def stream_adjustment_inbox(warehouse: Warehouse, ready_folder: str, accounts: DataFrame, files_per_batch: int = 10_000) -> DataFrame:
-    """Judge each new file once, stage the lines of the good ones, archive all of them, and return the ledger.
+
+def stream_adjustment_inbox(
+    warehouse: Warehouse, ready_folder: str, accounts: DataFrame, files_per_batch: int = 10_000
+) -> DataFrame:
+    """Check each new file once, stage the lines of the good ones, archive all of them, and return the ledger.
 
     The ledger is written before any file is moved and the moves are read from it, so a batch that is repeated after
     some of its files have gone completes the moves and changes nothing else.
@@ -27,6 +34,7 @@ def stream_adjustment_inbox(warehouse: Warehouse, ready_folder: str, accounts: D
             ledger.append(verdicts, number)
         archive_files(ledger.read_batch(number))
 
+    ledger.create(_LEDGER_COLUMNS)
     lines = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(ready_folder)
     drain(with_file_origin(lines), handle, warehouse, "inbox")
     return ledger.read().drop("file_path")

@@ -16,8 +16,12 @@ from loadbay.streaming.runner import drain, stream_feed
 def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
     """The runs that failed, hid a failed step, or fell silent for `stalled_after` while other runs went on."""
     has_failure, finished = F.col("first_failure").isNotNull(), F.col("finished")
-    silent = plus_seconds(F.col("last_seen_at"), int(stalled_after.total_seconds())) < runs.agg(F.max("last_seen_at")).scalar()
-    alert = F.when(has_failure & finished, "hidden_failure").when(has_failure, "failed").when(~finished & silent, "stalled")
+    silent = plus_seconds(F.col("last_seen_at"), int(stalled_after.total_seconds())) < runs.agg(
+        F.max("last_seen_at")
+    ).scalar()
+    alert = (
+        F.when(has_failure & finished, "hidden_failure").when(has_failure, "failed").when(~finished & silent, "stalled")
+    )
     return runs.select(
         *RUN,
         alert.alias("alert"),
@@ -47,15 +51,19 @@ def stream_job_alerts(
             )
         )
 
-    def update(batch: DataFrame, number: int) -> None:
-        seen = batch.groupBy(*RUN).agg(
+    def per_run(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*RUN).agg(
             F.bool_or(step_finishes()).alias("finished"),
             F.max("exec_timestamp").alias("last_seen_at"),
             first_failure().alias("first_failure"),
         )
-        runs.merge(seen, number, fold)
+
+    def update(batch: DataFrame, number: int) -> None:
+        runs.merge(per_run(batch), number, fold)
         alerts.reload(run_alerts(runs.read(), stalled_after))
 
+    runs.create(per_run(steps).schema)
+    alerts.create(run_alerts(runs.read(), stalled_after).schema)
     drain(steps.drop("number_of_records", "message"), update, warehouse, "job_alerts")
     return alerts.read()
 
@@ -65,7 +73,9 @@ def job_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_job_alerts(Warehouse.scratch(spark, "job_alerts"), stream_feed(spark, data_dir, "job_steps"))
 
 
-def stream_failure_windows(warehouse: Warehouse, responses: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def stream_failure_windows(
+    warehouse: Warehouse, responses: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """Keep request counts per endpoint and sliding window in `request_windows`; return the windows with failures.
 
     The counts are a streaming aggregate. Its state grows with the calendar and not with the traffic.
@@ -81,6 +91,7 @@ def stream_failure_windows(warehouse: Warehouse, responses: DataFrame, length: s
         .withColumn("window", F.col("window.start"))
         .withColumnRenamed("window", "window_start")
     )
+    windows.create(counts.schema)
     drain(counts, windows.upsert, warehouse, "request_windows", output_mode="update")
     failing = windows.read().filter(F.col("failed_count") > 0)
     return failing.withColumn("failure_rate", F.col("failed_count") / F.col("request_count"))
@@ -88,4 +99,6 @@ def stream_failure_windows(warehouse: Warehouse, responses: DataFrame, length: s
 
 def lookup_failure_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the recorded responses and return the failure rate per endpoint in sliding one-hour windows."""
-    return stream_failure_windows(Warehouse.scratch(spark, "failure_windows"), stream_feed(spark, data_dir, "ticket_responses"))
+    return stream_failure_windows(
+        Warehouse.scratch(spark, "failure_windows"), stream_feed(spark, data_dir, "ticket_responses")
+    )

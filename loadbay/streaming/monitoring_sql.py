@@ -6,7 +6,8 @@ from loadbay.plans.monitoring.runs_sql import STEPS
 JOB_ALERT_STREAM = f"""
     SELECT job_name, job_execution_id,
            CASE WHEN bool_or(failed) THEN CASE WHEN bool_or(finishes) THEN 'hidden_failure' ELSE 'failed' END
-                WHEN NOT bool_or(finishes) AND max(exec_timestamp) + INTERVAL 1 HOUR < (SELECT max(exec_timestamp) FROM {STEPS})
+                WHEN NOT bool_or(finishes)
+                    AND max(exec_timestamp) + INTERVAL 1 HOUR < (SELECT max(exec_timestamp) FROM {STEPS})
                 THEN 'stalled' END AS alert,
            max(exec_timestamp) AS last_seen_at, min(exec_timestamp) FILTER (failed) AS first_failed_at,
            first(step_name ORDER BY exec_timestamp, step_name) FILTER (failed) AS failed_step

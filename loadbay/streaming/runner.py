@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import table_path
 from loadbay.sources.schemas import FEEDS
+from loadbay.staging import staging_scope
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -19,14 +20,22 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def drain(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, output_mode: str = "append"
+    stream: DataFrame, handle: Callable[
+        [DataFrame, int],
+        None,
+    ], warehouse: Warehouse, name: str, output_mode: str = "append"
 ) -> None:
     """Hand everything that has arrived since the last call to `handle`, batch by batch, and stop.
 
     Progress is kept in the warehouse under `name`. A batch that was cut short comes again with the same number.
     """
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with staging_scope(warehouse.spark):
+            handle(batch, number)
+
     (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder(f"{name}_progress"))
         .trigger(availableNow=True)

@@ -2,23 +2,61 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, SHORT_LISTING_PAGES
+from loadbay.sinks.tables import Table
+
+# With these settings a handful of rows counts as a hot key, a large dimension or a long listing.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS.setting: 3,
+    BROADCAST_BYTES.setting: 256,
+    SHORT_LISTING_PAGES.setting: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with the given rows, in the layout of the raw tables; a column that a row omits is null."""
+    for name, records in tables.items():
+        schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a query, if it has any."""
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The answer of DuckDB over the folder's tables."""
     with duckdb.connect() as connection:
@@ -84,4 +122,25 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(RuntimeError):
+    """Stands for a process that is killed."""
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the block to stop at the moment when it would publish new rows of the table with this name."""
+    alter = Table._alter
+
+    def alter_or_stop(self: Table, change: str) -> None:
+        if self.name.endswith(f".`{table}`") and "LOCATION" in change:
+            raise Stopped("stopped on purpose")
+        alter(self, change)
+
+    with patch.object(Table, "_alter", alter_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
