@@ -1,26 +1,36 @@
-"""Single files in shared storage, reachable from inside tasks as well."""
+"""Single files and folders in shared storage."""
 
 from __future__ import annotations
 
-import posixpath
 import re
+from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
-from loadbay.staging import unique_name
 
+def in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path that Spark itself would use, with the session's credentials."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a qualified, percent-encoded URI, as Spark reports them."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", uri))
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    storage, folder = in_hadoop(spark, path)
+    storage.mkdirs(folder)
 
-def write_text(uri: str, text: str) -> None:
-    """Write a small file whole. Until it is complete it has a name that Spark's readers skip."""
-    storage, path = locate(uri)
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, unique_name("_draft"))
-    storage.create_dir(folder)
-    with storage.open_output_stream(draft) as stream:
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file without running a Spark job."""
+    storage, file = in_hadoop(spark, path)
+    stream = storage.create(file)
+    try:
         stream.write(text.encode())
-    storage.move(draft, path)
+    finally:
+        stream.close()
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path behind a path with a scheme. This is for tasks, which have no session."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]://", "s3://", path), safe="/:@"))

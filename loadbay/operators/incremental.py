@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.names import column
+from loadbay.functions.names import column, quoted
 from loadbay.functions.times import utc
+from loadbay.operators.joins import lookup_join
 from loadbay.operators.versions import VERSION_KEY, latest
 
 
@@ -19,20 +19,17 @@ def high_watermark(df: DataFrame | None, time: str) -> datetime | None:
     return None if micros is None else utc(1970, 1, 1) + timedelta(microseconds=micros)
 
 
-def unstored_versions(
-    rows: DataFrame, stored: DataFrame | None, mark: datetime | None, lookback: timedelta = timedelta(0)
-) -> DataFrame:
-    """The last delivery of each version changed at or after `mark - lookback` that `stored` does not hold yet.
+def unstored_versions(rows: DataFrame, stored: DataFrame | None, since: datetime | None) -> DataFrame:
+    """Of dated rows changed at or after `since`, the last delivery of each version that `stored` does not hold.
 
-    The boundary second is taken again, as more records may have changed in it. Only the overlapping time range
-    of the stored table is read.
+    A load asks for its boundary second again, as more records may have changed in it. Only that overlap of the
+    stored table is read. Without `since`, nothing is stored yet.
     """
-    if mark is None:
-        return latest(rows, VERSION_KEY, ["export_id"])
-    in_reach = F.col("updated_at") >= F.lit(mark - lookback)
-    overlap = stored.filter(in_reach).select(*VERSION_KEY)
-    taken = latest(rows.filter(in_reach), VERSION_KEY, ["export_id"])
-    return taken.join(overlap, list(VERSION_KEY), "left_anti").select(*map(column, rows.columns))
+    versions = latest(rows, VERSION_KEY, ["export_id"])
+    if since is None:
+        return versions
+    overlap = stored.filter(F.col("updated_at") >= F.lit(since)).select(*VERSION_KEY)
+    return versions.join(overlap, list(VERSION_KEY), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
 def changed_keys(source: DataFrame, key: str, time: str, after: datetime | None, until: datetime | None) -> DataFrame:
@@ -43,13 +40,13 @@ def changed_keys(source: DataFrame, key: str, time: str, after: datetime | None,
     return source.filter(in_range).select(key).distinct()
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame | None, position: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The rows whose feed `position` and further `keys` are not stored yet.
+def unseen_rows(rows: DataFrame, stored: DataFrame | None, position: str) -> DataFrame:
+    """The rows whose feed `position` is not stored yet.
 
     A batch spans a narrow range of positions, and only stored files that overlap this range are read.
     """
     if stored is None:
         return rows
     lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    nearby = stored.filter(F.col(position).between(F.lit(lowest), F.lit(highest))).select(position, *keys)
-    return rows.join(nearby, [position, *keys], "left_anti")
+    nearby = stored.filter(F.col(position).between(F.lit(lowest), F.lit(highest))).select(position)
+    return lookup_join(rows, nearby, [position], "left_anti", stored=True)

@@ -4,6 +4,7 @@ A feed row has the record's `id`, its change time `updated_at` as ISO text, and
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,14 @@ def latest(df: DataFrame, keys: Sequence[str], rank: Sequence[str | Column], **a
     return best.select(*[quoted(name) if name in keys else f"_best.{quoted(name)}" for name in df.columns], *aggregates)
 
 
-def dated(feed: DataFrame) -> DataFrame:
-    """The rows whose `updated_at` is readable, with that text replaced by its instant."""
-    return feed.withColumn("updated_at", iso_instant(F.col("updated_at"))).filter(F.col("updated_at").isNotNull())
+def dated(feed: DataFrame, since: datetime | None = None) -> DataFrame:
+    """The rows whose `updated_at` is readable, and not before `since`, with that text replaced by its instant."""
+    changed_at = F.col("updated_at")
+    if since is None:
+        return feed.withColumn("updated_at", iso_instant(changed_at)).filter(changed_at.isNotNull())
+    # No offset moves a clock by a whole day, so this test on the raw text loses nothing, and it reaches the scan.
+    recent = feed.filter(changed_at >= (since - timedelta(days=1)).astimezone(timezone.utc).date().isoformat())
+    return recent.withColumn("updated_at", iso_instant(changed_at)).filter(changed_at >= F.lit(since))
 
 
 def current_version(feed: DataFrame, *values: str | Column) -> DataFrame:

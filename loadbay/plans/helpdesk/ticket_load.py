@@ -74,7 +74,9 @@ def load_tickets(
 
         with job.step("load") as step:
             mark = high_watermark(log.read(), "updated_at")
-            rows = _stamped(unstored_versions(dated(redacted(feed, titles, columns)), log.read(), mark), columns, run)
+            rows = _stamped(
+                unstored_versions(dated(redacted(feed, titles, columns), mark), log.read(), mark), columns, run
+            )
             if mark is not None:
                 rows = stage(rows)
                 awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
@@ -123,9 +125,14 @@ def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetim
 
 
 def _merge_current(current: SnapshotTable, log: LogTable, batch: DataFrame) -> int:
-    """Bring the table of latest versions up to date from one batch; only the first time is the whole log read."""
-    candidates = union_by_name([batch, current.read()]) if current.exists else log.read()
-    return current.replace(latest(candidates.drop(AWAITS), ["id"], ["updated_at", F.col("followup_ids").isNotNull()]))
+    """Bring the table of latest versions up to date. Only the tickets in the batch are compared and shuffled."""
+    rank = ["updated_at", F.col("followup_ids").isNotNull()]
+    if not current.exists:
+        return current.replace(latest(log.read().drop(AWAITS), ["id"], rank))
+    stored = lookup_join(current.read(), batch.select("id", F.lit(True).alias("_touched")).distinct(), ["id"])
+    touched, untouched = stored.filter("_touched"), stored.filter("_touched IS NULL")
+    merged = union_by_name([latest(union_by_name([batch, touched]), ["id"], rank), untouched])
+    return current.replace(merged.drop(AWAITS, "_touched"))
 
 
 def _drop_filled(log: LogTable, filled: DataFrame) -> int:

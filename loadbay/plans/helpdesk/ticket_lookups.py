@@ -166,7 +166,7 @@ class LookupLoad:
         """The target's rows; none, but with their columns, if no answer has been usable yet."""
         if self.target.exists:
             return self.target.read()
-        return self.lookup.rows(self.lookup.parsed(self.landing.read().limit(0)))
+        return self.lookup.rows(self.lookup.parsed(self.landing.read().filter(F.lit(False))))
 
     def _reject_batch(self, run_id: object) -> str:
         return f"{self.lookup.target}-{run_id}"

@@ -16,7 +16,7 @@ from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, table_path
 
 
-def merge_ticket_batch(warehouse: Warehouse, batch: DataFrame, batch_date: date, buckets: int = 8) -> None:
+def merge_ticket_batch(warehouse: Warehouse, batch: DataFrame, batch_date: date, buckets: int | None = None) -> None:
     """Merge a batch of feed rows into `merged_tickets`, and log its inserts, updates and deletions in `ticket_merges`.
 
     A deleted ticket stays in the table as a marker, so that an older row landing late cannot bring it back.

@@ -17,11 +17,11 @@ from loadbay.operators.incremental import high_watermark, unstored_versions
 from loadbay.operators.nested import flatten_structs, stringify_nested
 from loadbay.operators.versions import VERSION_KEY, dated, distinct_versions
 from loadbay.plans.replay import TWO_RUNS, landed_before, replay
+from loadbay.session import concurrently
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
-from loadbay.staging import stage_measured
 
 QUARTERLY_RUNS = tuple(Run(number, utc(2023 + number // 4, number % 4 * 3 + 1, 1)) for number in range(1, 7))
 
@@ -63,18 +63,19 @@ class VersionLoad:
         """Fetch, clean and load. The append is all or nothing and carries the mark, so any rerun is safe."""
         with log.job(self.name, run) as job:
             with job.step("fetch") as step:
-                step.rows = self.feed.count()
                 stored = self.target.read_if_exists()
-                mark = high_watermark(stored, "updated_at")
-            with job.step("clean") as step:
-                # Flattening comes first, so no plain address gets into a shuffle file or a staged table.
-                fresh, measured = stage_measured(
-                    unstored_versions(self.flatten(dated(self.feed)), stored, mark, self.lookback)
+                step.rows, mark = concurrently(
+                    self.target.spark, [self.feed.count, partial(high_watermark, stored, "updated_at")]
                 )
-                step.rows = measured["rows"]
-            with job.step("load") as step:
+            with job.step("clean") as step:
+                since = mark and mark - self.lookback
+                # Flattening comes first, so no plain address gets into a shuffle file.
+                fresh = unstored_versions(self.flatten(dated(self.feed, since)), stored, since)
                 recovered = F.coalesce(F.col("updated_at") < F.lit(mark), F.lit(False))
-                job.rows = step.rows = self.target.append(stamp_load(fresh, run.now, recovered=recovered), run.id)
+                written = self.target.write(stamp_load(fresh, run.now, recovered=recovered), run.id)
+                step.rows = written.rows
+            with job.step("load") as step:
+                job.rows = step.rows = self.target.publish(written)
 
 
 def run_loads(warehouse: Warehouse, loads: Sequence[VersionLoad], run: Run, resumes: Sequence[int] = ()) -> None:

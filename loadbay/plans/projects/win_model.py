@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import iso_instant, utc
+from loadbay.operators.joins import union_by_name
 from loadbay.plans.projects.records import current_projects
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.folders import read_table
+from loadbay.sources.folders import literal_rows, read_table
 from loadbay.staging import stage
 
 INPUTS = (
@@ -44,8 +45,12 @@ def _numeric_features() -> dict[str, Column]:
 
 
 def train_win_model(decided: DataFrame, path: str) -> None:
-    """Fit on projects with `INPUTS` and a non-null `won`, and save the model under the new `path`."""
+    """Fit on projects with `INPUTS` and a non-null `won`, and save the model under the new `path`.
+
+    One win and one loss without any inputs are added as a prior, so that a short or one-sided history still fits.
+    """
     numeric = _numeric_features()
+    decided = union_by_name([decided, literal_rows(decided.sparkSession, [(True,), (False,)], "won boolean")])
     stages = [
         FeatureHasher(inputCols=["health_color"], outputCol="health", numFeatures=256),
         VectorAssembler(inputCols=[*numeric, "health"], outputCol="features"),

@@ -19,7 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load is many short queries of recurring shapes, so planning and compiling are a real part of its time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,7 +46,25 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session with the defaults above. No result depends on them."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune_for_loads(spark)
+    return spark
+
+
+def tune_for_loads(spark: SparkSession) -> None:
+    """Apply the few runtime settings that loads need to be fast, unless the session has its own value for them."""
+    wanted = {
+        # The default timestamp encoding has no statistics, so filters on load marks would skip no file.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The JVM never compiles a larger method, and flattening a wide record generates one.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # By default, listing ten thousand dropped files takes ten thousand tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    for setting, value in wanted.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shuffle_width(spark: SparkSession) -> int:

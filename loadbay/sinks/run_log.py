@@ -1,7 +1,7 @@
 """The audit tables `job_runs` and `job_steps`.
 
 Each entry is one small JSON file, written at once and without a Spark job, so the log stays truthful even when
-it is Spark that failed. `job_steps` has the layout that the reports in `plans.monitoring` read.
+it is the executors that failed. `job_steps` has the layout that the reports in `plans.monitoring` read.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.files import write_text
+from loadbay.files import make_folder, write_text
 from loadbay.functions.names import sql_literal
 from loadbay.session import concurrently
 from loadbay.sinks.warehouse import Warehouse
@@ -56,6 +55,9 @@ class RunLog:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         for name, columns in _TABLES.items():
+            if warehouse.spark.catalog.tableExists(warehouse.qualified(name)):
+                continue
+            make_folder(warehouse.spark, warehouse.folder(name))
             warehouse.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {warehouse.qualified(name)} ({columns}) "
                 f"USING json LOCATION {sql_literal(warehouse.folder(name))}"
@@ -96,8 +98,7 @@ class RunLog:
                 job()
 
     def record(self, table: str, entry: str, values: dict[str, object]) -> None:
-        folder = quote(self.warehouse.folder(table), safe="/:@")
-        write_text(f"{folder}/{entry}.json", json.dumps(values) + "\n")
+        write_text(self.warehouse.spark, f"{self.warehouse.folder(table)}/{entry}.json", json.dumps(values) + "\n")
 
     def _read(self, name: str) -> DataFrame:
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(name))

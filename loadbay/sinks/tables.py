@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partition = Mapping[str, object]
 
 
+class WrittenBatch(NamedTuple):
+    rows: int
+    folders: list[tuple[Partition, str]]
+
+
 class SchemaMismatch(ValueError):
     """A load offered columns that its target cannot take, or lacked columns that it must bring."""
 
@@ -67,10 +73,15 @@ class Table(ABC):
             self._alter(f"ADD COLUMNS ({StructType(list(fields)).toDDL()})")
 
     def _define(self, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None) -> None:
+        if self.exists:
+            return
+        if location is None:
+            location = self._new_folder()
+            make_folder(self.spark, location)
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {sql_literal(location or self._new_folder())}"
+            f"LOCATION {sql_literal(location)}"
         )
 
     def _conformed(self, df: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ class _PartitionedTable(Table):
         measured = write_measured(df, folder, [by], values=F.collect_set(F.struct(by)))
         return measured["rows"], {value: f"{folder}/{by}={_as_text(value)}" for (value,) in measured["values"]}
 
-    def add_partitions(self, folders: Iterable[tuple[Partition, str]]) -> None:
+    def _add_partitions(self, folders: Iterable[tuple[Partition, str]]) -> None:
         additions = [f"{_spec(partition)} LOCATION {sql_literal(folder)}" for partition, folder in folders]
         if additions:
             self._alter("ADD " + " ".join(additions))
@@ -174,17 +185,23 @@ class LogTable(_PartitionedTable):
 
     def append(self, df: DataFrame, batch: object) -> int:
         """Append by column name, unless `batch` is stored already. Returns the number of rows added."""
+        return self.publish(self.write(df, batch))
+
+    def write(self, df: DataFrame, batch: object) -> WrittenBatch:
+        """The first half of an append: check the columns and write the files, which no reader sees yet."""
         df = self._conformed(df)
-        if str(batch) in self.batches():
-            return 0
+        if any(partition[BATCH] == str(batch) for partition in self.partitions()):
+            return WrittenBatch(0, [])
         if self.section:
             rows, folders = self._write_split(df, self.section)
-            self.add_partitions(({BATCH: batch, self.section: value}, folder) for value, folder in folders.items())
-        else:
-            folder = self._new_folder()
-            rows = write_measured(df, folder)["rows"]
-            self.add_partitions([({BATCH: batch}, folder)])
-        return rows
+            return WrittenBatch(rows, [({BATCH: batch, self.section: value}, path) for value, path in folders.items()])
+        folder = self._new_folder()
+        return WrittenBatch(write_measured(df, folder)["rows"], [({BATCH: batch}, folder)])
+
+    def publish(self, written: WrittenBatch) -> int:
+        """The second half of an append: list the written files in the catalog. Returns their row count."""
+        self._add_partitions(written.folders)
+        return written.rows
 
     def rewrite(self, partition: Partition, df: DataFrame) -> int:
         """Replace the rows of one stored partition. Returns its new row count."""
@@ -208,13 +225,14 @@ class PeriodTable(_PartitionedTable):
 
         Each period switches in one step, and no other period is read or written. Returns the row count of `df`.
         """
-        # The rebalance keeps a small period in one file and spreads a large one over many tasks.
-        rows, folders = self._write_split(self._conformed(df).hint("rebalance", self.period), self.period)
+        # Ranges keep a small period in one file and spread a large one over many tasks.
+        in_ranges = self._conformed(df).repartitionByRange(self.period, F.xxhash64(*map(quoted, df.columns)))
+        rows, folders = self._write_split(in_ranges, self.period)
         stored = {partition[self.period] for partition in self.partitions()}
         replaced = {value: folder for value, folder in folders.items() if _as_text(value) in stored}
         for value, folder in replaced.items():
             self._move_partition({self.period: value}, folder)
-        self.add_partitions(({self.period: value}, folders[value]) for value in folders.keys() - replaced.keys())
+        self._add_partitions(({self.period: value}, folders[value]) for value in folders.keys() - replaced.keys())
         self.drop_partitions([{self.period: value} for value in emptied if value not in folders])
         return rows
 

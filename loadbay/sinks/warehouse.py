@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.names import quoted, sql_literal
+from loadbay.session import tune_for_loads
 from loadbay.sinks.keyed import BUCKET, KeyedTable
 from loadbay.sinks.tables import LogTable, PeriodTable, SnapshotTable
 from loadbay.staging import new_folder, unique_name
@@ -17,13 +18,12 @@ class Warehouse:
     """The database `database`, created at `location` (or the session's warehouse folder) if it is missing."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
-        # Spark's older default timestamp encoding has no statistics, so filters on load marks would skip no file.
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        tune_for_loads(spark)
         placement = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}")
         self.spark = spark
         self.database = database
-        self.location = spark.catalog.getDatabase(quoted(database)).locationUri
+        self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -48,5 +48,7 @@ class Warehouse:
     def by_period(self, name: str, period: str) -> PeriodTable:
         return PeriodTable(self.spark, self.qualified(name), self.folder(name), period)
 
-    def keyed(self, name: str, keys: Sequence[str], buckets: int = 8) -> KeyedTable:
+    def keyed(self, name: str, keys: Sequence[str], buckets: int | None = None) -> KeyedTable:
+        """A new table gets one bucket per core of the cluster unless `buckets` says otherwise."""
+        buckets = buckets or self.spark.sparkContext.defaultParallelism
         return KeyedTable(self.qualified(name), self.log(f"{name}_buckets", BUCKET), keys, buckets)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -83,7 +84,7 @@ def _move_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _move_file(uri: str, outcome: str) -> bool:
-    storage, path = locate(uri)
+    storage, path = locate(unquote(uri))
     if storage.get_file_info(path).type != FileType.File:
         return False
     folder, name = posixpath.split(path)

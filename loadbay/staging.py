@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.files import in_hadoop
+
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
@@ -71,8 +73,8 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(outer_scope)
         for folder in staged:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            storage, own_folder = in_hadoop(spark, folder)
+            storage.delete(own_folder, True)
 
 
 def _new_stage_folder(spark: SparkSession) -> str:

@@ -44,7 +44,7 @@ def stream_tickets(warehouse: Warehouse, feed: DataFrame, read_fields: Callable[
         titles = field_titles(read_fields())
         columns = evolve_schema(tickets, titles)
         arrived = stage(redacted(batch, titles, columns).dropDuplicates(["export_id"]))
-        readable = dated(unseen_rows(arrived, tickets.read(), "export_id"))
+        readable = dated(unseen_rows(arrived, tickets.read() if number else None, "export_id"))
         undated = arrived.filter(iso_instant(F.col("updated_at")).isNull())
         tickets.append(flat_tickets(readable, columns), number)
         quarantine.append(unseen_rows(undated, quarantine.read_if_exists(), "export_id"), number)
@@ -80,7 +80,7 @@ def ticket_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed_tickets(warehouse, read_table(spark, data_dir, "ticket_fields"))
 
 
-def stream_users(warehouse: Warehouse, feed: DataFrame, buckets: int = 8) -> DataFrame:
+def stream_users(warehouse: Warehouse, feed: DataFrame, buckets: int | None = None) -> DataFrame:
     """Keep `current_users` at each user's latest version, with the address encoded as it is read; return the table."""
     users = warehouse.keyed("current_users", ["id"], buckets)
     encoded = feed.drop("tags", "photo").withColumn("email", encode_pii(F.col("email")))
@@ -104,7 +104,7 @@ def user_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closing_metrics(
     warehouse: Warehouse, feed: DataFrame, responses: DataFrame, within: timedelta = timedelta(
         hours=1
-    ), buckets: int = 8
+    ), buckets: int | None = None
 ) -> DataFrame:
     """Match each closing of a ticket with the metrics fetched `within` after it; return `closing_metrics`.
 

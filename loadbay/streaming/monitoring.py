@@ -32,7 +32,7 @@ def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
 
 
 def stream_job_alerts(
-    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1), buckets: int = 8
+    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1), buckets: int | None = None
 ) -> DataFrame:
     """Fold arriving steps into one row per run, renew `job_alerts` after each batch, and return that table.
 

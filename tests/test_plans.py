@@ -1,7 +1,6 @@
 """The physical plans have the shape that makes them scale."""
 
 import re
-from datetime import timedelta
 
 import pytest
 
@@ -43,8 +42,9 @@ def test_marks_reach_the_parquet_scans(table, warehouse):
         plan_of(changed_keys(feed, "id", "synced_at", mark, utc(2024, 2, 1))), "PushedFilters"
     )
     stored.append(dated(feed), 1)
-    plan = plan_of(unstored_versions(dated(feed), stored.read(), mark, timedelta(days=7)))
-    assert "GreaterThanOrEqual(updated_at" in scans(plan, "PushedFilters")
+    pushed = scans(plan_of(unstored_versions(dated(feed, mark), stored.read(), mark)), "PushedFilters")
+    assert "GreaterThanOrEqual(updated_at,2023-12-31)" in pushed
+    assert pushed.count("GreaterThanOrEqual(updated_at") == 2
 
 
 def test_a_body_is_parsed_once(table):

@@ -83,7 +83,7 @@ def test_replacing_periods_touches_no_other_period(warehouse, frame):
 
 
 def test_a_merge_rewrites_only_touched_buckets_and_is_all_or_nothing(warehouse, frame):
-    table, schema = warehouse.keyed("current", ["id"]), "id int, state string"
+    table, schema = warehouse.keyed("current", ["id"], buckets=8), "id int, state string"
     table.upsert(frame([(number, "old") for number in range(50)], schema), 0)
     change = frame([(7, "new")], schema)
     with stopping_before("current_buckets"):
