@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadbay.files import make_folder
 from loadbay.functions.names import quoted, sql_literal
 from loadbay.staging import unique_name, write_measured
 
