@@ -99,7 +99,7 @@ def _copy(job: JobSettings) -> int:
 
 
 def _manifest(job: JobSettings) -> int:
-    report = replicate_manifest(job.source("manifest"), job.warehouse, job.run, job.own.get("live", False))
+    report = replicate_manifest(job.source("manifest"), job.warehouse, job.run, job.own.get("live", True))
     job.warehouse.snapshot("replication_report").replace(report)
     return report.filter(report.object_type != UNKNOWN_OBJECT).count()
 

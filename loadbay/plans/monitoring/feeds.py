@@ -47,20 +47,15 @@ def feed_position(feed: DataFrame) -> DataFrame:
     """One row: the feed's latest change and landing, and how many deliveries a read from that second brings again."""
     changed_at = F.col("changed_at")
     rows = feed.select("export_id", "synced_at", iso_instant(F.col("updated_at")).alias("changed_at"))
-    boundary = rows.filter(changed_at == rows.agg(F.max(changed_at)).scalar()).agg(F.count_distinct("export_id"))
-    return rows.agg(
+    at_boundary = F.when(changed_at == rows.agg(F.max(changed_at)).scalar(), F.col("export_id"))
+    return rows.withColumn("at_boundary", at_boundary).agg(
         F.count("*").alias("row_count"),
         F.count_if(changed_at.isNull()).alias("unreadable_rows"),
         F.max(changed_at).alias("max_updated_at"),
+        to_epoch(F.max(changed_at)).alias("start_time"),
+        F.count_distinct("at_boundary").alias("boundary_rows"),
         F.max("synced_at").alias("max_synced_at"),
-    ).select(
-        "row_count",
-        "unreadable_rows",
-        "max_updated_at",
-        to_epoch(F.col("max_updated_at")).alias("start_time"),
-        boundary.scalar().alias("boundary_rows"),
-        "max_synced_at",
-        to_epoch(F.col("max_synced_at"), fractional=True).alias("sync_epoch"),
+        to_epoch(F.max("synced_at"), fractional=True).alias("sync_epoch"),
     )
 
 

@@ -36,7 +36,7 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-HOT_KEY_ROWS = Limit("spark.loadbay.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Limit("spark.loadbay.hotKeyRows", 10_000)
 BROADCAST_BYTES = Limit("spark.loadbay.broadcastBytes", 32 << 20)
 SHORT_LISTING_PAGES = Limit("spark.loadbay.shortListingPages", 256)
 

@@ -21,7 +21,7 @@ from loadbay.files import make_folder, write_text
 from loadbay.functions.names import sql_literal
 from loadbay.session import concurrently
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.staging import unique_name
+from loadbay.staging import staging_scope, unique_name
 
 IN_PROGRESS, SUCCESS, FAILED = "In Progress", "Success", "Failed"
 FIRST_STEP, LAST_STEP = "connect", "finish"
@@ -71,13 +71,17 @@ class RunLog:
 
     @contextmanager
     def job(self, job_name: str, run: Run) -> Iterator[LoggedJob]:
-        """Log a run as in progress, and as a success or failure when the block ends. A failure is raised on."""
+        """Log a run as in progress, and as a success or failure when the block ends.
+
+        A failure reaches the caller. Whatever the block has staged is removed either way.
+        """
         job = LoggedJob(self, {"job_execution_id": run.id, "job_name": job_name})
         entry, opening = unique_name("run"), {**job.identity, "start_time": _clock()}
         self.record("job_runs", entry, {**opening, "status": IN_PROGRESS})
         job.record_step(FIRST_STEP, SUCCESS, Outcome())
         try:
-            yield job
+            with staging_scope(self.warehouse.spark):
+                yield job
         except BaseException as error:
             self.record("job_runs", entry, {**opening, "end_time": _clock(), **_result(FAILED, _failure(error))})
             raise

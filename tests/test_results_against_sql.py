@@ -1,13 +1,17 @@
-"""Every query that has SQL beside it returns what DuckDB computes from that SQL."""
+"""Every query that has SQL beside it returns what DuckDB computes from that SQL.
+
+Each is compared on the raw tables, and on the damaged copy with the large-data methods in a far-off time zone.
+"""
 
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 import loadbay
-from tests.support import assert_matches_sql, data_folder, settings, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, sql_of
 
 QUERIES = [
     pytest.param(function, id=name)
@@ -17,12 +21,25 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_the_raw_tables(spark, query):
-    assert_matches_sql(query(spark, data_folder("sf0.01")), sql_of(query), data_folder("sf0.01"))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir):
+    """Starts the selected comparisons side by side, since a query on small tables keeps few cores busy."""
+    strained = spark.newSession()
+    for setting, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Chatham"}.items():
+        strained.conf.set(setting, value)
+    cases = {"raw": (spark, data_folder("sf0.01")), "damaged": (strained, rough_dir)}
+
+    def compare(query, tables):
+        session, data_dir = cases[tables]
+        assert_matches_sql(query(session, data_dir), sql_of(query), data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["raw", "damaged"])
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_damaged_tables_with_large_data_methods_in_another_time_zone(spark, rough_dir, as_if_large, query):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_matches_sql(query(spark, rough_dir), sql_of(query), rough_dir)
+def test_the_result_equals_that_of_the_sql(request, comparisons, query, tables):
+    comparisons[request.node.name].result()
