@@ -29,6 +29,10 @@ from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.schemas import CURSOR_RECORDS
 from loadbay.staging import staging_scope
+from loadbay.streaming.helpdesk import stream_closing_metrics, stream_tickets, stream_users
+from loadbay.streaming.inbox import stream_adjustment_inbox
+from loadbay.streaming.monitoring import stream_failure_windows, stream_job_alerts
+from loadbay.streaming.runner import stream_feed
 
 Job = Callable[[JobSettings], object]
 
@@ -109,12 +113,28 @@ def _snapshot(job: JobSettings) -> int:
     return snapshot_schema(source, job.warehouse, job.own["live_prefix"], job.own["view_prefix"]).count()
 
 
+def _arriving(job: JobSettings, name: str) -> DataFrame:
+    return stream_feed(job.warehouse.spark, job.own["folder"], name)
+
+
+def _ticket_stream(job: JobSettings) -> None:
+    stream_tickets(job.warehouse, _arriving(job, "ticket_export"), partial(job.source, "fields"))
+
+
+def _stream(watch: Callable[..., DataFrame], feeds: Sequence[str], job: JobSettings) -> None:
+    watch(job.warehouse, *[_arriving(job, name) for name in feeds])
+
+
+def _inbox_stream(job: JobSettings) -> None:
+    stream_adjustment_inbox(job.warehouse, job.own["ready_folder"], job.source("accounts"))
+
+
 def _derived_tables(job: JobSettings) -> None:
     with RunLog(job.warehouse).job("refresh_tables", job.run) as logged:
         logged.rows = refresh_materialized(job.warehouse, list(job.own.items()), logged)
 
 
-def _as_one_step(name: str, action: Callable[[JobSettings], int], job: JobSettings) -> None:
+def _as_one_step(name: str, action: Callable[[JobSettings], int | None], job: JobSettings) -> None:
     with RunLog(job.warehouse).job(name, job.run) as logged, logged.step("load") as step:
         logged.rows = step.rows = action(job)
 
@@ -125,6 +145,12 @@ _SINGLE_STEPS = {
     "copy_table": _copy,
     "replicate_manifest": _manifest,
     "snapshot_schema": _snapshot,
+    "stream_tickets": _ticket_stream,
+    "stream_users": partial(_stream, stream_users, ["user_export"]),
+    "stream_closing_metrics": partial(_stream, stream_closing_metrics, ["ticket_export", "ticket_responses"]),
+    "stream_job_alerts": partial(_stream, stream_job_alerts, ["job_steps"]),
+    "stream_failure_windows": partial(_stream, stream_failure_windows, ["ticket_responses"]),
+    "stream_adjustment_inbox": _inbox_stream,
 }
 
 # A job has the name under which it logs itself, which is how a resumed run knows what is done.

@@ -56,6 +56,11 @@ def top_k_distinct(df: DataFrame, name: str, k: int = 2) -> DataFrame:
     return df.select(column(name)).dropna().distinct().orderBy(column(name).desc()).limit(k)
 
 
+def agreement(df: DataFrame, left: str, right: str) -> float | None:
+    """The share of rows in which two columns are equal, among those that have both."""
+    return df.agg(F.avg((column(left) == column(right)).cast("int"))).first()[0]
+
+
 def distribution(
     df: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, float], **sums: Column
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from loadbay.staging import stage_measured
 _FIELD_BYTES = 16
 _LANES_PER_TASK = 4
 _MOST_LANES = 4096
+_SAMPLES_OF_A_HOT_KEY = 16
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
@@ -80,14 +81,13 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
 
 
 def _hot_hashes(facts: DataFrame, key_hash: Column, lanes: int) -> list[int]:
-    """Hashes of the keys with more than one lane's share of the rows, from a sketch; at most `lanes` of them."""
-    row_count, frequent = (
-        facts.select(key_hash.alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {lanes}, {8 * lanes})"))
-        .first()
-    )
-    threshold = max(HOT_KEY_ROWS.of(facts.sparkSession), row_count // lanes)
-    return [key for key, uses in frequent if uses > threshold]
+    """Hashes of the keys with more than one lane's share of a thin sample of the rows; at most `lanes` of them."""
+    hot_rows = HOT_KEY_ROWS.of(facts.sparkSession)
+    hot_samples = min(_SAMPLES_OF_A_HOT_KEY, hot_rows)
+    sample = facts.select(key_hash.alias("key")).sample(hot_samples / hot_rows, seed=0)
+    counts, measured = stage_measured(sample.groupBy("key").count(), sampled=F.zeroifnull(F.sum("count")))
+    hot = counts.filter(F.col("count") > max(hot_samples, measured["sampled"] / lanes))
+    return [key for key, _ in hot.collect()]
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

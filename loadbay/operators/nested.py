@@ -19,6 +19,11 @@ _STRICT_JSON = {
 }
 
 
+def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but computed once: Spark copies no expression out of a generator into later ones."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add `name`: `text` parsed as an object with the given fields, or null unless all of it is valid JSON.
 
@@ -28,12 +33,8 @@ def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"value struct<{schema}>, closed boolean, unparsed string", _STRICT_JSON)
     valid = F.col("_envelope.closed") & F.col("_envelope.unparsed").isNull()
-    # Filters do not sink below a generator, so each text is parsed once however often its fields are tested.
-    return (
-        df.withColumn("_envelope", F.explode(F.array(parsed)))
-        .withColumn(name, F.when(valid, F.col("_envelope.value")))
-        .drop("_envelope")
-    )
+    value = F.when(valid, F.col("_envelope.value"))
+    return with_computed(df, "_envelope", parsed).withColumn(name, value).drop("_envelope")
 
 
 def json_records(pages: DataFrame, member: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loadbay.functions.names import column
+from loadbay.operators.nested import with_computed
 from loadbay.session import HOT_KEY_ROWS, shuffle_width
 from loadbay.staging import stage_measured
 
@@ -114,9 +114,8 @@ def along(
     window = Window.partitionBy(*map(column, keys), SLICE).orderBy(*ordering)
     result = rows.withColumns({name: output.within_slice(window) for name, output in outputs.items()})
     if not was_cut:
-        return result.withColumns(
-            {name: output.combine(F.col(name), F.lit(None)) for name, output in outputs.items()}
-        ).drop(SLICE)
+        nothing_carried = {name: output.combine(F.col(name), F.lit(None)) for name, output in outputs.items()}
+        return result.withColumns(nothing_carried).drop(SLICE)
 
     carried = {name: f"_carried_{name}" for name in outputs}
     slices_of_key = Window.partitionBy("_cut_key").orderBy("_cut_slice")
@@ -152,18 +151,18 @@ def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored:
         row_count = measured["rows"]
 
     position = F.struct(F.xxhash64(_key(keys)).alias("_key_hash"), *map(column, order))
-    cuts = _sample_cuts(df, position, row_count)
-    if cuts is None:
+    cuts, cut_keys = _sample_cuts(df, position, row_count)
+    if not cuts:
         return df.withColumn(SLICE, F.lit(0)), False
 
-    # A binary search for the number of cuts at or before the row, with one projection per step.
-    rows = df.withColumns(
-        {_IN_CUT_KEY: position["_key_hash"].isin(cuts.key_hashes), "_position": position, SLICE: F.lit(0)}
-    )
-    for bit in reversed(range(cuts.number.bit_length())):
-        further = F.col(SLICE) + (1 << bit)
-        passed = F.col(_IN_CUT_KEY) & (F.get(cuts.positions, further - 1) <= F.col("_position"))
-        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+    # Rows descend a binary search tree of the cuts, one level per step. The cuts are literals, so a re-run task
+    # cuts at the same rows. Merged by the optimizer, the steps would grow exponentially.
+    rows = df.withColumns({_IN_CUT_KEY: position["_key_hash"].isin(cut_keys), "_position": position, SLICE: F.lit(0)})
+    level_type = ArrayType(rows.schema["_position"].dataType)
+    for height in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(f"[{','.join(cuts[2**height - 1 :: 2 * 2**height])}]"), level_type, _EXACT_JSON)
+        goes_right = F.col(_IN_CUT_KEY) & (F.get(level, F.col(SLICE)) <= F.col("_position"))
+        rows = with_computed(rows, SLICE, 2 * F.col(SLICE) + F.when(goes_right, 1).otherwise(0))
     return rows.drop("_position"), True
 
 
@@ -171,33 +170,27 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*map(column, keys)) if keys else F.lit(0)
 
 
-class _Cuts(NamedTuple):
-    number: int
-    key_hashes: list[int]
-    positions: Column
-
-
-def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> _Cuts | None:
-    """The positions at which to cut, as a sorted literal array, so that a re-run task cuts at the same rows.
+def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> tuple[list[str], list[int]]:
+    """The positions at which to cut, in order and as JSON, and the hashes of the keys that they fall in.
 
     The sample holds about `_SAMPLES_PER_SLICE` rows per slice, whatever the size of the table.
     """
     spark = df.sparkSession
     slice_rows = max(HOT_KEY_ROWS.of(spark), row_count // (_SLICES_PER_TASK * shuffle_width(spark)))
     if row_count <= slice_rows:
-        return None
+        return [], []
 
     samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = df.select(position.alias("position")).sample(samples_per_slice / slice_rows, seed=0)
-    number, key_hashes, as_json = (
-        sample.groupBy("position._key_hash")
+    as_json = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, _EXACT_JSON))
+    return (
+        df.select(position.alias("position"))
+        .sample(samples_per_slice / slice_rows, seed=0)
+        .groupBy("position._key_hash")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
         .select(F.explode(F.filter("positions", lambda _, index: (index + 1) % samples_per_slice == 0)).alias("cut"))
-        .agg(F.count("*"), F.collect_set("cut._key_hash"), F.to_json(F.collect_list("cut"), _EXACT_JSON))
+        .agg(as_json, F.collect_set("cut._key_hash"))
         .first()
     )
-    positions = F.from_json(F.lit(as_json), ArrayType(sample.schema["position"].dataType), _EXACT_JSON)
-    return _Cuts(number, key_hashes, F.sort_array(positions)) if number else None
 
 
 def with_recent_values(

@@ -7,17 +7,20 @@ Lines have `line_id`, `file_name`, `dropped_at`, `line_no` and `line_text`, and
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.strings import normalize_id
-from loadbay.operators.joins import lookup_join
+from loadbay.operators.joins import lookup_join, union_by_name
 from loadbay.operators.ordered import along, previous
 from loadbay.sinks.run_log import Run, RunLog
+from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.csv_files import archive_files, cell_value, read_lines, strict_cells
 from loadbay.sources.folders import read_table, read_tables
-from loadbay.staging import stage, stage_measured, unique_name
+from loadbay.staging import stage, unique_name
 
 # The columns of an adjustment file, and the forms that its two numbers must have.
 HEADER = ("account_id", "segment", "owner", "balance", "note")
@@ -78,17 +81,15 @@ def file_verdicts(parsed: DataFrame, accounts: DataFrame, *file_columns: str) ->
             F.sum(F.when(is_good & F.col("known").isNull(), lines).otherwise(0)).alias("unknown_lines"),
         )
     )
-    return counts.withColumn(
-        "outcome", F.when(F.col("bad_lines") + F.col("repeated_accounts") > 0, FAILED).otherwise(SUCCEEDED)
-    )
+    faults = F.col("bad_lines") + F.col("repeated_accounts")
+    return counts.withColumn("outcome", F.when(faults > 0, FAILED).otherwise(SUCCEEDED))
 
 
 def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The typed lines of the files that succeeded."""
     rejected = verdicts.filter(F.col("outcome") == FAILED).select("file_name")
-    return lookup_join(parsed.filter("is_data"), rejected, ["file_name"], "left_anti").drop(
-        "is_data", "problem", "line_text"
-    )
+    data = parsed.filter("is_data").drop("is_data", "problem", "line_text")
+    return lookup_join(data, rejected, ["file_name"], "left_anti")
 
 
 def adjusted_accounts(accounts: DataFrame, applied: DataFrame) -> DataFrame:
@@ -113,40 +114,40 @@ def apply_adjustment_files(
     per `file_name` and `line_no`. Accepted lines go to `applied_adjustments` once, and the dimension is rebuilt
     from that table, so a repeated file or a rerun after any stop changes nothing.
     """
-    accounts, applied = warehouse.snapshot(dimension), warehouse.log("applied_adjustments")
+    accounts, staging = warehouse.snapshot(dimension), warehouse.snapshot("staged_adjustments")
+    applied = warehouse.log("applied_adjustments")
     with RunLog(warehouse).job("apply_adjustments", run) as job:
-        with job.step("read") as step:
-            parsed, measured = stage_measured(
-                parse_lines(_in_turn(read_lines(warehouse.spark, ready_folder), receipts))
-            )
-            verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path"))
-            step.rows = measured["rows"]
         with job.step("stage") as step:
-            step.rows = warehouse.snapshot("staged_adjustments").reload(
-                accepted_lines(parsed, verdicts).drop("file_path")
-            )
-            staged = warehouse.read("staged_adjustments")
-        with job.step("report") as step:
-            step.rows = warehouse.snapshot("rejected_adjustment_files").replace(
-                verdicts.filter(F.col("outcome") == FAILED)
-            )
-            lines_per_account = staged.groupBy("account_id").agg(F.count("*").alias("line_count"))
-            warehouse.snapshot("unknown_accounts").replace(
-                lines_per_account.join(accounts.read(), "account_id", "left_anti")
-            )
+            parsed = stage(parse_lines(_in_turn(read_lines(warehouse.spark, ready_folder), receipts)))
+            verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path"))
+            step.rows = staging.reload(accepted_lines(parsed, verdicts).drop("file_path"))
+
+        named_accounts = staging.read().groupBy("account_id").agg(F.count("*").alias("line_count"))
+        reports = {
+            "rejected_adjustment_files": verdicts.filter(F.col("outcome") == FAILED),
+            "unknown_accounts": named_accounts.join(accounts.read(), "account_id", "left_anti"),
+            "header_differences": header_differences(parsed),
+        }
+        job.steps_at_once(
+            {f"report {name}": partial(warehouse.snapshot(name).replace, rows) for name, rows in reports.items()}
+        )
+
         with job.step("update") as step:
-            applied.create(staged.schema)
-            content = F.struct("file_name", *HEADER)
-            seen = applied.read().select(content.alias("content"))
-            job.rows = applied.append(
-                staged.join(seen, content == F.col("content"), "left_anti"), unique_name(f"run{run.id}")
-            )
+            job.rows = _append_new_lines(applied, staging.read(), run)
             step.rows = accounts.replace(adjusted_accounts(accounts.read(), applied.read()))
         with job.step("archive") as step:
             step.rows = archive_files(verdicts)
     return accounts.read()
 
 
+def _append_new_lines(applied: LogTable, staged: DataFrame, run: Run) -> int:
+    """A line is new unless a file of the same name has brought the same cells before."""
+    applied.create(staged.schema)
+    content = F.struct("file_name", *HEADER)
+    new_lines = staged.join(applied.read().select(content.alias("seen")), content == F.col("seen"), "left_anti")
+    return applied.append(new_lines, unique_name(f"run{run.id}"))
+
+
 def _in_turn(lines: DataFrame, receipts: DataFrame | None) -> DataFrame:
     if receipts is None:
         return lines.withColumn("line_id", F.struct("file_name", "line_no"))
@@ -158,12 +159,12 @@ def adjustment_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, warehouse = read_table(spark, data_dir, "adjustment_lines"), Warehouse.scratch(spark, "adjustment_ingest")
     data, place = stage(parse_lines(lines)).filter("is_data"), ["line_id", "file_name", "line_no"]
     is_good = F.col("problem").isNull()
-    warehouse.snapshot("header_differences").replace(header_differences(lines))
-    warehouse.snapshot("typed_lines").replace(data.filter(is_good).select(*place, *HEADER))
-    warehouse.snapshot("quarantine").replace(data.filter(~is_good).select(*place, "line_text", "problem"))
-    return warehouse.read("typed_lines").unionByName(
-        warehouse.read("quarantine").drop("line_text"), allowMissingColumns=True
+    warehouse.replace_all(
+        header_differences=header_differences(lines),
+        typed_lines=data.filter(is_good).select(*place, *HEADER),
+        quarantine=data.filter(~is_good).select(*place, "line_text", "problem"),
     )
+    return union_by_name([warehouse.read("typed_lines"), warehouse.read("quarantine").drop("line_text")])
 
 
 def account_adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +173,8 @@ def account_adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = stage(parse_lines(lines))
     as_text = F.create_map(*[part for name in ADJUSTABLE for part in (F.lit(name), F.col(name).cast("string"))])
     originals = accounts.select("account_id", as_text.alias("original"))
-    applied = lookup_join(
-        accepted_lines(parsed, file_verdicts(parsed, accounts)), originals, ["account_id"], "inner", stored=True
-    )
+    accepted = accepted_lines(parsed, file_verdicts(parsed, accounts))
+    applied = lookup_join(accepted, originals, ["account_id"], "inner", stored=True)
     line = ["account_id", "file_name", "dropped_at"]
     cells = (
         applied.select("line_id", *line, "original", F.explode(as_text).alias("column_name", "new_value"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc_month
@@ -21,13 +21,25 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 # A count is off by less than four parts in this many of all uses.
 _TAGS_TRACKED = 10_000
+_MERGE_LANES = 256
+
+
+def _merge_lane() -> Column:
+    """Grouping by this first merges the sketches of a large scan in two levels, not all of a group's in one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
 
 
 def requester_summaries(feed: DataFrame) -> DataFrame:
     """A row count and a sketch of the requesters, per month and priority. Summaries of several loads add up."""
-    activity = dated(feed).dropna(subset="requester_id")
-    return activity.groupBy(utc_month(F.col("updated_at")).alias("activity_month"), "priority").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("requester_id", _HLL_BITS).alias("requester_sketch")
+    return (
+        dated(feed)
+        .dropna(subset="requester_id")
+        .select(utc_month(F.col("updated_at")).alias("activity_month"), "priority", "requester_id")
+        .withColumn("lane", _merge_lane())
+        .groupBy("activity_month", "priority", "lane")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("requester_id", _HLL_BITS).alias("sketch"))
+        .groupBy("activity_month", "priority")
+        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("requester_sketch"))
     )
 
 
@@ -70,9 +82,11 @@ def approx_frequent_tags(spark: SparkSession, data_dir: str, share: float = 0.01
     """
     cut = 0.9 * share
     uses = read_table(spark, data_dir, "ticket_export").select(F.explode("tags").alias("tag")).dropna()
-    candidates = F.expr(f"approx_top_k(tag, {math.ceil(2 / cut)}, {_TAGS_TRACKED})")
+    lanes = uses.withColumn("lane", _merge_lane()).groupBy("lane")
+    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TAGS_TRACKED}), {math.ceil(2 / cut)})")
     return (
-        uses.agg(candidates.alias("candidates"), F.count("*").alias("total_uses"))
+        lanes.agg(F.expr(f"approx_top_k_accumulate(tag, {_TAGS_TRACKED})").alias("sketch"), F.count("*").alias("uses"))
+        .agg(candidates.alias("candidates"), F.sum("uses").alias("total_uses"))
         .select(F.inline("candidates").alias("tag", "estimated_uses"), "total_uses")
         .filter(F.col("estimated_uses") >= F.col("total_uses") * cut)
     )

@@ -74,9 +74,8 @@ def load_tickets(
 
         with job.step("load") as step:
             mark = high_watermark(log.read(), "updated_at")
-            rows = _stamped(
-                unstored_versions(dated(redacted(feed, titles, columns), mark), log.read(), mark), columns, run
-            )
+            changed = dated(redacted(feed, titles, columns), since=mark)
+            rows = _stamped(unstored_versions(changed, log.read(), mark), columns, run)
             if mark is not None:
                 rows = stage(rows)
                 awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
@@ -140,9 +139,8 @@ def _drop_filled(log: LogTable, filled: DataFrame) -> int:
     copies_by_run = dict(filled.groupBy("load_run").count().collect())
     for run_id in copies_by_run:
         awaiting = log.read_batch(run_id).filter(F.col(AWAITS) == 1)
-        log.rewrite(
-            {BATCH: run_id, AWAITS: 1}, awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
-        )
+        still_awaiting = awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
+        log.rewrite({BATCH: run_id, AWAITS: 1}, still_awaiting)
     return sum(copies_by_run.values())
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.strings import words
 from loadbay.functions.times import iso_instant, utc
+from loadbay.operators.aggregates import agreement
 from loadbay.operators.versions import current_version
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import RunLog
@@ -62,8 +63,6 @@ def ticket_type_classifier(spark: SparkSession, data_dir: str, trained_before: d
             train_type_classifier(tickets.filter("teaches"), path)
         with job.step("predict") as step:
             job.rows = step.rows = proposals.replace(propose_types(tickets.filter(~F.col("teaches")), path))
-            (accuracy,) = proposals.read().agg(
-                F.avg((F.col("predicted_type") == F.col("actual_type")).cast("int"))
-            ).first()
+            accuracy = agreement(proposals.read(), "predicted_type", "actual_type")
             step.message = f"held-out accuracy {accuracy}"
     return proposals.read()

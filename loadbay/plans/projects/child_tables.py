@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from loadbay.functions.names import column
 from loadbay.operators.joins import union_by_name
 from loadbay.operators.nested import expand_struct, explode_with_parent, flatten_structs
 from loadbay.plans.projects.records import current_projects
-from loadbay.session import concurrently
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
 from loadbay.staging import stage
@@ -52,11 +50,8 @@ def child_rows(projects: DataFrame, child: str) -> DataFrame:
 def load_project_tables(warehouse: Warehouse, export: DataFrame) -> int:
     """Replace `projects` and the six `project_<child>` tables; return the number of rows in all of them."""
     projects = stage(current_projects(export))
-    tables = (
-        {"projects": projects.drop(*CHILDREN)} | {f"project_{child}": child_rows(projects, child) for child in CHILDREN}
-    )
-    writes = [partial(warehouse.snapshot(name).replace, rows) for name, rows in tables.items()]
-    return sum(concurrently(warehouse.spark, writes))
+    children = {f"project_{child}": child_rows(projects, child) for child in CHILDREN}
+    return warehouse.replace_all(projects=projects.drop(*CHILDREN), **children)
 
 
 def project_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:

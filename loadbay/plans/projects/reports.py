@@ -97,9 +97,8 @@ def project_bridge_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     projects = stage(current_projects(read_table(spark, data_dir, "project_export"), "deal_amount", "bridges"))
     record = ["service", "resource_id"]
     bridges = projects.select("id", F.inline("bridges")).select("id", *record).dropna()
-    ties = lookup_join(
-        bridges, bridges.groupBy(*record).agg(F.min("id").alias("least_id")), record
-    ).select("id", "least_id")
+    least = bridges.groupBy(*record).agg(F.min("id").alias("least_id"))
+    ties = lookup_join(bridges, least, record).select("id", "least_id")
     members = projects.join(connected_components(ties).toDF("id", "component"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("cluster_id"), "deal_amount"
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.names import quoted, sql_literal
-from loadbay.session import tune_for_loads
+from loadbay.session import concurrently, tune_for_loads
 from loadbay.sinks.keyed import BUCKET, KeyedTable
 from loadbay.sinks.tables import LogTable, PeriodTable, SnapshotTable
 from loadbay.staging import new_folder, unique_name
@@ -42,6 +43,10 @@ class Warehouse:
     def snapshot(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.spark, self.qualified(name), self.folder(name))
 
+    def replace_all(self, **tables: DataFrame) -> int:
+        """Replace several independent snapshot tables side by side; return the number of rows in all of them."""
+        return sum(concurrently(self.spark, [partial(self.snapshot(name).replace, df) for name, df in tables.items()]))
+
     def log(self, name: str, section: str | None = None) -> LogTable:
         return LogTable(self.spark, self.qualified(name), self.folder(name), section)
 

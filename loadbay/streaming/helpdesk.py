@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,9 @@ def streamed_tickets(warehouse: Warehouse, field_table: DataFrame) -> DataFrame:
 def ticket_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the ticket feed into a ticket table and return it."""
     warehouse = Warehouse.scratch(spark, "ticket_stream")
-    stream_tickets(
-        warehouse, stream_feed(spark, data_dir, "ticket_export"), lambda: read_table(spark, data_dir, "ticket_fields")
-    )
-    return streamed_tickets(warehouse, read_table(spark, data_dir, "ticket_fields"))
+    read_fields = partial(read_table, spark, data_dir, "ticket_fields")
+    stream_tickets(warehouse, stream_feed(spark, data_dir, "ticket_export"), read_fields)
+    return streamed_tickets(warehouse, read_fields())
 
 
 def stream_users(warehouse: Warehouse, feed: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -102,9 +102,11 @@ def user_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closing_metrics(
-    warehouse: Warehouse, feed: DataFrame, responses: DataFrame, within: timedelta = timedelta(
-        hours=1
-    ), buckets: int | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    responses: DataFrame,
+    within: timedelta = timedelta(hours=1),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Match each closing of a ticket with the metrics fetched `within` after it; return `closing_metrics`.
 

@@ -16,9 +16,8 @@ from loadbay.streaming.runner import drain, stream_feed
 def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
     """The runs that failed, hid a failed step, or fell silent for `stalled_after` while other runs went on."""
     has_failure, finished = F.col("first_failure").isNotNull(), F.col("finished")
-    silent = plus_seconds(F.col("last_seen_at"), int(stalled_after.total_seconds())) < runs.agg(
-        F.max("last_seen_at")
-    ).scalar()
+    newest = runs.agg(F.max("last_seen_at")).scalar()
+    silent = plus_seconds(F.col("last_seen_at"), int(stalled_after.total_seconds())) < newest
     alert = (
         F.when(has_failure & finished, "hidden_failure").when(has_failure, "failed").when(~finished & silent, "stalled")
     )

@@ -16,7 +16,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "loadbay-tests",
         master="local[*, 2]",
-        settings={"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(folder / "warehouse")},
+        settings={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("FATAL")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))

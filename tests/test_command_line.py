@@ -56,6 +56,7 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     tables |= {"projects": "project_export", "revenue": "planned_revenue", "periods": "accounting_periods"}
     tables |= {"accounts": "accounts", "source": "accounts", "catalogue": "part", "ratings": "lineitem"}
     common = {name: raw(table) for name, table in tables.items()} | {
+        "folder": data_folder("sf0.001"),
         "workspace": MAIN_WORKSPACE,
         "ready_folder": str(tmp_path / "ready"),
         "columns": {"key": "p_partkey", "rated_key": "l_partkey", "rating": "l_quantity"},

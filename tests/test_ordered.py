@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators import aggregates, ordered
 from loadbay.operators.versions import change_spells
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, plan_of, rows, settings
 
 SCHEMA = "key string, place int, value int"
 
@@ -74,6 +74,13 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_fair_slices(spark, as_if_lar
     assert sliced.groupBy("key", ordered.SLICE).count().agg(F.max("count")).first()[0] < 60_000 / 16
 
 
+def test_thousands_of_cuts_are_still_planned_quickly(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        numbered = ordered.batch_ordinal(spark.range(40_000), ["id"], "number")
+        assert len(plan_of(numbered)) < 1_000_000
+        assert numbered.filter("number = id").count() == 40_000
+
+
 def test_rows_are_numbered_without_gaps(frame, records, any_size):
     numbered = ordered.batch_ordinal(frame(records, SCHEMA), ["place"], "number")
     assert_rows(numbered.select("place", "number"), [(place, place) for place in range(600)])
