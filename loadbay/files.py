@@ -21,6 +21,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(folder)
 
 
+def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with `prefix`."""
+    storage, folder = in_hadoop(spark, path)
+    names = [entry.getPath().getName() for entry in storage.listStatus(folder)] if storage.exists(folder) else []
+    return sorted(name for name in names if name.startswith(prefix))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file without running a Spark job."""
     storage, file = in_hadoop(spark, path)

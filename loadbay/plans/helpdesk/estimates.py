@@ -14,13 +14,12 @@ from loadbay.plans.helpdesk.service_levels import calendar_minutes
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
+from loadbay.staging import stage_measured
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# A count is off by less than four parts in this many of all uses.
-_TAGS_TRACKED = 10_000
 _MERGE_LANES = 256
 
 
@@ -78,15 +77,21 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_frequent_tags(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The tags that make up at least `share` of all tag uses, found in one pass.
 
-    The cut lies a tenth below `share`, so that the sketch's error cannot hide a tag that reaches it.
+    Each lane reports its leading tags, and their counts are added up. What a lane leaves out or miscounts is less
+    than a tenth of `share`, so the cut lies that far below it.
     """
-    cut = 0.9 * share
+    leading = math.ceil(25 / share)
     uses = read_table(spark, data_dir, "ticket_export").select(F.explode("tags").alias("tag")).dropna()
-    lanes = uses.withColumn("lane", _merge_lane()).groupBy("lane")
-    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TAGS_TRACKED}), {math.ceil(2 / cut)})")
+    lanes, measured = stage_measured(
+        uses.withColumn("lane", _merge_lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k(tag, {leading}, {4 * leading})").alias("leaders"), F.count("*").alias("uses")),
+        total_uses=F.sum("uses"),
+    )
     return (
-        lanes.agg(F.expr(f"approx_top_k_accumulate(tag, {_TAGS_TRACKED})").alias("sketch"), F.count("*").alias("uses"))
-        .agg(candidates.alias("candidates"), F.sum("uses").alias("total_uses"))
-        .select(F.inline("candidates").alias("tag", "estimated_uses"), "total_uses")
-        .filter(F.col("estimated_uses") >= F.col("total_uses") * cut)
+        lanes.select(F.inline("leaders").alias("tag", "uses"))
+        .groupBy("tag")
+        .agg(F.sum("uses").alias("estimated_uses"))
+        .withColumn("total_uses", F.lit(measured["total_uses"]).cast("bigint"))
+        .filter(F.col("estimated_uses") >= F.col("total_uses") * 0.9 * share)
     )

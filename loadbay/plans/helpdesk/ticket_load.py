@@ -64,9 +64,8 @@ def load_tickets(
     """
     log = ticket_log(warehouse)
     with RunLog(warehouse).job("load_tickets", run) as job:
-        with job.step("fields") as step:
-            step.rows = warehouse.snapshot("loaded_ticket_fields").reload(field_table)
-            titles = field_titles(warehouse.read("loaded_ticket_fields"))
+        titles = _reloaded_titles(warehouse.snapshot("loaded_ticket_fields"), field_table, job)
+        with job.step("columns"):
             if not log.exists:
                 log.create(_sectioned(_stamped(dated(feed), {}, run)).schema)
             columns = evolve_schema(log, titles)
@@ -88,6 +87,17 @@ def load_tickets(
             step.rows = warehouse.snapshot("ticket_history").replace(version_history(tracked, stored=True))
 
 
+def _reloaded_titles(stored: SnapshotTable, field_table: DataFrame, job: LoggedJob) -> dict[int, str]:
+    """Reload the field table. If that fails, the failure is logged and the run goes on with the titles it knew."""
+    try:
+        with job.step("fields") as step:
+            step.rows = stored.reload(field_table)
+    except Exception:
+        if not stored.exists:
+            raise
+    return field_titles(stored.read())
+
+
 def backfill_followups(arrived: DataFrame, awaiting: DataFrame, now: datetime) -> DataFrame:
     """New copies of the awaiting versions that arrived tickets name as their parent, with those tickets listed."""
     children = arrived.select(column(PARENT).alias("id"), F.col("id").alias("child_id")).dropna().distinct()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +15,55 @@ from pyspark.sql import functions as F
 from loadbay.functions.strings import words
 from loadbay.functions.times import iso_instant, utc
 from loadbay.operators.aggregates import agreement
+from loadbay.operators.joins import lookup_join
 from loadbay.operators.versions import current_version
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
-from loadbay.staging import stage
+from loadbay.staging import stage, stage_measured
 
 
 def _with_words(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("words", words(F.concat_ws(" ", "subject", "description")))
 
 
-def train_type_classifier(typed: DataFrame, path: str) -> None:
-    """Fit on tickets with a `ticket_type`, in one pass over their whole texts, and save the model under `path`.
+def telling_words(typed: DataFrame, model_words: int) -> list[str]:
+    """The words whose presence depends significantly on the type, by a chi-squared test; the strongest first."""
+    sizes, measured = stage_measured(typed.groupBy("ticket_type").agg(F.count("*").alias("size")), all=F.sum("size"))
+    if not measured["rows"]:
+        raise ValueError("There is no typed ticket to learn from")
+    tickets, freedom = measured["all"], measured["rows"] - 1
+    holders = (
+        _with_words(typed)
+        .select("ticket_type", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word", "ticket_type")
+        .count()
+    )
+    held_by = F.sum("count")
+    deviation = F.sum(F.pow("count", 2) / F.col("size")) * tickets / held_by - held_by
+    strongest = (
+        lookup_join(holders, sizes, ["ticket_type"], stored=True)
+        .groupBy("word")
+        .agg(F.try_divide(deviation, 1 - held_by / tickets).alias("chi_squared"))
+        .filter(F.col("chi_squared") > freedom + 2 * math.sqrt(2 * freedom))
+        .orderBy(F.desc("chi_squared"), "word")
+    )
+    return [row.word for row in strongest.take(model_words)]
+
+
+def train_type_classifier(typed: DataFrame, path: str, model_words: int = 20_000) -> None:
+    """Fit on the whole texts of stored tickets with a `ticket_type`, and save the model under `path`.
 
-    Words are hashed, so the model has a fixed size, and count once per ticket, so a pasted log cannot outvote the rest.
+    Words that say nothing about the type only add noise and are left out. A word counts once per ticket, so a
+    pasted log cannot outvote the rest.
     """
+    # No text has the empty word; it keeps the model valid, as the types' shares alone, when no word is telling.
+    vocabulary = telling_words(typed, model_words) or [""]
     stages = [
         StringIndexer(inputCol="ticket_type", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True),
-        NaiveBayes(smoothing=0.1),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True),
+        NaiveBayes(),
     ]
     Pipeline(stages=stages).fit(_with_words(typed)).save(path)
 

@@ -1,8 +1,8 @@
 """External parquet tables of the Spark catalog, changed by writing first and publishing afterwards.
 
 Every write goes to a new folder, and one `ALTER TABLE` then points the table or a partition at it. A run that
-stops before that statement has changed nothing. No data file is ever deleted here; folders that are no longer
-pointed at are left to the storage's own retention rules.
+stops before that statement has changed nothing. No data file is ever deleted here; `retired_folders` names
+what the storage's own retention rules may take.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadbay.files import make_folder
+from loadbay.files import list_names, make_folder
 from loadbay.functions.names import quoted, sql_literal
 from loadbay.staging import unique_name, write_measured
 
@@ -73,11 +73,16 @@ class Table(ABC):
         if fields:
             self._alter(f"ADD COLUMNS ({StructType(list(fields)).toDDL()})")
 
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced rows and stopped writes, which are safe to expire while no job writes the table."""
+        in_use = {part for file in self.read().inputFiles() for part in file.split("/")}
+        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder, "rows_") if name not in in_use]
+
     def _define(self, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None) -> None:
         if self.exists:
             return
         if location is None:
-            location = self._new_folder()
+            location = f"{self.folder}/{unique_name('empty')}"
             make_folder(self.spark, location)
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(

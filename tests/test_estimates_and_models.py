@@ -120,6 +120,21 @@ def test_every_other_ticket_gets_a_known_type_even_without_text(spark, rough_dir
     assert all(0 <= confidence <= 1 for *_, confidence in proposals)
 
 
+def test_held_out_labels_do_not_affect_the_models(spark, rough_dir, tmp_path):
+    late = F.col("created_at") > "2024-01-02"
+    changes = {
+        "ticket_export": {"ticket_type": F.when(late, "other").otherwise(F.col("ticket_type"))},
+        "project_export": {
+            "result": F.when(late, F.col("result").withField("status", F.lit("won"))).otherwise(F.col("result"))
+        },
+    }
+    for name, changed in changes.items():
+        read_table(spark, rough_dir, name).withColumns(changed).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for model in (ticket_type_classifier, project_win_model):
+        before, after = (model(spark, folder).drop("actual_type", "won") for folder in (rough_dir, str(tmp_path)))
+        assert_rows(after, rows(before))
+
+
 def test_win_scores_rank_held_out_winners_above_losers(spark):
     scores = defaultdict(list)
     for _, won, probability in rows(project_win_model(spark, data_folder("sf0.1"))):

@@ -11,6 +11,7 @@ from loadbay.plans.helpdesk.ticket_load import load_tickets
 from loadbay.plans.helpdesk.ticket_rows import append_deliveries
 from loadbay.plans.helpdesk.ticket_upkeep import compact_ticket_log, live_tickets, merge_ticket_batch
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_users
+from loadbay.plans.monitoring.runs import run_summary
 from loadbay.plans.replay import REPORT_TIME, TWO_RUNS, landed_before
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import BATCH, SchemaMismatch
@@ -116,6 +117,18 @@ def test_the_ticket_load_survives_a_stop(warehouse, inputs, undisturbed, stopped
         assert_rows(facts(warehouse, name), rows(facts(undisturbed, name)))
 
 
+def test_the_ticket_load_goes_on_with_known_titles_if_their_reload_fails(warehouse, inputs, undisturbed):
+    feed, field_table, service = inputs
+    unreadable = field_table.withColumn("title", F.raise_error("no titles").cast("string"))
+    with pytest.raises(Exception, match="no titles"):
+        load_tickets(warehouse, feed, unreadable, service, RERUN)
+    load_tickets(warehouse, landed_before(feed, FIRST), field_table, service, FIRST)
+    load_tickets(warehouse, feed, unreadable, service, SECOND)
+    assert_rows(facts(warehouse, "tickets"), rows(facts(undisturbed, "tickets")))
+    summary = run_summary(RunLog(warehouse).steps()).select("job_execution_id", "status", "first_failed_step")
+    assert_rows(summary, [(3, "Failed", "fields"), (1, "Success", None), (2, "Success", "fields")])
+
+
 @pytest.mark.parametrize("stopped_table", ["ticket_metrics_answers", "failed_lookups", "ticket_metrics"])
 def test_the_metrics_load_survives_a_stop_and_equal_marks_ask_nothing(warehouse, inputs, stopped_table):
     feed, _, service = inputs

@@ -50,6 +50,16 @@ def test_a_write_that_fails_midway_changes_nothing(warehouse, frame, failing_mid
     assert rows(snapshot.read()) == rows(log.read()) == [(-1,)]
 
 
+def test_only_replaced_and_unpublished_folders_are_retired(spark, warehouse, frame):
+    snapshot, log = warehouse.snapshot("snapshot"), warehouse.log("log")
+    for state, values in enumerate([[(1,)], [], [(3,)]]):
+        snapshot.reload(frame(values, "id int"))
+        log.append(frame(values, "id int"), state)
+    log.write(frame([(4,)], "id int"), "never published")
+    assert len(snapshot.retired_folders()) == 2 and rows(spark.read.parquet(*snapshot.retired_folders())) == [(1,)]
+    assert len(log.retired_folders()) == 1 and rows(spark.read.parquet(*log.retired_folders())) == [(4,)]
+
+
 def test_a_managed_table_is_never_redefined(warehouse, frame):
     frame([(1,)], "id int").write.saveAsTable(warehouse.qualified("managed"))
     with pytest.raises(SchemaMismatch, match="not an external table"):
