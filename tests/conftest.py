@@ -6,7 +6,7 @@ from loadbay.session import build_session
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import literal_rows
 from tests.rough_data import write_rough_copy
-from tests.support import AS_IF_LARGE, data_folder, settings
+from tests.support import AS_IF_LARGE, data_folder, settings, stoppable_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,11 +21,13 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
-    return session
+    with stoppable_tables():
+        yield session
 
 
 @pytest.fixture

@@ -7,8 +7,11 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from contextvars import ContextVar, copy_context
 from datetime import datetime, timezone
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -19,6 +22,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, SHORT_LISTING_PAGES
 from loadbay.sinks.tables import Table
@@ -132,15 +136,46 @@ class Stopped(RuntimeError):
     """Stands for a process that is killed."""
 
 
+_stopping_table: ContextVar[str | None] = ContextVar("stopping_table", default=None)
+
+
 @contextmanager
-def stopping_before(table: str) -> Iterator[None]:
-    """Expect the block to stop at the moment when it would publish new rows of the table with this name."""
-    alter = Table._alter
+def stoppable_tables() -> Iterator[None]:
+    """Lets `stopping_before` take effect, in its own thread and in the stream batches started from there."""
+    alter, foreach_batch = Table._alter, DataStreamWriter.foreachBatch
 
     def alter_or_stop(self: Table, change: str) -> None:
-        if self.name.endswith(f".`{table}`") and "LOCATION" in change:
+        if self.name.endswith(f".`{_stopping_table.get()}`") and "LOCATION" in change:
             raise Stopped("stopped on purpose")
         alter(self, change)
 
-    with patch.object(Table, "_alter", alter_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+    def in_this_context(self: DataStreamWriter, handle: Callable) -> DataStreamWriter:
+        return foreach_batch(self, partial(copy_context().run, handle))
+
+    with patch.object(Table, "_alter", alter_or_stop), patch.object(DataStreamWriter, "foreachBatch", in_this_context):
         yield
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the block to stop at the moment when it would publish new rows of the table with this name."""
+    earlier = _stopping_table.set(table)
+    try:
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+    finally:
+        _stopping_table.reset(earlier)
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` with the parameters of every selected test that uses the requesting fixture.
+
+    A job on small tables keeps few cores busy, so several run at once. Each test then waits for its own result.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)

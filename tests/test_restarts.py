@@ -18,7 +18,7 @@ from loadbay.sinks.tables import BATCH, SchemaMismatch
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, read_tables
 from loadbay.sources.lookups import RecordedService
-from tests.support import assert_rows, data_folder, rows, stopping_before, write_tables
+from tests.support import assert_rows, data_folder, rows, side_by_side, stopping_before, write_tables
 
 FIRST, SECOND = TWO_RUNS
 RERUN = Run(3, REPORT_TIME)
@@ -106,15 +106,27 @@ def test_the_ticket_load_fills_follow_ups_and_keeps_its_related_tables(undisturb
     assert "private" not in repr([rows(undisturbed.read(name)) for name in TICKET_TABLES])
 
 
-@pytest.mark.parametrize("stopped_table", [*TICKET_TABLES, "loaded_ticket_metrics_answers", "completed_ticket_batches"])
-def test_the_ticket_load_survives_a_stop(warehouse, inputs, undisturbed, stopped_table):
+@pytest.fixture(scope="module")
+def stopped_ticket_loads(request, spark, inputs, undisturbed):
     feed, *others = inputs
-    load_tickets(warehouse, landed_before(feed, FIRST), *others, FIRST)
-    with stopping_before(stopped_table):
-        load_tickets(warehouse, feed, *others, SECOND)
-    load_tickets(warehouse, feed, *others, RERUN)
-    for name in TICKET_TABLES:
-        assert_rows(facts(warehouse, name), rows(facts(undisturbed, name)))
+    expected = {name: rows(facts(undisturbed, name)) for name in TICKET_TABLES}
+
+    def stop_and_rerun(stopped_table):
+        warehouse = Warehouse.scratch(spark, "stopped")
+        load_tickets(warehouse, landed_before(feed, FIRST), *others, FIRST)
+        with stopping_before(stopped_table):
+            load_tickets(warehouse, feed, *others, SECOND)
+        load_tickets(warehouse, feed, *others, RERUN)
+        for name in TICKET_TABLES:
+            assert_rows(facts(warehouse, name), expected[name])
+
+    with side_by_side(request, stop_and_rerun) as started:
+        yield started
+
+
+@pytest.mark.parametrize("stopped_table", [*TICKET_TABLES, "loaded_ticket_metrics_answers", "completed_ticket_batches"])
+def test_the_ticket_load_survives_a_stop(request, stopped_ticket_loads, stopped_table):
+    stopped_ticket_loads[request.node.name].result()
 
 
 def test_the_ticket_load_goes_on_with_known_titles_if_their_reload_fails(warehouse, inputs, undisturbed):

@@ -5,13 +5,12 @@ Each is compared on the raw tables, and on the damaged copy with the large-data
 
 import inspect
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 import loadbay
-from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, side_by_side, sql_of
 
 QUERIES = [
     pytest.param(function, id=name)
@@ -23,7 +22,6 @@ QUERIES = [
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, rough_dir):
-    """Starts the selected comparisons side by side, since a query on small tables keeps few cores busy."""
     strained = spark.newSession()
     for setting, value in {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Chatham"}.items():
         strained.conf.set(setting, value)
@@ -33,10 +31,8 @@ def comparisons(request, spark, rough_dir):
         session, data_dir = cases[tables]
         assert_matches_sql(query(session, data_dir), sql_of(query), data_dir)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as started:
+        yield started
 
 
 @pytest.mark.parametrize("tables", ["raw", "damaged"])

@@ -1,90 +1,99 @@
 """Streams fed in random order and in several batches, with a stop in the middle, end with the one-pass result."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
 from loadbay.streaming import helpdesk, helpdesk_sql, monitoring, monitoring_sql
 from loadbay.streaming.runner import stream_feed
-from tests.support import assert_matches_sql, assert_rows, rows, stopping_before
+from tests.support import assert_matches_sql, assert_rows, rows, side_by_side, stopping_before
 
 PARTS = 3
 
 
-@pytest.fixture
-def in_three_batches(spark, rough_dir, tmp_path):
-    """Calls `watch` with the feeds' streams after each third has arrived; the second call is stopped once."""
+def tickets(warehouse, data_dir, feed_in_parts):
+    fields = read_table(warehouse.spark, data_dir, "ticket_fields")
+    feed_in_parts(partial(helpdesk.stream_tickets, read_fields=lambda: fields), "ticket_export")
+    assert_matches_sql(helpdesk.streamed_tickets(warehouse, fields), helpdesk_sql.TICKET_STREAM_LOAD, data_dir)
+    stored = warehouse.read("streamed_tickets").select("export_id")
+    quarantined = warehouse.read("quarantined_tickets").select("export_id")
+    delivered = read_table(warehouse.spark, data_dir, "ticket_export").select("export_id")
+    assert_rows(stored.union(quarantined), set(rows(delivered)))
 
-    def run(watch, feeds, stopped_table):
-        def streams():
-            return [stream_feed(spark, str(tmp_path), name) for name in feeds]
 
-        for part in range(PARTS):
-            for name in feeds:
-                table, folder = pq.read_table(f"{rough_dir}/{name}.parquet"), tmp_path / f"{name}.parquet"
-                folder.mkdir(exist_ok=True)
-                pq.write_table(table.take(list(range(part, len(table), PARTS))), folder / f"part-{part}.parquet")
-            if part == 1:
-                with stopping_before(stopped_table):
-                    watch(*streams())
-            else:
-                result = watch(*streams())
-        return result
+def users(warehouse, data_dir, feed_in_parts):
+    assert_matches_sql(feed_in_parts(helpdesk.stream_users, "user_export"), helpdesk_sql.USER_STREAM_UPSERT, data_dir)
 
-    return run
 
+def closing_metrics(warehouse, data_dir, feed_in_parts):
+    result = feed_in_parts(helpdesk.stream_closing_metrics, "ticket_export", "ticket_responses")
+    assert result.filter("response_id IS NOT NULL").count() > 0
+    assert_matches_sql(result, helpdesk_sql.CLOSED_TICKET_METRICS_STREAM, data_dir)
 
-@pytest.mark.parametrize("stopped_table", ["streamed_tickets", "quarantined_tickets"])
-def test_tickets(spark, warehouse, rough_dir, in_three_batches, stopped_table):
-    fields = read_table(spark, rough_dir, "ticket_fields")
-    in_three_batches(
-        lambda feed: helpdesk.stream_tickets(warehouse, feed, lambda: fields), ["ticket_export"], stopped_table
-    )
-    assert_matches_sql(helpdesk.streamed_tickets(warehouse, fields), helpdesk_sql.TICKET_STREAM_LOAD, rough_dir)
-    stored, quarantined = (
-        warehouse.read(name).select("export_id") for name in ("streamed_tickets", "quarantined_tickets")
-    )
-    assert_rows(stored.union(quarantined), set(rows(read_table(spark, rough_dir, "ticket_export").select("export_id"))))
 
+def job_alerts(warehouse, data_dir, feed_in_parts):
+    alerts = feed_in_parts(monitoring.stream_job_alerts, "job_steps")
+    assert_matches_sql(alerts, monitoring_sql.JOB_ALERT_STREAM, data_dir)
 
-def test_a_title_added_between_batches_gets_its_column(spark, warehouse, rough_dir, tmp_path):
-    read_table(spark, rough_dir, "ticket_export").repartition(2).write.parquet(str(tmp_path / "ticket_export.parquet"))
-    fields = read_table(spark, rough_dir, "ticket_fields")
-    growing = iter([fields.filter("title = 'Tier'"), fields])
-    helpdesk.stream_tickets(warehouse, stream_feed(spark, str(tmp_path), "ticket_export", 1), lambda: next(growing))
-    filled = warehouse.read("streamed_tickets").groupBy("load_batch").agg(F.count("`fields.Product Area`") > 0)
-    assert_rows(filled, [("0", False), ("1", True)])
 
+def failure_windows(warehouse, data_dir, feed_in_parts):
+    windows = feed_in_parts(monitoring.stream_failure_windows, "ticket_responses")
+    assert_matches_sql(windows, monitoring_sql.LOOKUP_FAILURE_WINDOWS_STREAM, data_dir)
 
-def test_users(warehouse, rough_dir, in_three_batches):
-    users = in_three_batches(
-        lambda feed: helpdesk.stream_users(warehouse, feed), ["user_export"], "current_users_buckets"
-    )
-    assert_matches_sql(users, helpdesk_sql.USER_STREAM_UPSERT, rough_dir)
 
+@pytest.fixture(scope="module")
+def stopped_streams(request, spark, rough_dir, tmp_path_factory):
+    arrivals = tmp_path_factory.mktemp("arrivals")
 
-@pytest.mark.parametrize("stopped_table", ["metrics_fetches", "closing_metrics_buckets"])
-def test_closing_metrics(warehouse, rough_dir, in_three_batches, stopped_table):
-    feeds = ["ticket_export", "ticket_responses"]
-    result = in_three_batches(
-        lambda *streams: helpdesk.stream_closing_metrics(warehouse, *streams), feeds, stopped_table
-    )
-    assert result.filter("response_id IS NOT NULL").count() > 0
-    assert_matches_sql(result, helpdesk_sql.CLOSED_TICKET_METRICS_STREAM, rough_dir)
+    def run_case(check, stopped_table):
+        warehouse, folder = Warehouse.scratch(spark, "stream"), arrivals / stopped_table
 
+        def feed_in_parts(watch, *feeds):
+            """Call `watch` after each third of the feeds has arrived; the second call is stopped."""
+            for part in range(PARTS):
+                for name in feeds:
+                    table, files = pq.read_table(f"{rough_dir}/{name}.parquet"), folder / f"{name}.parquet"
+                    files.mkdir(parents=True, exist_ok=True)
+                    pq.write_table(table.take(list(range(part, len(table), PARTS))), files / f"part-{part}.parquet")
+                streams = [stream_feed(spark, str(folder), name) for name in feeds]
+                if part == 1:
+                    with stopping_before(stopped_table):
+                        watch(warehouse, *streams)
+                else:
+                    result = watch(warehouse, *streams)
+            return result
 
-@pytest.mark.parametrize("stopped_table", ["watched_runs_buckets", "job_alerts"])
-def test_job_alerts(warehouse, rough_dir, in_three_batches, stopped_table):
-    alerts = in_three_batches(
-        lambda steps: monitoring.stream_job_alerts(warehouse, steps), ["job_steps"], stopped_table
-    )
-    assert_matches_sql(alerts, monitoring_sql.JOB_ALERT_STREAM, rough_dir)
+        check(warehouse, rough_dir, feed_in_parts)
 
+    with side_by_side(request, run_case) as started:
+        yield started
 
-def test_failure_windows(warehouse, rough_dir, in_three_batches):
-    feeds = ["ticket_responses"]
-    windows = in_three_batches(
-        lambda feed: monitoring.stream_failure_windows(warehouse, feed), feeds, "request_windows_buckets"
-    )
-    assert_matches_sql(windows, monitoring_sql.LOOKUP_FAILURE_WINDOWS_STREAM, rough_dir)
+
+@pytest.mark.parametrize(
+    ("check", "stopped_table"),
+    [
+        (tickets, "streamed_tickets"),
+        (tickets, "quarantined_tickets"),
+        (users, "current_users_buckets"),
+        (closing_metrics, "metrics_fetches"),
+        (closing_metrics, "closing_metrics_buckets"),
+        (job_alerts, "watched_runs_buckets"),
+        (job_alerts, "job_alerts"),
+        (failure_windows, "request_windows_buckets"),
+    ],
+)
+def test_a_stream_survives_a_stop(request, stopped_streams, check, stopped_table):
+    stopped_streams[request.node.name].result()
+
+
+def test_a_title_added_between_batches_gets_its_column(spark, warehouse, rough_dir, tmp_path):
+    read_table(spark, rough_dir, "ticket_export").repartition(2).write.parquet(str(tmp_path / "ticket_export.parquet"))
+    fields = read_table(spark, rough_dir, "ticket_fields")
+    growing = iter([fields.filter("title = 'Tier'"), fields])
+    helpdesk.stream_tickets(warehouse, stream_feed(spark, str(tmp_path), "ticket_export", 1), lambda: next(growing))
+    filled = warehouse.read("streamed_tickets").groupBy("load_batch").agg(F.count("`fields.Product Area`") > 0)
+    assert_rows(filled, [("0", False), ("1", True)])
