@@ -110,7 +110,8 @@ def _all_but_first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFra
         .agg(F.collect_list("first.chunk").alias("firsts"))
     )
     later = F.sort_array(F.array_except("chunks", F.coalesce("firsts", F.array())))
-    return suspects.join(firsts, "document", "left").select("document", later.alias("later")).filter(F.size("later") > 0)
+    repeats = suspects.join(firsts, "document", "left").select("document", later.alias("chunks"))
+    return repeats.filter(F.size("chunks") > 0)
 
 
 def _without(lines: Column, chunks: Column) -> Column:

@@ -76,7 +76,8 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 def _with_targets(sources: DataFrame, budget_share: float, most_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take the rest of the budget."""
     sources, measured = stage_measured(sources, words=F.sum("source_size"))
-    budget, weight, room = budget_share * (measured["words"] or 0), F.col("integral"), most_epochs * F.col("source_size")
+    budget = budget_share * (measured["words"] or 0)
+    weight, room = F.col("integral"), most_epochs * F.col("source_size")
     level, lower_level = 0.0, -1.0
     while lower_level < level < math.inf:
         is_full = level * weight >= room

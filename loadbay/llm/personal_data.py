@@ -137,7 +137,8 @@ def _find(texts: pa.Array, model: SpanModel) -> list[list[Span]]:
 
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for (row, shift, line), proposals in zip(lines, accepted):
-        found[row] += [span._replace(start=span.start + shift, end=span.end + shift) for span in _select(line, proposals)]
+        for span in _select(line, proposals):
+            found[row].append(span._replace(start=span.start + shift, end=span.end + shift))
     return found
 
 

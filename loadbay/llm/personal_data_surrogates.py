@@ -35,12 +35,12 @@ _PERSONAL_FORMATS = """
 _HARMLESS_FORMATS = """
     20##-0%-1# | 1#.0%.19## | 0%/2#/20## | 20##0%1# | 20##-0%-1# 1#:0#:3# | 19##-20## | 19## - 20## | 1#:4#:0#
     %,###,### | %#,###,###.## | %.###.### | % ### ### | %###### | %####### | %#.###### | 0.######### | 1#########
-    978-#-###-#####-# | %#.#.#####.### | %##.#.####.## | %########### | 9############### | ## ## ## ## | ### ###
+    978-#-###-#####-# | %#.#.#####.### | %##.#.####.## | %########### | %############### | ## ## ## ## | ### ###
     ## ### # #### ## ### | %### %### | ^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^ | a^#########^^f^^^^ | key=^^^^########^^^^
     *@%.#.## | * at %.## | * at *.* | * @ %#.## | *::* | a::b | XY######## | AB## #### #### | PO##############
 """
 _FILLS = {"#": string.digits, "%": string.digits[2:], "^": string.hexdigits[:16]}
-_PASSAGE_WORDS = 16
+_WORDS_AROUND = 8
 _LONGEST_WORD = 60
 _CUE_SHARE = 0.4
 
@@ -63,7 +63,7 @@ def _examples(text: str, count: int) -> list[tuple[str, list[tuple[int, int]]]]:
     personal, harmless = (re.split(r" \| |\n +", formats.strip()) for formats in (_PERSONAL_FORMATS, _HARMLESS_FORMATS))
     for _ in range(count):
         is_personal, middle = random.random() < 0.5, random.randint(0, len(words))
-        before, after = words[max(0, middle - _PASSAGE_WORDS // 2) : middle], words[middle : middle + _PASSAGE_WORDS // 2]
+        before, after = words[max(0, middle - _WORDS_AROUND) : middle], words[middle : middle + _WORDS_AROUND]
         value = _invent(random.choice(personal if is_personal else harmless), before + after, random)
         if random.random() < _CUE_SHARE:
             before.append(random.choice(PERSONAL_CUES if is_personal else OTHER_CUES) + random.choice(["", ":"]))

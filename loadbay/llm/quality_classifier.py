@@ -54,8 +54,11 @@ def score_quality(docs: DataFrame, model: BoostedTrees, accepted_score: float =
     Every row is scored by its whole text alone, so repeated rows and null ids need no care. Null and empty texts
     get the score of a text without words. Columns with the two names are replaced; an empty table stays empty.
     """
-    scored = with_text_results(docs, lambda texts: [logistic(model.margins(document_statistics(texts)))], "score double")
-    return scored.withColumn("accepted", F.col("score") >= accepted_score)
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return [logistic(model.margins(document_statistics(texts)))]
+
+    return with_text_results(docs, score, "score double").withColumn("accepted", F.col("score") >= accepted_score)
 
 
 def is_held_out() -> Column:

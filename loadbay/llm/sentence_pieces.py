@@ -96,7 +96,7 @@ class PieceCodec:
         self.vocabulary = vocabulary
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """All paths converge where no piece fits across a gap, so equal stretches between such gaps are searched once."""
+        """All paths converge at a gap that no piece spans, so equal stretches between such gaps share one search."""
         spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, text_offsets = flat_bytes(spaced)
         is_cut = ~self._bridged_gaps(data)
@@ -110,7 +110,8 @@ class PieceCodec:
     def decode(self, ids: pa.Array) -> list[str]:
         numbers = pc.fill_null(ids.flatten(), -1).to_numpy()
         nothing = len(self._spellings) - 1
-        data, offsets = flat_bytes(self._spellings.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers)))
+        known = np.where((numbers < 0) | (numbers > nothing), nothing, numbers)
+        data, offsets = flat_bytes(self._spellings.take(known))
         spelled = cut_bytes(data, offsets[offsets_of(ids.value_lengths().to_numpy())])
         return [text.removeprefix(b" ").decode(errors="replace") for text in spelled.to_pylist()]
 
@@ -141,7 +142,8 @@ class PieceCodec:
             return known.get(piece) or tuple(vocabulary.byte_ids[byte] for byte in piece.encode())
 
         def search(stretch: bytes) -> tuple[int, ...]:
-            return tuple(chain.from_iterable(map(ids_of, best_pieces(stretch.decode(errors="replace"), trie, step_score))))
+            pieces = best_pieces(stretch.decode(errors="replace"), trie, step_score)
+            return tuple(chain.from_iterable(map(ids_of, pieces)))
 
         remembered = lru_cache(_REMEMBERED)(search)
         return lambda stretch: remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED_BYTES else search(stretch)

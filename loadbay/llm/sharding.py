@@ -90,7 +90,8 @@ def _widest(widths: Sequence[float], root_widths: Sequence[float]) -> int:
 def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
     """Halve each node's leaves and divide its bytes in the same proportion; a row goes where its middle byte is."""
     on_axis = points.join(F.broadcast(splits), "shard").withColumn("coordinate", F.col("point")[F.col("axis")])
-    summed = along(on_axis, ["shard"], ["coordinate", ROW_KEY, "serial"], stored=True, so_far=running_sum(F.col("size")))
+    order = ["coordinate", ROW_KEY, "serial"]
+    summed = along(on_axis, ["shard"], order, stored=True, so_far=running_sum(F.col("size")))
     left_leaves = F.shiftright("leaves", 1)
     goes_left = F.col("so_far") - F.col("size") / 2 < F.col("bytes") * (left_leaves / F.col("leaves"))
     child = {

@@ -72,7 +72,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
     """Exactly one row of each component of `find_near_copies`, its leader, with all its columns."""
-    return rejoin(docs, find_near_copies(docs, shingle_words, most_bits).select(F.col("leader").alias(ROW_KEY)).distinct())
+    leaders = find_near_copies(docs, shingle_words, most_bits).select(F.col("leader").alias(ROW_KEY))
+    return rejoin(docs, leaders.distinct())
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _running_totals(numbers: Column) -> Column:
     """Each append copies the array, so totals are run up within blocks and across blocks, and never over all."""
 
     def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        return F.aggregate(values, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
 
     def across(blocks: Column) -> Column:
         sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, value: total + value))

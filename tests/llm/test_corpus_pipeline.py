@@ -28,7 +28,8 @@ def texts(docs):
 
 
 def test_all_stages_but_the_last_return_the_columns_of_documents(spark, results):
-    assert all(docs.dtypes == read_documents(spark, data_folder("sf0.01")).dtypes for docs in list(results.values())[:-1])
+    columns = read_documents(spark, data_folder("sf0.01")).dtypes
+    assert all(docs.dtypes == columns for docs in list(results.values())[:-1])
 
 
 def test_good_documents_pass_the_classifier_and_poor_ones_go(results):
@@ -37,21 +38,22 @@ def test_good_documents_pass_the_classifier_and_poor_ones_go(results):
 
 
 def test_repeated_chunks_and_emptied_documents_go(results):
-    expected = [(key, text, len(text)) for key, text, *_ in plainly_deduplicated(texts(results["quality_classifier"])) if text]
+    cleaned = plainly_deduplicated(texts(results["quality_classifier"]))
+    expected = [(doc_id, text, len(text)) for doc_id, text, *_ in cleaned if text]
     assert_rows(results["line_dedup"].select("doc_id", "text", "n_chars"), expected)
 
 
 def test_the_first_document_of_each_component_stays(results):
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in sorted(texts(results["line_dedup"]).items(), reverse=True)}
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts(results["line_dedup"]).items()}
     group = plain_components(prints.values())
-    firsts = {min(group[own]): doc_id for doc_id, own in prints.items()}
+    firsts = {min(group[own]): doc_id for doc_id, own in sorted(prints.items(), reverse=True)}
     assert_rows(results["simhash_near_dedup"].select("doc_id"), [(doc_id,) for doc_id in firsts.values()])
 
 
 def test_the_token_table_spells_the_mix_in_the_order_of_its_positions(results):
     docs = results["simhash_near_dedup"]
-    planned, text_of = sorted(rows(plan_mix(docs, ramped_schedules(docs)).selectExpr("explode(positions)", "doc_id"))), texts(docs)
-    decoded = decode_pieces(results["sentencepiece_encoding"], Vocabulary.load())
+    planned = sorted(rows(plan_mix(docs, ramped_schedules(docs)).selectExpr("explode(positions)", "doc_id")))
+    decoded, text_of = decode_pieces(results["sentencepiece_encoding"], Vocabulary.load()), texts(docs)
     assert len(results["source_mixing"].inputFiles()) > 1
     assert_rows(decoded.select("sequence", "text"), [(place, text_of[key]) for place, (_, key) in enumerate(planned)])
 

@@ -38,8 +38,8 @@ def plainly_deduplicated(texts, **chunking):
 
 
 def repetitive_texts():
-    random = Random(0)
-    return ["\n".join(random.choices(["a", "b", "", "c \xe9", "A", "a\r"], k=random.randint(1, 30))) for _ in range(150)]
+    random, lines = Random(0), ["a", "b", "", "c \xe9", "A", "a\r"]
+    return ["\n".join(random.choices(lines, k=random.randint(1, 30))) for _ in range(150)]
 
 
 @pytest.mark.parametrize("chunking", [{}, {"window": 3, "radius": 2}])

@@ -58,7 +58,8 @@ def test_at_every_moment_each_source_has_given_what_its_schedule_demands(spark,
         for moment in np.linspace(0.1, 1, 10):
             times = np.linspace(0, moment, 2001)
             demand = 100 * np.trapezoid(np.interp(times, np.linspace(0, 1, len(weights)), weights), times)
-            assert sum(name == source and position < moment for position, name in mixed) == pytest.approx(demand, abs=0.51)
+            given = sum(name == source and position < moment for position, name in mixed)
+            assert given == pytest.approx(demand, abs=0.51)
 
 
 def test_sources_without_weight_give_nothing_and_full_ones_stop_at_their_epochs(spark, frame):

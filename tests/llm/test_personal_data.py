@@ -39,7 +39,8 @@ def by_rule(text):
 
 
 def jumbled_texts(count):
-    random, parts = Random(0), [*"@.-+_( \n\U0001f600", "a", "a@b.c", "1.", "255.", "256", "0004", "4111", "+1", "1111 "]
+    random = Random(0)
+    parts = [*"@.-+_( \n\U0001f600", "a", "a@b.c", "1.", "255.", "256", "0004", "4111", "+1", "1111 "]
     return ["".join(random.choices(parts, k=50)) for _ in range(count)]
 
 
@@ -49,13 +50,15 @@ def model(spark):
 
 
 def redacted(spark, model, texts):
-    return [text for _, text in sorted(rows(redact_personal_data(documents(spark, as_rows(texts)), model).select("doc_id", "redacted_text")))]
+    found = redact_personal_data(documents(spark, as_rows(texts)), model)
+    return [text for _, text in sorted(rows(found.select("doc_id", "redacted_text")))]
 
 
 def test_the_linear_time_rules_equal_plain_regular_expressions():
     texts = jumbled_texts(5000)
     assert {span[0] for text in texts for span in by_rule(text)} == set(RULES)
-    assert all([span[:3] for span in sorted(rule_spans(text), key=lambda span: span.start)] == by_rule(text) for text in texts)
+    for text in texts:
+        assert [span[:3] for span in sorted(rule_spans(text), key=lambda span: span.start)] == by_rule(text)
 
 
 def test_rule_spans_stay_whatever_the_model_adds(spark, model):
@@ -86,13 +89,15 @@ def test_precision_and_recall_on_surrogates_in_other_documents(spark, model):
 
 
 def test_very_long_runs_take_linear_time(spark, model):
-    texts = ["a" * 300_000 + "@", "7" * 300_000, "+1" + " " * 300_000, "0" * 9000 + "1.2.3.4", "kim@example.org, " * 5000]
-    assert redacted(spark, model, texts) == [*texts[:3], "[IP]", "[EMAIL], " * 5000]
+    harmless = ["a" * 300_000 + "@", "7" * 300_000, "+1" + " " * 300_000]
+    texts = [*harmless, "0" * 9000 + "1.2.3.4", "kim@example.org, " * 5000]
+    assert redacted(spark, model, texts) == [*harmless, "[IP]", "[EMAIL], " * 5000]
 
 
 def test_odd_rows_can_be_learned_from_and_stay_as_they_are(odd_docs):
     found = redact_personal_data(odd_docs, fit_span_model(surrogate_examples(odd_docs, examples=300)))
-    assert_rows(found.select("doc_id", "redacted_text", "personal_data"), [(row[0], row[1] or "", []) for row in ODD_ROWS])
+    expected = [(row[0], row[1] or "", []) for row in ODD_ROWS]
+    assert_rows(found.select("doc_id", "redacted_text", "personal_data"), expected)
 
 
 def test_a_model_without_examples_leaves_the_rules_alone(spark, no_docs):

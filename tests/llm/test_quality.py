@@ -48,11 +48,12 @@ def test_decoding_and_expectations_equal_an_enumeration_of_all_labellings():
     random, offsets = np.random.default_rng(0), offsets_of([1, 6, 2, 4, 1, 6])
     features = random.normal(size=(offsets[-1], 3))
     crf = ChainCrf(random.normal(size=(3, 2)), random.normal(size=2), random.normal(size=(2, 2)))
-    own, labels, (chances, moves) = features @ crf.weights + crf.bias, crf.decode(features, offsets), crf.expectations(features, offsets)
-    rises = 0.0
+    labels, (chances, moves) = crf.decode(features, offsets), crf.expectations(features, offsets)
+    own, rises = features @ crf.weights + crf.bias, 0.0
     for start, end in pairwise(offsets):
         paths = np.array(list(product([0, 1], repeat=end - start)))
-        odds = np.exp(own[np.arange(start, end), paths].sum(axis=1) + crf.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        transitions = crf.transitions[paths[:, :-1], paths[:, 1:]]
+        odds = np.exp(own[np.arange(start, end), paths].sum(axis=1) + transitions.sum(axis=1))
         assert labels[start:end].tolist() == paths[odds.argmax()].tolist()
         assert chances[start:end, 1] == pytest.approx(odds @ paths / odds.sum())
         rises += odds @ (np.diff(paths) == 1).sum(axis=1) / odds.sum()
@@ -69,7 +70,8 @@ def test_the_field_uses_neighbours_to_beat_a_line_by_line_decision():
 
 def test_counts_equal_plain_counts(spark, line_model, odd_docs):
     random, parts = Random(0), ["a", "b", "\xe9#", "<\U0001f600", " ", " ", " ", "\n", "\r", "\x0b", "\xa0", "a b a\n"]
-    texts = ["".join(random.choices(parts, k=random.randint(0, 200))) for _ in range(300)] + ["a b", "a", "b a", "a b", "a"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 200))) for _ in range(300)]
+    texts += ["a b", "a", "b a", "a b", "a"]
     for docs, given in (documents(spark, as_rows(texts)), texts), (odd_docs, [row[1] for row in ODD_ROWS]):
         judged = apply_quality_rules(docs, line_model)
         assert_rows(judged.select(COUNTS), map(plain_counts, given))
@@ -96,10 +98,12 @@ def test_weak_labels_mark_poor_documents_and_lines_common_in_the_whole_corpus(sp
 
 def test_the_rules_keep_the_good_documents_of_the_corpus_and_drop_the_poor(spark):
     verdicts = quality_verdicts(spark, data_folder("sf0.01")).toArrow()
-    assert_rows(verdicts.select(["doc_id", *COUNTS]), [(key, *plain_counts(text)) for key, text in stored_texts().items()])
+    expected = [(doc_id, *plain_counts(text)) for doc_id, text in stored_texts().items()]
+    assert_rows(verdicts.select(["doc_id", *COUNTS]), expected)
     kept = {row["doc_id"]: row["kept"] for row in verdicts.to_pylist() if not row["base_failed"]}
+    labels = [row for row in stored("labels") if row["doc_id"] in kept]
     for quality, least in (1, 0.99), (0, 0.9):
-        judged = [kept[row["doc_id"]] for row in stored("labels") if row["quality"] == quality and row["doc_id"] in kept]
+        judged = [kept[row["doc_id"]] for row in labels if row["quality"] == quality]
         assert judged.count(bool(quality)) >= least * len(judged)
 
 
@@ -123,7 +127,7 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_never_used(
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
     scores, labels = rows(quality_scores(spark, data_folder("sf0.01"))), stored("labels")
-    assert all(hidden == held_out(doc_id) and predicted == (score >= 0.3) for doc_id, hidden, score, predicted in scores)
+    assert all((hidden, verdict) == (held_out(doc_id), score >= 0.3) for doc_id, hidden, score, verdict in scores)
     predicted = {row[0]: row[3] for row in scores}
     assert np.mean([predicted[row["doc_id"]] == row["quality"] for row in labels if held_out(row["doc_id"])]) > 0.97
 

@@ -39,7 +39,8 @@ def assert_balanced(placement, shards):
 def test_shards_are_the_leaves_of_a_recursively_built_tree(frame, any_size):
     random = Random(0)
     points = [(key, random.randint(16, 400), random.random() ** 3, random.choice([1, 1, 5, 90])) for key in range(300)]
-    docs = frame([(key, "x" * (size - 16), x, y) for key, size, x, y in points], "doc_id int, text string, x double, y int")
+    records = [(key, "x" * (size - 16), x, y) for key, size, x, y in points]
+    docs = frame(records, "doc_id int, text string, x double, y int")
     assert_rows(assign_shards(docs, ["x", "y"], shards=7).select("doc_id", "shard", "slot"), plain_tree(points, 7))
 
 

@@ -54,7 +54,9 @@ def chains_and_a_crowd():
     return sorted(map(signed, values | {0, 1, 2**63, 2**64 - 1}))
 
 
-@pytest.mark.parametrize(("distance", "parts", "tile"), [(3, None, 512), (3, 3, 8), (3, 2, 4), (0, None, 512), (5, 4, 16)])
+@pytest.mark.parametrize(
+    ("distance", "parts", "tile"), [(3, None, 512), (3, 3, 8), (3, 2, 4), (0, None, 512), (5, 4, 16)]
+)
 def test_links_connect_exactly_what_all_pairs_would(frame, distance, parts, tile):
     values = chains_and_a_crowd()
     links = rows(spanning_links(frame([(value,) for value in values], "fingerprint bigint"), distance, parts, tile))
