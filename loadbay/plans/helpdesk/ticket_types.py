@@ -1,15 +1,14 @@
-"""A naive Bayes classifier that proposes a ticket's type from its subject and description."""
+"""A naive Bayes classifier that proposes a ticket's type from its subject and description.
+
+The model is two tables: `types`, and the `weights` of however many words tell them apart. Predicting is a join.
+"""
 
 from __future__ import annotations
 
 import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.strings import words
@@ -20,63 +19,73 @@ from loadbay.operators.versions import current_version
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.folders import read_table
-from loadbay.staging import stage, stage_measured
+from loadbay.sources.folders import literal_rows, read_table, table_path
+from loadbay.staging import stage, write_measured
 
+# Decimals add up alike in any order, so a tie between two types is broken the same way in every run.
+_WEIGHT = "decimal(12,9)"
 
-def _with_words(tickets: DataFrame) -> DataFrame:
-    return tickets.withColumn("words", words(F.concat_ws(" ", "subject", "description")))
 
+def _distinct_words() -> Column:
+    return F.array_distinct(words(F.concat_ws(" ", "subject", "description")))
 
-def telling_words(typed: DataFrame, model_words: int) -> list[str]:
-    """The words whose presence depends significantly on the type, by a chi-squared test; the strongest first."""
-    sizes, measured = stage_measured(typed.groupBy("ticket_type").agg(F.count("*").alias("size")), all=F.sum("size"))
-    if not measured["rows"]:
-        raise ValueError("There is no typed ticket to learn from")
-    tickets, freedom = measured["all"], measured["rows"] - 1
-    holders = (
-        _with_words(typed)
-        .select("ticket_type", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word", "ticket_type")
-        .count()
-    )
-    held_by = F.sum("count")
-    deviation = F.sum(F.pow("count", 2) / F.col("size")) * tickets / held_by - held_by
-    strongest = (
-        lookup_join(holders, sizes, ["ticket_type"], stored=True)
+
+def telling_words(typed: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Every `word` whose presence depends on the type by a chi-squared test, with its `holders` in each type."""
+    tickets, freedom = sum(sizes.values()), len(sizes) - 1
+    holders = F.array(*[F.count_if(F.col("ticket_type") == name) for name in sizes])
+    held_by = sum(F.col("holders")[index] for index in range(len(sizes)))
+    concentration = sum(F.pow(F.col("holders")[index], 2) / size for index, size in enumerate(sizes.values()))
+    chi_squared = F.try_divide(concentration * tickets / held_by - held_by, 1 - held_by / tickets)
+    return (
+        typed.select("ticket_type", F.explode(_distinct_words()).alias("word"))
         .groupBy("word")
-        .agg(F.try_divide(deviation, 1 - held_by / tickets).alias("chi_squared"))
-        .filter(F.col("chi_squared") > freedom + 2 * math.sqrt(2 * freedom))
-        .orderBy(F.desc("chi_squared"), "word")
+        .agg(holders.alias("holders"))
+        .filter(chi_squared > freedom + 2 * math.sqrt(2 * freedom))
     )
-    return [row.word for row in strongest.take(model_words)]
 
 
-def train_type_classifier(typed: DataFrame, path: str, model_words: int = 20_000) -> None:
+def train_type_classifier(typed: DataFrame, path: str) -> None:
     """Fit on the whole texts of stored tickets with a `ticket_type`, and save the model under `path`.
 
     Words that say nothing about the type only add noise and are left out. A word counts once per ticket, so a
     pasted log cannot outvote the rest.
     """
-    # No text has the empty word; it keeps the model valid, as the types' shares alone, when no word is telling.
-    vocabulary = telling_words(typed, model_words) or [""]
-    stages = [
-        StringIndexer(inputCol="ticket_type", outputCol="label"),
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(),
+    sizes = dict(sorted(typed.groupBy("ticket_type").count().collect()))
+    if not sizes:
+        raise ValueError("There is no typed ticket to learn from")
+    weights = F.transform("holders", lambda count: F.log1p(count).cast(_WEIGHT))
+    uses = F.array(*[F.zeroifnull(F.sum(F.col("holders")[index])) for index in range(len(sizes))])
+    weighted = telling_words(typed, sizes).withColumn("weights", weights)
+    saved = write_measured(weighted, table_path(path, "weights"), uses=uses)
+    types = [
+        (name, math.log(size), math.log(max(1, used + saved["rows"])))
+        for (name, size), used in zip(sizes.items(), saved["uses"])
     ]
-    Pipeline(stages=stages).fit(_with_words(typed)).save(path)
+    described = literal_rows(typed.sparkSession, types, "name string, prior double, cost_per_word double")
+    described.write.parquet(table_path(path, "types"))
 
 
 def propose_types(tickets: DataFrame, path: str) -> DataFrame:
     """`id`, `actual_type`, and the saved model's `predicted_type` with its `confidence`; no text."""
-    model = PipelineModel.load(path)
-    scored = model.transform(_with_words(tickets.withColumnRenamed("ticket_type", "actual_type")))
-    return scored.select(
-        "id",
-        "actual_type",
-        F.get(F.lit(list(model.stages[0].labels)), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    types = sorted(read_table(tickets.sparkSession, path, "types").collect())
+    weights = read_table(tickets.sparkSession, path, "weights").select("word", "weights")
+    used = tickets.select("id", "ticket_type", F.explode_outer(_distinct_words()).alias("word"))
+    scores = [
+        prior + F.zeroifnull(F.sum(F.col("weights")[index])) - cost_per_word * F.count("weights")
+        for index, (_, prior, cost_per_word) in enumerate(types)
+    ]
+    best = F.array_max("scores")
+    return (
+        lookup_join(used, weights, ["word"], stored=True)
+        .groupBy("id", F.col("ticket_type").alias("actual_type"))
+        .agg(F.array(*scores).alias("scores"))
+        .select(
+            "id",
+            "actual_type",
+            F.lit([kind.name for kind in types])[F.array_position("scores", best) - 1].alias("predicted_type"),
+            (1 / F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))).alias("confidence"),
+        )
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.plans.fragments_sql import current, dated, instant, last_answers
 from loadbay.plans.helpdesk import estimates
 from loadbay.plans.helpdesk.field_reports import ticket_custom_field_table
-from loadbay.plans.helpdesk.ticket_types import ticket_type_classifier
+from loadbay.plans.helpdesk.ticket_types import propose_types, ticket_type_classifier, train_type_classifier
 from loadbay.plans.projects.win_model import project_win_model
 from loadbay.sources.folders import read_table
 from tests.support import assert_rows, data_folder, rows, run_sql
@@ -120,6 +120,15 @@ def test_every_other_ticket_gets_a_known_type_even_without_text(spark, rough_dir
     assert all(0 <= confidence <= 1 for *_, confidence in proposals)
 
 
+def test_the_weakest_of_very_many_telling_words_still_count(frame, tmp_path):
+    many, schema = " ".join(f"w{number}" for number in range(21_000)), "id int, ticket_type string, subject string"
+    texts = [("task", many)] * 10 + [("problem", many.replace("w", "v"))] * 10 + [("task", "faint")] * 8
+    typed = frame([(0, *text) for text in texts + [("problem", "")] * 12], schema)
+    train_type_classifier(typed.withColumn("description", F.lit("")), str(tmp_path))
+    asked = frame([(1, None, "faint"), (2, None, "unheard")], schema).withColumn("description", F.lit(""))
+    assert_rows(propose_types(asked, str(tmp_path)).select("id", "predicted_type"), [(1, "task"), (2, "problem")])
+
+
 def test_held_out_labels_do_not_affect_the_models(spark, rough_dir, tmp_path):
     late = F.col("created_at") > "2024-01-02"
     changes = {
