@@ -1,12 +1,12 @@
-"""Reshaping of nested records. Every operator works within the row and shuffles nothing."""
+"""Parsing and reshaping of nested records. No record is shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from loadbay.functions.names import column, quoted
 
@@ -24,23 +24,88 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add `name`: `text` parsed as an object with the given fields, or null unless all of it is valid JSON.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it again for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
 
-    On its own, `from_json` returns the readable part of a cut-off text and ignores what follows a whole one.
-    The text is therefore parsed inside an envelope whose closing member must be reached without an error.
+def parsed_json(text: Column, schema: str) -> Column:
+    """`text` as an object with the given fields; null unless all of it is one JSON object whose values fit them.
+
+    On its own, `from_json` returns the readable part of a cut-off text and ignores what follows a whole one. The text
+    is therefore parsed as the first of exactly two members. The second is named by the text's hash, so that no text
+    can bring its own.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"value struct<{schema}>, closed boolean, unparsed string", _STRICT_JSON)
-    valid = F.col("_envelope.closed") & F.col("_envelope.unparsed").isNull()
-    value = F.when(valid, F.col("_envelope.value"))
-    return with_computed(df, "_envelope", parsed).withColumn(name, value).drop("_envelope")
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"members":{"text":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+
+    def content(parsed: Column) -> Column:
+        is_whole = parsed["unparsed"].isNull() & (F.map_keys(parsed["members"]) == F.array(F.lit("text"), seal))
+        return F.when(is_whole, parsed["members"]["text"])
+
+    return let(F.from_json(envelope, f"members map<string, struct<{schema}>>, unparsed string", _STRICT_JSON), content)
+
+
+def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
+    """Add `name`, the `parsed_json` of `text`, which is parsed once however often it is used."""
+    return with_computed(df, name, parsed_json(text, schema))
 
 
 def json_records(pages: DataFrame, member: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null record in the array `member` of each valid `body`, beside the columns to `keep`."""
+    """One row per non-null record in the array `member` of each `body`, beside the columns to `keep`.
+
+    These may include `pos`, the record's index. A page without such an array of fitting records fails the job.
+    """
     parsed = with_json(pages, "_page", F.col("body"), f"{quoted(member)} array<struct<{schema}>>")
-    return explode_with_parent(parsed, keep, F.col("_page")[member], "_record").select(*keep, "_record.*")
+    records = F.coalesce(F.col("_page")[member], F.raise_error(f"A page of {member} does not fit the declared layout"))
+    own = [name for name in keep if name != "pos"]
+    return explode_with_parent(parsed, own, records, "_record").select(*keep, "_record.*")
+
+
+def records_and_misfits(pages: DataFrame, member: str, schema: str) -> DataFrame:
+    """Per non-null element of the array `member` in each `body`: its typed `record`, or its JSON text as `misfit`.
+
+    Only a page that does not fit as a whole is taken apart and typed record by record.
+    """
+
+    def elements(kind: str) -> Column:
+        return parsed_json(F.col("body"), f"{quoted(member)} array<{kind}>")[member]
+
+    def judged(record: Column, text: Column) -> Column:
+        return F.struct(record.alias("record"), F.when(record.isNull(), text).alias("misfit"))
+
+    at_once = F.transform(elements(f"struct<{schema}>"), lambda record: judged(record, F.lit(None).cast("string")))
+    singly = F.transform(elements("string"), lambda text: let(parsed_json(text, schema), lambda r: judged(r, text)))
+    found = pages.select(F.inline(F.coalesce(at_once, singly)))
+    return found.filter(F.col("record").isNotNull() | F.col("misfit").isNotNull())
+
+
+def undeclared_keys(pages: DataFrame, member: str, schema: str) -> DataFrame:
+    """The paths of the record keys, at any depth, that `schema` does not load, with the number of records of each."""
+
+    def paths(text: Column, kind: DataType, prefix: str) -> Column:
+        if isinstance(kind, ArrayType):
+            found = F.transform(F.from_json(text, "array<string>"), lambda item: paths(item, kind.elementType, prefix))
+            return F.coalesce(F.flatten(found), F.array())
+
+        def among(members: Column) -> Column:
+            own = F.array_except(F.map_keys(members), F.lit(kind.names))
+            inner = [paths(members[f.name], f.dataType, f"{prefix}{f.name}.") for f in kind if _has_keys(f.dataType)]
+            return F.coalesce(F.concat(F.transform(own, lambda key: F.concat(F.lit(prefix), key)), *inner), F.array())
+
+        return let(F.from_json(text, "map<string, string>"), among)
+
+    records = F.explode(parsed_json(F.col("body"), f"{quoted(member)} array<string>")[member])
+    return (
+        pages.select(records.alias("record"))
+        .select(F.explode(F.array_distinct(paths(F.col("record"), StructType.fromDDL(schema), ""))).alias("record_key"))
+        .groupBy("record_key")
+        .agg(F.count("*").alias("record_count"))
+    )
+
+
+def _has_keys(kind: DataType) -> bool:
+    return _has_keys(kind.elementType) if isinstance(kind, ArrayType) else isinstance(kind, StructType)
 
 
 def flatten_structs(df: DataFrame, sep: str = ".", prefix: str = "") -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loadbay.functions.names import quoted
-from loadbay.operators.nested import explode_with_parent, json_records, with_json
+from loadbay.operators.nested import explode_with_parent, records_and_misfits, undeclared_keys, with_json
 from loadbay.operators.versions import current_version
 from loadbay.plans.helpdesk.ticket_rows import UNSOLVED
 from loadbay.plans.replay import ONE_RUN
@@ -27,21 +25,9 @@ LIST_ENTITIES = ("groups", "group_memberships", "organization_fields", "organiza
 COLUMN_NAMES = {"default": "is_default", "deleted": "is_deleted", "key": "field_key", "type": "field_type"}
 
 
-def undeclared_keys(pages: DataFrame, member: str, schema: str) -> DataFrame:
-    """The record keys in the pages that `schema` does not load, with the number of records that have each."""
-    parsed = with_json(pages, "page", F.col("body"), f"{quoted(member)} array<map<string, string>>")
-    declared = F.lit(StructType.fromDDL(schema).fieldNames())
-    return (
-        parsed.select(F.explode(F.col("page")[member]).alias("record"))
-        .select(F.explode(F.array_except(F.map_keys("record"), declared)).alias("record_key"))
-        .groupBy("record_key")
-        .agg(F.count("*").alias("record_count"))
-    )
-
-
-def entity_rows(pages: DataFrame, entity: str) -> DataFrame:
-    """The records of trusted pages as rows of the entity's table."""
-    records = json_records(pages, entity, CURSOR_RECORDS[entity]).withColumnsRenamed(COLUMN_NAMES)
+def entity_rows(judged: DataFrame) -> DataFrame:
+    """The records that fit their layout, as rows of their entity's table."""
+    records = judged.filter(F.col("misfit").isNull()).select("record.*").withColumnsRenamed(COLUMN_NAMES)
     if "options" not in records.columns:
         return records
     *leading, created_at, updated_at = records.columns
@@ -51,21 +37,25 @@ def entity_rows(pages: DataFrame, entity: str) -> DataFrame:
 def reload_list(warehouse: Warehouse, pages: DataFrame, entity: str, run: Run) -> DataFrame:
     """Reload the table named `entity` from its complete listings, and return it.
 
-    What was left out is reported in `<entity>_incomplete_listings` and `<entity>_undeclared_keys`.
+    What was left out is reported in `<entity>_incomplete_listings`, `<entity>_undeclared_keys` and, for records with
+    a value of the wrong type, `<entity>_misfit_records`.
     """
-    own_pages = pages.filter(F.col("entity") == entity)
+    own_pages, layout = pages.filter(F.col("entity") == entity), CURSOR_RECORDS[entity]
     with RunLog(warehouse).job(f"reload_{entity}", run) as job:
         with job.step("fetch") as step:
             listings = cursor_listings(own_pages, [entity])
             trusted, measured = stage_measured(listings.trusted(own_pages).select("body"))
             step.rows = measured["rows"]
-        keys = undeclared_keys(trusted, entity, CURSOR_RECORDS[entity])
+        judged = records_and_misfits(trusted, entity, layout)
+
+        def report(name: str, rows: DataFrame) -> Callable[[], int]:
+            return partial(warehouse.snapshot(f"{entity}_{name}").replace, rows)
+
         steps = {
-            "report listings": partial(
-                warehouse.snapshot(f"{entity}_incomplete_listings").replace, listings.incomplete
-            ),
-            "report keys": partial(warehouse.snapshot(f"{entity}_undeclared_keys").replace, keys),
-            "load": partial(warehouse.snapshot(entity).reload, entity_rows(trusted, entity)),
+            "report listings": report("incomplete_listings", listings.incomplete),
+            "report keys": report("undeclared_keys", undeclared_keys(trusted, entity, layout)),
+            "report misfits": report("misfit_records", judged.select("misfit").dropna()),
+            "load": partial(warehouse.snapshot(entity).reload, entity_rows(judged)),
         }
         job.rows = job.steps_at_once(steps)["load"]
     return warehouse.read(entity)
@@ -96,12 +86,13 @@ def organization_memberships_full_load(spark: SparkSession, data_dir: str) -> Da
 
 
 def _record_ids(pages: DataFrame, entities: Sequence[str]) -> DataFrame:
-    """The listing, `page_id` and `id` of every record on the pages."""
+    """The listing, `page_id` and `id` of every record on the pages. An id that is no whole number reads as null."""
     kept = [*LISTING, "page_id"]
     parsed = with_json(
-        pages, "page", F.col("body"), ", ".join(f"{entity} array<struct<id bigint>>" for entity in entities)
+        pages, "page", F.col("body"), ", ".join(f"{entity} array<struct<id string>>" for entity in entities)
     )
-    return explode_with_parent(parsed, kept, own_array("page", entities), "record").select(*kept, "record.id")
+    records = explode_with_parent(parsed, kept, own_array("page", entities), "record")
+    return records.select(*kept, F.col("record.id").try_cast("bigint").alias("id"))
 
 
 def cursor_listing_audit(spark: SparkSession, data_dir: str, entities: Sequence[str] = LIST_ENTITIES) -> DataFrame:

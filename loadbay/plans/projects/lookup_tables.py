@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.cleaning import stamp_load
 from loadbay.operators.joins import union_by_name
-from loadbay.operators.nested import json_records
+from loadbay.operators.nested import records_and_misfits
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.run_log import Run, RunLog
@@ -20,28 +20,40 @@ from loadbay.sources.schemas import NUMBERED_RECORDS
 from loadbay.staging import stage_measured
 
 
-def lookup_rows(pages: DataFrame, entity: str, workspace: str, run: Run) -> DataFrame:
+def lookup_rows(judged: DataFrame, entity: str, workspace: str, run: Run) -> DataFrame:
     """An entity's records: the workspace's stages, without a load stamp; of the metas, only project results."""
-    records = json_records(pages.filter(F.col("entity") == entity), "data", NUMBERED_RECORDS[entity])
+    records = judged.filter(F.col("misfit").isNull()).select("record.*")
     if entity == "stages":
         return records.filter(F.col("workspace_id") == workspace)
     return stamp_load(records.filter(F.col("type") == "project_result") if entity == "metas" else records, run.now)
 
 
 def reload_project_lookups(warehouse: Warehouse, pages: DataFrame, run: Run, workspace: str = MAIN_WORKSPACE) -> None:
-    """Reload `stages`, `workspaces`, `territories` and `metas` from complete listings, and report the others."""
+    """Reload `stages`, `workspaces`, `territories` and `metas` from complete listings.
+
+    The other listings are reported in `lookup_incomplete_listings`, and records with a value of the wrong type in
+    `lookup_misfit_records`.
+    """
     own_pages = pages.filter(F.col("entity").isin(*NUMBERED_RECORDS))
     with RunLog(warehouse).job("reload_project_lookups", run) as job:
         with job.step("fetch") as step:
             listings = numbered_listings(own_pages, list(NUMBERED_RECORDS))
             trusted, measured = stage_measured(listings.trusted(own_pages).select("entity", "body"))
             step.rows = measured["rows"]
-        report = partial(warehouse.snapshot("lookup_incomplete_listings").replace, listings.incomplete)
+        judged = {
+            entity: records_and_misfits(trusted.filter(F.col("entity") == entity), "data", layout)
+            for entity, layout in NUMBERED_RECORDS.items()
+        }
+        misfits = [rows.select(F.lit(entity).alias("entity"), "misfit").dropna() for entity, rows in judged.items()]
+        reports = {
+            "report listings": partial(warehouse.snapshot("lookup_incomplete_listings").replace, listings.incomplete),
+            "report misfits": partial(warehouse.snapshot("lookup_misfit_records").replace, union_by_name(misfits)),
+        }
         loads = {
-            f"load {entity}": partial(warehouse.snapshot(entity).reload, lookup_rows(trusted, entity, workspace, run))
-            for entity in NUMBERED_RECORDS
+            f"load {entity}": partial(warehouse.snapshot(entity).reload, lookup_rows(rows, entity, workspace, run))
+            for entity, rows in judged.items()
         }
-        counts = job.steps_at_once({"report listings": report, **loads})
+        counts = job.steps_at_once(reports | loads)
         job.rows = sum(counts[step_name] for step_name in loads)
 
 

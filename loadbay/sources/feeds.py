@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import quoted
-from loadbay.operators.nested import explode_with_parent, with_json
+from loadbay.operators.nested import json_records, undeclared_keys
 from loadbay.operators.ordered import along, batch_ordinal, following
-from loadbay.sinks.tables import LogTable
+from loadbay.sinks.tables import LogTable, SchemaMismatch
 from loadbay.sources.folders import literal_rows
 from loadbay.sources.rest import RestClient
 from loadbay.sources.transport import FEED_CURSORS, with_parameter
@@ -48,10 +48,21 @@ def land_feed(
     return pages.filter("usable")
 
 
-def deliveries(pages: DataFrame, member: str, schema: str, order: Sequence[str] = ("position", "page_no")) -> DataFrame:
-    """The records of pages served in `order`, with their place as `export_id` and their arrival as `synced_at`."""
-    parsed = with_json(pages, "page", F.col("body"), f"{quoted(member)} array<struct<{schema}>>")
-    records = explode_with_parent(
-        parsed, [*order, F.col("fetched_at").alias("synced_at")], F.col("page")[member], "record"
-    )
-    return batch_ordinal(records, [*order, "pos"], "export_id").select("export_id", "synced_at", "record.*")
+def refuse_undeclared_keys(pages: DataFrame, member: str, schema: str, ignored: Sequence[str] = ()) -> None:
+    """Fail on record keys that are neither in `schema` nor `ignored`. Once the mark has passed them, they are lost."""
+    unknown = undeclared_keys(pages, member, schema).filter(~F.col("record_key").isin(list(ignored)))
+    if examples := [row.record_key for row in unknown.orderBy(F.desc("record_count"), "record_key").take(10)]:
+        raise SchemaMismatch(f"The layout of {member} lacks keys such as {', '.join(map(repr, examples))}")
+
+
+def deliveries(
+    pages: DataFrame, member: str, schema: str, order: Sequence[str] = ("position", "page_no"), first_id: int = 0
+) -> DataFrame:
+    """The records of pages served in `order`, with their arrival as `synced_at`; one that does not fit fails the job.
+
+    `export_id` numbers them from `first_id`.
+    """
+    arrived = pages.withColumnRenamed("fetched_at", "synced_at")
+    records = json_records(arrived, member, schema, [*order, "pos", "synced_at"])
+    numbered = batch_ordinal(records, [*order, "pos"], "export_id", first_id)
+    return numbered.select("export_id", *map(quoted, records.drop(*order, "pos").columns))

@@ -1,4 +1,7 @@
-"""Declared layouts of the feeds and API records. Keys that are not declared here are reported, not loaded."""
+"""Declared layouts of the feeds and API records.
+
+A key that is not declared fails the load of an incremental feed, and is reported by the reload of a helpdesk list.
+"""
 
 _TIMES = "created_at string, updated_at string"
 _AUTHORS = "created_by_type string, created_by_id string, updated_by_type string, updated_by_id string"

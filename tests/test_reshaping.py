@@ -19,6 +19,9 @@ def test_only_wholly_valid_json_is_parsed(frame):
         '{"a":[1]}}',
         "{'a':[1]}",
         '{"a":[1],"b":NaN}',
+        '{"a":[1]},"x":1',
+        '{"a":[1]},"text":{}',
+        '{"a":[1]},"0":null}}',
         "[]",
         "",
         None,
@@ -34,6 +37,23 @@ def test_json_records_skip_null_records_and_keep_nested_text(frame):
     assert rows(records) == [(7, 1, '[{"k":null}]'), (7, None, None)]
 
 
+def test_a_mistyped_value_fails_the_job_or_costs_only_its_own_record(frame):
+    bodies = ['{"data":[{"id":1},{"id":2,"on":"yes"},null,{"id":3,"on":true}]}', '{"data":[{"id":4},null]}']
+    pages, layout = frame([(body,) for body in bodies], "body string"), "id int, on boolean"
+    with pytest.raises(Exception, match="does not fit"):
+        rows(nested.json_records(pages, "data", layout))
+    assert_rows(
+        nested.records_and_misfits(pages, "data", layout),
+        [((1, None), None), (None, '{"id":2,"on":"yes"}'), ((3, True), None), ((4, None), None)],
+    )
+
+
+def test_undeclared_keys_are_found_at_any_depth(frame):
+    body = '{"data":[{"id":1,"x":{"y":1},"via":{"to":[{"n":1,"z":2},null,{"z":3}]}},null,{"x":null,"via":null}]}'
+    pages, layout = frame([(body,)], "body string"), "id int, via struct<to array<struct<n int>>>"
+    assert_rows(nested.undeclared_keys(pages, "data", layout), [("x", 2), ("via.to.z", 1)])
+
+
 def test_structs_flatten_to_any_depth_and_arrays_become_json(frame):
     records = frame(
         [({"b": 1, "c.x": {"d": 2}}, [1, None]), (None, None)], "a struct<b int, `c.x` struct<d int>>, e array<int>"
@@ -51,9 +71,8 @@ def test_children_are_keyed_by_their_holder_or_by_their_own_link(frame):
     )
     held = nested.explode_with_parent(projects, ["id"], "tags", "tag")
     assert rows(nested.expand_struct(held, "tag", "tag_", keep=["id", "pos"])) == [("own", 1, "x", ("other",))]
-    assert rows(
-        nested.explode_children(projects, "tags", "link.source", "id").select("id", "label")
-    ) == [("other", "x")]
+    linked = nested.explode_children(projects, "tags", "link.source", "id")
+    assert rows(linked.select("id", "label")) == [("other", "x")]
 
 
 def test_metrics_give_a_row_per_inner_key_that_is_present(frame):
@@ -110,7 +129,5 @@ def test_a_taken_column_name_gets_the_id_until_it_is_free():
     assert names == {1: "fields.tier_3", 2: "fields.Area", 3: "fields.TIER_3_3"}
 
 
-def test_too_many_fields_for_columns_are_refused(spark):
-    fields = spark.range(custom_fields.MOST_FIELD_COLUMNS + 1).withColumn("title", F.lit("t"))
-    with pytest.raises(ValueError, match="long form"):
-        custom_fields.field_titles(fields)
+def test_any_number_of_fields_has_titles(spark):
+    assert len(custom_fields.field_titles(spark.range(10_001).withColumn("title", F.lit("t")))) == 10_001
