@@ -16,6 +16,18 @@ def in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host of the file system that Spark would take it to mean."""
+    storage, hadoop_path = in_hadoop(spark, path)
+    return storage.makeQualified(hadoop_path).toString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    storage, hadoop_path = in_hadoop(spark, path)
+    return storage.getContentSummary(hadoop_path).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, folder = in_hadoop(spark, path)
     storage.mkdirs(folder)

@@ -16,10 +16,12 @@ from loadbay.staging import stage
 
 
 def group_concat(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], lists: Mapping[
-        str,
-        Column,
-    ], sep: str = ",", **sums: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    lists: Mapping[str, Column],
+    sep: str = ",",
+    **sums: Column,
 ) -> DataFrame:
     """Per key, each of `lists` as its non-null values joined in `order` (null if none), and each of `sums`.
 

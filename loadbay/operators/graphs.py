@@ -1,7 +1,8 @@
 """Chains, hierarchies and clusters of any depth.
 
 Each pass doubles the distance covered, so the number of passes grows with the logarithm of the depth. Every pass
-is staged, which keeps plans short and lets the job go on after an executor is lost.
+is staged, which keeps plans short and lets the job go on after an executor is lost. Joins on a parent or
+neighbour go through `lookup_join`, so the many rows around a hub never meet in one task.
 """
 
 from __future__ import annotations
@@ -38,19 +39,16 @@ def _first_step(nodes: DataFrame, key: str, parent: str, sums: Sequence[str]) ->
     known = nodes.select(F.col(key).alias(parent), F.col(key).alias("above"))
     named, unnamed = nodes.filter(F.col(parent).isNotNull()), nodes.filter(F.col(parent).isNull())
     is_root = F.col("above").isNull()
-    return union_by_name([named.join(known, parent, "left"), unnamed]).select(
+    return union_by_name([lookup_join(named, known, [parent], stored=True), unnamed]).select(
         key, "above", F.when(is_root, F.col(key)).alias("root"), F.when(is_root, 0).alias("depth"), *sums
     )
 
 
 def _double_stride(state: DataFrame, key: str, sums: Sequence[str], stride: int) -> DataFrame:
-    """Jump to the ancestor's ancestor, and hand each node's partial sums to the ancestor it jumps over.
-
-    Both sides of the jump are plain shuffles, so adaptive execution splits an ancestor with very many children.
-    """
+    """Jump to the ancestor's ancestor, and hand each node's partial sums to the ancestor it jumps over."""
     climbing = state.filter(F.col("above").isNotNull())
     ancestors = state.select(F.col(key).alias("above"), F.struct("above", "root", "depth").alias("_ancestor"))
-    jumped = climbing.join(ancestors, "above").select(
+    jumped = lookup_join(climbing, ancestors, ["above"], "inner", stored=True).select(
         key, "_ancestor.above", "_ancestor.root", (F.col("_ancestor.depth") + stride).alias("depth"), *sums
     )
     moved = jumped.unionByName(state.filter(F.col("above").isNull()))
@@ -129,7 +127,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Move each link from its lesser end to the least node around that end."""
     least_around = neighbourhoods.select(F.col("node").alias("other"), "least")
-    return links.join(least_around, "other").select("node", F.col("least").alias("other")).distinct()
+    moved = lookup_join(links, least_around, ["other"], "inner", stored=True)
+    return moved.select("node", F.col("least").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

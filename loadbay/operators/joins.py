@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from statistics import fmean
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from loadbay.files import stored_bytes
 from loadbay.functions.names import column
 from loadbay.operators.nested import NESTED_TYPES
 from loadbay.operators.ordered import along, last_present
@@ -17,6 +20,8 @@ from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_width
 from loadbay.staging import stage_measured
 
 _FIELD_BYTES = 16
+_FEW_FILES = 16
+_HUGE = 1000
 _LANES_PER_TASK = 4
 _MOST_LANES = 4096
 _SAMPLES_OF_A_HOT_KEY = 16
@@ -39,8 +44,14 @@ def row_bytes(df: DataFrame) -> Column:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether `df`, measured by one pass over it, is small enough to be copied to every executor."""
-    return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= BROADCAST_BYTES.of(df.sparkSession)
+    """Whether `df` is small enough to be copied to every executor. It is measured unless its files are huge."""
+    spark, most = df.sparkSession, BROADCAST_BYTES.of(df.sparkSession)
+    files = df.inputFiles()
+    if len(files) > _FEW_FILES:
+        sizes = [stored_bytes(spark, unquote(file)) for file in files[:: len(files) // _FEW_FILES]]
+        if fmean(sizes) * len(files) > _HUGE * most:
+            return False
+    return (df.agg(F.sum(row_bytes(df))).first()[0] or 0) <= most
 
 
 def lookup_join(

@@ -53,13 +53,21 @@ def stage_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     """Compute `df` once. Return the stored rows, and `rows` with the given aggregates."""
     folder = _new_stage_folder(df.sparkSession)
     measured = write_measured(df, folder, **measures)
-    return df.sparkSession.read.schema(df.schema).parquet(folder), measured
+    return _read_back(df, folder), measured
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once and return the stored rows."""
     folder = _new_stage_folder(df.sparkSession)
     df.write.parquet(folder)
+    return _read_back(df, folder)
+
+
+def _read_back(df: DataFrame, folder: str) -> DataFrame:
+    """A stage outside any scope may be read for as long as the application runs, and goes when that ends."""
+    if _staged_in_scope.get() is None:
+        storage, own_folder = in_hadoop(df.sparkSession, folder)
+        storage.deleteOnExit(own_folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from loadbay.operators import graphs
-from tests.support import assert_rows, rows
+from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from tests.support import AS_IF_LARGE, assert_rows, rows, settings
 
 # A deep chain, a hub, an unknown parent, a node that is its own parent, and a loop with a tail.
 PARENTS = {0: None, **{node: node - 1 for node in range(1, 40)}, **dict.fromkeys(range(40, 70), 5)}
@@ -53,5 +56,23 @@ def test_components_of_a_shuffled_path_a_hub_and_a_ring(frame, any_size):
     assert_rows(graphs.connected_components(frame(edges + edges[:5], "a int, b int")), expected)
 
 
+def test_the_rows_around_a_hub_are_spread_over_the_tasks(spark, monkeypatch):
+    join, shares = graphs.lookup_join, []
+
+    def measured_join(*sides, **options):
+        joined = join(*sides, **options)
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup_join", measured_join)
+    star = spark.range(4000).select("id", F.when(F.col("id") != 2000, 2000).cast("bigint").alias("hub"))
+    unaided = {"spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS.setting: 200, BROADCAST_BYTES.setting: 0}
+    with settings(spark, AS_IF_LARGE | unaided):
+        assert graphs.climb_to_roots(star, "id", "hub").filter("root = 2000").count() == 4000
+        assert graphs.connected_components(star).filter("component = 0").count() == 3999
+    assert len(shares) >= 4 and max(shares) < 1 / 3
+
+
 def test_no_edges_give_no_components(frame):
     assert not rows(graphs.connected_components(frame([], "a int, b int")))
