@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from loadbay.functions.names import column, quoted
 from loadbay.functions.times import iso_instant
@@ -29,8 +30,13 @@ def latest(df: DataFrame, keys: Sequence[str], rank: Sequence[str | Column], **a
 
 
 def dated(feed: DataFrame, since: datetime | None = None) -> DataFrame:
-    """The rows whose `updated_at` is readable, and not before `since`, with that text replaced by its instant."""
+    """The rows whose `updated_at` is readable, and not before `since`, with that text replaced by its instant.
+
+    A loaded log, which holds instants already, is only filtered.
+    """
     changed_at = F.col("updated_at")
+    if isinstance(feed.schema["updated_at"].dataType, TimestampType):
+        return feed.filter(changed_at.isNotNull() if since is None else changed_at >= F.lit(since))
     if since is None:
         return feed.withColumn("updated_at", iso_instant(changed_at)).filter(changed_at.isNotNull())
     # No offset moves a clock by a whole day, so this test on the raw text loses nothing, and it reaches the scan.

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.aggregates import group_concat
-from loadbay.operators.cleaning import exclude_value, stamp_load
+from loadbay.operators.cleaning import stamp_load
 from loadbay.operators.custom_fields import field_titles
 from loadbay.operators.incremental import high_watermark, unstored_versions
-from loadbay.operators.joins import lookup_join, union_by_name
-from loadbay.operators.versions import VERSION_KEY, current_version, dated, distinct_versions, latest, version_history
+from loadbay.operators.joins import lookup_join
+from loadbay.operators.versions import VERSION_KEY, dated, latest, version_history
 from loadbay.plans.helpdesk.ticket_lookups import METRICS, SIDE_CONVERSATIONS, LookupLoad, tickets_to_ask
 from loadbay.plans.helpdesk.ticket_rows import (
     ID_LISTS,
@@ -27,8 +27,10 @@ from loadbay.plans.helpdesk.ticket_rows import (
     redacted,
     titled_column,
 )
-from loadbay.plans.replay import ONE_RUN, TWO_RUNS, replay
-from loadbay.sinks.publishing import refresh_materialized
+from loadbay.plans.helpdesk.ticket_views import DIRECTORY, TRACKED, refresh_customer_view
+from loadbay.plans.replay import TWO_RUNS, replay
+from loadbay.session import concurrently
+from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
 from loadbay.sinks.tables import BATCH, LogTable, SnapshotTable
 from loadbay.sinks.warehouse import Warehouse
@@ -40,9 +42,6 @@ from loadbay.staging import stage
 # their own, so the fill reads and rewrites nothing else.
 AWAITS = "awaits_followups"
 
-# The columns that history tables repeat; all others are a join away, in the log.
-TRACKED = ("status", "priority", "organization_id", "requester_id", "assignee_id", "group_id")
-
 # The metrics of loaded tickets are kept apart from those of the load that follows sync times, which has its own mark.
 _RELATED = (
     replace(METRICS, target="loaded_ticket_metrics"),
@@ -60,7 +59,9 @@ def load_tickets(
     """Append the ticket versions changed since the log's mark, and bring everything that depends on them up to date.
 
     The append is the run's one decisive step. All later steps work from the stored batch, and a run begins by
-    completing any batch whose own run stopped before it got through them.
+    completing any batch whose own run stopped before it got through them. `ticket_current` and `ticket_history` get
+    the rows of the batch's tickets only, and `customer_tickets` is rebuilt once users and organizations are loaded.
+    A run that finds nothing new writes to none of them.
     """
     log = ticket_log(warehouse)
     with RunLog(warehouse).job("load_tickets", run) as job:
@@ -82,10 +83,6 @@ def load_tickets(
             job.rows = step.rows = log.append(_sectioned(rows), run.id)
         _complete_batches(warehouse, service, run.now, job)
 
-        with job.step("refresh ticket_history") as step:
-            tracked = log.read().select(*VERSION_KEY, "export_id", *TRACKED)
-            step.rows = warehouse.snapshot("ticket_history").replace(version_history(tracked, stored=True))
-
 
 def _reloaded_titles(stored: SnapshotTable, field_table: DataFrame, job: LoggedJob) -> dict[int, str]:
     """Reload the field table. If that fails, the failure is logged and the run goes on with the titles it knew."""
@@ -117,40 +114,53 @@ def _sectioned(rows: DataFrame) -> DataFrame:
 def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetime, job: LoggedJob) -> None:
     """Carry every stored batch that is not marked complete into the dependent tables. Each step may be repeated."""
     log, completed = ticket_log(warehouse), warehouse.log("completed_ticket_batches")
-    loads = [LookupLoad(warehouse, lookup, service) for lookup in _RELATED]
-    for run_id in sorted(map(int, log.batches() - completed.batches())):
-        batch, run = log.read_batch(run_id), Run(run_id, now)
-        first_stored = F.col("load_run") == run_id
+    done = completed.batches()
+    for turn, run_id in enumerate(sorted(map(int, log.batches() - done)), start=len(done)):
+        batch, run = log.read_batch(run_id).drop(AWAITS), Run(run_id, now)
+        arrived, filled = batch.filter(F.col("load_run") == run_id), batch.filter(F.col("load_run") != run_id)
         lookups = {
-            load.lookup.endpoint: partial(load.load, tickets_to_ask(batch.filter(first_stored), load.lookup), run)
-            for load in loads
+            lookup.endpoint: partial(LookupLoad(warehouse, lookup, service).load, tickets_to_ask(arrived, lookup), run)
+            for lookup in _RELATED
         }
         upkeep = {
-            "drop superseded": partial(_drop_filled, log, batch.filter(~first_stored)),
-            "refresh ticket_current": partial(_merge_current, warehouse.snapshot("ticket_current"), log, batch),
+            "drop superseded": partial(_drop_filled, log, filled),
+            "refresh ticket_current": partial(_merge_current, warehouse.keyed("ticket_current", ["id"]), batch, turn),
+            "refresh ticket_history": partial(
+                _extend_history, warehouse.keyed("ticket_history", VERSION_KEY), log.read(), arrived, turn
+            ),
         }
         job.steps_at_once(lookups | upkeep)
+        if all(map(warehouse.has, DIRECTORY)):
+            refresh_customer_view(warehouse, *map(warehouse.read, DIRECTORY), job)
         completed.append(literal_rows(warehouse.spark, [(now,)], "completed_at timestamp"), run_id)
 
 
-def _merge_current(current: SnapshotTable, log: LogTable, batch: DataFrame) -> int:
-    """Bring the table of latest versions up to date. Only the tickets in the batch are compared and shuffled."""
+def _merge_current(current: KeyedTable, batch: DataFrame, turn: int) -> int:
+    """Write the latest version of each ticket in the batch."""
     rank = ["updated_at", F.col("followup_ids").isNotNull()]
-    if not current.exists:
-        return current.replace(latest(log.read().drop(AWAITS), ["id"], rank))
-    stored = lookup_join(current.read(), batch.select("id", F.lit(True).alias("_touched")).distinct(), ["id"])
-    touched, untouched = stored.filter("_touched"), stored.filter("_touched IS NULL")
-    merged = union_by_name([latest(union_by_name([batch, touched]), ["id"], rank), untouched])
-    return current.replace(merged.drop(AWAITS, "_touched"))
+    return current.merge(batch, turn, lambda stored, new: latest(new.unionByName(stored), ["id"], rank), stored=True)
+
+
+def _extend_history(history: KeyedTable, log: DataFrame, arrived: DataFrame, turn: int) -> int:
+    """Write the history of each ticket that has new versions."""
+    versions = log.select(*VERSION_KEY, "export_id", *TRACKED)
+    if not turn:
+        return history.upsert(version_history(versions, stored=True), turn)
+    # A filled version is in the log twice until its older copy has been dropped.
+    theirs = lookup_join(versions, arrived.select("id"), ["id"], "left_semi", stored=True).distinct()
+    return history.upsert(version_history(theirs), turn)
 
 
 def _drop_filled(log: LogTable, filled: DataFrame) -> int:
     """Remove the awaiting rows of which `filled` holds newer copies; return the number of such copies."""
-    copies_by_run = dict(filled.groupBy("load_run").count().collect())
-    for run_id in copies_by_run:
+
+    def drop_from(run_id: int) -> None:
         awaiting = log.read_batch(run_id).filter(F.col(AWAITS) == 1)
         still_awaiting = awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
         log.rewrite({BATCH: run_id, AWAITS: 1}, still_awaiting)
+
+    copies_by_run = dict(filled.groupBy("load_run").count().collect())
+    concurrently(log.spark, [partial(drop_from, run_id) for run_id in copies_by_run])
     return sum(copies_by_run.values())
 
 
@@ -178,47 +188,3 @@ def ticket_incremental_load(spark: SparkSession, data_dir: str, runs: Sequence[R
         *ID_LISTS,
         column(PARENT).alias("parent_id"),
     )
-
-
-def customer_view(history: DataFrame, current: DataFrame, users: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Undeleted tickets with their age in versions, their organization and their requester; no free text or address."""
-    ages = history.groupBy("id").agg(F.count("*").alias("version_count"), F.min("valid_from").alias("first_updated_at"))
-    organization = current_version(organizations, "name", "account_id", "organization_fields.plan").select(
-        F.col("id").alias("organization_id"), F.col("name").alias("organization_name"), "account_id", "plan"
-    )
-    requester = current_version(users, "name", "role").select(
-        F.col("id").alias("requester_id"), F.col("name").alias("requester_name"), F.col("role").alias("requester_role")
-    )
-    tickets = lookup_join(exclude_value(current, "status", "deleted"), organization, ["organization_id"])
-    return (
-        lookup_join(tickets, requester, ["requester_id"])
-        .join(ages, "id")
-        .select("id", "updated_at", "status", "priority", *ages.columns[1:], *organization.columns, *requester.columns)
-    )
-
-
-def refresh_ticket_views(
-    warehouse: Warehouse, feed: DataFrame, users: DataFrame, organizations: DataFrame, run: Run
-) -> None:
-    """Rebuild `ticket_versions` and `ticket_states` from the feed, and then `customer_tickets` from these two."""
-    versions = distinct_versions(feed, *TRACKED)
-    read = warehouse.read
-    views = [
-        ("ticket_versions", lambda: version_history(versions)),
-        ("ticket_states", lambda: read("ticket_versions").filter("is_current")),
-        (
-            "customer_tickets",
-            lambda: customer_view(read("ticket_versions"), read("ticket_states"), users, organizations),
-        ),
-    ]
-    with RunLog(warehouse).job("refresh_ticket_views", run) as job:
-        job.rows = refresh_materialized(warehouse, views, job)
-
-
-def ticket_views_refresh(spark: SparkSession, data_dir: str, run: Run = ONE_RUN) -> DataFrame:
-    """Refresh the history and current ticket tables and return the customer-facing view built on them."""
-    warehouse = Warehouse.scratch(spark, "ticket_views")
-    refresh_ticket_views(
-        warehouse, *read_tables(spark, data_dir, "ticket_export", "user_export", "organization_export"), run
-    )
-    return warehouse.read("customer_tickets")

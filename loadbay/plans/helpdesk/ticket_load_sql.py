@@ -1,6 +1,6 @@
-"""The results of `ticket_load` in DuckDB SQL."""
+"""The result of `ticket_load` in DuckDB SQL."""
 
-from loadbay.plans.fragments_sql import current, field_value, filled, list_text, loaded_in_two_runs, versions
+from loadbay.plans.fragments_sql import field_value, filled, list_text, loaded_in_two_runs
 
 TICKET_INCREMENTAL_LOAD = f"""
     WITH stored AS {loaded_in_two_runs("ticket_export")},
@@ -26,17 +26,3 @@ TICKET_INCREMENTAL_LOAD = f"""
            via.source.from_.ticket_id AS parent_id
     FROM titled, stored LEFT JOIN children USING (id)
 """
-
-TICKET_VIEWS_REFRESH = f"""
-    SELECT ticket.id, ticket.updated_at, status, priority, version_count, first_updated_at, ticket.organization_id,
-           organization.name AS organization_name, account_id, organization_fields.plan AS plan,
-           requester_id, requester.name AS requester_name, requester.role AS requester_role
-    FROM {current("ticket_export")} ticket
-    JOIN (
-        SELECT id, count(*) AS version_count, min(updated_at) AS first_updated_at FROM {versions("ticket_export")}
-        GROUP BY id
-    ) ages ON ages.id = ticket.id
-    LEFT JOIN {current("organization_export")} organization ON organization.id = ticket.organization_id
-    LEFT JOIN {current("user_export")} requester ON requester.id = requester_id
-    WHERE status IS DISTINCT FROM 'deleted'
-"""

@@ -50,7 +50,7 @@ class Lookup:
     rows: Callable[[DataFrame], DataFrame]
 
     def parsed(self, answers: DataFrame) -> DataFrame:
-        """Add `answer`: the body's member, or null unless the status is 200 and the body is valid JSON."""
+        """Add `answer`: the body's member, or null unless the status is 200 and the body is JSON that fits."""
         served = F.when(F.col("status") == 200, F.col("body"))
         return with_json(answers, "answer", served, self.schema).withColumn("answer", F.col("answer")[self.member])
 
@@ -120,7 +120,7 @@ class LookupLoad:
 
     def fetch(self, tickets: DataFrame, run: Run, **stamps: object) -> int:
         """Ask once for each distinct `ticket_id` and land the answers, unless this run has done so already."""
-        if self._reject_batch(run.id) in self.rejects.batches():
+        if self.rejects.has_batch(self._reject_batch(run.id)):
             return 0
         reason = (
             F.when(F.col("fetched_at").isNull(), "no_answer")
@@ -136,13 +136,10 @@ class LookupLoad:
     def set_failures_aside(self) -> int:
         """Move failed requests from the landing table to the reject table, from where they can be asked again."""
         moved = 0
-        for partition in self.landing.partitions() if self.landing.exists else []:
-            if partition["failed"] == "1":
-                failures = self.landing.read_batch(partition[BATCH]).filter("failed = 1")
-                moved += self.rejects.append(
-                    dead_letter(failures, self.lookup.endpoint), self._reject_batch(partition[BATCH])
-                )
-                self.landing.drop_partitions([partition])
+        for partition in self.landing.partitions(failed=1) if self.landing.exists else []:
+            failures = dead_letter(self.landing.read_batch(partition[BATCH]).filter("failed = 1"), self.lookup.endpoint)
+            moved += self.rejects.append(failures, self._reject_batch(partition[BATCH]))
+            self.landing.drop_partitions([partition])
         return moved
 
     def append_landed(self) -> int:

@@ -16,22 +16,21 @@ from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, table_path
 
 
-def merge_ticket_batch(warehouse: Warehouse, batch: DataFrame, batch_date: date, buckets: int | None = None) -> None:
+def merge_ticket_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, batch_date: date) -> None:
     """Merge a batch of feed rows into `merged_tickets`, and log its inserts, updates and deletions in `ticket_merges`.
 
     A deleted ticket stays in the table as a marker, so that an older row landing late cannot bring it back.
-    Batch dates rise, and a batch that is merged again changes nothing.
+    Batch ids rise, while many batches may share a date. A batch that is merged again changes nothing.
     """
-    table = warehouse.keyed("merged_tickets", ["id"], buckets)
+    table = warehouse.keyed("merged_tickets", ["id"])
     changes = current_version(batch, "status", "assignee_id").withColumns(
         {"times_applied": F.lit(1), "last_batch": F.lit(batch_date), "last_change": F.lit("insert")}
     )
-    table.merge(changes, batch_date.toordinal(), _apply_outranking)
-    applied = table.read().filter(F.col("last_batch") == F.lit(batch_date))
+    table.merge(changes, batch_id, _outranking)
     counts = [
         F.count_if(F.col("last_change") == change).alias(f"{change}s") for change in ("insert", "update", "delete")
     ]
-    warehouse.log("ticket_merges").append(applied.agg(*counts), batch_date)
+    warehouse.log("ticket_merges").append(table.changes.read_batch(batch_id).agg(*counts), batch_id)
 
 
 def live_tickets(warehouse: Warehouse) -> DataFrame:
@@ -41,7 +40,8 @@ def live_tickets(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _apply_outranking(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _outranking(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that outrank their ticket's stored one, with what they do to it."""
     old, new = F.col("old"), F.col("new")
 
     def rank(row: Column) -> Column:
@@ -51,10 +51,11 @@ def _apply_outranking(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     change = F.when(new["status"] == "deleted", "delete").when(was_live, "update").otherwise("insert")
     applied = new.withField("times_applied", F.zeroifnull(old["times_applied"]) + 1).withField("last_change", change)
     return (
-        stored.select("id", F.struct(*arrived.columns).alias("old"))
-        .join(arrived.select("id", F.struct(*arrived.columns).alias("new")), "id", "full")
-        .select(F.when(rank(new) > rank(old), applied).otherwise(old).alias("kept"))
-        .select("kept.*")
+        arrived.select("id", F.struct(*arrived.columns).alias("new"))
+        .join(stored.select("id", F.struct(*arrived.columns).alias("old")), "id", "left")
+        .filter(rank(new) > rank(old))
+        .select(applied.alias("applied"))
+        .select("applied.*")
     )
 
 
@@ -62,11 +63,11 @@ def ticket_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a current-ticket table, one calendar quarter of arrivals at a time."""
     feed, warehouse = read_table(spark, data_dir, "ticket_export"), Warehouse.scratch(spark, "ticket_upsert")
     quarters = feed.select(F.trunc(utc_date(F.col("synced_at")), "quarter")).distinct().collect()
-    for (first_day,) in sorted(quarters) or [(ONE_RUN.now.date(),)]:
+    for batch_id, (first_day,) in enumerate(sorted(quarters) or [(ONE_RUN.now.date(),)]):
         years, month = divmod(first_day.month + 2, 12)
         start, end = utc(first_day.year, first_day.month, 1), utc(first_day.year + years, month + 1, 1)
         arrived = feed.filter((F.col("synced_at") >= F.lit(start)) & (F.col("synced_at") < F.lit(end)))
-        merge_ticket_batch(warehouse, arrived, first_day)
+        merge_ticket_batch(warehouse, arrived, batch_id, first_day)
     return live_tickets(warehouse)
 
 
@@ -81,23 +82,22 @@ def compacted(log: DataFrame) -> DataFrame:
     return drop_superseded(keyed, ["id", "_instant", "_undated"], prefer).drop("_instant", "_undated")
 
 
-def compact_ticket_log(warehouse: Warehouse, name: str, run: Run) -> None:
-    """Replace a stored log of raw ticket rows by its compacted form, and log how many rows that removed."""
+def compact_ticket_log(warehouse: Warehouse, name: str, run: Run) -> DataFrame:
+    """Replace a stored log of raw ticket rows by its compacted form, and log how many rows that removed.
+
+    Returns the kept rows with `removed`, which is in their files but not in the table's definition.
+    """
     table = warehouse.snapshot(name)
     with RunLog(warehouse).job(f"compact_{name}", run) as job, job.step("remove copies") as step:
-        before = table.read().count()
-        job.rows = table.reload(compacted(table.read()).drop("removed"))
-        step.rows = before - job.rows
+        kept = table.reload_with_extras(compacted(table.read()))
+        job.rows, step.rows = kept.agg(F.count("*"), F.zeroifnull(F.sum("removed"))).first()
+    return kept
 
 
 def ticket_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a log that starts as the whole feed; return the kept rows and how many copies each stands for."""
     warehouse = Warehouse.scratch(spark, "ticket_compaction")
     warehouse.snapshot("ticket_log").adopt(table_path(data_dir, "ticket_export"))
-    ranking_columns = read_table(spark, data_dir, "ticket_export").select(
-        "export_id", "id", "updated_at", "synced_at", "followup_ids"
-    )
-    compact_ticket_log(warehouse, "ticket_log", ONE_RUN)
+    kept = compact_ticket_log(warehouse, "ticket_log", ONE_RUN)
     followup_count = F.zeroifnull(F.array_size(F.array_compact("followup_ids"))).alias("followup_count")
-    kept = warehouse.read("ticket_log").select("export_id", "id", "updated_at", "synced_at", "status", followup_count)
-    return kept.join(compacted(ranking_columns).select("export_id", "removed"), "export_id")
+    return kept.select("export_id", "id", "updated_at", "synced_at", "status", followup_count, "removed")

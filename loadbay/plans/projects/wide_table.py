@@ -71,11 +71,13 @@ def wide_projects(projects: DataFrame, now: datetime, stripped: str = "'") -> Da
 
 
 def load_wide_projects(
-    warehouse: Warehouse, export: DataFrame, run: Run, workspace: str = MAIN_WORKSPACE, statuses: Sequence[
-        str
-    ] = LIVE_STATUSES
+    warehouse: Warehouse,
+    export: DataFrame,
+    run: Run,
+    workspace: str = MAIN_WORKSPACE,
+    statuses: Sequence[str] = LIVE_STATUSES,
 ) -> DataFrame:
-    """Build the wide rows in `staged_wide_projects`, publish them to `wide_projects`, and return that table."""
+    """Publish the wide rows as `wide_projects`, with the columns that this table has, and return it."""
     target = warehouse.snapshot("wide_projects")
     with RunLog(warehouse).job("reload_projects", run) as job:
         with job.step("join"):
@@ -83,7 +85,7 @@ def load_wide_projects(
             wide = wide_projects(stage(current_projects(export).filter(wanted)), run.now)
         with job.step("load") as step:
             columns = (target.read() if target.exists else wide.drop("export_id")).columns
-            job.rows = step.rows = staged_publish(wide, warehouse.snapshot("staged_wide_projects"), target, columns)
+            job.rows = step.rows = staged_publish(wide, target, columns)
     return target.read()
 
 

@@ -47,11 +47,11 @@ def build_session(
     """Start or join a session with the defaults above. No result depends on them."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    tune_for_loads(spark)
+    _tune_for_loads(spark)
     return spark
 
 
-def tune_for_loads(spark: SparkSession) -> None:
+def _tune_for_loads(spark: SparkSession) -> None:
     """Apply the few runtime settings that loads need to be fast, unless the session has its own value for them."""
     wanted = {
         # The default timestamp encoding has no statistics, so filters on load marks would skip no file.

@@ -1,98 +1,115 @@
-"""A table that batches are merged into by key, rewriting only the hash buckets that a batch touches."""
+"""A table that batches are merged into by key. A merge writes the rows of the batch's keys and no others."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from loadbay.functions.names import quoted
+from loadbay.operators.joins import lookup_join
 from loadbay.sinks.tables import BATCH, LogTable
-from loadbay.staging import stage_measured
+from loadbay.staging import stage
 
-BUCKET = "key_bucket"
-
-_MERGED_UP_TO = "loadbay.mergedUpTo"
-_BUCKET_COUNT = "loadbay.buckets"
-_NO_BATCH = -1
+_COMPACTED = -1
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A view over the newest copy of each bucket in the log table `copies`.
+    """A view of each key's rows from the last batch that had any, in the log table `changes`.
 
-    A merge appends new copies of the touched buckets and then switches the view, so readers see all of it or
-    none. `buckets` counts only when the table is created; size it so that a bucket holds about a gigabyte.
+    Rows that fail the SQL condition `shown` still replace older ones, so they serve as deletions. Batch numbers
+    start at 0 or above and rise. Reading costs more with every batch since the last `compact`.
     """
 
     name: str
-    copies: LogTable
+    changes: LogTable
     keys: Sequence[str]
-    buckets: int
+    shown: str = "true"
 
     def read(self) -> DataFrame:
-        return self.copies.spark.table(self.name)
+        return self.changes.spark.table(self.name)
 
     def create(self, schema: StructType) -> None:
-        """Define the table, empty, unless it exists."""
-        if not self.copies.exists:
-            self.copies.create(StructType([*schema, StructField(BUCKET, IntegerType())]))
-            self._publish(_NO_BATCH)
-
-    def upsert(self, changes: DataFrame, batch: int) -> bool:
-        """Let the rows of `changes` take the place of stored rows with the same keys."""
-        keys = list(self.keys)
-
-        def newer_wins(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            replaced = arrived.select(F.struct(*keys).alias("_key"))
-            return stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(arrived)
-
-        return self.merge(changes, batch, newer_wins)
+        """Define the table, empty, or give an existing one the columns that it lacks."""
+        self.changes.create(schema)
+        columns = self.changes.read().columns
+        added = [field for field in schema.toNullable() if field.name not in columns]
+        self.changes.add_columns(added)
+        columns += [field.name for field in added]
+        has_view = self.changes.spark.catalog.tableExists(self.name)
+        if not has_view or self.read().columns != columns:
+            self.changes.spark.sql(f"{'ALTER' if has_view else 'CREATE'} VIEW {self.name} AS {self._view(columns)}")
+
+    def upsert(self, rows: DataFrame, batch: int) -> int:
+        """Let `rows` take the place of stored rows with the same keys, in one step; return how many were written.
+
+        No stored row is read. A batch that was merged before changes nothing.
+        """
+        self.create(rows.schema)
+        return self.changes.append(rows, batch) if self._is_due(batch, self._merged()) else 0
 
-    def merge(self, changes: DataFrame, batch: int, combine: Combine) -> bool:
-        """Replace the touched buckets by `combine(their stored rows, changes)`, which must keep a row for every key.
+    def merge(self, rows: DataFrame, batch: int, combine: Combine, *, stored: bool = False) -> int:
+        """Upsert `combine(the table's rows with the keys of rows, rows)`. A key that it leaves out stays as it is.
 
-        Batch numbers rise. A batch that was merged before changes nothing, and the result is then False.
+        `rows` are read several times and are therefore staged, unless they are `stored` already.
         """
-        self.create(changes.schema)
-        properties = dict(self.copies.spark.sql(f"SHOW TBLPROPERTIES {self.copies.name}").collect())
-        merged_up_to = int(properties.get(_MERGED_UP_TO, _NO_BATCH))
-        buckets = int(properties.get(_BUCKET_COUNT, self.buckets))
-        # This clears away, or completes, whatever a stopped merge has left.
-        self._publish(merged_up_to)
-        if batch <= merged_up_to:
+        self.create(rows.schema)
+        merged = self._merged()
+        if not self._is_due(batch, merged):
+            return 0
+        if not merged:
+            return self.changes.append(combine(self.changes.read().limit(0), rows), batch)
+        rows = rows if stored else stage(rows)
+        return self.changes.append(combine(self._stored_rows_for(rows), rows), batch)
+
+    def _merged(self) -> list[int]:
+        return sorted(map(int, self.changes.batches()))
+
+    def _is_due(self, batch: int, merged: Sequence[int]) -> bool:
+        if batch > max(merged, default=_COMPACTED):
+            return True
+        if batch in merged or (_COMPACTED in merged and batch < merged[1]):
             return False
+        raise ValueError(f"Batch {batch} comes too late for {self.name}; give it a number above all merged ones")
+
+    def _stored_rows_for(self, rows: DataFrame) -> DataFrame:
+        key = F.struct(*map(quoted, self.keys)).alias("_key")
+        stored = self.changes.read_with_batch().select("*", key)
+        touched = lookup_join(stored, rows.select(key), ["_key"], "left_semi", stored=True)
+        age = F.rank().over(Window.partitionBy("_key").orderBy(F.col(BATCH).cast("bigint").desc()))
+        return touched.withColumn("_age", age).filter(F.col("_age") == 1).drop("_key", "_age", BATCH)
+
+    def _view(self, columns: Sequence[str]) -> str:
+        """Only the rows written since the last compaction are ranked."""
+        names, keys = ", ".join(map(quoted, columns)), list(map(quoted, self.keys))
+        return f"""
+            WITH compacted AS (SELECT * FROM {self.changes.name} WHERE {BATCH} = '{_COMPACTED}'),
+            recent AS (SELECT * FROM {self.changes.name} WHERE {BATCH} <> '{_COMPACTED}'),
+            ranked AS (
+                SELECT *, rank() OVER (PARTITION BY {", ".join(keys)} ORDER BY bigint({BATCH}) DESC) AS _age FROM recent
+            )
+            SELECT {names} FROM ranked WHERE _age = 1 AND ({self.shown})
+            UNION ALL
+            SELECT {names} FROM compacted
+            ANTI JOIN recent ON {" AND ".join(f"compacted.{key} <=> recent.{key}" for key in keys)}
+            WHERE {self.shown}
+        """
+
 
-        changes, measured = stage_measured(changes, touched=F.collect_set(self._bucket(buckets)))
-        stored = self.copies.read().filter(F.col(BUCKET).isin(measured["touched"])).drop(BUCKET)
-        merged = combine(stored, changes).withColumn(BUCKET, self._bucket(buckets))
-        self.copies.append(merged.hint("rebalance", BUCKET), batch)
-        self.copies.spark.sql(
-            f"ALTER TABLE {self.copies.name} "
-            f"SET TBLPROPERTIES ('{_MERGED_UP_TO}' = '{batch:d}', '{_BUCKET_COUNT}' = '{buckets:d}')"
-        )
-        self._publish(batch)
-        return True
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
-
-    def _publish(self, merged_up_to: int) -> None:
-        """Point the view at the newest finished copy of each bucket, then unlist older and unfinished copies."""
-        spark = self.copies.spark
-        listed = sorted((int(partition[BATCH]), int(partition[BUCKET])) for partition in self.copies.partitions())
-        newest = {bucket: batch for batch, bucket in listed if batch <= merged_up_to}
-        shown = ", ".join(f"'{batch}/{bucket}'" for bucket, batch in newest.items()) or "NULL"
-        verb = "ALTER" if spark.catalog.tableExists(self.name) else "CREATE"
-        spark.sql(
-            f"{verb} VIEW {self.name} AS SELECT {', '.join(map(quoted, self.copies.read().drop(BUCKET).columns))} "
-            f"FROM {self.copies.name} WHERE concat({BATCH}, '/', {BUCKET}) IN ({shown})"
-        )
-        self.copies.drop_partitions(
-            [{BATCH: batch, BUCKET: bucket} for batch, bucket in listed if newest.get(bucket) != batch]
-        )
+def compact(view: DataFrame, changes: LogTable) -> int:
+    """Fold the batches of a keyed table into one; return its row count. The view's rows are the same at every step."""
+    recent = sorted(set(map(int, changes.batches())) - {_COMPACTED})
+    if not recent:
+        return 0
+    changes.append(view.limit(0), _COMPACTED)
+    rows = changes.rewrite({BATCH: _COMPACTED}, view)
+    changes.drop_partitions([{BATCH: batch} for batch in recent[:-1]])
+    # The last batch stays listed, without rows, to tell how far the table has been merged.
+    changes.rewrite({BATCH: recent[-1]}, view.limit(0))
+    return rows

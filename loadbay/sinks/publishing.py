@@ -14,16 +14,15 @@ from loadbay.sinks.warehouse import Warehouse
 Definition = str | Callable[[], DataFrame]
 
 
-def staged_publish(df: DataFrame, staging: SnapshotTable, target: SnapshotTable, columns: Sequence[str]) -> int:
-    """Keep all of `df` in `staging`, then reload `target` with the listed columns.
+def staged_publish(df: DataFrame, target: SnapshotTable, columns: Sequence[str]) -> int:
+    """Reload `target` with the listed columns of `df`. They are written once, to a folder that is then published.
 
-    Further columns stay behind in the staging table; a missing one fails before the target is touched.
+    Further columns are left out, and a missing one fails before anything is computed.
     """
-    staging.replace(df)
     missing = [name for name in columns if name not in df.columns]
     if missing:
-        raise SchemaMismatch(f"{staging.name} lacks the column {', '.join(map(repr, missing))}")
-    return target.reload(staging.read().selectExpr(*map(quoted, columns)))
+        raise SchemaMismatch(f"The rows for {target.name} lack the column {', '.join(map(repr, missing))}")
+    return target.reload(df.selectExpr(*map(quoted, columns)))
 
 
 def refresh_materialized(warehouse: Warehouse, definitions: Sequence[tuple[str, Definition]], job: LoggedJob) -> int:

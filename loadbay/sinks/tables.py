@@ -75,9 +75,16 @@ class Table(ABC):
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced rows and stopped writes, which are safe to expire while no job writes the table."""
-        in_use = {part for file in self.read().inputFiles() for part in file.split("/")}
+        in_use = {part for location in self._locations() for part in location.split("/")}
         return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder, "rows_") if name not in in_use]
 
+    def _locations(self) -> list[str]:
+        return [self._location()]
+
+    def _location(self, partition: str = "") -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
+        return next(value for name, value, _ in described if name == "Location" and "/" in value)
+
     def _define(self, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None) -> None:
         if self.exists:
             return
@@ -121,6 +128,15 @@ class SnapshotTable(Table):
         self._alter(f"SET LOCATION {sql_literal(folder)}")
         return rows
 
+    def reload_with_extras(self, df: DataFrame) -> DataFrame:
+        """Reload from rows that have the table's columns and more; return them as stored. Readers see no extras."""
+        if missing := set(self.read().dtypes) - set(df.dtypes):
+            raise SchemaMismatch(f"The rows for {self.name} lack {sorted(missing)}")
+        folder = self._new_folder()
+        df.write.parquet(folder)
+        self._alter(f"SET LOCATION {sql_literal(folder)}")
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def replace(self, df: DataFrame) -> int:
         """Replace the rows and, if it differs, the definition. Returns the row count."""
         existed = self.exists
@@ -139,11 +155,14 @@ class SnapshotTable(Table):
 class _PartitionedTable(Table):
     """Catalog statements on partitions, each of which has a folder of its own."""
 
-    def partitions(self) -> list[dict[str, str]]:
-        """The partitions that the catalog lists; no data is read."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, **values: object) -> list[dict[str, str]]:
+        """The partitions with the given values, as the catalog lists them; no data is read."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {_spec(values) if values else ''}").collect()
         return [dict(map(unquote, part.split("=", 1)) for part in row.partition.split("/")) for row in listed]
 
+    def _locations(self) -> list[str]:
+        return [self._location(_spec(partition)) for partition in self.partitions()]
+
     def _write_split(self, df: DataFrame, by: str) -> tuple[int, dict[object, str]]:
         """Write one folder per value of a whole-number column; return the row count and each value's folder."""
         folder = self._new_folder()
@@ -189,6 +208,9 @@ class LogTable(_PartitionedTable):
     def batches(self) -> set[str]:
         return {partition[BATCH] for partition in self.partitions()} if self.exists else set()
 
+    def has_batch(self, batch: object) -> bool:
+        return self.exists and bool(self.partitions(**{BATCH: batch}))
+
     def append(self, df: DataFrame, batch: object) -> int:
         """Append by column name, unless `batch` is stored already. Returns the number of rows added."""
         return self.publish(self.write(df, batch))
@@ -196,7 +218,7 @@ class LogTable(_PartitionedTable):
     def write(self, df: DataFrame, batch: object) -> WrittenBatch:
         """The first half of an append: check the columns and write the files, which no reader sees yet."""
         df = self._conformed(df)
-        if any(partition[BATCH] == str(batch) for partition in self.partitions()):
+        if self.partitions(**{BATCH: batch}):
             return WrittenBatch(0, [])
         if self.section:
             rows, folders = self._write_split(df, self.section)

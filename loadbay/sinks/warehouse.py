@@ -9,8 +9,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.names import quoted, sql_literal
-from loadbay.session import concurrently, tune_for_loads
-from loadbay.sinks.keyed import BUCKET, KeyedTable
+from loadbay.session import concurrently
+from loadbay.sinks.keyed import KeyedTable, compact
 from loadbay.sinks.tables import LogTable, PeriodTable, SnapshotTable
 from loadbay.staging import new_folder, unique_name
 
@@ -19,7 +19,6 @@ class Warehouse:
     """The database `database`, created at `location` (or the session's warehouse folder) if it is missing."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
-        tune_for_loads(spark)
         placement = f"LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}")
         self.spark = spark
@@ -37,6 +36,9 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.location}/{quote(name, safe='')}"
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
@@ -53,7 +55,12 @@ class Warehouse:
     def by_period(self, name: str, period: str) -> PeriodTable:
         return PeriodTable(self.spark, self.qualified(name), self.folder(name), period)
 
-    def keyed(self, name: str, keys: Sequence[str], buckets: int | None = None) -> KeyedTable:
-        """A new table gets one bucket per core of the cluster unless `buckets` says otherwise."""
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
-        return KeyedTable(self.qualified(name), self.log(f"{name}_buckets", BUCKET), keys, buckets)
+    def keyed(self, name: str, keys: Sequence[str], shown: str = "true") -> KeyedTable:
+        return KeyedTable(self.qualified(name), self._changes_of(name), keys, shown)
+
+    def compact(self, name: str) -> int:
+        """Make a keyed table cheap to read again, while no job merges into it; return its row count."""
+        return compact(self.read(name), self._changes_of(name))
+
+    def _changes_of(self, name: str) -> LogTable:
+        return self.log(f"{name}_changes")

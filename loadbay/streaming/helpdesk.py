@@ -80,9 +80,9 @@ def ticket_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return streamed_tickets(warehouse, read_fields())
 
 
-def stream_users(warehouse: Warehouse, feed: DataFrame, buckets: int | None = None) -> DataFrame:
+def stream_users(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Keep `current_users` at each user's latest version, with the address encoded as it is read; return the table."""
-    users = warehouse.keyed("current_users", ["id"], buckets)
+    users = warehouse.keyed("current_users", ["id"])
     encoded = feed.drop("tags", "photo").withColumn("email", encode_pii(F.col("email")))
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -102,11 +102,7 @@ def user_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closing_metrics(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    responses: DataFrame,
-    within: timedelta = timedelta(hours=1),
-    buckets: int | None = None,
+    warehouse: Warehouse, feed: DataFrame, responses: DataFrame, within: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Match each closing of a ticket with the metrics fetched `within` after it; return `closing_metrics`.
 
@@ -114,7 +110,7 @@ def stream_closing_metrics(
     a batch is joined only with the stored rows whose times it can reach.
     """
     closings, fetches = warehouse.log("ticket_closings"), warehouse.log("metrics_fetches")
-    result = warehouse.keyed("closing_metrics", ["export_id"], buckets)
+    result = warehouse.keyed("closing_metrics", ["export_id"])
     closed = feed.filter(F.col("status") == "closed").select("export_id", F.col("id").alias("ticket_id"), "synced_at")
     served = responses.filter((F.col("endpoint") == METRICS.endpoint) & (F.col("status") == 200))
     fetched = METRICS.parsed(served).select(

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import plus_seconds
+from loadbay.operators.joins import union_by_name
 from loadbay.plans.monitoring.runs import RUN, first_failure, step_finishes
 from loadbay.sinks.warehouse import Warehouse
+from loadbay.staging import stage
 from loadbay.streaming.runner import drain, stream_feed
 
 
@@ -31,13 +33,13 @@ def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
 
 
 def stream_job_alerts(
-    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1), buckets: int | None = None
+    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1)
 ) -> DataFrame:
-    """Fold arriving steps into one row per run, renew `job_alerts` after each batch, and return that table.
+    """Fold arriving steps into one row per run, write the alerts that each batch changes, and return `job_alerts`.
 
     A run's row holds only minima and maxima, so steps may come in any order and any number of times.
     """
-    runs, alerts = warehouse.keyed("watched_runs", RUN, buckets), warehouse.snapshot("job_alerts")
+    runs, alerts = warehouse.keyed("watched_runs", RUN), warehouse.keyed("job_alerts", RUN, "alert IS NOT NULL")
 
     def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return (
@@ -59,7 +61,11 @@ def stream_job_alerts(
 
     def update(batch: DataFrame, number: int) -> None:
         runs.merge(per_run(batch), number, fold)
-        alerts.reload(run_alerts(runs.read(), stalled_after))
+        due, raised = run_alerts(runs.read(), stalled_after), alerts.read()
+        if number:
+            due = stage(due)
+            due = union_by_name([due.subtract(raised), raised.select(*RUN).subtract(due.select(*RUN))])
+        alerts.upsert(due, number)
 
     runs.create(per_run(steps).schema)
     alerts.create(run_alerts(runs.read(), stalled_after).schema)

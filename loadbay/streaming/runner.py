@@ -20,10 +20,11 @@ def stream_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def drain(
-    stream: DataFrame, handle: Callable[
-        [DataFrame, int],
-        None,
-    ], warehouse: Warehouse, name: str, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    warehouse: Warehouse,
+    name: str,
+    output_mode: str = "append",
 ) -> None:
     """Hand everything that has arrived since the last call to `handle`, batch by batch, and stop.
 

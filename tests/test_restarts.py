@@ -106,6 +106,14 @@ def test_the_ticket_load_fills_follow_ups_and_keeps_its_related_tables(undisturb
     assert "private" not in repr([rows(undisturbed.read(name)) for name in TICKET_TABLES])
 
 
+def test_a_batch_writes_only_its_own_tickets_and_an_empty_run_none(undisturbed, inputs):
+    assert_rows(undisturbed.log("ticket_history_changes").read_batch(1).select("id"), [(11,), (12,), (12,), (13,)])
+    assert_rows(undisturbed.log("ticket_current_changes").read_batch(1).select("id"), [(1,), (11,), (12,), (13,)])
+    files = [set(undisturbed.read(name).inputFiles()) for name in TICKET_TABLES]
+    load_tickets(undisturbed, *inputs, RERUN)
+    assert all(files) and [set(undisturbed.read(name).inputFiles()) for name in TICKET_TABLES] == files
+
+
 @pytest.fixture(scope="module")
 def stopped_ticket_loads(request, spark, inputs, undisturbed):
     feed, *others = inputs
@@ -124,7 +132,16 @@ def stopped_ticket_loads(request, spark, inputs, undisturbed):
         yield started
 
 
-@pytest.mark.parametrize("stopped_table", [*TICKET_TABLES, "loaded_ticket_metrics_answers", "completed_ticket_batches"])
+@pytest.mark.parametrize(
+    "stopped_table",
+    [
+        *TICKET_TABLES[:4],
+        "ticket_current_changes",
+        "ticket_history_changes",
+        "loaded_ticket_metrics_answers",
+        "completed_ticket_batches",
+    ],
+)
 def test_the_ticket_load_survives_a_stop(request, stopped_ticket_loads, stopped_table):
     stopped_ticket_loads[request.node.name].result()
 
@@ -202,7 +219,7 @@ def test_the_user_load_survives_a_stop_stores_no_address_and_refuses_a_new_colum
         VersionLoad("load_users", feed.withColumn("phone", F.lit("")), target, flat_users).run(log, Run(4, REPORT_TIME))
 
 
-def test_merges_ignore_late_rows_and_replays_and_log_what_they_did(spark, warehouse, tmp_path):
+def test_merges_of_one_day_all_count_ignore_late_rows_and_replays_and_are_logged(spark, warehouse, tmp_path):
     batches = [
         [version(1, 1, 1), version(2, 2, 1)],
         [version(3, 1, 4, "deleted"), version(4, 2, 2)],
@@ -212,11 +229,11 @@ def test_merges_ignore_late_rows_and_replays_and_log_what_they_did(spark, wareho
 
     def merge(number):
         batch = read_table(spark, write_tables(tmp_path, ticket_export=batches[number]), "ticket_export")
-        merge_ticket_batch(warehouse, batch, date(2024, 1, 1 + number))
+        merge_ticket_batch(warehouse, batch, number, date(2024, 1, 1))
         return live_tickets(warehouse).select("id", "export_id", "times_applied")
 
     merge(0)
-    with stopping_before("merged_tickets_buckets"):
+    with stopping_before("merged_tickets_changes"):
         merge(1)
     assert live_tickets(warehouse).count() == 2
     for number in (1, 1, 0, 2):

@@ -78,12 +78,12 @@ def stopped_streams(request, spark, rough_dir, tmp_path_factory):
     [
         (tickets, "streamed_tickets"),
         (tickets, "quarantined_tickets"),
-        (users, "current_users_buckets"),
+        (users, "current_users_changes"),
         (closing_metrics, "metrics_fetches"),
-        (closing_metrics, "closing_metrics_buckets"),
-        (job_alerts, "watched_runs_buckets"),
-        (job_alerts, "job_alerts"),
-        (failure_windows, "request_windows_buckets"),
+        (closing_metrics, "closing_metrics_changes"),
+        (job_alerts, "watched_runs_changes"),
+        (job_alerts, "job_alerts_changes"),
+        (failure_windows, "request_windows_changes"),
     ],
 )
 def test_a_stream_survives_a_stop(request, stopped_streams, check, stopped_table):

@@ -13,7 +13,7 @@ from loadbay.session import concurrently
 from loadbay.sinks.publishing import refresh_materialized, staged_publish
 from loadbay.sinks.replication import REGISTRY, replicate_manifest, snapshot_schema
 from loadbay.sinks.run_log import RunLog
-from loadbay.sinks.tables import BATCH, SchemaMismatch
+from loadbay.sinks.tables import LogTable, SchemaMismatch
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.staging import shared_folder, stage, staging_scope
 from tests.support import assert_rows, rows, stopping_before
@@ -92,34 +92,59 @@ def test_replacing_periods_touches_no_other_period(warehouse, frame):
     assert untouched < set(history.read().inputFiles())
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_is_all_or_nothing(warehouse, frame):
-    table, schema = warehouse.keyed("current", ["id"], buckets=8), "id int, state string"
-    table.upsert(frame([(number, "old") for number in range(50)], schema), 0)
-    change = frame([(7, "new")], schema)
-    with stopping_before("current_buckets"):
-        table.upsert(change, 1)
-    # A merge can also stop after its buckets are listed but before they count.
-    table.copies.append(frame([(7, "unfinished", 0)], f"{schema}, key_bucket int"), 1)
-    assert rows(table.read().filter("state <> 'old'")) == []
-
-    assert table.upsert(change, 1)
-    assert not table.upsert(frame([(8, "replayed")], schema), 1)
-    assert_rows(table.read(), [(number, "new" if number == 7 else "old") for number in range(50)])
-    assert sorted(partition[BATCH] for partition in table.copies.partitions()) == ["0"] * 7 + ["1"]
-
-
-def test_the_bucket_count_is_the_one_the_table_was_made_with(warehouse, frame):
-    warehouse.keyed("current", ["id"], buckets=5).upsert(frame([(n, 0) for n in range(20)], "id int, v int"), 0)
-    warehouse.keyed("current", ["id"], buckets=2).upsert(frame([(n, 1) for n in range(20)], "id int, v int"), 1)
-    assert_rows(warehouse.read("current"), [(n, 1) for n in range(20)])
-
-
-def test_publishing_ignores_extra_columns_and_refuses_missing_ones(warehouse, frame):
-    staging, target = warehouse.snapshot("staging"), warehouse.snapshot("target")
-    staged_publish(frame([(1, 2)], "`a.b` int, extra int"), staging, target, ["a.b"])
+def test_a_merge_writes_only_the_rows_of_its_keys_and_is_all_or_nothing(spark, warehouse):
+    def add_up(stored, arrived):
+        return stored.unionByName(arrived).groupBy("id").agg(F.sum("total").alias("total"))
+
+    table = warehouse.keyed("current", ["id"])
+    table.upsert(spark.range(100_000).withColumn("total", F.lit(1).cast("bigint")), 0)
+    scattered = spark.range(0, 100_000, 1000).withColumn("total", F.lit(1))
+    with stopping_before("current_changes"):
+        table.merge(scattered, 1, add_up)
+    assert rows(table.read().groupBy("total").count()) == [(1, 100_000)]
+
+    assert [table.merge(scattered, batch, add_up) for batch in (1, 1, 10, 1)] == [100, 0, 100, 0]
+    assert table.changes.read().count() == 100_200
+    assert_rows(table.read().groupBy("total").count(), [(1, 99_900), (3, 100)])
+    with pytest.raises(ValueError, match="too late"):
+        table.merge(scattered, 5, add_up)
+
+
+def test_compaction_keeps_rows_deletions_and_the_memory_of_merged_batches(warehouse, frame):
+    table, schema = warehouse.keyed("current", ["id"], shown="state IS NOT NULL"), "id int, state string"
+    batches = [[(1, "a"), (2, "a"), (None, "a")], [(1, "b"), (1, "c")], [(2, None)]]
+    for batch, values in enumerate(batches):
+        table.upsert(frame(values, schema), batch)
+    with stopping_before("current_changes"):
+        warehouse.compact("current")
+    assert warehouse.compact("current") == table.changes.read().count() == 3
+    assert not table.upsert(frame(batches[0], schema), 0)
+    table.upsert(frame([(None, "d", 7)], f"{schema}, added int"), 3)
+    assert_rows(table.read(), [(1, "b", None), (1, "c", None), (None, "d", 7)])
+
+
+def test_an_append_asks_the_catalog_for_its_own_batch_only(warehouse, frame, monkeypatch):
+    log, listed, partitions = warehouse.log("log"), [], LogTable.partitions
+    monkeypatch.setattr(LogTable, "partitions", lambda *own, **values: listed.extend(partitions(*own, **values)))
+    for batch in range(3):
+        log.append(frame([(batch,)], "id int"), batch)
+    assert not listed
+
+
+def test_publishing_writes_once_ignores_extra_columns_and_refuses_missing_ones(warehouse, frame):
+    target = warehouse.snapshot("target")
+    staged_publish(frame([(1, 2)], "`a.b` int, extra int"), target, ["a.b"])
     with pytest.raises(SchemaMismatch, match="'a.b'"):
-        staged_publish(frame([(3,)], "extra int"), staging, target, ["a.b"])
+        staged_publish(frame([(3,)], "extra int"), target, ["a.b"])
     assert rows(target.read()) == [(1,)]
+    assert len(list(Path(urlparse(warehouse.location).path).rglob("*.parquet"))) == 1
+
+
+def test_opening_a_warehouse_leaves_the_session_as_it_is(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse.scratch(session, "plain")
+    assert session.conf.getAll == before
 
 
 def test_a_failed_refresh_keeps_its_table_stops_the_later_ones_and_is_logged(warehouse, failing_midway):
@@ -211,8 +236,7 @@ def test_a_staging_scope_removes_what_it_staged_and_nothing_else(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(
-        SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    ) == "hdfs:///shared"
+    configured = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
