@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.strings import normalize_id
@@ -18,7 +18,8 @@ from loadbay.operators.ordered import along, previous
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.csv_files import archive_files, cell_value, read_lines, strict_cells
+from loadbay.sources.csv_files import cell_value, strict_cells
+from loadbay.sources.drop_folder import archive_files, claim_files, read_lines
 from loadbay.sources.folders import read_table, read_tables
 from loadbay.staging import stage, unique_name
 
@@ -54,10 +55,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _header_cells() -> Column:
+    return F.transform(F.split("line_text", ","), cell_value)
+
+
+def _is_odd_header() -> Column:
+    return (F.col("line_no") == 1) & (_header_cells() != F.lit(list(HEADER)))
+
+
 def header_differences(lines: DataFrame) -> DataFrame:
     """The files whose first line is not the declared header, with the columns that they lack and those they add."""
-    declared, found = F.lit(list(HEADER)), F.transform(F.split("line_text", ","), cell_value)
-    return lines.filter((F.col("line_no") == 1) & (found != declared)).select(
+    declared, found = F.lit(list(HEADER)), _header_cells()
+    return lines.filter(_is_odd_header()).select(
         "file_name",
         F.col("line_text").alias("header"),
         F.array_except(declared, found).alias("missing_columns"),
@@ -65,11 +74,17 @@ def header_differences(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(parsed: DataFrame, accounts: DataFrame, *file_columns: str) -> DataFrame:
-    """One row per file, with the counts that decide its `outcome` and the number of lines for unknown accounts."""
+def file_verdicts(
+    parsed: DataFrame, accounts: DataFrame, *file_columns: str, require_header: bool = False
+) -> DataFrame:
+    """One row per file, with the counts that decide its `outcome` and the number of lines for unknown accounts.
+
+    Cells count by position. With `require_header`, a file that names other columns, or names them in another order,
+    fails too.
+    """
     file, lines = ["file_name", *file_columns], F.col("lines")
-    is_good = F.col("account_id").isNotNull()
-    per_account = parsed.groupBy(*file, "account_id").agg(F.count_if("is_data").alias("lines"))
+    is_good, misnamed = F.col("account_id").isNotNull(), F.count_if(F.lit(require_header) & _is_odd_header())
+    per_account = parsed.groupBy(*file, "account_id").agg(F.count_if("is_data").alias("lines"), misnamed.alias("odd"))
     known = accounts.select("account_id", F.lit(True).alias("known"))
     counts = (
         lookup_join(per_account, known, ["account_id"], stored=True)
@@ -79,48 +94,60 @@ def file_verdicts(parsed: DataFrame, accounts: DataFrame, *file_columns: str) ->
             F.sum(F.when(is_good, 0).otherwise(lines)).alias("bad_lines"),
             F.count_if(is_good & (lines > 1)).alias("repeated_accounts"),
             F.sum(F.when(is_good & F.col("known").isNull(), lines).otherwise(0)).alias("unknown_lines"),
+            F.sum("odd").alias("odd_headers"),
         )
     )
-    faults = F.col("bad_lines") + F.col("repeated_accounts")
-    return counts.withColumn("outcome", F.when(faults > 0, FAILED).otherwise(SUCCEEDED))
+    faults = F.col("bad_lines") + F.col("repeated_accounts") + F.col("odd_headers")
+    return counts.withColumn("outcome", F.when(faults > 0, FAILED).otherwise(SUCCEEDED)).drop("odd_headers")
 
 
-def accepted_lines(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The typed lines of the files that succeeded."""
-    rejected = verdicts.filter(F.col("outcome") == FAILED).select("file_name")
+def accepted_lines(parsed: DataFrame, verdicts: DataFrame, file: str = "file_name") -> DataFrame:
+    """The typed lines of the files that succeeded; the column `file` tells files apart."""
+    rejected = verdicts.filter(F.col("outcome") == FAILED).select(file)
     data = parsed.filter("is_data").drop("is_data", "problem", "line_text")
-    return lookup_join(data, rejected, ["file_name"], "left_anti")
+    return lookup_join(data, rejected, [file], "left_anti")
 
 
 def adjusted_accounts(accounts: DataFrame, applied: DataFrame) -> DataFrame:
-    """The accounts with the last non-null cell of each column in place, and the number of their applied lines."""
+    """The accounts with the last non-null cell of each column in place, and the number of their applied lines.
+
+    `applied` holds all lines of the accounts that it names. Other accounts stay as they are.
+    """
     turn = F.struct("dropped_at", "line_id")
     last_cells = [F.max_by(name, F.when(F.col(name).isNotNull(), turn)).alias(name) for name in ADJUSTABLE]
     changes = applied.groupBy("account_id").agg(F.struct(*last_cells, F.count("*").alias("lines")).alias("_change"))
+    counted_before = F.col("adjustments") if "adjustments" in accounts.columns else F.lit(0)
     return (
         accounts.join(changes, "account_id", "left")
         .withColumns({name: F.coalesce(F.col("_change")[name], name) for name in ADJUSTABLE})
-        .withColumn("adjustments", F.zeroifnull("_change.lines"))
+        .withColumn("adjustments", F.coalesce("_change.lines", counted_before))
         .drop("_change")
     )
 
 
 def apply_adjustment_files(
-    warehouse: Warehouse, ready_folder: str, run: Run, dimension: str = "accounts", receipts: DataFrame | None = None
+    warehouse: Warehouse,
+    ready_folder: str,
+    run: Run,
+    dimension: str = "accounts",
+    receipts: DataFrame | None = None,
+    require_header: bool = True,
 ) -> DataFrame:
     """Apply the files in `ready_folder` to the stored dimension, archive them, and return the dimension.
 
     Files take effect in the order of their modification times, unless `receipts` gives `dropped_at` and `line_id`
-    per `file_name` and `line_no`. Accepted lines go to `applied_adjustments` once, and the dimension is rebuilt
-    from that table, so a repeated file or a rerun after any stop changes nothing.
+    per `file_name` and `line_no`. A file whose name and whole content were applied before changes nothing. The lines
+    of the others go to `applied_adjustments`, from which the accounts that this run names are worked out again, so a
+    rerun after any stop is safe.
     """
-    accounts, staging = warehouse.snapshot(dimension), warehouse.snapshot("staged_adjustments")
-    applied = warehouse.log("applied_adjustments")
+    spark, accounts, staging = warehouse.spark, warehouse.snapshot(dimension), warehouse.snapshot("staged_adjustments")
     with RunLog(warehouse).job("apply_adjustments", run) as job:
         with job.step("stage") as step:
-            parsed = stage(parse_lines(_in_turn(read_lines(warehouse.spark, ready_folder), receipts)))
-            verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path"))
-            step.rows = staging.reload(accepted_lines(parsed, verdicts).drop("file_path"))
+            parsed = stage(parse_lines(_in_turn(read_lines(spark, claim_files(spark, ready_folder)), receipts)))
+            verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path", require_header=require_header))
+            data = parsed.filter("is_data").drop("is_data", "problem", "line_text")
+            accepted = lookup_join(data, _distinct_accepted_files(parsed, verdicts), ["file_path"], "inner")
+            staged_lines = step.rows = staging.replace(accepted.drop("file_path"))
 
         named_accounts = staging.read().groupBy("account_id").agg(F.count("*").alias("line_count"))
         reports = {
@@ -128,24 +155,40 @@ def apply_adjustment_files(
             "unknown_accounts": named_accounts.join(accounts.read(), "account_id", "left_anti"),
             "header_differences": header_differences(parsed),
         }
-        job.steps_at_once(
-            {f"report {name}": partial(warehouse.snapshot(name).replace, rows) for name, rows in reports.items()}
-        )
-
-        with job.step("update") as step:
-            job.rows = _append_new_lines(applied, staging.read(), run)
-            step.rows = accounts.replace(adjusted_accounts(accounts.read(), applied.read()))
+        steps = {f"report {name}": partial(warehouse.snapshot(name).replace, rows) for name, rows in reports.items()}
+        applied = warehouse.log("applied_adjustments")
+        steps["record"] = partial(_append_new_files, applied, staging.read(), run)
+        job.rows = job.steps_at_once(steps)["record"]
+
+        if staged_lines or "adjustments" not in accounts.read().columns:
+            with job.step("update") as step:
+                named = staging.read().select("account_id")
+                their_lines = lookup_join(applied.read(), named, ["account_id"], "left_semi", stored=True)
+                step.rows = accounts.replace(adjusted_accounts(accounts.read(), their_lines))
         with job.step("archive") as step:
             step.rows = archive_files(verdicts)
     return accounts.read()
 
 
-def _append_new_lines(applied: LogTable, staged: DataFrame, run: Run) -> int:
-    """A line is new unless a file of the same name has brought the same cells before."""
-    applied.create(staged.schema)
-    content = F.struct("file_name", *HEADER)
-    new_lines = staged.join(applied.read().select(content.alias("seen")), content == F.col("seen"), "left_anti")
-    return applied.append(new_lines, unique_name(f"run{run.id}"))
+def _distinct_accepted_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """`file_path` and `file_digest`, which covers the name and every line, of the first of each set of equal files."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "file_name", "line_no", "line_text")) for half in range(2)]
+    return (
+        lines.groupBy("file_path")
+        .agg(F.format_string("%016x%016x", *halves).alias("file_digest"), F.min("dropped_at").alias("dropped_at"))
+        .join(verdicts.filter(F.col("outcome") == SUCCEEDED), "file_path", "left_semi")
+        .groupBy("file_digest")
+        .agg(F.min(F.struct("dropped_at", "file_path"))["file_path"].alias("file_path"))
+    )
+
+
+def _append_new_files(applied: LogTable, staged: DataFrame, run: Run) -> int:
+    """The stored lines are their own ledger of digests, so that one write both applies a file and records it."""
+    if applied.exists:
+        arrived = staged.select("file_digest")
+        seen = lookup_join(applied.read().select("file_digest"), arrived, ["file_digest"], "left_semi", stored=True)
+        staged = lookup_join(staged, seen.distinct(), ["file_digest"], "left_anti")
+    return applied.append(staged, unique_name(f"run{run.id}"))
 
 
 def _in_turn(lines: DataFrame, receipts: DataFrame | None) -> DataFrame:

@@ -1,28 +1,25 @@
-"""CSV files that people drop into a folder."""
+"""CSV: whole machine-made files, and the lines of hand-made ones."""
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.files import locate
-from loadbay.operators.ordered import along, row_number
-from loadbay.staging import unique_name
-
 # An RFC 4180 cell: quoted, with doubled quotes inside, or free of quotes and commas.
 _CELL = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read machine-made CSV with a header, against `schema` or with inferred types. A bad line fails the read."""
+def csv_scan(
+    spark: SparkSession, path: str, schema: str | None = None, null_marker: str = "", multi_line: bool = False
+) -> DataFrame:
+    """Read machine-made CSV with a header, against `schema` or with inferred types. A bad line fails the read.
+
+    With a `null_marker` other than the empty text, `""` stays an empty text. `multi_line` allows line breaks inside
+    quotes, at the price that each file is read by one task.
+    """
+    dialect = {"escape": '"', "nullValue": null_marker, "multiLine": multi_line}
     return spark.read.csv(
-        path, schema, header=True, inferSchema=schema is None, enforceSchema=False, escape='"', mode="FAILFAST"
+        path, schema, header=True, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST", **dialect
     )
 
 
@@ -39,60 +36,3 @@ def cell_value(cell: Column) -> Column:
     """A raw cell without its quoting, untrimmed; null if empty."""
     inside = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(cell.startswith('"'), inside).otherwise(cell), F.lit(""))
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a folder's files: `file_path`, `file_name`, `dropped_at`, `line_no` from 1, and `line_text`."""
-    return number_lines(with_file_origin(spark.read.text(folder)))
-
-
-def with_file_origin(text: DataFrame) -> DataFrame:
-    """The lines of a text scan or stream, each with the file and the split of it that it comes from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("dropped_at"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number unshuffled lines within their files, by the offset of their split and their turn within it."""
-    in_turn = lines.withColumn("turn", F.monotonically_increasing_id())
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return along(in_turn, ["file_path"], ["split_start", "turn"], line_no=row_number()).select(
-        "file_path", F.url_decode(encoded_name)
-        .alias("file_name"), "dropped_at", F.col("line_no")
-        .cast("int"), "line_text"
-    )
-
-
-def archive_files(files: DataFrame) -> int:
-    """Move each `file_path` to the folder named by its `outcome`, beside the folder it lies in.
-
-    The moves run in tasks and may be repeated: a file that is gone was moved before. An archived file is never
-    overwritten. Returns the number of files moved.
-    """
-    moves = files.select("file_path", "outcome").mapInArrow(_move_files, "moved bigint")
-    return moves.agg(F.sum("moved")).first()[0] or 0
-
-
-def _move_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        moved = sum(_move_file(file["file_path"], file["outcome"]) for file in batch.to_pylist())
-        yield pa.record_batch({"moved": [moved]})
-
-
-def _move_file(uri: str, outcome: str) -> bool:
-    storage, path = locate(unquote(uri))
-    if storage.get_file_info(path).type != FileType.File:
-        return False
-    folder, name = posixpath.split(path)
-    archive = posixpath.join(posixpath.dirname(folder), outcome)
-    destination = posixpath.join(archive, name)
-    if storage.get_file_info(destination).type != FileType.NotFound:
-        stem, extension = posixpath.splitext(destination)
-        destination = unique_name(stem) + extension
-    storage.create_dir(archive)
-    storage.move(path, destination)
-    return True

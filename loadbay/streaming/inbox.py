@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from loadbay.plans.finance.adjustments import accepted_lines, file_verdicts, parse_lines
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.sources.csv_files import archive_files, number_lines, with_file_origin
-from loadbay.staging import stage
+from loadbay.sources.drop_folder import archive_files, claim_files, empty_files, number_lines, with_file_origin
+from loadbay.staging import stage, staging_scope, unique_name
 from loadbay.streaming.runner import drain
 
 _LEDGER_COLUMNS = """
@@ -17,24 +17,36 @@ _LEDGER_COLUMNS = """
 
 
 def stream_adjustment_inbox(
-    warehouse: Warehouse, ready_folder: str, accounts: DataFrame, files_per_batch: int = 10_000
+    warehouse: Warehouse,
+    ready_folder: str,
+    accounts: DataFrame,
+    files_per_batch: int = 10_000,
+    require_header: bool = True,
 ) -> DataFrame:
-    """Check each new file once, stage the lines of the good ones, archive all of them, and return the ledger.
+    """Check each dropped file once, stage the lines of the good ones, archive all of them, and return the ledger.
 
-    The ledger is written before any file is moved and the moves are read from it, so a batch that is repeated after
-    some of its files have gone completes the moves and changes nothing else.
+    Every drop gets a ledger row, also an empty file or one whose name was used before. The ledger is written before
+    any file is archived and the moves are read from it, so a batch that is repeated after some of its files have gone
+    completes the moves and changes nothing else.
     """
-    staging, ledger = warehouse.log("inbox_adjustments"), warehouse.log("inbox_ledger")
+    spark, staging, ledger = warehouse.spark, warehouse.log("inbox_adjustments"), warehouse.log("inbox_ledger")
 
-    def handle(batch: DataFrame, number: int) -> None:
-        if str(number) not in ledger.batches():
+    def handle(batch: DataFrame, name: object) -> None:
+        if not ledger.has_batch(name):
             parsed = stage(parse_lines(number_lines(batch)))
-            verdicts = stage(file_verdicts(parsed, accounts, "file_path"))
-            staging.append(accepted_lines(parsed, verdicts), number)
-            ledger.append(verdicts, number)
-        archive_files(ledger.read_batch(number))
+            verdicts = stage(file_verdicts(parsed, accounts, "file_path", require_header=require_header))
+            staging.append(accepted_lines(parsed, verdicts, "file_path"), name)
+            ledger.append(verdicts, name)
+        archive_files(ledger.read_batch(name))
 
     ledger.create(_LEDGER_COLUMNS)
-    lines = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(ready_folder)
+    claimed = claim_files(spark, ready_folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").text(claimed)
     drain(with_file_origin(lines), handle, warehouse, "inbox")
+
+    empty = empty_files(spark, claimed)
+    if not empty.isEmpty():
+        with staging_scope(spark):
+            archive_files(ledger.read().join(empty, "file_path", "left_semi"))
+            handle(empty_files(spark, claimed), unique_name("empty"))
     return ledger.read().drop("file_path")

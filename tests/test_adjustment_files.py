@@ -7,7 +7,8 @@ import pytest
 
 from loadbay.plans.finance.adjustments import HEADER, apply_adjustment_files, header_differences, parse_lines
 from loadbay.plans.replay import ONE_RUN
-from loadbay.sources.csv_files import csv_scan, read_lines
+from loadbay.sources.csv_files import csv_scan
+from loadbay.sources.drop_folder import read_lines
 from loadbay.streaming import inbox
 from tests.support import Stopped, assert_rows, rows, settings, stopping_before
 
@@ -35,6 +36,7 @@ def contents(root):
 
 ARCHIVED = {
     "ready": [],
+    "claimed": [],
     "failed": ["broken.csv", "twice.csv"],
     "succeeded": ["a later.csv", "header only.csv", "z first+older.csv"],
 }
@@ -83,15 +85,21 @@ def test_machine_made_csv_infers_types_or_checks_its_header(spark, tmp_path):
         rows(csv_scan(spark, str(tmp_path), "id int, other string"))
 
 
+def test_a_null_marker_keeps_empty_text_and_quoted_line_breaks_can_be_allowed(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('id,note\n1,""\n2,NULL\n3,"a\nb"\n')
+    scanned = csv_scan(spark, str(tmp_path), "id int, note string", null_marker="NULL", multi_line=True)
+    assert rows(scanned) == [(1, ""), (2, None), (3, "a\nb")]
+
+
 @pytest.mark.parametrize("stopped_table", ["applied_adjustments", "accounts"])
-def test_files_are_applied_in_arrival_order_and_moved_only_afterwards(warehouse, accounts, tmp_path, stopped_table):
+def test_files_are_applied_in_arrival_order_and_archived_afterwards(warehouse, accounts, tmp_path, stopped_table):
     ready = tmp_path / "ready"
     drop(ready, [])
     untouched = rows(apply_adjustment_files(warehouse, str(ready), ONE_RUN))
     drop(ready)
     with stopping_before(stopped_table):
         apply_adjustment_files(warehouse, str(ready), ONE_RUN)
-    assert contents(tmp_path) == {"ready": sorted(FILES)}
+    assert {folder: len(names) for folder, names in contents(tmp_path).items()} == {"ready": 0, "claimed": len(FILES)}
     assert_rows(accounts.read(), untouched)
 
     assert_rows(apply_adjustment_files(warehouse, str(ready), ONE_RUN), ADJUSTED)
@@ -107,6 +115,42 @@ def test_an_old_file_dropped_again_changes_nothing_and_overwrites_no_archive(war
     assert len(contents(tmp_path)["succeeded"]) == 4
 
 
+def test_a_line_counts_again_in_a_new_drop_of_the_same_name(warehouse, accounts, tmp_path):
+    drop(tmp_path / "ready", [])
+    for week, owner in enumerate(["Bo", "Cy", "Bo"]):
+        weekly = tmp_path / "ready" / "weekly.csv"
+        weekly.write_text(f"{','.join(HEADER)}\n1,,{owner},,\n2,,,{week},")
+        os.utime(weekly, (0, 1_700_000_000 + week))
+        adjusted = apply_adjustment_files(warehouse, str(tmp_path / "ready"), ONE_RUN)
+    assert_rows(adjusted, [(1, "Retail", "Bo", Decimal(1), 3), (2, None, "Bo", Decimal(2), 3)])
+
+
+def test_files_of_any_name_are_applied_and_those_with_another_header_are_not(warehouse, accounts, tmp_path):
+    header, ready = ",".join(HEADER), tmp_path / "ready"
+    good = {"_fix.csv": f"{header}\n1,Fixed,,,", ".10%: a+b._COPYING_": f"\ufeff{header}\n2,Hidden,,,"}
+    bad = {"swapped.csv": "account_id,owner,segment,balance,note\n1,Di,Other,,", "empty 1%": "", "mark": "\ufeff"}
+    ready.mkdir()
+    for name, text in (good | bad).items():
+        (ready / name).write_text(text, encoding="utf-8")
+    adjusted = apply_adjustment_files(warehouse, str(ready), ONE_RUN)
+    assert_rows(adjusted.select("segment", "owner"), [("Fixed", "Ann"), ("Hidden", "Bo")])
+    assert contents(tmp_path) == {"ready": [], "claimed": [], "succeeded": sorted(good), "failed": sorted(bad)}
+    assert_rows(warehouse.read("rejected_adjustment_files").select("file_name"), [(name,) for name in bad])
+
+
+def test_corrected_hidden_and_empty_files_reach_the_ledger(warehouse, accounts, tmp_path):
+    header, ready = ",".join(HEADER), tmp_path / "ready"
+    ready.mkdir()
+    for files in {"a.csv": f"{header}\n1,,,x,", "_b.csv": header}, {"a.csv": f"{header}\n1,,,2,", "c.csv": ""}, {}:
+        for name, text in files.items():
+            (ready / name).write_text(text)
+            os.utime(ready / name, (0, 1_700_000_000 if "_b.csv" in files else 1_000_000_000))
+        ledger = inbox.stream_adjustment_inbox(warehouse, str(ready), accounts.read())
+    expected = [("a.csv", "failed"), ("_b.csv", "succeeded"), ("a.csv", "succeeded"), ("c.csv", "failed")]
+    assert_rows(ledger.select("file_name", "outcome"), expected)
+    assert not contents(tmp_path)["ready"] + contents(tmp_path)["claimed"]
+
+
 def test_the_inbox_handles_each_file_once_across_stops(warehouse, accounts, tmp_path, monkeypatch):
     ready, archive = tmp_path / "ready", inbox.archive_files
 
