@@ -15,14 +15,17 @@ from loadbay.plans.finance.closed_periods import load_closed_period_revenue
 from loadbay.plans.finance.revenue import refresh_revenue_feed
 from loadbay.plans.helpdesk import ticket_lookups as lookups
 from loadbay.plans.helpdesk.list_loads import reload_list
-from loadbay.plans.helpdesk.ticket_load import load_tickets, refresh_ticket_views, ticket_log
+from loadbay.plans.helpdesk.ticket_load import load_tickets, ticket_log
+from loadbay.plans.helpdesk.ticket_views import DIRECTORY, refresh_ticket_views
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_organizations, flat_users
 from loadbay.plans.projects.child_tables import load_project_tables
 from loadbay.plans.projects.lookup_tables import reload_project_lookups
 from loadbay.plans.projects.wide_table import load_wide_projects
 from loadbay.plans.ratings import average_ratings
+from loadbay.plans.text.next_word_model import answer_prompts, train_next_word_model
 from loadbay.session import build_session
 from loadbay.settings import JobSettings, read_settings
+from loadbay.sinks.delivery import deliver
 from loadbay.sinks.publishing import refresh_materialized
 from loadbay.sinks.replication import UNKNOWN_OBJECT, replicate_manifest, snapshot_schema
 from loadbay.sinks.run_log import Run, RunLog
@@ -65,7 +68,8 @@ def _list(entity: str, job: JobSettings) -> None:
 
 
 def _ticket_views(job: JobSettings) -> None:
-    refresh_ticket_views(job.warehouse, *map(job.source, ("tickets", "users", "organizations")), job.run)
+    directory = [job.source(name) if name in job.own else job.warehouse.read(name) for name in DIRECTORY]
+    refresh_ticket_views(job.warehouse, *directory, job.run)
 
 
 def _project_lookups(job: JobSettings) -> None:
@@ -103,7 +107,8 @@ def _copy(job: JobSettings) -> int:
 
 
 def _manifest(job: JobSettings) -> int:
-    report = replicate_manifest(job.source("manifest"), job.warehouse, job.run, job.own.get("live", True))
+    source = job.database(job.own["database"]) if "database" in job.own else None
+    report = replicate_manifest(job.source("manifest"), job.warehouse, job.run, job.own.get("live", True), source)
     job.warehouse.snapshot("replication_report").replace(report)
     return report.filter(report.object_type != UNKNOWN_OBJECT).count()
 
@@ -129,9 +134,28 @@ def _inbox_stream(job: JobSettings) -> None:
     stream_adjustment_inbox(job.warehouse, job.own["ready_folder"], job.source("accounts"))
 
 
+def _train_next_word_model(job: JobSettings) -> None:
+    train_next_word_model(job.warehouse, job.source("documents"))
+
+
+def _answer_prompts(job: JobSettings) -> int:
+    draw = {name: job.own[name] for name in ("temperature", "seed") if name in job.own}
+    return job.target().replace(answer_prompts(job.warehouse, job.source("prompts"), **draw))
+
+
+def _compact(job: JobSettings) -> int:
+    return sum(map(job.warehouse.compact, job.own["tables"]))
+
+
+def _deliver(job: JobSettings) -> int:
+    database, tables = job.database(job.own["deliver"]["database"]), job.own["deliver"]["tables"]
+    return sum(deliver(job.warehouse, name, database.table(target)) for name, target in tables.items())
+
+
 def _derived_tables(job: JobSettings) -> None:
     with RunLog(job.warehouse).job("refresh_tables", job.run) as logged:
-        logged.rows = refresh_materialized(job.warehouse, list(job.own.items()), logged)
+        definitions = [(name, sql) for name, sql in job.own.items() if name != "deliver"]
+        logged.rows = refresh_materialized(job.warehouse, definitions, logged)
 
 
 def _as_one_step(name: str, action: Callable[[JobSettings], int | None], job: JobSettings) -> None:
@@ -145,6 +169,9 @@ _SINGLE_STEPS = {
     "copy_table": _copy,
     "replicate_manifest": _manifest,
     "snapshot_schema": _snapshot,
+    "compact_tables": _compact,
+    "train_next_word_model": _train_next_word_model,
+    "answer_prompts": _answer_prompts,
     "stream_tickets": _ticket_stream,
     "stream_users": partial(_stream, stream_users, ["user_export"]),
     "stream_closing_metrics": partial(_stream, stream_closing_metrics, ["ticket_export", "ticket_responses"]),
@@ -178,17 +205,25 @@ JOBS: dict[str, Job] = {
 def run_jobs(
     spark: SparkSession, settings: Mapping[str, Any], names: Sequence[str], run: Run, resumes: Sequence[int] = ()
 ) -> Warehouse:
-    """Run the named jobs in order and raise the first failure; skip those that succeeded in the runs `resumes`."""
+    """Run the named jobs in order and raise the first failure; skip those that succeeded in the runs `resumes`.
+
+    A job's `deliver` entry runs right after it, as the job `deliver_<name>`.
+    """
     unset = [name for name in names if name not in settings["jobs"]]
     if unset:
         raise ValueError(f"The settings have no section for {', '.join(unset)}")
     warehouse = Warehouse(spark, **settings["warehouse"])
 
-    def run_job(name: str) -> None:
+    def run_job(job: Job, section: str) -> None:
         with staging_scope(spark):
-            JOBS[name](JobSettings(settings["jobs"][name], settings, warehouse, run))
-
-    RunLog(warehouse).run_in_order({name: partial(run_job, name) for name in names}, resumes)
+            job(JobSettings(settings["jobs"][section], settings, warehouse, run, resumes))
+
+    in_order = {}
+    for name in names:
+        in_order[name] = partial(run_job, JOBS[name], name)
+        if "deliver" in settings["jobs"][name]:
+            in_order[f"deliver_{name}"] = partial(run_job, partial(_as_one_step, f"deliver_{name}", _deliver), name)
+    RunLog(warehouse).run_in_order(in_order, resumes)
     return warehouse
 
 

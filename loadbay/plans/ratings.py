@@ -18,8 +18,12 @@ def average_ratings(catalogue: DataFrame, ratings: DataFrame, key: str, rated_ke
 
 
 def load_average_ratings(
-    catalogue: DataFrame, ratings: DataFrame, target: SnapshotTable
-    | DatabaseTable, key: str, rated_key: str, rating: str
+    catalogue: DataFrame,
+    ratings: DataFrame,
+    target: SnapshotTable | DatabaseTable,
+    key: str,
+    rated_key: str,
+    rating: str,
 ) -> DataFrame:
     """Replace the target, rows and columns, by the rated entries, and return it."""
     target.replace(average_ratings(catalogue, ratings, key, rated_key, rating))

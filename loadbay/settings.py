@@ -5,20 +5,21 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadbay.operators.incremental import high_watermark
 from loadbay.sinks.run_log import Run
 from loadbay.sinks.tables import LogTable, SnapshotTable, Table
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.csv_files import csv_scan
-from loadbay.sources.feeds import deliveries, land_feed
+from loadbay.sources.feeds import deliveries, land_feed, refuse_undeclared_keys
 from loadbay.sources.folders import literal_rows
 from loadbay.sources.jdbc import Database, DatabaseTable
 from loadbay.sources.listings import cursor_listings, fetch_cursor_listings, fetch_numbered_listings, numbered_listings
@@ -48,15 +49,16 @@ class JobSettings:
     shared: Mapping[str, Any]
     warehouse: Warehouse
     run: Run
+    resumes: Sequence[int] = ()
 
     def source(self, name: str) -> DataFrame:
         """The rows of a `parquet` or `csv` path, a catalog `table`, or a `table` or `query` of a `database`."""
         spark = self.warehouse.spark
         match self.own[name]:
             case {"database": database, "query": query}:
-                return self._database(database).query(query)
+                return self.database(database).query(query)
             case {"database": database, "table": table, **split}:
-                return self._database(database).table(table).read(**split)
+                return self.database(database).table(table).read(**split)
             case {"table": table}:
                 return spark.table(table)
             case {"parquet": path}:
@@ -69,18 +71,24 @@ class JobSettings:
         """A `table` of the warehouse or, if one is named, of a `database`."""
         place = self.own[name]
         if "database" in place:
-            return self._database(place["database"]).table(place["table"])
+            return self.database(place["database"]).table(place["table"])
         return self.warehouse.snapshot(place["table"])
 
     def feed(self, records: str, target: Table, lookback: timedelta = timedelta(0)) -> DataFrame:
-        """The `feed` as a landed source, or from an `api` and `url`, asked from the target's mark onward."""
+        """The `feed` as a landed source, or from an `api` and `url`, asked from the target's mark onward.
+
+        Live records must fit the declared `layout`, but for its `ignored_keys`.
+        """
         place = self.own["feed"]
         if "api" not in place:
             return self.source("feed")
-        mark = high_watermark(target.read_if_exists(), "updated_at")
+        stored, layout = target.read_if_exists(), place.get("layout", FEED_RECORDS[records])
+        mark = high_watermark(stored, "updated_at")
         start_time = int((mark - lookback).timestamp()) if mark else 0
         pages = land_feed(self._client(place["api"]), place["url"], start_time, self._landing(records))
-        return deliveries(pages, records, FEED_RECORDS[records])
+        refuse_undeclared_keys(pages, records, layout, place.get("ignored_keys", ()))
+        next_id = stored.agg(F.max("export_id") + 1).first()[0] if mark else 0
+        return deliveries(pages, records, layout, first_id=next_id)
 
     def pages(self) -> DataFrame:
         """The `pages` as a landed source, or from an `api` and its `urls` by entity."""
@@ -93,7 +101,7 @@ class JobSettings:
         if "api" not in place:
             return self.source("projects")
         pages = self._fetch_whole(place["api"], {"projects": place["url"]})
-        return deliveries(pages, "data", PROJECT_RECORD, ["page_no"]).drop("synced_at")
+        return deliveries(pages, "data", place.get("layout", PROJECT_RECORD), ["page_no"]).drop("synced_at")
 
     def service(self) -> TicketService:
         """The per-ticket `answers` as a recorded source, or from an `api` and its `urls` by endpoint."""
@@ -102,10 +110,14 @@ class JobSettings:
             return LiveService(self._client(place["api"]), place["urls"])
         return RecordedService(self.source("answers"))
 
+    def database(self, name: str) -> Database:
+        options = with_secrets(self.shared["databases"][name])
+        return Database(self.warehouse.spark, options.pop("url"), options)
+
     def _fetch_whole(self, api: str, urls: Mapping[str, str]) -> DataFrame:
         """One listing per entity. As there is no other, a gap fails the job rather than empty a table."""
         entities, client = list(urls), self._client(api)
-        listed = [(entity, self.run.id, url) for entity, url in urls.items()]
+        listed = [(entity, 0, url) for entity, url in urls.items()]
         endpoints = literal_rows(self.warehouse.spark, listed, "entity string, listing_id bigint, url string")
         if urls.keys() <= CURSOR_RECORDS.keys():
             pages = fetch_cursor_listings(client, endpoints, self._landing("_".join(entities)))
@@ -119,12 +131,14 @@ class JobSettings:
         return pages
 
     def _landing(self, name: str) -> LogTable:
-        """Raw pages hold plain addresses and private text, so they land in a database of their own."""
-        return Warehouse(self.warehouse.spark, **self.shared["landing"]).log(f"{name}_pages_{self.run.id}")
-
-    def _database(self, name: str) -> Database:
-        options = with_secrets(self.shared["databases"][name])
-        return Database(self.warehouse.spark, options.pop("url"), options)
+        """Raw pages hold plain addresses and private text, so they land in a database of their own.
+
+        A run that resumes another goes on in that run's table, and so fetches no landed page again.
+        """
+        landing = Warehouse(self.warehouse.spark, **self.shared["landing"])
+        run_ids = [self.run.id, *sorted(self.resumes, reverse=True)]
+        tables = [landing.log(f"{name}_pages_{run_id}") for run_id in run_ids]
+        return next((table for table in tables if table.exists), tables[0])
 
     def _client(self, name: str) -> RestClient:
         options = dict(self.shared["apis"][name])

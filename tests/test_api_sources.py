@@ -67,9 +67,8 @@ def test_http_requests_carry_the_headers_and_wait_as_long_as_told(monkeypatch):
 
 def test_a_link_to_another_host_is_not_followed():
     endpoint = "https://api.example/groups?size=1"
-    assert transport.LIST_CURSORS.url(
-        endpoint, "https://api.example/groups?after=x"
-    ) == "https://api.example/groups?after=x"
+    own_link = "https://api.example/groups?after=x"
+    assert transport.LIST_CURSORS.url(endpoint, own_link) == own_link
     assert transport.LIST_CURSORS.url(endpoint, "https://other.example/").startswith(endpoint + "&page[after]=")
 
 

@@ -9,15 +9,21 @@ import pytest
 from loadbay import settings as settings_module
 from loadbay.cli import JOBS, run_jobs
 from loadbay.plans.finance.closed_periods import closed_period_revenue_load
+from loadbay.plans.fragments_sql import filled
+from loadbay.plans.helpdesk.list_loads_sql import GROUPS_FULL_LOAD
+from loadbay.plans.helpdesk.ticket_views_sql import TICKET_VIEWS_REFRESH
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 from loadbay.plans.replay import ONE_RUN, TWO_RUNS
+from loadbay.plans.text.word_pairs import next_word_sampling
 from loadbay.settings import read_settings, with_secrets
 from loadbay.sinks.run_log import RunLog
+from loadbay.sinks.tables import SchemaMismatch
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, table_path
 from loadbay.sources.jdbc import Database
+from loadbay.sources.schemas import FEED_RECORDS
 from tests.fake_api import FakeApi
-from tests.support import assert_rows, data_folder, rows
+from tests.support import assert_matches_sql, assert_rows, data_folder, rows
 
 
 def raw(name):
@@ -51,13 +57,15 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     warehouse.snapshot("accounts").adopt(raw("accounts")["parquet"])
     (tmp_path / "ready").mkdir()
     (tmp_path / "manifest.csv").write_text(f"table_schema,table_name\n{operations.database},ops_periods\n")
-    tables = {"feed": "ticket_export", "tickets": "ticket_export", "users": "user_export", "fields": "ticket_fields"}
+    tables = {"feed": "ticket_export", "users": "user_export", "fields": "ticket_fields"}
     tables |= {"organizations": "organization_export", "answers": "ticket_responses", "pages": "api_pages"}
     tables |= {"projects": "project_export", "revenue": "planned_revenue", "periods": "accounting_periods"}
     tables |= {"accounts": "accounts", "source": "accounts", "catalogue": "part", "ratings": "lineitem"}
+    tables |= {"documents": "documents", "prompts": "documents"}
     common = {name: raw(table) for name, table in tables.items()} | {
         "folder": data_folder("sf0.001"),
         "workspace": MAIN_WORKSPACE,
+        "tables": ["ticket_current", "ticket_history"],
         "ready_folder": str(tmp_path / "ready"),
         "columns": {"key": "p_partkey", "rated_key": "l_partkey", "rating": "l_quantity"},
         "manifest": {"csv": str(tmp_path / "manifest.csv")},
@@ -70,6 +78,37 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     }
     run(jobs)
     assert_rows(RunLog(warehouse).runs().select("job_name", "status"), [(name, "Success") for name in JOBS])
+    without_rows = RunLog(warehouse).runs().filter("number_of_records = 0").select("job_name")
+    assert_rows(without_rows, [("retry_metrics",), ("retry_slas",), ("reload_ticket_fields",), ("apply_adjustments",)])
+    for name, sql in {"customer_tickets": TICKET_VIEWS_REFRESH, "groups": GROUPS_FULL_LOAD}.items():
+        assert_matches_sql(warehouse.read(name), sql, data_folder("sf0.001"))
+    assert_rows(warehouse.read("answer_prompts_target"), rows(next_word_sampling(spark, data_folder("sf0.001"))))
+
+
+def test_the_ticket_load_feeds_the_customer_view_and_loads_reach_a_database(spark, warehouse, run):
+    def delivering(name):
+        return {"deliver": {"database": "reports", "tables": {name: f"our_{name}"}}}
+
+    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    tickets = {"feed": raw("ticket_export"), "fields": raw("ticket_fields"), "answers": raw("ticket_responses")}
+    projects = {"projects": raw("project_export"), "workspace": MAIN_WORKSPACE}
+    jobs = {
+        "load_users": {"feed": raw("user_export")} | delivering("users"),
+        "load_organizations": {"feed": raw("organization_export")},
+        "load_tickets": tickets | delivering("ticket_current"),
+        "reload_groups": {"pages": raw("api_pages")} | delivering("groups"),
+        "reload_projects": projects | delivering("wide_projects"),
+    }
+    run(jobs, databases={"reports": {"url": database.url}})
+    # The loads store missing text as null.
+    as_loaded = f"""
+        SELECT * REPLACE ({filled("status")} AS status, {filled("priority")} AS priority,
+                          nullif(organization_name, '') AS organization_name, nullif(plan, '') AS plan)
+        FROM ({TICKET_VIEWS_REFRESH})
+    """
+    assert_matches_sql(warehouse.read("customer_tickets"), as_loaded, data_folder("sf0.001"))
+    for name in ("users", "ticket_current", "groups", "wide_projects"):
+        assert_rows(database.table(f"our_{name}").read(), rows(warehouse.read(name)))
 
 
 def test_a_resumed_run_skips_the_jobs_that_succeeded(warehouse, run):
@@ -100,9 +139,8 @@ def test_revenue_goes_from_database_tables_to_a_database_table(spark, warehouse,
     database.table("closed_revenue").replace(expected.limit(1))
     run({"reload_revenue": job}, databases={"finance": {"url": database.url}})
     assert_rows(database.table("closed_revenue").read().drop("date_inserted"), rows(expected.drop("date_inserted")))
-    assert rows(
-        RunLog(warehouse).steps().filter("message LIKE 'periods [138, %'").select("step_name")
-    ) == [("periods",)]
+    naming_periods = RunLog(warehouse).steps().filter("message LIKE 'periods [138, %'")
+    assert rows(naming_periods.select("step_name")) == [("periods",)]
 
 
 def test_live_feeds_resume_from_the_mark_and_a_broken_listing_keeps_its_table(warehouse, run, tmp_path, monkeypatch):
@@ -124,6 +162,56 @@ def test_live_feeds_resume_from_the_mark_and_a_broken_listing_keeps_its_table(wa
     run(jobs, TWO_RUNS[0], apis={"helpdesk": {"concurrency": 1}})
     with pytest.raises(ConnectionError, match="groups"):
         run(jobs, TWO_RUNS[1], apis={"helpdesk": {"concurrency": 1}})
-    assert warehouse.read("users").count() == 3
+    assert rows(warehouse.read("users").orderBy("updated_at").select("export_id")) == [(0,), (1,), (3,)]
     assert rows(warehouse.read("groups").select("id")) == [(5,)]
     assert rows(warehouse.read("groups_undeclared_keys")) == [("new_key", 1)]
+
+
+@pytest.fixture
+def live(run, tmp_path, monkeypatch):
+    """Runs one job against a scripted service, and returns the URLs that have been requested so far."""
+
+    def against(script, name, section, *run_and_resumes):
+        api = FakeApi(script, tmp_path / "requests")
+        monkeypatch.setattr(settings_module, "HttpTransport", lambda headers: api)
+        run({name: section}, *run_and_resumes, apis={"helpdesk": {"concurrency": 1}})
+        return api.urls()
+
+    return against
+
+
+def user_page(cursor, is_last, **values):
+    return {"users": [{"updated_at": "2024-01-01T00:00:00Z", **values}], "cursor": cursor, "end_of_stream": is_last}
+
+
+USER_FEED = {"api": "helpdesk", "url": "users"}
+
+
+def test_a_resumed_run_with_a_new_id_fetches_no_landed_page_again(warehouse, live):
+    first, second = "users?start_time=0", "users?start_time=0&cursor=a"
+    script = {first: [user_page("a", False, id=1)], second: [403, user_page("b", True, id=2)]}
+    with pytest.raises(ConnectionError):
+        live(script, "load_users", {"feed": USER_FEED}, TWO_RUNS[0])
+    assert live(script, "load_users", {"feed": USER_FEED}, TWO_RUNS[1], [1]) == [first, second, second]
+    assert warehouse.read("users").count() == 2
+
+
+def test_a_feed_with_an_undeclared_key_or_a_mistyped_value_loads_nothing(warehouse, live):
+    script = {"users?start_time=0": [user_page("a", True, id=1, active="yes", photo={"size": 1})]}
+    with pytest.raises(SchemaMismatch, match="'photo.size'"):
+        live(script, "load_users", {"feed": USER_FEED})
+    tolerant = USER_FEED | {"ignored_keys": ["photo.size"]}
+    with pytest.raises(Exception, match="does not fit"):
+        live(script, "load_users", {"feed": tolerant})
+    assert not warehouse.has("users")
+    layout = FEED_RECORDS["users"].replace("active boolean", "active string")
+    live(script, "load_users", {"feed": tolerant | {"layout": layout}})
+    assert rows(warehouse.read("users").select("active")) == [("yes",)]
+
+
+def test_a_mistyped_list_record_is_set_aside_and_the_others_are_loaded(warehouse, live):
+    groups = [{"id": 1}, {"id": 2, "default": "yes"}, {"id": 3}]
+    script = {"groups": [{"groups": groups, "meta": {"has_more": False}, "links": {"next": None}}]}
+    live(script, "reload_groups", {"pages": {"api": "helpdesk", "urls": {"groups": "groups"}}})
+    assert_rows(warehouse.read("groups").select("id"), [(1,), (3,)])
+    assert rows(warehouse.read("groups_misfit_records")) == [('{"id":2,"default":"yes"}',)]
