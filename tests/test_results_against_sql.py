@@ -9,12 +9,13 @@ from importlib import import_module
 
 import pytest
 
-import loadbay
+from loadbay import plans, sources, streaming
 from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder, side_by_side, sql_of
 
 QUERIES = [
     pytest.param(function, id=name)
-    for found in pkgutil.walk_packages(loadbay.__path__, "loadbay.")
+    for package in (plans, sources, streaming)
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
     if function.__module__ == found.name and "data_dir" in inspect.signature(function).parameters and sql_of(function)
 ]

@@ -1,21 +1,56 @@
 """Small cases worked out by hand, for rules at edges that the raw tables may not reach."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
 from loadbay.functions.times import utc
-from loadbay.plans.finance.closed_periods import closed_period_revenue_load
+from loadbay.plans.finance.adjustments import account_adjustment_audit
+from loadbay.plans.finance.closed_periods import closed_period_backfill, closed_period_revenue_load
 from loadbay.plans.finance.revenue import account_revenue_movement
+from loadbay.plans.helpdesk.field_reports import ticket_field_changes
+from loadbay.plans.helpdesk.followups import ticket_followup_repair
+from loadbay.plans.helpdesk.service_levels import sla_status_report
 from loadbay.plans.helpdesk.ticket_history import ticket_current_view, ticket_daily_backlog
-from loadbay.plans.helpdesk.version_loads import user_incremental_load
+from loadbay.plans.helpdesk.ticket_lookups import failed_lookup_log, ticket_sla_incremental_load
+from loadbay.plans.helpdesk.ticket_rows import ticket_flatten_redact
+from loadbay.plans.helpdesk.ticket_views import ticket_views_refresh
+from loadbay.plans.helpdesk.version_loads import (
+    organization_incremental_load,
+    ticket_lookback_append,
+    user_incremental_load,
+)
 from loadbay.plans.monitoring.json_shapes import discover_json_schema
 from loadbay.plans.monitoring.runs import job_overlapping_runs
 from loadbay.plans.projects.records import MAIN_WORKSPACE
-from loadbay.plans.projects.reports import project_fanout_forecast
+from loadbay.plans.projects.reports import project_fanout_forecast, territory_win_rates
 from loadbay.plans.projects.wide_table import project_wide_load
 from tests.support import assert_rows, rows, write_tables
 
 
+def feed_of(*versions):
+    """Feed rows from (id, month and day of the change in 2024, further values), delivered in this order."""
+    return [
+        {"export_id": number, "id": key, "updated_at": f"2024-{day}T00:00:00Z", "synced_at": utc(2024, 3, 31), **more}
+        for number, (key, day, more) in enumerate(versions)
+    ]
+
+
+def sla_answers(*answers):
+    """Recorded responses from (ticket, status, policy metrics), in this order."""
+    return [
+        {
+            "response_id": number,
+            "ticket_id": ticket,
+            "endpoint": "slas",
+            "fetched_at": utc(2024, 6, 1),
+            "status": status,
+            "body": json.dumps({"ticket": {"slas": {"policy_metrics": entries}}}),
+        }
+        for number, (ticket, status, entries) in enumerate(answers)
+    ]
+
+
 def test_closed_periods_need_revenue_and_without_any_everything_is_loaded(spark, tmp_path):
     ends = {
         1: date(2024, 1, 30),
@@ -124,3 +159,150 @@ def test_json_paths_types_and_conflicts(frame):
         "B.c": ["boolean"],
     }
     assert_rows(found, [(path, kind, 1, 1, path == "a[]") for path in types for kind in types[path]])
+
+
+def test_the_customer_view_counts_instants_and_takes_current_names(spark, tmp_path):
+    links = {"organization_id": 7, "requester_id": 8}
+    tickets = [(1, "01-01", {}), (1, "01-02", {}), (1, "01-02", links), (2, "01-01", {"organization_id": 99})]
+    folder = write_tables(
+        tmp_path,
+        ticket_export=feed_of(*tickets, (3, "01-01", links), (3, "01-02", {"status": "deleted"}), (4, "02-30", {})),
+        organization_export=feed_of((7, "02-01", {"organization_fields": {"plan": "gold"}}), (7, "01-01", {})),
+        user_export=feed_of((8, "01-01", {"name": "Old"}), (8, "01-01", {"name": "New"})),
+    )
+    assert_rows(
+        ticket_views_refresh(spark, folder).select("id", "version_count", "first_updated_at", "plan", "requester_name"),
+        [(1, 2, utc(2024, 1, 1), "gold", "New"), (2, 1, utc(2024, 1, 1), None, None)],
+    )
+
+
+def test_the_look_back_reaches_exactly_seven_days(spark, tmp_path):
+    late = {"synced_at": utc(2024, 4, 1)}
+    feed = feed_of((1, "03-20", {}), (1, "03-20", late), (2, "03-13", late), (3, "03-12", late), (4, "03-20", late))
+    stored = ticket_lookback_append(spark, write_tables(tmp_path, ticket_export=feed))
+    expected = [(0, date(2024, 4, 1), False), (2, date(2024, 7, 1), True), (4, date(2024, 7, 1), False)]
+    assert_rows(stored.select("export_id", "run_date", "recovered"), expected)
+
+
+def test_service_level_entries_are_numbered_without_gaps_in_each_run(spark, tmp_path):
+    feed = feed_of((1, "01-01", {}), (2, "01-01", {}), (3, "01-01", {}), (3, "05-01", {"synced_at": utc(2024, 5, 1)}))
+    a, b, c = ({"metric": name} for name in "abc")
+    answers = sla_answers((3, 200, [c]), (1, 200, [b, None, a]), (2, 200, [a]), (2, 500, [a]))
+    stored = ticket_sla_incremental_load(spark, write_tables(tmp_path, ticket_export=feed, ticket_responses=answers))
+    march, may = utc(2024, 3, 31), utc(2024, 5, 1)
+    assert_rows(
+        stored.select("load_run", "type", "id", "slas_policy_metrics_metric", "max_ticket_sync"),
+        [(1, 0, 1, "b", march), (1, 1, 1, "a", march), (1, 2, 3, "c", march), (2, 0, 3, "c", may)],
+    )
+
+
+def test_only_active_targets_due_before_the_report_are_breached(spark, tmp_path):
+    stages = [
+        ("active", "2024-07-01T01:59:59+02:00"),
+        ("active", "2024-07-01T00:00:00Z"),
+        ("active", "unknown"),
+        ("paused", "2020-01-01T00:00:00Z"),
+        ("Achieved", None),
+    ]
+    entries = [{"metric": "reply", "stage": stage, "breach_at": due} for stage, due in stages]
+    folder = write_tables(
+        tmp_path,
+        ticket_export=feed_of((1, "01-01", {}), (2, "01-01", {"status": "deleted"})),
+        ticket_responses=sla_answers((1, 200, entries), (2, 200, entries)),
+    )
+    assert_rows(sla_status_report(spark, folder), [(None, "reply", 5, 0, 1, 3, 1, utc(2024, 6, 30, 23, 59, 59))])
+
+
+def test_text_after_the_closing_brace_is_a_bad_body(spark, tmp_path):
+    answers = sla_answers((1, 200, []), (2, 200, []))
+    # The broken body is made up for the test.
+    answers[1]["body"] += ',"x":1'
+    folder = write_tables(tmp_path, ticket_export=feed_of((1, "01-01", {}), (2, "01-01", {})), ticket_responses=answers)
+    failures = failed_lookup_log(spark, folder).filter("endpoint = 'slas'")
+    assert_rows(failures.select("ticket_id", "reason"), [(2, "bad_body")])
+
+
+def test_an_organization_is_encoded_before_empty_text_becomes_null(spark, tmp_path):
+    first = {"name": "X", "tags": ["a", None, "it's"], "domain_names": []}
+    second = {"name": "", "organization_fields": {"contact_email": ""}}
+    feed = feed_of((1, "01-01", first), (2, "01-01", second))
+    stored = organization_incremental_load(spark, write_tables(tmp_path, organization_export=feed))
+    expected = [("X", "'a', 'it's'", None, "bm9fZW1haWw="), (None, None, None, None)]
+    assert_rows(stored.select("name", "tags", "domain_names", "contact_email"), expected)
+
+
+def test_a_field_changes_by_case_but_not_by_order_or_by_the_kind_of_its_absence(spark, tmp_path):
+    states = [[(1, "a"), (2, "")], [(2, "X"), (1, "a"), (3, "p")], [(1, "a"), (1, "A")], [(2, "b")]]
+    fields = [{"fields": [{"id": key, "value": value} for key, value in state]} for state in states]
+    folder = write_tables(
+        tmp_path,
+        ticket_export=feed_of(*[(9, f"01-0{day}", values) for day, values in enumerate(fields, start=1)]),
+        ticket_fields=[{"id": 1, "title": "Tier"}, {"id": 2, "title": "Area"}, {"id": 3, "title": "Current Summary"}],
+    )
+    third, fourth = utc(2024, 1, 3), utc(2024, 1, 4)
+    assert_rows(
+        ticket_field_changes(spark, folder).select("changed_at", "title", "old_value", "new_value"),
+        [(third, "Tier", "a", "A"), (fourth, "Tier", "A", None), (fourth, "Area", None, "b")],
+    )
+
+
+def test_the_private_field_is_blanked_among_more_than_ten_thousand(spark, tmp_path):
+    titles = [{"id": key, "title": "Current Summary" if key == 10_000 else "Other"} for key in range(10_001)]
+    feed = feed_of((1, "01-01", {"fields": [{"id": 10_000, "value": "private"}, {"id": 1, "value": "a"}]}))
+    flat = ticket_flatten_redact(spark, write_tables(tmp_path, ticket_export=feed, ticket_fields=titles))
+    assert rows(flat.select("fields")) == [('[{"id":10000,"value":null},{"id":1,"value":"a"}]',)]
+
+
+def test_follow_ups_are_added_in_numeric_order_and_a_ticket_is_not_its_own(spark, tmp_path):
+    def child_of(parent):
+        return {"via": {"source": {"from_": {"ticket_id": parent}}}}
+
+    closed = [(1, "01-01", {"status": "closed", "followup_ids": [30, 9, 9, None], **child_of(1)})]
+    closed += [(2, "01-01", {"status": "closed"})]
+    children = [(9, "01-01", child_of(1)), (10, "01-01", child_of(2)), (10, "01-02", child_of(1))]
+    repaired = ticket_followup_repair(spark, write_tables(tmp_path, ticket_export=feed_of(*closed, *children)))
+    assert rows(repaired) == [(1, "9,10,30", 2, 1)]
+
+
+def test_the_audit_compares_balances_as_numbers_and_skips_rejected_files(spark, tmp_path):
+    texts = [("late", 3, "1,,Bo,-0.5,"), ("early", 1, "1,,Cy,5.0,"), ("bad", 2, "1,,Di,,"), ("bad", 2, "2,,,x,")]
+    lines = [
+        {"line_id": key, "file_name": name, "dropped_at": utc(2024, 1, day), "line_no": 2 + key, "line_text": text}
+        for key, (name, day, text) in enumerate(texts)
+    ]
+    folder = write_tables(tmp_path, adjustment_lines=lines, accounts=[{"account_id": 1, "balance": Decimal(5)}])
+    assert_rows(
+        account_adjustment_audit(spark, folder).select("file_name", "column_name", "old_value", "new_value"),
+        [("early", "owner", None, "Cy"), ("late", "owner", "Cy", "Bo"), ("late", "balance", "5.00", "-0.50")],
+    )
+
+
+def test_the_backfill_takes_the_two_highest_periods_or_else_everything(spark, tmp_path):
+    ends = {1: date(2024, 1, 30), 2: date(2024, 2, 28), 3: date(2024, 2, 28)}
+    folder = write_tables(
+        tmp_path,
+        accounting_periods=[{"id": period, "enddate": end, "isposting": "T"} for period, end in ends.items()],
+        planned_revenue=[{"postingperiod": period, "amount": Decimal(10**period)} for period in range(4)],
+    )
+    months = closed_period_backfill(spark, folder).filter("as_of BETWEEN '2024-01-01' AND '2024-03-01'")
+    expected = [(0, None, None, True, 4, 1111), (1, 1, None, False, 1, 10), (3, 3, 2, False, 2, 1100)]
+    assert rows(months.orderBy("as_of").drop("as_of")) == expected
+
+
+def test_a_project_counts_once_per_territory_and_once_per_loss_reason(spark, tmp_path):
+    outcomes = [("p", "lost", "N", ""), ("p", "won", "NNS", ""), ("q", "lost", "N", "bb"), ("r", "lost", "N", "a")]
+    projects = [
+        {
+            "export_id": number,
+            "id": key,
+            "deal_amount": Decimal(7),
+            "result": {"status": status},
+            "territories": [{"id": territory} for territory in territories],
+            "result_reasons": [{"title": title} for title in reasons],
+        }
+        for number, (key, status, territories, reasons) in enumerate([*outcomes, ("s", "lost", "", "")])
+    ]
+    assert_rows(
+        territory_win_rates(spark, write_tables(tmp_path, project_export=projects)),
+        [("N", 1, 2, 1 / 3, 7, "a"), ("S", 1, 0, 1.0, 7, None), (None, 0, 1, 0.0, 0, None)],
+    )
