@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadbay.files import in_hadoop
+from loadbay.files import stored_bytes
 from loadbay.functions.names import column
 from loadbay.sources.folders import read_table, table_path
 
@@ -29,8 +29,7 @@ _DRAWS = 1 << 52
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `documents`. One whose files are too small to give each core a split is dealt over the cores."""
     docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    storage, path = in_hadoop(spark, table_path(data_dir, "documents"))
-    is_small = storage.getContentSummary(path).getLength() < cores * _SMALLEST_SPLIT_BYTES
+    is_small = stored_bytes(spark, table_path(data_dir, "documents")) < cores * _SMALLEST_SPLIT_BYTES
     return docs.repartition(cores, "doc_id") if is_small else docs
 
 
@@ -38,11 +37,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would compute it again for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def bounded_sample(df: DataFrame, most: int) -> DataFrame:
     """All rows, or about `most` and never more. Their content decides which, and in what order they come."""
     draw = F.pmod(F.xxhash64(*map(column, df.columns)), F.lit(_DRAWS))

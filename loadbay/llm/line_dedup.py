@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import let, read_documents, row_key, whole_text
+from loadbay.llm.documents import read_documents, row_key, whole_text
 from loadbay.operators.joins import lookup_join
+from loadbay.operators.nested import let
 from loadbay.staging import stage, unique_name
 
 

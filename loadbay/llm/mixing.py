@@ -12,8 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import ROW_KEY, WORD, let, read_documents, rejoin, row_key, whole_text
+from loadbay.llm.documents import ROW_KEY, WORD, read_documents, rejoin, row_key, whole_text
 from loadbay.operators.joins import lookup_join
+from loadbay.operators.nested import let
 from loadbay.operators.ordered import along, batch_ordinal, running_sum
 from loadbay.staging import stage, stage_measured
 

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import bounded_sample, let, read_documents, whole_text
+from loadbay.llm.documents import bounded_sample, read_documents, whole_text
 from loadbay.llm.spans import SPAN, regexp_spans, span_summary
+from loadbay.operators.nested import let
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import let
+from loadbay.operators.nested import let
 
 SPAN = "struct<kind: string, start: int, end: int, score: double>"
 
