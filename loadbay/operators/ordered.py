@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from loadbay.functions.names import column
 from loadbay.operators.nested import with_computed
-from loadbay.session import HOT_KEY_ROWS, shuffle_width
+from loadbay.session import HOT_KEY_ROWS, Limit, shuffle_width
 from loadbay.staging import stage_measured
 
 SLICE = "_slice"
@@ -103,13 +103,20 @@ def earlier_max(value: Column) -> Running:
 
 
 def along(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False, **outputs: Running
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    stored: bool = False,
+    hot_rows: Limit = HOT_KEY_ROWS,
+    **outputs: Running,
 ) -> DataFrame:
     """Add each of `outputs`, computed per key in ascending `order`, which must not tie within a key.
 
     The input is read several times and is therefore staged, unless `stored` says that it is a table already.
+    A key with fewer than `hot_rows` rows is never cut.
     """
-    rows, was_cut = sliced(df, keys, order, stored=stored)
+    rows, was_cut = sliced(df, keys, order, stored=stored, hot_rows=hot_rows)
     ordering = [column(name) for name in order]
     window = Window.partitionBy(*map(column, keys), SLICE).orderBy(*ordering)
     result = rows.withColumns({name: output.within_slice(window) for name, output in outputs.items()})
@@ -139,7 +146,9 @@ def along(
     )
 
 
-def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False) -> tuple[DataFrame, bool]:
+def sliced(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored: bool = False, hot_rows: Limit = HOT_KEY_ROWS
+) -> tuple[DataFrame, bool]:
     """Add `SLICE`, which rises along each key's order and keeps every (key, slice) to a task's fair share.
 
     Also tells whether any key was large enough to be cut.
@@ -151,7 +160,7 @@ def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], *, stored:
         row_count = measured["rows"]
 
     position = F.struct(F.xxhash64(_key(keys)).alias("_key_hash"), *map(column, order))
-    cuts, cut_keys = _sample_cuts(df, position, row_count)
+    cuts, cut_keys = _sample_cuts(df, position, row_count, hot_rows.of(df.sparkSession))
     if not cuts:
         return df.withColumn(SLICE, F.lit(0)), False
 
@@ -170,13 +179,12 @@ def _key(keys: Sequence[str]) -> Column:
     return F.struct(*map(column, keys)) if keys else F.lit(0)
 
 
-def _sample_cuts(df: DataFrame, position: Column, row_count: int) -> tuple[list[str], list[int]]:
+def _sample_cuts(df: DataFrame, position: Column, row_count: int, hot_rows: int) -> tuple[list[str], list[int]]:
     """The positions at which to cut, in order and as JSON, and the hashes of the keys that they fall in.
 
     The sample holds about `_SAMPLES_PER_SLICE` rows per slice, whatever the size of the table.
     """
-    spark = df.sparkSession
-    slice_rows = max(HOT_KEY_ROWS.of(spark), row_count // (_SLICES_PER_TASK * shuffle_width(spark)))
+    slice_rows = max(hot_rows, row_count // (_SLICES_PER_TASK * shuffle_width(df.sparkSession)))
     if row_count <= slice_rows:
         return [], []
 
