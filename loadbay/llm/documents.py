@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
 from loadbay.sources.folders import read_table, table_path
+from loadbay.staging import unique_name
 
 WHITESPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITESPACE}]+"
@@ -52,8 +53,9 @@ def row_key(docs: DataFrame) -> Column:
 
 def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row per decision, with the columns of the document that its `ROW_KEY` stands for. Texts move once."""
-    keyed = docs.withColumn(ROW_KEY, row_key(docs)).drop(*set(decisions.columns) - {ROW_KEY})
-    return keyed.dropDuplicates([ROW_KEY]).join(decisions, ROW_KEY).drop(ROW_KEY)
+    key = unique_name(ROW_KEY)
+    keyed = docs.withColumn(key, row_key(docs)).drop(*set(decisions.columns) - {ROW_KEY})
+    return keyed.dropDuplicates([key]).join(decisions.withColumnRenamed(ROW_KEY, key), key).drop(key)
 
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

@@ -98,5 +98,7 @@ def test_odd_rows_have_their_plain_fingerprints_and_one_row_of_each_group_stays(
     expected = [(row[0], signed(plain_fingerprint(row[1]))) for row in ODD_ROWS]
     assert_rows(find_near_copies(odd_docs).select("doc_id", "fingerprint"), expected)
     leaders = [ODD_ROWS[place] for place in (0, 4, 5, 6, 8, 9, 10, 12, 13, 14)]
-    assert_rows(drop_near_copies(odd_docs).select("doc_id", "text", "lang", "source", "n_chars"), leaders)
+    survivors = drop_near_copies(odd_docs)
+    assert survivors.columns == odd_docs.columns
+    assert_rows(survivors.select("doc_id", "text", "lang", "source", "n_chars"), leaders)
     assert rows(drop_near_copies(no_docs)) == []
