@@ -33,7 +33,7 @@ from loadbay.llm.streaming_viterbi import FORBIDDEN, best_pieces, piece_trie
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED_BYTES = 48
 _LOSSLESS_PROBE = "  Aa  \t\n\N{LATIN SMALL LIGATURE FI} "
 
@@ -90,7 +90,7 @@ class Vocabulary:
 
 
 class PieceCodec:
-    """Encodes and decodes blocks of texts. Each task builds its own tables and bounded caches on first use."""
+    """Encodes and decodes blocks of texts. Its tables and bounded caches are built on first use."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
@@ -163,9 +163,11 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no ids. Every row is encoded by itself, repeated or without an id. Columns with the two
     names are replaced, and an empty table stays empty.
     """
-    codec = PieceCodec(vocabulary)
+    # A Python worker keeps a broadcast value from one task to the next, and so the codec's caches stay warm.
+    kept_by_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode_and_verify(texts: pa.Array) -> list[pa.Array]:
+        codec = kept_by_worker.value.setdefault("codec", PieceCodec(vocabulary))
         ids = codec.encode(texts)
         return [ids, pc.equal(pa.array(codec.decode(ids), texts.type), texts)]
 
