@@ -6,7 +6,7 @@ A feed row has the record's `id`, its change time `updated_at` as ISO text, and
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -21,8 +21,12 @@ VERSION_RANK = ("updated_at", "export_id")
 def latest(df: DataFrame, keys: Sequence[str], rank: Sequence[str | Column], **aggregates: Column) -> DataFrame:
     """The highest-ranking row of each key, with any further aggregates over the key's rows.
 
-    This is an aggregate, so each input partition sends one row per key to the shuffle, however hot the key.
+    Each input partition sends one row per key to the shuffle, however hot the key. That holds for the aggregate, and
+    also for the rank limit, which is faster on wide rows.
     """
+    if not aggregates:
+        place = F.row_number().over(Window.partitionBy(*map(quoted, keys)).orderBy(*map(F.desc, rank)))
+        return df.withColumn("_standing", place).filter(F.col("_standing") == 1).drop("_standing")
     values = [quoted(name) for name in df.columns if name not in keys]
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     best = df.groupBy(*map(quoted, keys)).agg(F.max_by(F.struct(*values), F.struct(*rank)).alias("_best"), *extras)

@@ -32,7 +32,7 @@ def test_cleaning_tickets_needs_no_shuffle_no_python_and_never_reads_the_descrip
 
 def test_the_current_view_reduces_before_its_only_shuffle(spark):
     plan = plan_of(ticket_current_view(spark, data_folder("sf0.001")))
-    assert "partial_max_by" in plan and len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+    assert "row_number(), 1, Partial" in plan and len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "fields" not in scans(plan, "ReadSchema")
 
 
