@@ -24,8 +24,6 @@ from loadbay.operators.ordered import along, row_number
 from loadbay.sources.folders import literal_rows
 from loadbay.staging import unique_name
 
-CLAIMED = "claimed"
-
 _CLAIM = r"\A[0-9a-f]{16}-"
 _MOVES_AT_ONCE = 32
 _LINE_ORIGIN = "file_path string, dropped_at timestamp, split_start bigint, line_text string"
@@ -34,7 +32,7 @@ _LINE_ORIGIN = "file_path string, dropped_at timestamp, split_start bigint, line
 def claim_files(spark: SparkSession, ready_folder: str) -> str:
     """Move every file out of `ready_folder`, whatever its name or size; return the folder that holds them now."""
     ready_folder = qualified_path(spark, ready_folder)
-    claimed_folder = posixpath.join(posixpath.dirname(ready_folder), CLAIMED)
+    claimed_folder = f"{ready_folder}_claimed"
     storage, claimed = locate(claimed_folder)
     storage.create_dir(claimed)
 

@@ -36,7 +36,7 @@ def contents(root):
 
 ARCHIVED = {
     "ready": [],
-    "claimed": [],
+    "ready_claimed": [],
     "failed": ["broken.csv", "twice.csv"],
     "succeeded": ["a later.csv", "header only.csv", "z first+older.csv"],
 }
@@ -99,7 +99,8 @@ def test_files_are_applied_in_arrival_order_and_archived_afterwards(warehouse, a
     drop(ready)
     with stopping_before(stopped_table):
         apply_adjustment_files(warehouse, str(ready), ONE_RUN)
-    assert {folder: len(names) for folder, names in contents(tmp_path).items()} == {"ready": 0, "claimed": len(FILES)}
+    waiting = {folder: len(names) for folder, names in contents(tmp_path).items()}
+    assert waiting == {"ready": 0, "ready_claimed": len(FILES)}
     assert_rows(accounts.read(), untouched)
 
     assert_rows(apply_adjustment_files(warehouse, str(ready), ONE_RUN), ADJUSTED)
@@ -134,7 +135,7 @@ def test_files_of_any_name_are_applied_and_those_with_another_header_are_not(war
         (ready / name).write_text(text, encoding="utf-8")
     adjusted = apply_adjustment_files(warehouse, str(ready), ONE_RUN)
     assert_rows(adjusted.select("segment", "owner"), [("Fixed", "Ann"), ("Hidden", "Bo")])
-    assert contents(tmp_path) == {"ready": [], "claimed": [], "succeeded": sorted(good), "failed": sorted(bad)}
+    assert contents(tmp_path) == {"ready": [], "ready_claimed": [], "succeeded": sorted(good), "failed": sorted(bad)}
     assert_rows(warehouse.read("rejected_adjustment_files").select("file_name"), [(name,) for name in bad])
 
 
@@ -148,7 +149,7 @@ def test_corrected_hidden_and_empty_files_reach_the_ledger(warehouse, accounts,
         ledger = inbox.stream_adjustment_inbox(warehouse, str(ready), accounts.read())
     expected = [("a.csv", "failed"), ("_b.csv", "succeeded"), ("a.csv", "succeeded"), ("c.csv", "failed")]
     assert_rows(ledger.select("file_name", "outcome"), expected)
-    assert not contents(tmp_path)["ready"] + contents(tmp_path)["claimed"]
+    assert not contents(tmp_path)["ready"] + contents(tmp_path)["ready_claimed"]
 
 
 def test_the_inbox_handles_each_file_once_across_stops(warehouse, accounts, tmp_path, monkeypatch):
