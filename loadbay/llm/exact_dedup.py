@@ -34,7 +34,8 @@ def merge_runs(entries: DataFrame, keys: Sequence[str], last_rank: int, levels_p
     """Reduce the leaves' `entries` to the `smallest` identifier and the `group_size` of each value of `keys`.
 
     The first key is the digest. Entries merge only if they agree in all keys, so further keys verify it at every
-    level. A round climbs `levels_per_round` levels, merging up to two to that power of runs at once.
+    level; a digest that ends up with several entries `collides`. A round climbs `levels_per_round` levels, merging up
+    to two to that power of runs at once.
     """
     runs = (
         entries.groupBy("rank", *keys)
@@ -51,7 +52,8 @@ def merge_runs(entries: DataFrame, keys: Sequence[str], last_rank: int, levels_p
             .withColumns({"place": F.row_number().over(equals), "group_size": F.sum("group_size").over(all_equals)})
             .filter(F.col("place") == 1)
         )
-    return runs.select(*keys, "smallest", "group_size")
+    variants = F.count("*").over(Window.partitionBy("rank", "range", keys[0]))
+    return runs.select(*keys, "smallest", "group_size", (variants > 1).alias("collides"))
 
 
 def find_exact_copies(
@@ -74,8 +76,7 @@ def find_exact_copies(
     suspects = stage(sharing.select("raw_hash").distinct())
 
     copies, last_rank = _leaves(lookup_join(texts, suspects, ["raw_hash"], "left_semi", stored=True), digest, "text")
-    groups = merge_runs(copies, ["digest", "text"], last_rank, levels_per_round)
-    verified = lookup_join(copies, groups, ["digest", "text"], "inner").drop("text")
+    verified = _with_groups(copies, merge_runs(copies, ["digest", "text"], last_rank, levels_per_round))
     singles = (
         lookup_join(leaves, suspects, ["raw_hash"], "left_anti", stored=True)
         .withColumns({"smallest": F.col("identifier"), "group_size": F.lit(1)})
@@ -90,6 +91,15 @@ def find_exact_copies(
     )
 
 
+def _with_groups(copies: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each row its verified group. Its text is needed for that only where different texts share a digest."""
+    groups = stage(groups.withColumn("text", F.when(F.col("collides"), F.col("text"))))
+    plain, colliding = groups.filter(~F.col("collides")).drop("text"), groups.filter("collides")
+    by_digest = lookup_join(copies.drop("text"), plain, ["digest"], "inner", stored=True)
+    by_text = lookup_join(copies, colliding, ["digest", "text"], "inner", stored=True)
+    return by_digest.unionByName(by_text.drop("text")).drop("collides")
+
+
 def _leaves(texts: DataFrame, digest: Callable[[Column], Column], carried: str) -> tuple[DataFrame, int]:
     """An entry per row, and the last rank. Ranks and serial numbers are stored, so a re-run task sees the same."""
     identifier = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "serial")
