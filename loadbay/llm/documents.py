@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
+from loadbay.session import HOT_KEY_ROWS, Limit
 from loadbay.sources.folders import read_table, table_path
 from loadbay.staging import unique_name
 
@@ -22,6 +23,9 @@ WHITESPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITESPACE}]+"
 ROW_KEY = "row_key"
 
+# A source or a tree node with fewer documents is ordered by one task.
+HOT_DOCUMENTS = Limit(HOT_KEY_ROWS.setting, 1000)
+
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BLOCK_BYTES = 1 << 20
 _DRAWS = 1 << 52

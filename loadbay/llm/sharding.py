@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from loadbay.functions.names import column
-from loadbay.llm.documents import ROW_KEY, read_documents, rejoin, row_key, whole_text
+from loadbay.llm.documents import HOT_DOCUMENTS, ROW_KEY, read_documents, rejoin, row_key, whole_text
 from loadbay.operators.ordered import along, row_number, running_sum
 from loadbay.sources.folders import literal_rows
 from loadbay.staging import stage, stage_measured
@@ -46,13 +46,14 @@ def assign_shards(
             (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
             F.crc32(whole_text()).alias("text_crc32"),
             F.array(*[_coordinate(docs, name) for name in dimensions]).alias("point"),
+            F.lit(0).alias("shard"),
         ),
         bytes=F.sum("size"),
     )
     leaves = shards or math.ceil((measured["bytes"] or 1) / target_bytes)
 
     # A node is named by the first of the shards below it, and knows how many `leaves` it must end up with.
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    points = points.withColumn("leaves", F.lit(leaves))
     root_widths = None
     for _ in range((leaves - 1).bit_length() if measured["rows"] else 0):
         nodes = _measure_nodes(points, len(dimensions))
@@ -60,7 +61,7 @@ def assign_shards(
         splits = [(node.shard, node.bytes, _widest(node.widths, root_widths)) for node in nodes]
         points = stage(_split(points, literal_rows(docs.sparkSession, splits, "shard int, bytes bigint, axis int")))
 
-    placed = along(points, ["shard"], [ROW_KEY, "serial"], stored=True, place=row_number())
+    placed = along(points, ["shard"], [ROW_KEY, "serial"], stored=True, hot_rows=HOT_DOCUMENTS, place=row_number())
     slot = (F.col("place") - 1).alias("slot")
     return placed.select(f"{ROW_KEY}.doc_id", "size", "text_crc32", "shard", slot, ROW_KEY)
 
@@ -91,7 +92,7 @@ def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
     """Halve each node's leaves and divide its bytes in the same proportion; a row goes where its middle byte is."""
     on_axis = points.join(F.broadcast(splits), "shard").withColumn("coordinate", F.col("point")[F.col("axis")])
     order = ["coordinate", ROW_KEY, "serial"]
-    summed = along(on_axis, ["shard"], order, stored=True, so_far=running_sum(F.col("size")))
+    summed = along(on_axis, ["shard"], order, stored=True, hot_rows=HOT_DOCUMENTS, so_far=running_sum(F.col("size")))
     left_leaves = F.shiftright("leaves", 1)
     goes_left = F.col("so_far") - F.col("size") / 2 < F.col("bytes") * (left_leaves / F.col("leaves"))
     child = {
