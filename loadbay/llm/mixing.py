@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import ROW_KEY, WORD, read_documents, rejoin, row_key, whole_text
+from loadbay.llm.documents import HOT_DOCUMENTS, ROW_KEY, WORD, read_documents, rejoin, row_key, whole_text
 from loadbay.operators.joins import lookup_join
 from loadbay.operators.nested import let
 from loadbay.operators.ordered import along, batch_ordinal, running_sum
@@ -46,7 +46,8 @@ def plan_mix(
     )
     sizes = queue.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = _with_targets(sizes.join(_integrated(schedules), "origin", "left"), budget_share, most_epochs)
-    queued = along(queue, ["origin"], ["draw", ROW_KEY, "serial"], stored=True, so_far=running_sum(F.col("size")))
+    order = ["draw", ROW_KEY, "serial"]
+    queued = along(queue, ["origin"], order, stored=True, hot_rows=HOT_DOCUMENTS, so_far=running_sum(F.col("size")))
 
     middles = [epoch * F.col("source_size") + F.col("so_far") - F.col("size") / 2 for epoch in range(most_epochs)]
     demanded = F.filter(F.array(*middles), lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
