@@ -57,8 +57,9 @@ def row_key(docs: DataFrame) -> Column:
 
 def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row per decision, with the columns of the document that its `ROW_KEY` stands for. Texts move once."""
-    key = unique_name(ROW_KEY)
-    keyed = docs.withColumn(key, row_key(docs)).drop(*set(decisions.columns) - {ROW_KEY})
+    # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
+    key, stored_type = unique_name(ROW_KEY), decisions.schema[ROW_KEY].dataType
+    keyed = docs.withColumn(key, row_key(docs).cast(stored_type)).drop(*set(decisions.columns) - {ROW_KEY})
     return keyed.dropDuplicates([key]).join(decisions.withColumnRenamed(ROW_KEY, key), key).drop(key)
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from loadbay.llm.mixing import curriculum_mix, mix_sources, plan_mix, ramped_schedules
 from tests.llm.corpus import ODD_ROWS, documents, stored, words_of
-from tests.support import assert_rows, data_folder, rows
+from tests.support import assert_rows, data_folder, plan_of, rows
 
 SCHEDULES = "source string, weights array<double>"
 
@@ -69,6 +70,12 @@ def test_sources_without_weight_give_nothing_and_full_ones_stop_at_their_epochs(
     assert_rows(mixed.select("doc_id", "epoch"), [(doc_id, epoch) for doc_id in (0, 1) for epoch in range(3)])
 
 
+def test_texts_are_shuffled_once_to_meet_the_plan_and_once_to_be_sorted(odd_docs, as_if_large):
+    plan = plan_of(mix_sources(odd_docs, plan_mix(odd_docs, ramped_schedules(odd_docs))))
+    # In the first shuffle, texts travel in the buffers of an aggregate, which the plan calls `first` and `valueSet`.
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*\b(text|valueSet)#", plan, re.MULTILINE)) == 2
+
+
 def test_odd_rows_meet_their_targets_and_an_empty_table_stays_empty(odd_docs, no_docs):
     plan = plan_mix(odd_docs, ramped_schedules(odd_docs))
     described = plan.selectExpr("doc_id", "source", "size", "source_size", "target", "size * size(positions) AS taken")
