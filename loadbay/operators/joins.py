@@ -10,14 +10,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, VariantType
 
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
 from loadbay.operators.nested import NESTED_TYPES
 from loadbay.operators.ordered import along, last_present
 from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_width
-from loadbay.staging import stage_measured
+from loadbay.staging import stage_measured, unique_name
 
 _FIELD_BYTES = 16
 _FEW_FILES = 16
@@ -43,6 +43,12 @@ def row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A hash of all columns. Spark refuses to hash maps and variants, so whatever may hold one is hashed as text."""
+    as_text = {field.name for field in df.schema if isinstance(field.dataType, (*NESTED_TYPES, VariantType))}
+    return F.xxhash64(*[column(name).cast("string") if name in as_text else column(name) for name in df.columns])
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df` is small enough to be copied to every executor. It is measured unless its files are huge."""
     spark, most = df.sparkSession, BROADCAST_BYTES.of(df.sparkSession)
@@ -73,7 +79,8 @@ def lookup_join(
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join that deals the facts of each hot key over many lanes and copies its dimension rows to each.
 
-    The lane is a hash of the row, so a re-run task sends every row where the lost one did.
+    The lane is a hash of the row and its partition. So equal rows are spread too, and a re-run task sends every row
+    where the lost one did.
     """
     lanes = min(_LANES_PER_TASK * shuffle_width(facts.sparkSession), _MOST_LANES)
     key_hash = F.xxhash64(*map(column, keys))
@@ -81,13 +88,14 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if not hot_hashes:
         return facts.join(dimension, list(keys), how)
 
-    row_lane = F.pmod(F.xxhash64(*map(column, facts.columns)), F.lit(lanes)).cast("int")
-    dimension_hash = F.xxhash64(*[column(key).try_cast(facts.schema[key].dataType) for key in keys])
+    lane, fact_types = unique_name("lane"), facts.schema.toNullable()
+    row_lane = F.pmod(F.hash(_row_hash(facts), F.spark_partition_id()), F.lit(lanes))
+    dimension_hash = F.xxhash64(*[column(key).try_cast(fact_types[key].dataType) for key in keys])
     last_lane = F.when(dimension_hash.isin(hot_hashes), lanes - 1).otherwise(0)
     return (
-        facts.withColumn("_lane", F.when(key_hash.isin(hot_hashes), row_lane).otherwise(0))
-        .join(dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane))), [*keys, "_lane"], how)
-        .drop("_lane")
+        facts.withColumn(lane, F.when(key_hash.isin(hot_hashes), row_lane).otherwise(0))
+        .join(dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane))), [*keys, lane], how)
+        .drop(lane)
     )
 
 
@@ -184,7 +192,7 @@ def outer_join_all(frames: Sequence[DataFrame], key: str) -> DataFrame:
         if not measured["hot"]:
             return frame.withColumn("_cell", F.lit(0).cast("bigint"))
         length, stride = F.col("_blocks")[axis], product(F.slice("_blocks", 1, axis))
-        block = F.pmod(F.xxhash64(*map(column, frame.columns)), length)
+        block = F.pmod(_row_hash(frame), length)
         own_cells = F.filter(all_cells, lambda cell: (F.floor(cell / stride) % length).eqNullSafe(block))
         hot_grids = grids.filter(F.col("_blocks").isNotNull()).select(key, "_blocks")
         return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc
 from loadbay.operators import joins
+from loadbay.session import BROADCAST_BYTES
 from tests.support import assert_rows, plan_of, rows, settings
 
 
@@ -24,6 +25,29 @@ def test_a_large_dimension_is_not_broadcast_and_a_hot_key_is_spread(spark, as_if
         assert max(size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())) < 30_000 / 5
 
 
+def test_a_hot_key_of_equal_rows_is_spread_too(spark, as_if_large):
+    facts = spark.range(30_000, numPartitions=24).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = joins.lookup_join(facts.toDF("key"), spark.range(30_000).toDF("key"), ["key"], "inner")
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
+
+
+def test_a_salted_join_passes_on_columns_of_any_name_and_type(spark, as_if_large):
+    extras = ["map('a', id) AS _lane", "array(map(id, 1)) AS maps", "parse_json('[1]') AS anything"]
+    facts = spark.range(200).selectExpr("id % 2 AS key", *extras)
+    joined = joins.salted_join(facts, spark.range(2).toDF("key"), ["key"], "inner")
+    assert joined.dtypes == facts.dtypes
+    assert_rows(joined.selectExpr("_lane['a']"), [(number,) for number in range(200)])
+
+
+def test_a_hot_struct_key_that_cannot_be_null_meets_its_stored_totals(spark, as_if_large):
+    facts = spark.range(200).withColumn("key", F.col("id") < 150)
+    with settings(spark, {BROADCAST_BYTES.setting: 0}):
+        totals = joins.with_group_totals(facts, ["key"], total=F.count("*"))
+    assert_rows(totals, [(number, number < 150, 150 if number < 150 else 50) for number in range(200)])
+
+
 def test_group_totals_treat_null_as_a_key(frame, any_size):
     values = frame([(None, 1), (None, 2), ("a", 4)], "key string, value int")
     totals = joins.with_group_totals(values, ["key"], total=F.sum("value"))
