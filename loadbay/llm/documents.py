@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
+from loadbay.operators.joins import salted_join
 from loadbay.session import HOT_KEY_ROWS, Limit
 from loadbay.sources.folders import read_table, table_path
-from loadbay.staging import unique_name
+from loadbay.staging import stage, unique_name
 
 WHITESPACE = r"\x20\x09-\x0D"
 WORD = f"[^{WHITESPACE}]+"
@@ -56,11 +57,19 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One row per decision, with the columns of the document that its `ROW_KEY` stands for. Texts move once."""
+    """One row per decision, with the columns of the document that its `ROW_KEY` stands for.
+
+    If the ids are unique, texts move at most once. Otherwise equal rows are folded first, and the many decisions about
+    a row that repeats often are spread over tasks.
+    """
     # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
     key, stored_type = unique_name(ROW_KEY), decisions.schema[ROW_KEY].dataType
     keyed = docs.withColumn(key, row_key(docs).cast(stored_type)).drop(*set(decisions.columns) - {ROW_KEY})
-    return keyed.dropDuplicates([key]).join(decisions.withColumnRenamed(ROW_KEY, key), key).drop(key)
+    decisions = decisions.withColumnRenamed(ROW_KEY, key)
+    if docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty():
+        return keyed.join(decisions, key).drop(key)
+    joined = salted_join(stage(decisions), keyed.dropDuplicates([key]), [key], "inner")
+    return joined.select(*[column(name) for name in keyed.columns + decisions.columns if name != key])
 
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

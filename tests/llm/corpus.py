@@ -18,7 +18,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 CLASHING_NAMES = """
     row_key own results score accepted size shard slot rank serial digest hash first end chunks document fingerprint
     leader position epoch origin count kept secrets spans n_words boilerplate token_ids n_removed_lines quality
-    personal_data sequence _slice a.b
+    personal_data sequence _slice _lane a.b
 """.split()
 
 

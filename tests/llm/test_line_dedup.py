@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loadbay.llm.line_dedup import remove_repeated_chunks, texts_without_repeated_chunks
-from tests.llm.corpus import ODD_ROWS, as_rows, documents, paragraphs, stored_texts
+from tests.llm.corpus import ODD_ROWS, as_rows, documents, paragraphs, stored_texts, with_clashing_columns
 from tests.support import assert_rows, data_folder, rows
 
 RESULT = ["doc_id", "text", "n_removed_chunks", "n_removed_lines"]
@@ -67,6 +67,12 @@ def test_chunks_that_only_share_a_hash_stay(spark):
     assert_rows(cleaned.select("doc_id", "text"), [(0, "a\nb"), (1, "c\nd"), (2, ""), (3, "a\nB")])
 
 
+def test_a_row_that_repeats_often_is_cut_each_time_and_keeps_its_other_columns(spark, any_size):
+    first, second = as_rows(["\n".join(paragraphs(1, 60))] * 2)
+    cleaned = remove_repeated_chunks(with_clashing_columns(documents(spark, [first] + [second] * 50)))
+    assert_rows(cleaned.select("doc_id", "text", F.size("_lane")), [(0, first[1], 1)] + [(1, "", 1)] * 50)
+
+
 def test_of_the_odd_rows_only_the_copy_without_an_id_is_cut(odd_docs, no_docs, any_size):
     copied = "\n".join(paragraphs(1, 6))
     cleaned = remove_repeated_chunks(odd_docs)
