@@ -23,6 +23,9 @@ from loadbay.staging import stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# Spark numbers a file by its task and within that task. Both numbers can outgrow their padding.
+_FILE_NUMBERS = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, row by row. It learns from the folder's documents and labels."""
@@ -62,7 +65,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def _in_stored_order(docs: DataFrame) -> DataFrame:
-    """Add `sequence`, from 0 through the files by name; null if the rows do not come straight from files.
+    """Add `sequence`, from 0 through the files by number; null if the rows do not come straight from files.
 
     Spark reads files in any order, so the order in which the mix was written would otherwise be lost.
     """
@@ -70,9 +73,12 @@ def _in_stored_order(docs: DataFrame) -> DataFrame:
         placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
         return docs.withColumn("sequence", F.lit(None).cast("bigint"))
-    files = along(placed.groupBy("file_path").count(), [], ["file_path"], so_far=running_sum(F.col("count")))
-    sequence = F.col("so_far") - F.col("count") + F.col("row_index")
-    return lookup_join(placed, files, ["file_path"]).select(*docs.columns, sequence.alias("sequence"))
+    task, piece = (F.regexp_extract("file_path", _FILE_NUMBERS, group).try_cast("bigint") for group in (1, 2))
+    files = placed.groupBy("file_path").count().withColumns({"task": task, "piece": piece})
+    counted = along(files, [], ["task", "piece", "file_path"], so_far=running_sum(F.col("count")))
+    starts = counted.select("file_path", (F.col("so_far") - F.col("count")).alias("start"))
+    sequence = F.col("start") + F.col("row_index")
+    return lookup_join(placed, starts, ["file_path"]).select(*docs.columns, sequence.alias("sequence"))
 
 
 STAGES = [

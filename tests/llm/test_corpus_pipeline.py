@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -7,7 +9,7 @@ from loadbay.llm.documents import read_documents
 from loadbay.llm.mixing import plan_mix, ramped_schedules
 from loadbay.llm.sentence_pieces import Vocabulary, decode_pieces
 from loadbay.staging import stage
-from tests.llm.corpus import ODD_ROWS, stored
+from tests.llm.corpus import ODD_ROWS, as_rows, stored
 from tests.llm.test_line_dedup import plainly_deduplicated
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support import assert_rows, data_folder, rows, settings
@@ -58,6 +60,15 @@ def test_the_token_table_spells_the_mix_in_the_order_of_its_positions(results):
     assert_rows(decoded.select("sequence", "text"), [(place, text_of[key]) for place, (_, key) in enumerate(planned)])
 
 
+def test_the_training_order_holds_where_file_numbers_gain_a_digit(spark, tmp_path):
+    numbers = [(20_000, 999), (20_000, 1000), (99_999, 0), (100_000, 0)]
+    for row, (task, file) in zip(as_rows(["some text"] * len(numbers)), numbers):
+        table = pa.Table.from_pylist([dict(zip(corpus_pipeline.DOCUMENT_COLUMNS, row))])
+        pq.write_table(table, tmp_path / f"part-{task:05}-5bd1e995-c100-4000-c{file:03}.snappy.parquet")
+    encoded = corpus_pipeline.encode_documents(spark, spark.read.parquet(str(tmp_path)), str(tmp_path))
+    assert_rows(encoded.select("doc_id", "sequence"), [(place, place) for place in range(len(numbers))])
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, odd_docs, name, apply_stage):
     ids = Counter(rows(stage(apply_stage(spark, odd_docs, data_folder("sf0.001"))).select("doc_id")))
