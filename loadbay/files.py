@@ -22,6 +22,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, hadoop_path = in_hadoop(spark, path)
+    return storage.exists(hadoop_path)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     storage, hadoop_path = in_hadoop(spark, path)
