@@ -7,10 +7,15 @@ texts, takes a null text as empty, accepts null in any other column, and gives a
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.files import exists, list_names, stored_bytes
 from loadbay.llm.documents import read_documents
 from loadbay.llm.line_dedup import remove_repeated_chunks
 from loadbay.llm.mixing import mix_sources, plan_mix, ramped_schedules
@@ -19,7 +24,9 @@ from loadbay.llm.sentence_pieces import Vocabulary, encode_pieces
 from loadbay.llm.simhash import drop_near_copies
 from loadbay.operators.joins import lookup_join
 from loadbay.operators.ordered import along, running_sum
-from loadbay.staging import stage
+from loadbay.session import build_session
+from loadbay.sources.folders import table_path
+from loadbay.staging import stage, staging_scope, unique_name
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -96,3 +103,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Apply all stages and keep their results below `output_dir`; return the folder of each, by stage.
+
+    A stage that an earlier call finished for the same input is not run again. Every attempt writes to a new folder,
+    and what a stopped one left behind is neither read nor removed.
+    """
+    docs, corpus, folders = read_documents(spark, sf_dir), _input_digest(spark, sf_dir), {}
+    for name, apply_stage in STAGES:
+        home = f"{output_dir.rstrip('/')}/{name}"
+        attempts = [f"{home}/{attempt}" for attempt in list_names(spark, home, corpus)]
+        finished = [folder for folder in attempts if exists(spark, f"{folder}/_SUCCESS")]
+        folders[name] = finished[0] if finished else f"{home}/{unique_name(corpus)}"
+        if not finished:
+            with staging_scope(spark):
+                apply_stage(spark, docs, sf_dir).write.parquet(folders[name])
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """Tells inputs apart by the paths of their files and by their total size."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    listing = [(sorted(spark.read.parquet(path).inputFiles()), stored_bytes(spark, path)) for path in tables]
+    return sha256(repr(listing).encode()).hexdigest()[:16]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids. After a stop, run it again.")
+    parser.add_argument("input", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a shared folder for the result of each stage")
+    options = parser.parse_args(arguments)
+
+    spark = build_session("loadbay-corpus")
+    for name, folder in run_into(spark, options.input, options.output).items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()

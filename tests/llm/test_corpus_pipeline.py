@@ -3,13 +3,14 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadbay.llm.documents import read_documents
 from loadbay.llm.mixing import plan_mix, ramped_schedules
 from loadbay.llm.sentence_pieces import Vocabulary, decode_pieces
 from loadbay.staging import stage
-from tests.llm.corpus import ODD_ROWS, as_rows, stored
+from tests.llm.corpus import ODD_ROWS, as_rows, documents, stored
 from tests.llm.test_line_dedup import plainly_deduplicated
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support import assert_rows, data_folder, rows, settings
@@ -80,3 +81,37 @@ def test_an_empty_corpus_runs_through(spark, no_docs, frame, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame([], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_the_command_stores_what_the_stages_give(spark, results, tmp_path, capsys):
+    corpus_pipeline.main([data_folder("sf0.01"), str(tmp_path)])
+    for line, (name, expected) in zip(capsys.readouterr().out.splitlines(), results.items(), strict=True):
+        report, folder = line.split(" rows in ")
+        assert report == f"{name}: {expected.count()}"
+        assert spark.read.parquet(folder).exceptAll(expected).isEmpty()
+
+
+def test_a_stopped_run_goes_on_at_its_stage_and_new_input_starts_afresh(spark, frame, tmp_path, monkeypatch):
+    started = []
+
+    def step(name):
+        def apply_stage(_, docs, __):
+            started.append(name)
+            return docs.filter(F.assert_true(F.lit(len(started) != 2), "stopped").isNull())
+
+        return name, apply_stage
+
+    def stored_texts():
+        folders = corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "output"))
+        return spark.read.parquet(folders["second"]).select("text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [step("first"), step("second")])
+    documents(spark, as_rows(["a", "b"])).write.parquet(str(tmp_path / "documents.parquet"))
+    frame([], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    with pytest.raises(Exception, match="stopped"):
+        stored_texts()
+    assert_rows(stored_texts(), [("a",), ("b",)])
+    assert started == ["first", "second", "second"]
+
+    documents(spark, as_rows(["c"])).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    assert_rows(stored_texts(), [("a",), ("b",), ("c",)])
