@@ -59,16 +59,19 @@ def row_key(docs: DataFrame) -> Column:
 def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row per decision, with the columns of the document that its `ROW_KEY` stands for.
 
-    If the ids are unique, texts move at most once. Otherwise equal rows are folded first, and the many decisions about
-    a row that repeats often are spread over tasks.
+    Texts move once, and where ids tie, equal rows are folded on the way. Only if an id is a hot key do they move a
+    second time, so that the many decisions about it are spread over tasks.
     """
     # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
     key, stored_type = unique_name(ROW_KEY), decisions.schema[ROW_KEY].dataType
     keyed = docs.withColumn(key, row_key(docs).cast(stored_type)).drop(*set(decisions.columns) - {ROW_KEY})
     decisions = decisions.withColumnRenamed(ROW_KEY, key)
-    if docs.groupBy("doc_id").count().filter(F.col("count") > 1).isEmpty():
+    most_rows_of_an_id = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    if most_rows_of_an_id > 1:
+        keyed = keyed.dropDuplicates([key])
+    if most_rows_of_an_id <= HOT_KEY_ROWS.of(docs.sparkSession):
         return keyed.join(decisions, key).drop(key)
-    joined = salted_join(stage(decisions), keyed.dropDuplicates([key]), [key], "inner")
+    joined = salted_join(stage(decisions), keyed, [key], "inner")
     return joined.select(*[column(name) for name in keyed.columns + decisions.columns if name != key])
 
 
