@@ -54,34 +54,63 @@ def ticket_log(warehouse: Warehouse) -> LogTable:
 
 
 def load_tickets(
-    warehouse: Warehouse, feed: DataFrame, field_table: DataFrame, service: TicketService, run: Run
+    warehouse: Warehouse, feed: DataFrame, field_table: DataFrame, service: TicketService | None, run: Run
 ) -> None:
     """Append the ticket versions changed since the log's mark, and bring everything that depends on them up to date.
 
     The append is the run's one decisive step. All later steps work from the stored batch, and a run begins by
-    completing any batch whose own run stopped before it got through them. `ticket_current` and `ticket_history` get
-    the rows of the batch's tickets only, and `customer_tickets` is rebuilt once users and organizations are loaded.
-    A run that finds nothing new writes to none of them.
+    completing any batch whose own run stopped before it got through them. Without a `service`, no metrics or side
+    conversations are fetched.
     """
-    log = ticket_log(warehouse)
     with RunLog(warehouse).job("load_tickets", run) as job:
-        titles = _reloaded_titles(warehouse.snapshot("loaded_ticket_fields"), field_table, job)
-        with job.step("columns"):
-            if not log.exists:
-                log.create(_sectioned(_stamped(dated(feed), {}, run)).schema)
-            columns = evolve_schema(log, titles)
-        _complete_batches(warehouse, service, run.now, job)
-
-        with job.step("load") as step:
-            mark = high_watermark(log.read(), "updated_at")
-            changed = dated(redacted(feed, titles, columns), since=mark)
-            rows = _stamped(unstored_versions(changed, log.read(), mark), columns, run)
-            if mark is not None:
-                rows = stage(rows)
-                awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
-                rows = rows.unionByName(backfill_followups(rows, awaiting, run.now))
-            job.rows = step.rows = log.append(_sectioned(rows), run.id)
-        _complete_batches(warehouse, service, run.now, job)
+        job.rows = append_tickets(warehouse, feed, field_table, service, job, run)
+        refresh_ticket_tables(warehouse, service, job, run)
+
+
+def append_tickets(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    field_table: DataFrame,
+    service: TicketService | None,
+    job: LoggedJob,
+    run: Run,
+) -> int:
+    """Append the changed versions, and new copies of those whose follow-ups they fill in; return their number."""
+    log = ticket_log(warehouse)
+    titles = _reloaded_titles(warehouse.snapshot("loaded_ticket_fields"), field_table, job)
+    with job.step("columns"):
+        if not log.exists:
+            log.create(_sectioned(_stamped(dated(feed), {}, run)).schema)
+        columns = evolve_schema(log, titles)
+    _complete_batches(warehouse, service, run.now, job)
+
+    with job.step("load") as step:
+        mark = high_watermark(log.read(), "updated_at")
+        changed = dated(redacted(feed, titles, columns), since=mark)
+        rows = _stamped(unstored_versions(changed, log.read(), mark), columns, run)
+        if mark is not None:
+            rows = stage(rows)
+            awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
+            rows = rows.unionByName(backfill_followups(rows, awaiting, run.now))
+        step.rows = log.append(_sectioned(rows), run.id)
+    return step.rows
+
+
+def refresh_ticket_tables(warehouse: Warehouse, service: TicketService | None, job: LoggedJob, run: Run) -> None:
+    """Carry new batches into `ticket_current` and `ticket_history`, and then rebuild `customer_tickets`.
+
+    The first two get the rows of the batches' tickets only. The view needs loaded users and organizations, and is
+    rebuilt whenever one of the three logs has grown since its last build. If none has, nothing is written.
+    """
+    _complete_batches(warehouse, service, run.now, job)
+    if not all(map(warehouse.has, ["ticket_current", *DIRECTORY])):
+        return
+    log, directory = ticket_log(warehouse), [warehouse.read(name) for name in DIRECTORY]
+    sizes = [len(log.batches()), *concurrently(warehouse.spark, [versions.count for versions in directory])]
+    builds, inputs = warehouse.log("customer_tickets_builds"), "_".join(map(str, sizes))
+    if not builds.has_batch(inputs):
+        refresh_customer_view(warehouse, *directory, job)
+        builds.append(literal_rows(warehouse.spark, [(run.now,)], "built_at timestamp"), inputs)
 
 
 def _reloaded_titles(stored: SnapshotTable, field_table: DataFrame, job: LoggedJob) -> dict[int, str]:
@@ -111,7 +140,7 @@ def _sectioned(rows: DataFrame) -> DataFrame:
     return rows.withColumn(AWAITS, (F.col("status").eqNullSafe("closed") & F.col("followup_ids").isNull()).cast("int"))
 
 
-def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetime, job: LoggedJob) -> None:
+def _complete_batches(warehouse: Warehouse, service: TicketService | None, now: datetime, job: LoggedJob) -> None:
     """Carry every stored batch that is not marked complete into the dependent tables. Each step may be repeated."""
     log, completed = ticket_log(warehouse), warehouse.log("completed_ticket_batches")
     done = completed.batches()
@@ -121,6 +150,7 @@ def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetim
         lookups = {
             lookup.endpoint: partial(LookupLoad(warehouse, lookup, service).load, tickets_to_ask(arrived, lookup), run)
             for lookup in _RELATED
+            if service is not None
         }
         upkeep = {
             "drop superseded": partial(_drop_filled, log, filled),
@@ -130,8 +160,6 @@ def _complete_batches(warehouse: Warehouse, service: TicketService, now: datetim
             ),
         }
         job.steps_at_once(lookups | upkeep)
-        if all(map(warehouse.has, DIRECTORY)):
-            refresh_customer_view(warehouse, *map(warehouse.read, DIRECTORY), job)
         completed.append(literal_rows(warehouse.spark, [(now,)], "completed_at timestamp"), run_id)
 
 

@@ -18,7 +18,7 @@ from loadbay.operators.nested import flatten_structs, stringify_nested
 from loadbay.operators.versions import VERSION_KEY, dated, distinct_versions
 from loadbay.plans.replay import TWO_RUNS, landed_before, replay
 from loadbay.session import concurrently
-from loadbay.sinks.run_log import Run, RunLog
+from loadbay.sinks.run_log import LoggedJob, Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
@@ -60,22 +60,30 @@ class VersionLoad:
     lookback: timedelta = timedelta(0)
 
     def run(self, log: RunLog, run: Run) -> None:
-        """Fetch, clean and load. The append is all or nothing and carries the mark, so any rerun is safe."""
+        """Load as a job of its own."""
         with log.job(self.name, run) as job:
-            with job.step("fetch") as step:
-                stored = self.target.read_if_exists()
-                step.rows, mark = concurrently(
-                    self.target.spark, [self.feed.count, partial(high_watermark, stored, "updated_at")]
-                )
-            with job.step("clean") as step:
-                since = mark and mark - self.lookback
-                # Flattening comes first, so no plain address gets into a shuffle file.
-                fresh = unstored_versions(self.flatten(dated(self.feed, since)), stored, since)
-                recovered = F.coalesce(F.col("updated_at") < F.lit(mark), F.lit(False))
-                written = self.target.write(stamp_load(fresh, run.now, recovered=recovered), run.id)
-                step.rows = written.rows
-            with job.step("load") as step:
-                job.rows = step.rows = self.target.publish(written)
+            job.rows = self.append(job, run)
+
+    def append(self, job: LoggedJob, run: Run) -> int:
+        """Fetch, clean and load as steps of `job`; return the number of new versions. Without any, no batch is added.
+
+        The append is all or nothing and carries the mark, so any rerun is safe.
+        """
+        with job.step("fetch") as step:
+            stored = self.target.read_if_exists()
+            step.rows, mark = concurrently(
+                self.target.spark, [self.feed.count, partial(high_watermark, stored, "updated_at")]
+            )
+        with job.step("clean") as step:
+            since = mark and mark - self.lookback
+            # Flattening comes first, so no plain address gets into a shuffle file.
+            fresh = unstored_versions(self.flatten(dated(self.feed, since)), stored, since)
+            recovered = F.coalesce(F.col("updated_at") < F.lit(mark), F.lit(False))
+            written = self.target.write(stamp_load(fresh, run.now, recovered=recovered), run.id)
+            step.rows = written.rows
+        with job.step("load") as step:
+            step.rows = self.target.publish(written) if written.rows else 0
+        return step.rows
 
 
 def run_loads(warehouse: Warehouse, loads: Sequence[VersionLoad], run: Run, resumes: Sequence[int] = ()) -> None:

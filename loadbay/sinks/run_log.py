@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -83,7 +83,8 @@ class RunLog:
             with staging_scope(self.warehouse.spark):
                 yield job
         except BaseException as error:
-            self.record("job_runs", entry, {**opening, "end_time": _clock(), **_result(FAILED, _failure(error))})
+            failure = replace(_failure(error), rows=job.rows)
+            self.record("job_runs", entry, {**opening, "end_time": _clock(), **_result(FAILED, failure)})
             raise
         job.record_step(LAST_STEP, SUCCESS, Outcome(job.rows))
         self.record("job_runs", entry, {**opening, "end_time": _clock(), **_result(SUCCESS, Outcome(job.rows))})
@@ -116,6 +117,11 @@ class LoggedJob:
     log: RunLog
     identity: dict[str, object]
     rows: int | None = None
+    step_prefix: str = ""
+
+    def part(self, name: str) -> LoggedJob:
+        """The same run, for one of several loads in it. Its steps are logged as `<name>: <step>`."""
+        return replace(self, step_prefix=f"{self.step_prefix}{name}: ")
 
     @contextmanager
     def step(self, name: str) -> Iterator[Outcome]:
@@ -139,8 +145,8 @@ class LoggedJob:
         return dict(zip(steps, concurrently(self.log.warehouse.spark, [partial(logged, name) for name in steps])))
 
     def record_step(self, name: str, status: str, outcome: Outcome) -> None:
-        values = {**self.identity, "step_name": name, "exec_timestamp": _clock(), **_result(status, outcome)}
-        self.log.record("job_steps", unique_name("step"), values)
+        step = {"step_name": self.step_prefix + name, "exec_timestamp": _clock()}
+        self.log.record("job_steps", unique_name("step"), {**self.identity, **step, **_result(status, outcome)})
 
 
 def _clock() -> str:
