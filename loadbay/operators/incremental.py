@@ -40,13 +40,13 @@ def changed_keys(source: DataFrame, key: str, time: str, after: datetime | None,
     return source.filter(in_range).select(key).distinct()
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame | None, position: str) -> DataFrame:
-    """The rows whose feed `position` is not stored yet.
+def unseen_rows(rows: DataFrame, stored: DataFrame | None, position: str, *within: str) -> DataFrame:
+    """The rows whose feed `position` is not stored yet; the columns `within` tell apart the rows of one position.
 
     A batch spans a narrow range of positions, and only stored files that overlap this range are read.
     """
     if stored is None:
         return rows
     lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    nearby = stored.filter(F.col(position).between(F.lit(lowest), F.lit(highest))).select(position)
-    return lookup_join(rows, nearby, [position], "left_anti", stored=True)
+    nearby = stored.filter(F.col(position).between(F.lit(lowest), F.lit(highest))).select(position, *within)
+    return lookup_join(rows, nearby, [position, *within], "left_anti", stored=True)
