@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.plans.database_load import DatabaseTargets, load_database
+from loadbay.plans.declared_load import DeclaredLoad
 from loadbay.plans.finance.adjustments import apply_adjustment_files
 from loadbay.plans.finance.closed_periods import load_closed_period_revenue
 from loadbay.plans.finance.revenue import refresh_revenue_feed
@@ -18,11 +20,13 @@ from loadbay.plans.helpdesk.list_loads import reload_list
 from loadbay.plans.helpdesk.ticket_load import load_tickets, ticket_log
 from loadbay.plans.helpdesk.ticket_views import DIRECTORY, refresh_ticket_views
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_organizations, flat_users
+from loadbay.plans.helpdesk.warehouse_load import HelpdeskFeeds, load_helpdesk
 from loadbay.plans.projects.child_tables import load_project_tables
 from loadbay.plans.projects.lookup_tables import reload_project_lookups
 from loadbay.plans.projects.wide_table import load_wide_projects
 from loadbay.plans.ratings import average_ratings
-from loadbay.plans.text.next_word_model import answer_prompts, train_next_word_model
+from loadbay.plans.text.answers import answer_prompts
+from loadbay.plans.text.next_word_model import train_next_word_model
 from loadbay.session import build_session
 from loadbay.settings import JobSettings, read_settings
 from loadbay.sinks.delivery import deliver
@@ -30,6 +34,7 @@ from loadbay.sinks.publishing import refresh_materialized
 from loadbay.sinks.replication import UNKNOWN_OBJECT, replicate_manifest, snapshot_schema
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.warehouse import Warehouse
+from loadbay.sources.layouts import RecordLayout
 from loadbay.sources.schemas import CURSOR_RECORDS
 from loadbay.staging import staging_scope
 from loadbay.streaming.helpdesk import stream_closing_metrics, stream_tickets, stream_users
@@ -39,6 +44,9 @@ from loadbay.streaming.runner import stream_feed
 
 Job = Callable[[JobSettings], object]
 
+# The entries that the section of any job may have.
+_COMMON_ENTRIES = ("attach", "deliver")
+
 
 def _tickets(job: JobSettings) -> None:
     feed = job.feed("tickets", ticket_log(job.warehouse))
@@ -51,6 +59,23 @@ def _versions(records: str, flatten: Callable[[DataFrame], DataFrame], job: JobS
     load.run(RunLog(job.warehouse), job.run)
 
 
+def _helpdesk(job: JobSettings) -> None:
+    feeds = {name: job.feed(name, job.warehouse.log(name), name=name) for name in HelpdeskFeeds._fields}
+    service = job.service() if "answers" in job.own else None
+    load_helpdesk(job.warehouse, HelpdeskFeeds(**feeds), job.source("fields"), job.run, service)
+
+
+def _database(job: JobSettings) -> None:
+    database = job.database(job.own["database"])
+    targets = DatabaseTargets(**{name: database.table(table) for name, table in job.own["targets"].items()})
+    load_database(targets, job.source("feed"), job.source("fields"), job.projects(), RunLog(job.warehouse), job.run)
+
+
+def _declared(job: JobSettings) -> None:
+    layout = RecordLayout(job.own["record_path"], job.own["layout"])
+    DeclaredLoad(job.warehouse, job.own["target"], layout, job.own["answer_id"]).run(job.source("answers"), job.run)
+
+
 def _changed_tickets(lookup: lookups.Lookup, job: JobSettings) -> None:
     lookups.load_changed_tickets(lookups.LookupLoad(job.warehouse, lookup, job.service()), job.source("feed"), job.run)
 
@@ -154,7 +179,7 @@ def _deliver(job: JobSettings) -> int:
 
 def _derived_tables(job: JobSettings) -> None:
     with RunLog(job.warehouse).job("refresh_tables", job.run) as logged:
-        definitions = [(name, sql) for name, sql in job.own.items() if name != "deliver"]
+        definitions = [(name, sql) for name, sql in job.own.items() if name not in _COMMON_ENTRIES]
         logged.rows = refresh_materialized(job.warehouse, definitions, logged)
 
 
@@ -185,6 +210,9 @@ JOBS: dict[str, Job] = {
     "load_tickets": _tickets,
     "load_users": partial(_versions, "users", flat_users),
     "load_organizations": partial(_versions, "organizations", flat_organizations),
+    "load_helpdesk": _helpdesk,
+    "load_database": _database,
+    "load_declared": _declared,
     "load_metrics": partial(_changed_tickets, lookups.METRICS),
     "load_slas": partial(_changed_tickets, lookups.SLAS),
     "retry_metrics": partial(_retry, lookups.METRICS),
@@ -207,7 +235,8 @@ def run_jobs(
 ) -> Warehouse:
     """Run the named jobs in order and raise the first failure; skip those that succeeded in the runs `resumes`.
 
-    A job's `deliver` entry runs right after it, as the job `deliver_<name>`.
+    A job can read links to the databases in its `attach` entry. Its `deliver` entry runs right after it, as the job
+    `deliver_<name>`.
     """
     unset = [name for name in names if name not in settings["jobs"]]
     if unset:
@@ -215,8 +244,11 @@ def run_jobs(
     warehouse = Warehouse(spark, **settings["warehouse"])
 
     def run_job(job: Job, section: str) -> None:
+        its_settings = JobSettings(settings["jobs"][section], settings, warehouse, run, resumes)
+        for database in its_settings.own.get("attach", ()):
+            its_settings.database(database).attach()
         with staging_scope(spark):
-            job(JobSettings(settings["jobs"][section], settings, warehouse, run, resumes))
+            job(its_settings)
 
     in_order = {}
     for name in names:

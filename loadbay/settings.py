@@ -74,14 +74,14 @@ class JobSettings:
             return self.database(place["database"]).table(place["table"])
         return self.warehouse.snapshot(place["table"])
 
-    def feed(self, records: str, target: Table, lookback: timedelta = timedelta(0)) -> DataFrame:
-        """The `feed` as a landed source, or from an `api` and `url`, asked from the target's mark onward.
+    def feed(self, records: str, target: Table, lookback: timedelta = timedelta(0), name: str = "feed") -> DataFrame:
+        """The feed `name` as a landed source, or from an `api` and `url`, asked from the target's mark onward.
 
         Live records must fit the declared `layout`, but for its `ignored_keys`.
         """
-        place = self.own["feed"]
+        place = self.own[name]
         if "api" not in place:
-            return self.source("feed")
+            return self.source(name)
         stored, layout = target.read_if_exists(), place.get("layout", FEED_RECORDS[records])
         mark = high_watermark(stored, "updated_at")
         start_time = int((mark - lookback).timestamp()) if mark else 0
@@ -112,7 +112,7 @@ class JobSettings:
 
     def database(self, name: str) -> Database:
         options = with_secrets(self.shared["databases"][name])
-        return Database(self.warehouse.spark, options.pop("url"), options)
+        return Database(self.warehouse.spark, options.pop("url"), options, catalog=f"database_{name}")
 
     def _fetch_whole(self, api: str, urls: Mapping[str, str]) -> DataFrame:
         """One listing per entity. As there is no other, a gap fails the job rather than empty a table."""

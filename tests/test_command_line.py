@@ -8,13 +8,15 @@ import pytest
 
 from loadbay import settings as settings_module
 from loadbay.cli import JOBS, run_jobs
+from loadbay.plans.declared_load import EXTENDED_METRICS_LAYOUT
 from loadbay.plans.finance.closed_periods import closed_period_revenue_load
 from loadbay.plans.fragments_sql import filled
 from loadbay.plans.helpdesk.list_loads_sql import GROUPS_FULL_LOAD
 from loadbay.plans.helpdesk.ticket_views_sql import TICKET_VIEWS_REFRESH
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 from loadbay.plans.replay import ONE_RUN, TWO_RUNS
-from loadbay.plans.text.word_pairs import next_word_sampling
+from loadbay.plans.text.answers import answer_prompts
+from loadbay.plans.text.next_word_model import store_word_counts
 from loadbay.settings import read_settings, with_secrets
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.tables import SchemaMismatch
@@ -73,16 +75,33 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     jobs = {name: {**common, "target": {"table": f"{name}_target"}} for name in JOBS} | {
         "load_users": {"feed": raw("user_export"), "lookback_days": 7},
         "load_organizations": {"feed": raw("organization_export")},
+        "load_helpdesk": {**common, "tickets": raw("ticket_export")},
+        "load_database": {**common, "database": "marts", "targets": {"tickets": "t", "fields": "f", "projects": "p"}},
+        "load_declared": {
+            "answers": raw("ticket_responses"),
+            "answer_id": "response_id",
+            "record_path": EXTENDED_METRICS_LAYOUT.path,
+            "layout": EXTENDED_METRICS_LAYOUT.fields,
+            "target": "declared_metrics",
+        },
         "snapshot_schema": {"source_database": operations.database, "live_prefix": "ops_", "view_prefix": "live_"},
-        "refresh_tables": {"user_count": f"SELECT count(*) AS versions FROM {warehouse.qualified('users')}"},
+        "refresh_tables": {
+            "attach": ["marts"],
+            "user_count": f"SELECT count(*) AS versions FROM {warehouse.qualified('users')}",
+            "their_fields": "TABLE database_marts.APP.F",
+        },
     }
-    run(jobs)
+    run(jobs, databases={"marts": {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}})
     assert_rows(RunLog(warehouse).runs().select("job_name", "status"), [(name, "Success") for name in JOBS])
     without_rows = RunLog(warehouse).runs().filter("number_of_records = 0").select("job_name")
-    assert_rows(without_rows, [("retry_metrics",), ("retry_slas",), ("reload_ticket_fields",), ("apply_adjustments",)])
+    # The three single loads have left nothing for `load_helpdesk`.
+    idle = ["load_helpdesk", "retry_metrics", "retry_slas", "reload_ticket_fields", "apply_adjustments"]
+    assert_rows(without_rows, [(name,) for name in idle])
     for name, sql in {"customer_tickets": TICKET_VIEWS_REFRESH, "groups": GROUPS_FULL_LOAD}.items():
         assert_matches_sql(warehouse.read(name), sql, data_folder("sf0.001"))
-    assert_rows(warehouse.read("answer_prompts_target"), rows(next_word_sampling(spark, data_folder("sf0.001"))))
+    documents = read_table(spark, data_folder("sf0.001"), "documents")
+    store_word_counts(operations, documents)
+    assert_rows(warehouse.read("answer_prompts_target"), rows(answer_prompts(operations, documents)))
 
 
 def test_the_ticket_load_feeds_the_customer_view_and_loads_reach_a_database(spark, warehouse, run):
