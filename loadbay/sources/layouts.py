@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, Nu
 from loadbay.functions.names import quoted
 from loadbay.operators.nested import let, parsed_json, with_computed
 
-# The path of a record that is no object at all.
+# The path of a record that is no object at all, or that repeats a key.
 WHOLE_RECORD = "$"
 
 # How Spark names the JSON values that a declared type takes. The first match counts, and other types take text.
@@ -38,7 +38,7 @@ class RecordLayout:
         answer without records, such as one that is not wholly valid JSON, gives one row in which that is null.
         """
         schema, raw, faults = StructType.fromDDL(self.fields), F.col("raw"), F.col("faults")
-        placed = F.transform(self._found("variant"), lambda value, pos: F.struct(pos, value))
+        placed = F.transform(self._variants(), lambda value, pos: F.struct(pos, value))
         placed = placed.cast("array<struct<record_pos int, raw variant>>")
         records = answers.select("*", F.inline_outer(F.filter(placed, lambda entry: self._is_record(entry["raw"]))))
         text = F.get(self._found("string"), F.col("record_pos"))
@@ -59,18 +59,25 @@ class RecordLayout:
     def _is_list(self) -> bool:
         return self.path.endswith("[]")
 
+    def _variants(self) -> Column:
+        """No variant can hold a repeated key. A record with one stays text, so that it alone counts as mistyped."""
+        singly = F.transform(self._found("string"), lambda raw: F.coalesce(F.try_parse_json(raw), raw.cast("variant")))
+        return F.coalesce(self._found("variant"), singly)
+
     def _found(self, kind: str) -> Column:
-        """The values at the path in `body`, as an array of `kind`."""
+        """The values at the path in `body`, as an array of `kind`; null if they cannot all be read as such."""
         outermost, *inner = self.path.removesuffix("[]").split(".")
         innermost = f"array<{kind}>" if self._is_list else kind
         nested = reduce(lambda held, name: f"struct<{quoted(name)} {held}>", reversed(inner), innermost)
         body = parsed_json(F.col("body"), f"{quoted(outermost)} {nested}")
         found = reduce(lambda holder, name: holder[name], inner, body[outermost])
-        return found if self._is_list else F.array(found)
+        return found if self._is_list else let(found, lambda value: F.when(value.isNotNull(), F.array(value)))
 
     def _is_record(self, value: Column) -> Column:
         """Whatever a list holds is meant as a record, and is mistyped if it is no object."""
-        return ~_is_absent(value) if self._is_list else _members(value).isNotNull()
+        if self._is_list:
+            return ~_is_absent(value)
+        return _members(value).isNotNull() | self._found("map<string, string>").isNotNull()
 
 
 def _faults(value: Column, kind: DataType, path: str) -> Column:

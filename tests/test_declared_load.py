@@ -23,6 +23,7 @@ def test_each_record_is_judged_by_its_outermost_faults(frame):
         '{"id": {"x": 1}, "wait": "{}"}': ((), ("id", "wait"), None),
         '{"id": 9223372036854775808, "new": 1}': (("new",), ("id",), None),
         '{"id": true, "wait": []}': ((), ("id", "wait"), None),
+        '{"id": 1, "id": 2}': ((), ("$",), None),
     }
     answers = frame([(text, f'{{"a": {{"m": {text}}}}}') for text in cases], "case string, body string")
     judged = RecordLayout("a.m", FIELDS).judge(answers)
@@ -44,6 +45,13 @@ def test_a_misfit_on_a_feed_page_costs_no_other_record(frame):
     assert_rows(judged.select("record_pos", "mistyped", "record"), expected)
 
 
+def test_a_record_that_repeats_a_key_costs_no_other_record(frame):
+    page = '{"m": [{"id": 1, "id": 2}, null, {"id": 3}, {"id": "4"}]}'
+    judged = RecordLayout("m[]", "id bigint").judge(frame([(page,)], "body string"))
+    expected = [(0, ("$",), None), (2, (), 3), (3, ("id",), None)]
+    assert_rows(judged.select("record_pos", "mistyped", "record.id"), expected)
+
+
 def test_a_refused_month_is_loaded_once_the_layout_is_extended(warehouse, frame, any_size):
     pages = [
         (1, MAY, 200, '{"m": [{"id": 1}, {"id": "x"}]}'),
