@@ -14,6 +14,7 @@ from pyspark.sql.types import BinaryType, StringType, VariantType
 
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
+from loadbay.operators.bloom import BloomFilter
 from loadbay.operators.nested import NESTED_TYPES
 from loadbay.operators.ordered import along, last_present
 from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_width
@@ -25,6 +26,7 @@ _HUGE = 1000
 _LANES_PER_TASK = 4
 _MOST_LANES = 4096
 _SAMPLES_OF_A_HOT_KEY = 16
+_MOST_PASSING_SHARE = 0.6
 
 
 def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
@@ -66,25 +68,56 @@ def lookup_join(
     """Join many facts to few dimension rows per key; `how` is left, inner, left_semi or left_anti.
 
     The dimension is measured first, while it is staged unless it is `stored` already. A small one is broadcast,
-    and a large one goes through `salted_join`.
+    and a large one goes through `reduced_join`.
     """
     if stored:
         is_small = fits_broadcast(dimension)
     else:
         dimension, measured = stage_measured(dimension, bytes=F.sum(row_bytes(dimension)))
         is_small = (measured["bytes"] or 0) <= BROADCAST_BYTES.of(facts.sparkSession)
-    return facts.join(F.broadcast(dimension), list(keys), how) if is_small else salted_join(facts, dimension, keys, how)
+    if is_small:
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return reduced_join(facts, dimension, keys, how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def reduced_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `salted_join` of only those facts that pass a Bloom filter of the stored dimension's keys.
+
+    The others cannot match. They are dropped or, in a left or anti join, read a second time and passed on unshuffled.
+    The filter is left out if it would exceed the broadcast limit, or if most of a sample of the facts passes it.
+    """
+    names = list(map(column, keys))
+    compared_as = facts.select(names).union(dimension.select(names)).schema.toNullable()
+    key_hash = F.xxhash64(*[name.cast(field.dataType) for name, field in zip(names, compared_as)])
+    bloom = BloomFilter.of(dimension, key_hash, dimension.count())
+    if bloom is None:
+        return salted_join(facts, dimension, keys, how)
+
+    passes = unique_name("passes")
+    sampled = bloom.marked(_thin_sample(facts.select(names)), passes)
+    sample, measured = stage_measured(sampled, passing=F.count_if(passes))
+    if measured["passing"] > _MOST_PASSING_SHARE * measured["rows"]:
+        return salted_join(facts, dimension, keys, how, sample)
+
+    marked = bloom.marked(facts, passes)
+    joined = salted_join(marked.filter(passes).drop(passes), dimension, keys, how, sample.filter(passes))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.union(marked.filter(~F.col(passes)).drop(passes).join(dimension.limit(0), list(keys), how))
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", sample: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over many lanes and copies its dimension rows to each.
 
-    The lane is a hash of the row and its partition. So equal rows are spread too, and a re-run task sends every row
-    where the lost one did.
+    Hot keys are found in a thin sample of the facts, which is drawn here unless it is given. The lane is a hash of the
+    row and its partition. So equal rows are spread too, and a re-run task sends every row where the lost one did.
     """
     lanes = min(_LANES_PER_TASK * shuffle_width(facts.sparkSession), _MOST_LANES)
     key_hash = F.xxhash64(*map(column, keys))
-    hot_hashes = _hot_hashes(facts, key_hash, lanes)
+    sample = _thin_sample(facts.select(*map(column, keys))) if sample is None else sample
+    hot_hashes = _hot_hashes(sample, key_hash, lanes)
     if not hot_hashes:
         return facts.join(dimension, list(keys), how)
 
@@ -99,12 +132,15 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     )
 
 
-def _hot_hashes(facts: DataFrame, key_hash: Column, lanes: int) -> list[int]:
-    """Hashes of the keys with more than one lane's share of a thin sample of the rows; at most `lanes` of them."""
-    hot_rows = HOT_KEY_ROWS.of(facts.sparkSession)
-    hot_samples = min(_SAMPLES_OF_A_HOT_KEY, hot_rows)
-    sample = facts.select(key_hash.alias("key")).sample(hot_samples / hot_rows, seed=0)
-    counts, measured = stage_measured(sample.groupBy("key").count(), sampled=F.zeroifnull(F.sum("count")))
+def _thin_sample(facts: DataFrame) -> DataFrame:
+    return facts.sample(min(1.0, _SAMPLES_OF_A_HOT_KEY / HOT_KEY_ROWS.of(facts.sparkSession)), seed=0)
+
+
+def _hot_hashes(sample: DataFrame, key_hash: Column, lanes: int) -> list[int]:
+    """Hashes of the keys with more than one lane's share of a `_thin_sample`; at most `lanes` of them."""
+    hot_samples = min(_SAMPLES_OF_A_HOT_KEY, HOT_KEY_ROWS.of(sample.sparkSession))
+    counted = sample.groupBy(key_hash.alias("key")).count()
+    counts, measured = stage_measured(counted, sampled=F.zeroifnull(F.sum("count")))
     hot = counts.filter(F.col("count") > max(hot_samples, measured["sampled"] / lanes))
     return [key for key, _ in hot.collect()]
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from contextvars import ContextVar, copy_context
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 from importlib import import_module
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, SHORT_LISTING_PAGES
 from loadbay.sinks.tables import Table
+from loadbay.staging import unique_name
 
 # With these settings a handful of rows counts as a hot key, a large dimension or a long listing.
 AS_IF_LARGE = {
@@ -134,6 +136,32 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_written: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """Add up the task metrics of the jobs that the block starts; they are filled in when it ends."""
+    context, tag, work = spark.sparkContext, unique_name("measured"), Work()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        metrics = engine.statusStore().lastStageAttempt(stage_id)
+        work.rows_read += metrics.inputRecords()
+        work.rows_written += metrics.outputRecords()
+        work.rows_shuffled += metrics.shuffleWriteRecords()
+
+
 class Stopped(RuntimeError):
     """Stands for a process that is killed."""
 

@@ -2,12 +2,14 @@ import random
 from datetime import timedelta
 from functools import reduce
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import utc
 from loadbay.operators import joins
+from loadbay.operators.bloom import BloomFilter
 from loadbay.session import BROADCAST_BYTES
-from tests.support import assert_rows, plan_of, rows, settings
+from tests.support import assert_rows, measured_work, plan_of, rows, settings
 
 
 def test_lookups_equal_plain_joins(frame, any_size):
@@ -17,6 +19,27 @@ def test_lookups_equal_plain_joins(frame, any_size):
         assert_rows(joins.lookup_join(facts, dimension, ["key"], how), rows(facts.join(dimension, "key", how)))
 
 
+def test_a_bloom_filter_keeps_to_the_broadcast_limit_and_passes_every_key_and_few_strangers(spark):
+    keys, key_hash = spark.range(0, 60_000, 3), F.xxhash64("id")
+    with settings(spark, {BROADCAST_BYTES.setting: 48_000}):
+        bloom = BloomFilter.of(keys, key_hash, 20_000)
+        assert BloomFilter.of(keys, key_hash, 200_000) is None
+    passing = dict(rows(bloom.marked(spark.range(60_000), "may").filter("may").groupBy(F.col("id") % 3 == 0).count()))
+    assert bloom.blocks.count() <= 500 and passing[True] == 20_000 and passing[False] < 400
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_beyond_the_broadcast_limit_only_possible_matches_are_shuffled(spark, how):
+    facts = spark.range(50_000).selectExpr("id AS `a.b`", "int(nullif(id, 7)) AS key", "string(id % 2) AS side")
+    dimension = spark.range(0, 50_000, 50).selectExpr("id AS key", "'0' AS side", "explode(array(1, 2)) AS value")
+    with settings(spark, {BROADCAST_BYTES.setting: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        with measured_work(spark) as work:
+            joined = joins.lookup_join(facts, dimension, ["key", "side"], how).toArrow()
+    plain = facts.join(dimension, ["key", "side"], how)
+    assert joined.column_names == plain.columns and 0 < work.rows_shuffled < 4_000
+    assert_rows(joined, rows(plain))
+
+
 def test_a_large_dimension_is_not_broadcast_and_a_hot_key_is_spread(spark, as_if_large):
     facts = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
