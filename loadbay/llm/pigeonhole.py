@@ -215,10 +215,10 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
             left = np.repeat(asking, meets)
             right = indexed[np.arange(len(left)) + np.repeat(first_met - offsets_of(meets)[:-1], meets)]
             is_near = (np.bitwise_count((left ^ right).view(np.uint64)) <= distance) & (right < left)
-            yield _spanning_forest(left[is_near], right[is_near])
+            yield spanning_forest(left[is_near], right[is_near])
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """A link from each node to the least one that these pairs connect it with."""
     nodes, ends = np.unique([left, right], return_inverse=True)
     root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
