@@ -80,25 +80,29 @@ def records_and_misfits(pages: DataFrame, member: str, schema: str) -> DataFrame
     return found.filter(F.col("record").isNotNull() | F.col("misfit").isNotNull())
 
 
-def undeclared_keys(pages: DataFrame, member: str, schema: str) -> DataFrame:
-    """The paths of the record keys, at any depth, that `schema` does not load, with the number of records of each."""
+def undeclared_paths(text: Column, kind: DataType, prefix: str = "") -> Column:
+    """The outermost paths of the keys in a JSON text, at any depth, that the struct or array type `kind` lacks."""
+    if isinstance(kind, ArrayType):
+        items = F.from_json(text, "array<string>")
+        found = F.transform(items, lambda item: undeclared_paths(item, kind.elementType, prefix))
+        return F.coalesce(F.flatten(found), F.array())
 
-    def paths(text: Column, kind: DataType, prefix: str) -> Column:
-        if isinstance(kind, ArrayType):
-            found = F.transform(F.from_json(text, "array<string>"), lambda item: paths(item, kind.elementType, prefix))
-            return F.coalesce(F.flatten(found), F.array())
+    def among(members: Column) -> Column:
+        own = F.array_except(F.map_keys(members), F.lit(kind.names))
+        holders = [field for field in kind if _has_keys(field.dataType)]
+        inner = [undeclared_paths(members[held.name], held.dataType, f"{prefix}{held.name}.") for held in holders]
+        return F.coalesce(F.concat(F.transform(own, lambda key: F.concat(F.lit(prefix), key)), *inner), F.array())
 
-        def among(members: Column) -> Column:
-            own = F.array_except(F.map_keys(members), F.lit(kind.names))
-            inner = [paths(members[f.name], f.dataType, f"{prefix}{f.name}.") for f in kind if _has_keys(f.dataType)]
-            return F.coalesce(F.concat(F.transform(own, lambda key: F.concat(F.lit(prefix), key)), *inner), F.array())
+    return let(F.from_json(text, "map<string, string>"), among)
 
-        return let(F.from_json(text, "map<string, string>"), among)
 
+def undeclared_keys(pages: DataFrame, member: str, schema: str) -> DataFrame:
+    """The paths of the record keys, at any depth, that `schema` does not load, with the number of records of each."""
     records = F.explode(parsed_json(F.col("body"), f"{quoted(member)} array<string>")[member])
+    paths = F.array_distinct(undeclared_paths(F.col("record"), StructType.fromDDL(schema)))
     return (
         pages.select(records.alias("record"))
-        .select(F.explode(F.array_distinct(paths(F.col("record"), StructType.fromDDL(schema), ""))).alias("record_key"))
+        .select(F.explode(paths).alias("record_key"))
         .groupBy("record_key")
         .agg(F.count("*").alias("record_count"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, NumericType, StructType
 
 from loadbay.functions.names import quoted
-from loadbay.operators.nested import let, parsed_json, with_computed
+from loadbay.operators.nested import let, parsed_json, undeclared_paths, with_computed
 
 # The path of a record that is no object at all, or that repeats a key.
 WHOLE_RECORD = "$"
@@ -46,10 +46,12 @@ class RecordLayout:
         def paths(fault: str) -> Column:
             return F.array_sort(F.array_distinct(F.filter(faults, lambda found: found["fault"] == fault)["path"]))
 
+        repeats_a_key = F.array_contains(faults["path"], WHOLE_RECORD) & F.try_parse_json(text).isNull()
+        in_text = F.array_sort(F.array_distinct(undeclared_paths(text, schema)))
         return with_computed(records, "faults", _faults(raw, schema, "")).select(
             *map(quoted, answers.drop("body").columns),
             "record_pos",
-            paths("undeclared").alias("undeclared"),
+            F.when(repeats_a_key, in_text).otherwise(paths("undeclared")).alias("undeclared"),
             paths("mistyped").alias("mistyped"),
             F.when(F.size(faults) == 0, raw.try_cast(schema)).alias("record"),
             F.when(F.array_contains(faults["fault"], "mistyped"), text).alias("record_text"),

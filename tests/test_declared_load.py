@@ -24,6 +24,7 @@ def test_each_record_is_judged_by_its_outermost_faults(frame):
         '{"id": 9223372036854775808, "new": 1}': (("new",), ("id",), None),
         '{"id": true, "wait": []}': ((), ("id", "wait"), None),
         '{"id": 1, "id": 2}': ((), ("$",), None),
+        '{"id": 1, "id": 1, "extra": 2, "wait": {"x": 1}}': (("extra", "wait.x"), ("$",), None),
     }
     answers = frame([(text, f'{{"a": {{"m": {text}}}}}') for text in cases], "case string, body string")
     judged = RecordLayout("a.m", FIELDS).judge(answers)
