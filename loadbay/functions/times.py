@@ -1,6 +1,6 @@
 """Instants, UTC calendar parts and local clocks. Nothing here depends on the session's time zone."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,14 @@ def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second:
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
 
 
+def from_micros(micros: int | None) -> datetime | None:
+    return None if micros is None else utc(1970, 1, 1) + timedelta(microseconds=micros)
+
+
+def to_micros(instant: datetime) -> int:
+    return (instant - utc(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def iso_instant(text: Column) -> Column:
     """The instant written `yyyy-MM-ddTHH:mm:ss` plus `Z` or an offset; null for anything else."""
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column, quoted
-from loadbay.functions.times import utc
+from loadbay.functions.times import from_micros
 from loadbay.operators.joins import lookup_join
 from loadbay.operators.versions import VERSION_KEY, latest
 
 
 def high_watermark(df: DataFrame | None, time: str) -> datetime | None:
     """The greatest instant in a column; None for an empty or missing table, which calls for a full load."""
-    micros = None if df is None else df.agg(F.unix_micros(F.max(column(time)))).first()[0]
-    return None if micros is None else utc(1970, 1, 1) + timedelta(microseconds=micros)
+    return None if df is None else from_micros(df.agg(F.unix_micros(F.max(column(time)))).first()[0])
+
+
+def frontier(rows: DataFrame) -> str | None:
+    """The latest change time of dated rows, with the number and a checksum of the ids that changed then.
+
+    A load that is offered the frontier that it has stored before knows that nothing is new without reading its target.
+    """
+    checksum = F.sum(F.xxhash64("id").cast("decimal(19,0)"))
+    instants = rows.groupBy(F.unix_micros("updated_at").alias("instant")).agg(F.count("*"), checksum)
+    last = instants.orderBy(F.desc("instant")).first()
+    return last and " ".join(map(str, last))
 
 
 def unstored_versions(rows: DataFrame, stored: DataFrame | None, since: datetime | None) -> DataFrame:

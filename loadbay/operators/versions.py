@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampType
 
 from loadbay.functions.names import column, quoted
 from loadbay.functions.times import iso_instant
-from loadbay.operators.ordered import along, following, previous, row_number
+from loadbay.operators.ordered import along, following, previous, row_number, running_sum
 
 VERSION_KEY = ("id", "updated_at")
 VERSION_RANK = ("updated_at", "export_id")
@@ -61,15 +61,20 @@ def distinct_versions(feed: DataFrame, *values: str | Column) -> DataFrame:
 def version_history(
     versions: DataFrame, key: str = "id", time: str = "updated_at", *, stored: bool = False
 ) -> DataFrame:
-    """Add `version_no`, the range from `valid_from` up to `valid_to`, and `is_current` to distinct versions."""
-    ranged = along(versions, [key], [time], stored=stored, version_no=row_number(), valid_to=following(column(time)))
+    """Add `version_no`, the range from `valid_from` up to `valid_to`, and `is_current` to distinct versions.
+
+    If a key's first version comes with a `version_no`, the numbering goes on from there.
+    """
+    step = F.coalesce("version_no", F.lit(1)) if "version_no" in versions.columns else F.lit(1)
+    ranged = along(versions, [key], [time], stored=stored, _number=running_sum(step), _next=following(column(time)))
     return ranged.withColumns(
         {
-            "version_no": F.col("version_no").cast("int"),
+            "version_no": F.col("_number").cast("int"),
+            "valid_to": F.col("_next"),
             "valid_from": column(time),
-            "is_current": F.col("valid_to").isNull(),
+            "is_current": F.col("_next").isNull(),
         }
-    )
+    ).drop("_number", "_next")
 
 
 def change_spells(versions: DataFrame, tracked: Sequence[str], key: str = "id", time: str = "updated_at") -> DataFrame:

@@ -18,11 +18,12 @@ def deliver(warehouse: Warehouse, name: str, target: DatabaseTable) -> int:
     A snapshot table or view reloads the target and keeps its definition. Of a log table, only the batches that the
     target lacks or holds with another row count are sent; if the log has gained columns, the target is made anew.
     """
-    rows, columns = warehouse.read(name), warehouse.spark.catalog.listColumns(warehouse.qualified(name))
-    parts = [field.name for field in columns if field.isPartition]
+    rows, parts = warehouse.read(name), warehouse.partition_columns(name)
     if BATCH not in parts:
         return target.reload(rows)
-    if not target.exists or set(rows.columns) - set(target.read().columns):
+    if not target.exists:
+        return target.create(rows)
+    if set(rows.columns) - set(target.read().columns):
         return target.replace(rows)
 
     own, theirs = [F.col(part).cast("string") for part in parts], [_as_text(part) for part in parts]

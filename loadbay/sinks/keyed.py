@@ -1,115 +1,233 @@
-"""A table that batches are merged into by key. A merge writes the rows of the batch's keys and no others."""
+"""A table that batches are merged into by key. A merge reads and writes about the rows of its keys, and no others.
+
+Each batch is a partition of the log `<name>_changes`, sorted by key. Older rows lie in `<name>_base`, which is
+bucketed and sorted by key, and the view `<name>` shows each key's newest rows. Merges keep the table in shape: small
+batches are folded together, and the base is written anew once the batches have half its size. So a row is rewritten a
+logarithmic number of times, and the cost of a merge does not grow with the number of merges before it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import quoted
-from loadbay.operators.joins import lookup_join
-from loadbay.sinks.tables import BATCH, LogTable
+from loadbay.operators.joins import union_by_name
+from loadbay.operators.skipping import KeySet
+from loadbay.session import Limit
+from loadbay.sinks.catalog import show_as
+from loadbay.sinks.tables import BATCH, LogTable, SnapshotTable
 from loadbay.staging import stage
 
-_COMPACTED = -1
+BUCKET_ROWS = Limit("spark.loadbay.bucketRows", 500_000)
+
+_MOST_BUCKETS = 100_000
+_UNFOLDED_BATCHES = 8
+_FOLD_GROWTH = 4
+_REMEMBERED_RANGES = 32
+_NUMBER = f"bigint({BATCH})"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class MergeState:
+    """What is published with every batch.
+
+    `merged` lists the batch numbers as ranges. The base holds those `through` one number, and `sizes` has the number
+    and the row count of each partition since. `progress` is whatever the writer wants to read back.
+    """
+
+    keys: Sequence[str] = ()
+    shown: str = "true"
+    merged: Sequence[Sequence[int]] = ()
+    through: int = -1
+    base_rows: int | None = None
+    sizes: Sequence[Sequence[int]] = ()
+    oldest_version: int = -1
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, changes: LogTable) -> MergeState:
+        return cls(**changes.statistics().note)
+
+    @property
+    def version(self) -> int:
+        """The number of the last merged batch."""
+        return self.merged[-1][1] if self.merged else -1
+
+    def has_merged(self, batch: int) -> bool:
+        return any(first <= batch <= last for first, last in self.merged)
+
+    def can_show(self, version: int) -> bool:
+        """Whether the rows as they were after this batch can still be told apart from later ones."""
+        return version >= self.oldest_version and version in [self.through, *dict(self.sizes)]
+
+    def changed_after(self, version: int) -> bool:
+        return version < self.through or any(rows for batch, rows in self.sizes if batch > version)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A view of each key's rows from the last batch that had any, in the log table `changes`.
+    """Each key's rows from the last batch that had any. Batch numbers start at 0 or above and rise.
 
-    Rows that fail the SQL condition `shown` still replace older ones, so they serve as deletions. Batch numbers
-    start at 0 or above and rise. Reading costs more with every batch since the last `compact`.
+    Rows that fail the SQL condition `shown` still replace older ones, so they serve as deletions. Columns that begin
+    with an underscore are stored but left out of the view. Stored rows are skipped by the first of the `keys`, which
+    should be a whole number with many values.
     """
 
     name: str
     changes: LogTable
+    base: SnapshotTable
     keys: Sequence[str]
     shown: str = "true"
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.changes.spark
+
     def read(self) -> DataFrame:
-        return self.changes.spark.table(self.name)
+        return self.spark.table(self.name)
 
-    def create(self, schema: StructType) -> None:
+    def state(self) -> MergeState:
+        return MergeState.of(self.changes)
+
+    def create(self, schema: StructType) -> MergeState:
         """Define the table, empty, or give an existing one the columns that it lacks."""
-        self.changes.create(schema)
-        columns = self.changes.read().columns
-        added = [field for field in schema.toNullable() if field.name not in columns]
-        self.changes.add_columns(added)
-        columns += [field.name for field in added]
-        has_view = self.changes.spark.catalog.tableExists(self.name)
-        if not has_view or self.read().columns != columns:
-            self.changes.spark.sql(f"{'ALTER' if has_view else 'CREATE'} VIEW {self.name} AS {self._view(columns)}")
-
-    def upsert(self, rows: DataFrame, batch: int) -> int:
+        self.changes.extend(schema)
+        state = self.state()
+        show_as(self.spark, self.name, self._view(state))
+        return state
+
+    def upsert(self, rows: DataFrame, batch: int, **progress: object) -> int:
         """Let `rows` take the place of stored rows with the same keys, in one step; return how many were written.
 
-        No stored row is read. A batch that was merged before changes nothing.
+        A batch that was merged before changes nothing, and one with a number that was passed over is refused.
         """
-        self.create(rows.schema)
-        return self.changes.append(rows, batch) if self._is_due(batch, self._merged()) else 0
+        state = self.create(rows.schema)
+        return self._append(rows, batch, state, progress) if self._is_due(batch, state) else 0
 
-    def merge(self, rows: DataFrame, batch: int, combine: Combine, *, stored: bool = False) -> int:
+    def merge(self, rows: DataFrame, batch: int, combine: Combine, *, stored: bool = False, **progress: object) -> int:
         """Upsert `combine(the table's rows with the keys of rows, rows)`. A key that it leaves out stays as it is.
 
         `rows` are read several times and are therefore staged, unless they are `stored` already.
         """
-        self.create(rows.schema)
-        merged = self._merged()
-        if not self._is_due(batch, merged):
+        state = self.create(rows.schema)
+        if not self._is_due(batch, state):
             return 0
-        if not merged:
-            return self.changes.append(combine(self.changes.read().limit(0), rows), batch)
+        if not state.merged:
+            return self._append(combine(self.changes.read().limit(0), rows), batch, state, progress)
         rows = rows if stored else stage(rows)
-        return self.changes.append(combine(self._stored_rows_for(rows), rows), batch)
-
-    def _merged(self) -> list[int]:
-        return sorted(map(int, self.changes.batches()))
-
-    def _is_due(self, batch: int, merged: Sequence[int]) -> bool:
-        if batch > max(merged, default=_COMPACTED):
-            return True
-        if batch in merged or (_COMPACTED in merged and batch < merged[1]):
-            return False
-        raise ValueError(f"Batch {batch} comes too late for {self.name}; give it a number above all merged ones")
-
-    def _stored_rows_for(self, rows: DataFrame) -> DataFrame:
-        key = F.struct(*map(quoted, self.keys)).alias("_key")
-        stored = self.changes.read_with_batch().select("*", key)
-        touched = lookup_join(stored, rows.select(key), ["_key"], "left_semi", stored=True)
-        age = F.rank().over(Window.partitionBy("_key").orderBy(F.col(BATCH).cast("bigint").desc()))
-        return touched.withColumn("_age", age).filter(F.col("_age") == 1).drop("_key", "_age", BATCH)
-
-    def _view(self, columns: Sequence[str]) -> str:
-        """Only the rows written since the last compaction are ranked."""
-        names, keys = ", ".join(map(quoted, columns)), list(map(quoted, self.keys))
-        return f"""
-            WITH compacted AS (SELECT * FROM {self.changes.name} WHERE {BATCH} = '{_COMPACTED}'),
-            recent AS (SELECT * FROM {self.changes.name} WHERE {BATCH} <> '{_COMPACTED}'),
-            ranked AS (
-                SELECT *, rank() OVER (PARTITION BY {", ".join(keys)} ORDER BY bigint({BATCH}) DESC) AS _age FROM recent
-            )
-            SELECT {names} FROM ranked WHERE _age = 1 AND ({self.shown})
-            UNION ALL
-            SELECT {names} FROM compacted
-            ANTI JOIN recent ON {" AND ".join(f"compacted.{key} <=> recent.{key}" for key in keys)}
-            WHERE {self.shown}
-        """
-
-
-def compact(view: DataFrame, changes: LogTable) -> int:
-    """Fold the batches of a keyed table into one; return its row count. The view's rows are the same at every step."""
-    recent = sorted(set(map(int, changes.batches())) - {_COMPACTED})
-    if not recent:
-        return 0
-    changes.append(view.limit(0), _COMPACTED)
-    rows = changes.rewrite({BATCH: _COMPACTED}, view)
-    changes.drop_partitions([{BATCH: batch} for batch in recent[:-1]])
-    # The last batch stays listed, without rows, to tell how far the table has been merged.
-    changes.rewrite({BATCH: recent[-1]}, view.limit(0))
-    return rows
+        theirs = self.lookup(KeySet.of(rows.select(*map(quoted, self.keys))))
+        return self._append(combine(theirs, rows), batch, state, progress)
+
+    def lookup(self, wanted: KeySet, version: int | None = None) -> DataFrame:
+        """The rows whose first key columns are `wanted`: now, or after the batch `version` if `can_show` allows it."""
+        state = self.state()
+        if version is not None and not state.can_show(version):
+            raise ValueError(f"{self.name} no longer knows its rows after batch {version}")
+        stored = self._stored(state, -1, state.version if version is None else version)
+        return self._newest(wanted.pick(stored, self.keys[: len(wanted.keys.columns)])).filter(self.shown)
+
+    def written_after(self, version: int) -> DataFrame:
+        """The newest rows, deletions too, of every key that a later batch wrote; after a compaction, of more keys."""
+        state = self.state()
+        return self._newest(self._stored(state, version, state.version))
+
+    def compact(self) -> int:
+        """Write all shown rows to a new base; return their number. The view's rows are the same at every step."""
+        state = self.state()
+        rows = (state.base_rows or 0) + sum(size for _, size in state.sizes)
+        buckets = min(math.ceil(max(rows, 1) / BUCKET_ROWS.of(self.spark)), _MOST_BUCKETS)
+        self.changes.annotate(oldest_version=state.version)
+        base_rows = self.base.replace_bucketed(self.written_after(-1).filter(self.shown), self.keys, buckets)
+        self._settle(through=state.version, base_rows=base_rows, sizes=[])
+        return base_rows
+
+    def start_from(self, query: str) -> None:
+        """Let the rows of a query over tables that do not change take the place of all rows, without copying them."""
+        rows, state = self.spark.sql(query), self.state()
+        self.changes.extend(rows.schema)
+        show_as(self.spark, self.base.name, query)
+        batch = state.version + 1
+        self._settle(**self._with_merged(state, batch), through=batch, base_rows=rows.count(), sizes=[])
+
+    def retired_folders(self) -> list[str]:
+        return self.changes.retired_folders() + self.base.retired_folders()
+
+    def _is_due(self, batch: int, state: MergeState) -> bool:
+        if batch <= state.version and not state.has_merged(batch):
+            raise ValueError(f"Batch {batch} comes too late for {self.name}; give it a number above all merged ones")
+        return batch > state.version
+
+    def _with_merged(self, state: MergeState, batch: int) -> dict[str, object]:
+        ranges = [*state.merged, (batch, batch)]
+        if state.merged and batch == state.version + 1:
+            ranges[-2:] = [(ranges[-2][0], batch)]
+        return {"keys": list(self.keys), "shown": self.shown, "merged": ranges[-_REMEMBERED_RANGES:]}
+
+    def _append(self, rows: DataFrame, batch: int, state: MergeState, progress: Mapping[str, object]) -> int:
+        written = self.changes.write(rows, batch)
+        sizes, progress = [*state.sizes, (batch, written.rows)], {**state.progress, **progress}
+        self.changes.publish(written, **self._with_merged(state, batch), sizes=sizes, progress=progress)
+        if sum(size for _, size in sizes) >= max(BUCKET_ROWS.of(self.spark), (state.base_rows or 0) / 2):
+            self.compact()
+        elif len(state.sizes) >= _UNFOLDED_BATCHES:
+            self._fold()
+        return written.rows
+
+    def _fold(self) -> None:
+        """Fold the latest batches into one, back to one that is far larger than they are. The very last stays."""
+        state = self.state()
+        *kept, second, first, last = state.sizes
+        folded = [second, first]
+        while kept and kept[-1][1] <= _FOLD_GROWTH * sum(size for _, size in folded):
+            folded.insert(0, kept.pop())
+        newest = folded[-1][0]
+        rows = self.changes.rewrite({BATCH: newest}, self._newest(self._stored(state, folded[0][0] - 1, newest)))
+        self._settle(sizes=[*kept, (newest, rows), last])
+
+    def _settle(self, **changed: object) -> None:
+        """Publish a new state, and then drop the partitions that it has no use for. The last batch stays readable."""
+        self.changes.annotate(**changed)
+        state = self.state()
+        show_as(self.spark, self.name, self._view(state))
+        unused = set(map(int, self.changes.batches())) - {state.version, *dict(state.sizes)}
+        self.changes.drop_partitions([{BATCH: batch} for batch in sorted(unused)])
+
+    def _stored(self, state: MergeState, after: int, until: int) -> DataFrame:
+        """The rows of a span of batches, with the number of their batch. The base counts as batch `through`."""
+        span = f"{_NUMBER} > {max(after, state.through)} AND {_NUMBER} <= {until}"
+        recent = self.changes.read_with_batch().filter(span).withColumn(BATCH, F.expr(_NUMBER))
+        if state.base_rows is None or after >= state.through:
+            return recent
+        return union_by_name([recent, self.base.read().withColumn(BATCH, F.lit(state.through))])
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc(BATCH)))
+        return stored.withColumn(BATCH, age).filter(F.col(BATCH) == 1).drop(BATCH)
+
+    def _view(self, state: MergeState) -> str:
+        """Only recent rows are ranked. The base is joined on plain equality, which its buckets need no shuffle for."""
+        columns, keys = [name for name in self.changes.read().columns if name[0] != "_"], list(map(quoted, self.keys))
+        recent = f"(SELECT * FROM {self.changes.name} WHERE {_NUMBER} > {state.through}) AS recent"
+        age = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {_NUMBER} DESC)"
+        parts = [
+            f"SELECT {', '.join(map(quoted, columns))} FROM (SELECT *, {age} AS _age FROM {recent}) "
+            f"WHERE _age = 1 AND ({self.shown})"
+        ]
+        if state.base_rows is not None:
+            in_base = self.base.read().columns
+            values = ", ".join(quoted(name) if name in in_base else "NULL" for name in columns)
+            has_null = " OR ".join(f"base.{key} IS NULL" for key in keys)
+            for equals, which in (("=", f"NOT ({has_null})"), ("<=>", has_null)):
+                same_key = " AND ".join(f"base.{key} {equals} recent.{key}" for key in keys)
+                unchanged = f"{self.base.name} AS base ANTI JOIN {recent} ON {same_key}"
+                parts.append(f"SELECT {values} FROM {unchanged} WHERE {which}")
+        return " UNION ALL ".join(parts)

@@ -1,37 +1,51 @@
 """External parquet tables of the Spark catalog, changed by writing first and publishing afterwards.
 
-Every write goes to a new folder, and one `ALTER TABLE` then points the table or a partition at it. A run that
+Every write goes to a new folder, and one `ALTER` statement then points a table, a partition or a view at it. A run that
 stops before that statement has changed nothing. No data file is ever deleted here; `retired_folders` names
 what the storage's own retention rules may take.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from loadbay.files import list_names, make_folder
-from loadbay.functions.names import quoted, sql_literal
-from loadbay.staging import unique_name, write_measured
+from loadbay.functions.names import column, quoted, sql_literal
+from loadbay.functions.times import to_micros
+from loadbay.sinks.catalog import describe
+from loadbay.sinks.statistics import BatchStatistics, LogStatistics
+from loadbay.staging import SMALL_PAGES, unique_name, write_measured
 
 BATCH = "load_batch"
 
+# How the name of a table ends that holds one version of a snapshot table.
+VERSION_SUFFIX = r"__version_[0-9a-f]{16}"
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STATISTICS = "loadbay.statistics"
 
 Partition = Mapping[str, object]
 
 
 class WrittenBatch(NamedTuple):
+    """Files that wait to be published, with their own statistics and the log's, if it keeps any."""
+
     rows: int
     folders: list[tuple[Partition, str]]
+    own: BatchStatistics | None = None
+    before: LogStatistics | None = None
 
 
 class SchemaMismatch(ValueError):
@@ -68,32 +82,26 @@ class Table(ABC):
     def create(self, schema: StructType | str) -> None:
         """Define the table, empty, unless it exists."""
 
-    def add_columns(self, fields: Sequence[StructField]) -> None:
-        """Extend the definition. Stored files stay as written and read null in the new columns."""
-        if fields:
-            self._alter(f"ADD COLUMNS ({StructType(list(fields)).toDDL()})")
-
     def retired_folders(self) -> list[str]:
         """The folders of replaced rows and stopped writes, which are safe to expire while no job writes the table."""
         in_use = {part for location in self._locations() for part in location.split("/")}
         return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder, "rows_") if name not in in_use]
 
+    @abstractmethod
     def _locations(self) -> list[str]:
-        return [self._location()]
+        """The folders that the catalog points at."""
 
-    def _location(self, partition: str = "") -> str:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition}").collect()
+    def _location(self, table: str, partition: str = "") -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {table} {partition}").collect()
         return next(value for name, value, _ in described if name == "Location" and "/" in value)
 
-    def _define(self, schema: StructType, partition_by: Sequence[str] = (), location: str | None = None) -> None:
-        if self.exists:
-            return
-        if location is None:
+    def _define(self, table: str, schema: StructType, partition_by: Sequence[str] = (), location: str = "") -> None:
+        if not location:
             location = f"{self.folder}/{unique_name('empty')}"
             make_folder(self.spark, location)
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
             f"LOCATION {sql_literal(location)}"
         )
 
@@ -105,27 +113,29 @@ class Table(ABC):
     def _new_folder(self) -> str:
         return f"{self.folder}/{unique_name('rows')}"
 
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
-
 
 class SnapshotTable(Table):
-    """A table whose rows are always replaced together."""
+    """A table whose rows are always replaced together.
+
+    Its name is a view of its present version. New columns make a new version, and one statement switches the view.
+    """
 
     def create(self, schema: StructType | str) -> None:
-        self._define(_as_struct(schema))
+        if not self.exists:
+            self._redefine(_as_struct(schema))
 
     def adopt(self, path: str) -> None:
         """Define the table, unless it exists, over parquet files that lie elsewhere. They are only ever read."""
-        self._define(self.spark.read.parquet(path).schema, location=path)
+        if not self.exists:
+            self._redefine(self.spark.read.parquet(path).schema, path)
 
     def reload(self, df: DataFrame) -> int:
         """Replace the rows and keep the definition. `df` may read this very table. Returns the row count."""
         if not self.exists:
-            return self.replace(df)
+            return self._write_version(df)
         folder = self._new_folder()
         rows = write_measured(self._conformed(df), folder)["rows"]
-        self._alter(f"SET LOCATION {sql_literal(folder)}")
+        self._move_to(folder)
         return rows
 
     def reload_with_extras(self, df: DataFrame) -> DataFrame:
@@ -134,40 +144,105 @@ class SnapshotTable(Table):
             raise SchemaMismatch(f"The rows for {self.name} lack {sorted(missing)}")
         folder = self._new_folder()
         df.write.parquet(folder)
-        self._alter(f"SET LOCATION {sql_literal(folder)}")
+        self._move_to(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def replace(self, df: DataFrame) -> int:
-        """Replace the rows and, if it differs, the definition. Returns the row count."""
-        existed = self.exists
-        if existed and self.read().dtypes == df.dtypes:
-            return self.reload(df)
-        if existed and self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-            raise SchemaMismatch(f"{self.name} is not an external table, so redefining it would delete its files")
+        """Replace the rows and, if it differs, the definition, both in one step. Returns the row count."""
+        return self.reload(df) if self.exists and self.read().dtypes == df.dtypes else self._write_version(df)
+
+    def replace_bucketed(self, df: DataFrame, keys: Sequence[str], buckets: int) -> int:
+        """Like `replace`, with one file per bucket of the keys, sorted by them."""
+        version, counted = self._new_version(), Observation()
+        in_buckets = df.repartition(buckets, *map(quoted, keys)).observe(counted, F.count("*").alias("rows"))
+        writer = in_buckets.write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(version, "parquet", path=self._new_folder(), **SMALL_PAGES)
+        self._switch_to(version)
+        return counted.get["rows"]
+
+    def version(self) -> str | None:
+        """The table behind the name; None if the name is missing or another kind of view. A plain table gets one."""
+        if stored_version(self.spark, self.name) == self.name:
+            self._write_version(self.read())
+        return stored_version(self.spark, self.name)
+
+    def _write_version(self, df: DataFrame) -> int:
         folder = self._new_folder()
         rows = write_measured(df, folder)["rows"]
-        if existed:
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._define(df.schema, location=folder)
+        self._redefine(df.schema, folder)
         return rows
 
+    def _move_to(self, folder: str) -> None:
+        if version := stored_version(self.spark, self.name):
+            self.spark.sql(f"ALTER TABLE {version} SET LOCATION {sql_literal(folder)}")
+        else:
+            self._redefine(self.read().schema, folder)
+
+    def _redefine(self, schema: StructType, location: str = "") -> None:
+        version = self._new_version()
+        self._define(version, schema, location=location)
+        self._switch_to(version)
+
+    def _switch_to(self, version: str) -> None:
+        """Only a plain table that was made elsewhere has to be dropped first, and only this once."""
+        kind = describe(self.spark, self.name).get("type")
+        if kind not in (None, "VIEW", "EXTERNAL"):
+            self.spark.sql(f"DROP TABLE {version}")
+            raise SchemaMismatch(f"{self.name} is not an external table, so redefining it would delete its files")
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {self.name} AS TABLE {version}")
+        for other in self._versions() if kind else []:
+            if other.lower() != version.lower() and describe(self.spark, other).get("type") == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {other}")
+
+    def _new_version(self) -> str:
+        return unique_name(f"{self.name[:-1]}__version") + "`"
+
+    def _versions(self) -> list[str]:
+        database, own = self.name[:-1].rsplit(".`", 1)
+        listed = self.spark.sql(f"SHOW TABLES IN {database} LIKE {sql_literal(f'{own}__version_*')}").collect()
+        return [f"{database}.{quoted(name)}" for _, name, _ in listed if re.search(f"{VERSION_SUFFIX}$", name)]
+
+    def _locations(self) -> list[str]:
+        return [self._location(table) for table in {stored_version(self.spark, self.name), *self._versions()} - {None}]
+
+
+def stored_version(spark: SparkSession, name: str) -> str | None:
+    """The table that holds a snapshot table's rows, or a plain table itself; None for any other view or name."""
+    found = describe(spark, name)
+    if found.get("type") != "VIEW":
+        return name if found else None
+    shown = re.fullmatch(f"TABLE (.*{VERSION_SUFFIX}`)", found["view_text"])
+    return shown and shown[1]
+
 
 class _PartitionedTable(Table):
     """Catalog statements on partitions, each of which has a folder of its own."""
 
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Extend the definition. Stored files stay as written and read null in the new columns."""
+        if fields:
+            self._alter(f"ADD COLUMNS ({StructType(list(fields)).toDDL()})")
+
     def partitions(self, **values: object) -> list[dict[str, str]]:
         """The partitions with the given values, as the catalog lists them; no data is read."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {_spec(values) if values else ''}").collect()
         return [dict(map(unquote, part.split("=", 1)) for part in row.partition.split("/")) for row in listed]
 
     def _locations(self) -> list[str]:
-        return [self._location(_spec(partition)) for partition in self.partitions()]
+        return [self._location(self.name, _spec(partition)) for partition in self.partitions()]
 
-    def _write_split(self, df: DataFrame, by: str) -> tuple[int, dict[object, str]]:
-        """Write one folder per value of a whole-number column; return the row count and each value's folder."""
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+
+    def _write_split(
+        self, df: DataFrame, by: str, sorted_by: Sequence[str] = (), **measures: Column
+    ) -> tuple[dict[str, Any], dict[object, str]]:
+        """Write one folder per value of a whole-number column; return what was measured and each value's folder."""
         folder = self._new_folder()
-        measured = write_measured(df, folder, [by], values=F.collect_set(F.struct(by)))
-        return measured["rows"], {value: f"{folder}/{by}={_as_text(value)}" for (value,) in measured["values"]}
+        measured = write_measured(df, folder, [by], sorted_by, values=F.collect_set(F.struct(by)), **measures)
+        return measured, {value: f"{folder}/{by}={_as_text(value)}" for (value,) in measured["values"]}
 
     def _add_partitions(self, folders: Iterable[tuple[Partition, str]]) -> None:
         additions = [f"{_spec(partition)} LOCATION {sql_literal(folder)}" for partition, folder in folders]
@@ -187,14 +262,29 @@ class _PartitionedTable(Table):
 class LogTable(_PartitionedTable):
     """A table that grows by named batches, each stored at most once.
 
-    If `section` names a whole-number column, each batch is subdivided by it.
+    If `section` names a whole-number column, each batch is subdivided by it. Files are `sorted_by` the given columns.
+    The greatest values of the columns `marks`, instants or whole numbers, are observed while a batch is written and
+    published with it. Once a log tracks a column, it does so for every writer.
     """
 
     section: str | None = None
+    sorted_by: Sequence[str] = ()
+    marks: Sequence[str] = ()
+
+    def tracking(self, *marks: str) -> LogTable:
+        return replace(self, marks=marks)
 
     def create(self, schema: StructType | str) -> None:
-        fields = [*_as_struct(schema), StructField(BATCH, StringType())]
-        self._define(StructType(fields), [BATCH, self.section] if self.section else [BATCH])
+        if not self.exists:
+            fields = [*_as_struct(schema), StructField(BATCH, StringType())]
+            self._define(self.name, StructType(fields), [BATCH, self.section] if self.section else [BATCH])
+
+    def extend(self, schema: StructType) -> None:
+        """Define the table, empty, or give an existing one the columns that it lacks."""
+        if not self.exists:
+            return self.create(schema)
+        columns = self.read_with_batch().columns
+        self.add_columns([field for field in schema.toNullable() if field.name not in columns])
 
     def read(self) -> DataFrame:
         return self.read_with_batch().drop(BATCH)
@@ -205,39 +295,121 @@ class LogTable(_PartitionedTable):
     def read_batch(self, batch: object) -> DataFrame:
         return self.read_with_batch().filter(F.col(BATCH) == str(batch)).drop(BATCH)
 
+    def read_batches(self, batches: Sequence[str] | None) -> DataFrame:
+        """The rows of these batches, or of all for None."""
+        return self.read() if batches is None else self.read_with_batch().filter(F.col(BATCH).isin(batches)).drop(BATCH)
+
+    def read_since(self, time: str, since: datetime) -> DataFrame:
+        """The rows at or after an instant in a tracked column. Batches that end before it are not opened."""
+        reaching = self.statistics().batches_reaching(time, to_micros(since))
+        return self.read_batches(reaching).filter(column(time) >= F.lit(since))
+
     def batches(self) -> set[str]:
         return {partition[BATCH] for partition in self.partitions()} if self.exists else set()
 
     def has_batch(self, batch: object) -> bool:
         return self.exists and bool(self.partitions(**{BATCH: batch}))
 
-    def append(self, df: DataFrame, batch: object) -> int:
+    def statistics(self) -> LogStatistics:
+        """The marks and the note of the published batches. Only a column that is not tracked yet is read, once."""
+        return (self._statistics() if self.exists else None) or LogStatistics(earlier=dict.fromkeys(self.marks))
+
+    def annotate(self, **note: object) -> None:
+        """Change entries of the note without a batch."""
+        known = self.statistics()
+        self._record(replace(known, note={**known.note, **note}))
+
+    def append(self, df: DataFrame, batch: object, **note: object) -> int:
         """Append by column name, unless `batch` is stored already. Returns the number of rows added."""
-        return self.publish(self.write(df, batch))
+        return self.publish(self.write(df, batch), **note)
 
-    def write(self, df: DataFrame, batch: object) -> WrittenBatch:
+    def write(self, df: DataFrame, batch: object, **measures: Column) -> WrittenBatch:
         """The first half of an append: check the columns and write the files, which no reader sees yet."""
         df = self._conformed(df)
         if self.partitions(**{BATCH: batch}):
             return WrittenBatch(0, [])
+        before = self._statistics()
+        measures["marks"] = _greatest_values(df, before.earlier if before else ())
         if self.section:
-            rows, folders = self._write_split(df, self.section)
-            return WrittenBatch(rows, [({BATCH: batch, self.section: value}, path) for value, path in folders.items()])
-        folder = self._new_folder()
-        return WrittenBatch(write_measured(df, folder)["rows"], [({BATCH: batch}, folder)])
-
-    def publish(self, written: WrittenBatch) -> int:
-        """The second half of an append: list the written files in the catalog. Returns their row count."""
+            measured, sections = self._write_split(df, self.section, self.sorted_by, **measures)
+            folders = [({BATCH: batch, self.section: value}, folder) for value, folder in sections.items()]
+        else:
+            folders = [({BATCH: batch}, self._new_folder())]
+            measured = write_measured(df, folders[0][1], (), self.sorted_by, **measures)
+        rows = measured["rows"]
+        marks = dict(zip(before.earlier, measured["marks"])) if before else {}
+        return WrittenBatch(rows, folders, BatchStatistics(str(batch), rows, marks), before)
+
+    def publish(self, written: WrittenBatch, **note: object) -> int:
+        """The second half of an append: list the written files in the catalog. Returns their row count.
+
+        The statistics with the batch and its `note` are recorded first, but count only once the batch is listed. So
+        they are never ahead of the rows, and never behind.
+        """
+        if written.own and (written.before or note):
+            before = written.before or LogStatistics()
+            if written.folders:
+                self._record(before, before.with_batch(written.own, note))
+            else:
+                self.annotate(**note)
         self._add_partitions(written.folders)
         return written.rows
 
     def rewrite(self, partition: Partition, df: DataFrame) -> int:
         """Replace the rows of one stored partition. Returns its new row count."""
         folder = self._new_folder()
-        rows = write_measured(self._conformed(df).drop(*partition), folder)["rows"]
+        rows = write_measured(self._conformed(df).drop(*partition), folder, (), self.sorted_by)["rows"]
+        self._forget_marks()
         self._move_partition(partition, folder)
         return rows
 
+    def drop_partitions(self, partitions: Sequence[Partition]) -> None:
+        if partitions:
+            self._forget_marks()
+            super().drop_partitions(partitions)
+
+    def _forget_marks(self) -> None:
+        """Before stored rows change. The marks are measured again when they are next needed."""
+        if known := self._recorded():
+            self._record(LogStatistics() if known.earlier else known)
+
+    def _statistics(self) -> LogStatistics | None:
+        known = self._recorded()
+        tracked = dict(known.earlier) if known else {}
+        if tracked.keys() >= set(self.marks):
+            return known
+        names, note = list(tracked | dict.fromkeys(self.marks)), known.note if known else {}
+        if not self.partitions():
+            return LogStatistics(earlier=dict.fromkeys(names), note=note)
+        (values,) = self.read().agg(_greatest_values(self.read(), names)).first()
+        measured = LogStatistics(earlier=dict(zip(names, values)), note=note)
+        self._record(measured)
+        return measured
+
+    def _recorded(self) -> LogStatistics | None:
+        encoded = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_STATISTICS)
+        if encoded is None:
+            return None
+        settled, *announced = (LogStatistics.from_plain(**plain) for plain in json.loads(bytes.fromhex(encoded)))
+        return announced[0] if announced and self.partitions(**{BATCH: announced[0].newest}) else settled
+
+    def _record(self, settled: LogStatistics, *announced: LogStatistics) -> None:
+        """The property is in hex, because Spark would mask one that has a word such as "token" in it."""
+        encoded = json.dumps([asdict(one) for one in (settled, *announced)], separators=(",", ":")).encode().hex()
+        self._alter(f"SET TBLPROPERTIES ('{_STATISTICS}' = '{encoded}')")
+
+
+def _greatest_values(df: DataFrame, names: Iterable[str]) -> Column:
+    """An aggregate: the greatest value of each column as a whole number, or null where `df` lacks it."""
+    kinds = {field.name: field.dataType for field in df.schema}
+
+    def greatest(name: str) -> Column:
+        if name not in kinds:
+            return F.lit(None)
+        return F.unix_micros(F.max(column(name))) if isinstance(kinds[name], TimestampType) else F.max(column(name))
+
+    return F.struct(*[greatest(name).cast("bigint") for name in names])
+
 
 @dataclass(frozen=True)
 class PeriodTable(_PartitionedTable):
@@ -246,7 +418,8 @@ class PeriodTable(_PartitionedTable):
     period: str
 
     def create(self, schema: StructType | str) -> None:
-        self._define(_as_struct(schema), [self.period])
+        if not self.exists:
+            self._define(self.name, _as_struct(schema), [self.period])
 
     def replace_periods(self, df: DataFrame, emptied: Iterable[int] = ()) -> int:
         """Replace every period that `df` has rows for, and empty those of `emptied` that it lacks.
@@ -255,14 +428,14 @@ class PeriodTable(_PartitionedTable):
         """
         # Ranges keep a small period in one file and spread a large one over many tasks.
         in_ranges = self._conformed(df).repartitionByRange(self.period, F.xxhash64(*map(quoted, df.columns)))
-        rows, folders = self._write_split(in_ranges, self.period)
+        measured, folders = self._write_split(in_ranges, self.period)
         stored = {partition[self.period] for partition in self.partitions()}
         replaced = {value: folder for value, folder in folders.items() if _as_text(value) in stored}
         for value, folder in replaced.items():
             self._move_partition({self.period: value}, folder)
         self._add_partitions(({self.period: value}, folders[value]) for value in folders.keys() - replaced.keys())
         self.drop_partitions([{self.period: value} for value in emptied if value not in folders])
-        return rows
+        return measured["rows"]
 
 
 def _as_struct(schema: StructType | str) -> StructType:

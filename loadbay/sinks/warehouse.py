@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.names import quoted, sql_literal
 from loadbay.session import concurrently
-from loadbay.sinks.keyed import KeyedTable, compact
+from loadbay.sinks.corrections import ENTRY_KIND, CorrectableLog
+from loadbay.sinks.keyed import KeyedTable, MergeState
 from loadbay.sinks.tables import LogTable, PeriodTable, SnapshotTable
 from loadbay.staging import new_folder, unique_name
 
@@ -49,18 +50,32 @@ class Warehouse:
         """Replace several independent snapshot tables side by side; return the number of rows in all of them."""
         return sum(concurrently(self.spark, [partial(self.snapshot(name).replace, df) for name, df in tables.items()]))
 
-    def log(self, name: str, section: str | None = None) -> LogTable:
-        return LogTable(self.spark, self.qualified(name), self.folder(name), section)
+    def log(self, name: str, section: str | None = None, sorted_by: Sequence[str] = ()) -> LogTable:
+        return LogTable(self.spark, self.qualified(name), self.folder(name), section, sorted_by)
+
+    def correctable(self, name: str, keys: Sequence[str], marks: Sequence[str] = ()) -> CorrectableLog:
+        entries = self.log(f"{name}_entries", ENTRY_KIND, keys).tracking(*marks)
+        return CorrectableLog(self.qualified(name), entries, keys)
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which a table, or the log behind a correctable one, is stored in parts."""
+        stored = f"{name}_entries" if ENTRY_KIND in self.read(name).columns and self.has(f"{name}_entries") else name
+        return [field.name for field in self.spark.catalog.listColumns(self.qualified(stored)) if field.isPartition]
 
     def by_period(self, name: str, period: str) -> PeriodTable:
         return PeriodTable(self.spark, self.qualified(name), self.folder(name), period)
 
     def keyed(self, name: str, keys: Sequence[str], shown: str = "true") -> KeyedTable:
-        return KeyedTable(self.qualified(name), self._changes_of(name), keys, shown)
+        changes, base = self.log(f"{name}_changes", sorted_by=keys), self.snapshot(f"{name}_base")
+        return KeyedTable(self.qualified(name), changes, base, keys, shown)
 
-    def compact(self, name: str) -> int:
-        """Make a keyed table cheap to read again, while no job merges into it; return its row count."""
-        return compact(self.read(name), self._changes_of(name))
+    def stored_keyed(self, name: str) -> KeyedTable:
+        """A keyed table as its writer defined it."""
+        state = MergeState.of(self.log(f"{name}_changes"))
+        if not state.merged:
+            raise ValueError(f"Nothing has been merged into a keyed table {self.qualified(name)}")
+        return self.keyed(name, state.keys, state.shown)
 
-    def _changes_of(self, name: str) -> LogTable:
-        return self.log(f"{name}_changes")
+    def compact(self, name: str) -> int:
+        """Write a keyed table's base now rather than when it is due, while no job merges; return its row count."""
+        return self.stored_keyed(name).compact()

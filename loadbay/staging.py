@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.files import in_hadoop
+from loadbay.functions.names import quoted
+
+SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
@@ -41,11 +44,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/loadbay/{unique_name(label)}"
 
 
-def write_measured(df: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
-    """Write parquet to a new folder; return `rows` and the given aggregates, taken during the same pass."""
+def write_measured(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), sorted_by: Sequence[str] = (), **measures: Column
+) -> dict[str, Any]:
+    """Write parquet to a new folder; return `rows` and the given aggregates, taken during the same pass.
+
+    With `sorted_by`, each file is sorted and has small pages, so that a filter on those columns reads few rows.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    df.observe(observation, *named).write.parquet(folder, partitionBy=list(partition_by) or None)
+    observed = df.observe(observation, *named)
+    if sorted_by:
+        writer = observed.sortWithinPartitions(*map(quoted, [*partition_by, *sorted_by])).write.options(**SMALL_PAGES)
+    else:
+        writer = observed.write
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     return observation.get
 
 

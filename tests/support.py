@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,6 +16,7 @@ from datetime import datetime, timezone
 from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -26,14 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadbay.session import BROADCAST_BYTES, HOT_KEY_ROWS, SHORT_LISTING_PAGES
-from loadbay.sinks.tables import Table
+from loadbay.sinks.keyed import BUCKET_ROWS
+from loadbay.sinks.tables import VERSION_SUFFIX
 from loadbay.staging import unique_name
 
-# With these settings a handful of rows counts as a hot key, a large dimension or a long listing.
+# With these settings a handful of rows counts as a hot key, a large dimension, a long listing or a full bucket.
 AS_IF_LARGE = {
     HOT_KEY_ROWS.setting: 3,
     BROADCAST_BYTES.setting: 256,
     SHORT_LISTING_PAGES.setting: 2,
+    BUCKET_ROWS.setting: 100,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -166,35 +170,59 @@ class Stopped(RuntimeError):
     """Stands for a process that is killed."""
 
 
-_stopping_table: ContextVar[str | None] = ContextVar("stopping_table", default=None)
+_stops_at: ContextVar[Callable[[str], object]] = ContextVar("stops_at", default=lambda statement: False)
 
 
 @contextmanager
 def stoppable_tables() -> Iterator[None]:
-    """Lets `stopping_before` take effect, in its own thread and in the stream batches started from there."""
-    alter, foreach_batch = Table._alter, DataStreamWriter.foreachBatch
+    """Lets a stop take effect, in its own thread and in the stream batches started from there."""
+    run, foreach_batch = SparkSession.sql, DataStreamWriter.foreachBatch
 
-    def alter_or_stop(self: Table, change: str) -> None:
-        if self.name.endswith(f".`{_stopping_table.get()}`") and "LOCATION" in change:
+    def run_or_stop(self: SparkSession, statement: str, *more: object, **named: object) -> DataFrame:
+        if _stops_at.get()(statement):
             raise Stopped("stopped on purpose")
-        alter(self, change)
+        return run(self, statement, *more, **named)
 
     def in_this_context(self: DataStreamWriter, handle: Callable) -> DataStreamWriter:
         return foreach_batch(self, partial(copy_context().run, handle))
 
-    with patch.object(Table, "_alter", alter_or_stop), patch.object(DataStreamWriter, "foreachBatch", in_this_context):
+    with (
+        patch.object(SparkSession, "sql", run_or_stop),
+        patch.object(DataStreamWriter, "foreachBatch", in_this_context),
+    ):
         yield
 
 
 @contextmanager
-def stopping_before(table: str) -> Iterator[None]:
-    """Expect the block to stop at the moment when it would publish new rows of the table with this name."""
-    earlier = _stopping_table.set(table)
+def _stopping_at(is_last: Callable[[str], object]) -> Iterator[None]:
+    earlier = _stops_at.set(is_last)
     try:
-        with pytest.raises(Exception, match="stopped on purpose"):
-            yield
+        yield
     finally:
-        _stopping_table.reset(earlier)
+        _stops_at.reset(earlier)
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the block to stop at the moment when it would publish new rows of the table with this name."""
+    publishes = re.compile(rf"(ALTER|CREATE) \w+ \S+\.`{table}({VERSION_SUFFIX})?` ([^(].*LOCATION|AS TABLE)")
+    with _stopping_at(publishes.match), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def after_each_stop(action: Callable[[], object]) -> Iterator[int]:
+    """Stop `action` before its first change to the catalog, then before its second, and so on until it gets through.
+
+    Yields after each stop, so that the caller can look at what was left behind.
+    """
+    for allowed in count():
+        changes = count()
+        try:
+            with _stopping_at(lambda statement: re.match("ALTER|CREATE|DROP", statement) and next(changes) >= allowed):
+                action()
+            return
+        except Stopped:
+            yield allowed
 
 
 @contextmanager

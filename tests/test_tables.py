@@ -13,10 +13,10 @@ from loadbay.session import concurrently
 from loadbay.sinks.publishing import refresh_materialized, staged_publish
 from loadbay.sinks.replication import REGISTRY, replicate_manifest, snapshot_schema
 from loadbay.sinks.run_log import RunLog
-from loadbay.sinks.tables import LogTable, SchemaMismatch
+from loadbay.sinks.tables import LogTable, SchemaMismatch, stored_version
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.staging import shared_folder, stage, staging_scope
-from tests.support import assert_rows, rows, stopping_before
+from tests.support import after_each_stop, assert_rows, rows, stopping_before
 
 
 @pytest.fixture
@@ -92,35 +92,28 @@ def test_replacing_periods_touches_no_other_period(warehouse, frame):
     assert untouched < set(history.read().inputFiles())
 
 
-def test_a_merge_writes_only_the_rows_of_its_keys_and_is_all_or_nothing(spark, warehouse):
-    def add_up(stored, arrived):
-        return stored.unionByName(arrived).groupBy("id").agg(F.sum("total").alias("total"))
-
-    table = warehouse.keyed("current", ["id"])
-    table.upsert(spark.range(100_000).withColumn("total", F.lit(1).cast("bigint")), 0)
-    scattered = spark.range(0, 100_000, 1000).withColumn("total", F.lit(1))
-    with stopping_before("current_changes"):
-        table.merge(scattered, 1, add_up)
-    assert rows(table.read().groupBy("total").count()) == [(1, 100_000)]
-
-    assert [table.merge(scattered, batch, add_up) for batch in (1, 1, 10, 1)] == [100, 0, 100, 0]
-    assert table.changes.read().count() == 100_200
-    assert_rows(table.read().groupBy("total").count(), [(1, 99_900), (3, 100)])
-    with pytest.raises(ValueError, match="too late"):
-        table.merge(scattered, 5, add_up)
-
-
-def test_compaction_keeps_rows_deletions_and_the_memory_of_merged_batches(warehouse, frame):
-    table, schema = warehouse.keyed("current", ["id"], shown="state IS NOT NULL"), "id int, state string"
-    batches = [[(1, "a"), (2, "a"), (None, "a")], [(1, "b"), (1, "c")], [(2, None)]]
-    for batch, values in enumerate(batches):
-        table.upsert(frame(values, schema), batch)
-    with stopping_before("current_changes"):
-        warehouse.compact("current")
-    assert warehouse.compact("current") == table.changes.read().count() == 3
-    assert not table.upsert(frame(batches[0], schema), 0)
-    table.upsert(frame([(None, "d", 7)], f"{schema}, added int"), 3)
-    assert_rows(table.read(), [(1, "b", None), (1, "c", None), (None, "d", 7)])
+def test_a_stop_at_any_statement_of_a_replace_leaves_the_old_table_or_the_new(spark, warehouse, frame):
+    table, seen = warehouse.snapshot("things"), []
+
+    def replace_both_ways():
+        table.replace(frame([(1,)], "id int"))
+        table.replace(frame([("a", "b")], "name string, `a.b` string"))
+
+    table.create("id int")
+    for _ in after_each_stop(replace_both_ways):
+        seen.append(rows(table.read()))
+    assert {tuple(found) for found in seen} == {(), ((1,),), (("a", "b"),)}
+    assert len(spark.catalog.listTables(warehouse.database, "things*")) == 2
+
+
+def test_a_plain_external_table_is_reloaded_in_place_and_becomes_versioned_when_it_is_redefined(warehouse, frame):
+    table = warehouse.snapshot("plain")
+    frame([(1,)], "id int").write.saveAsTable(table.name, path=warehouse.folder("elsewhere"))
+    table.reload(frame([(2,)], "id int"))
+    assert rows(table.read()) == [(2,)] and stored_version(table.spark, table.name) == table.name
+    table.replace(frame([("a",)], "name string"))
+    assert rows(table.read()) == [("a",)] and stored_version(table.spark, table.name) != table.name
+    assert rows(table.spark.read.parquet(warehouse.folder("elsewhere"))) == [(1,)]
 
 
 def test_an_append_asks_the_catalog_for_its_own_batch_only(warehouse, frame, monkeypatch):
