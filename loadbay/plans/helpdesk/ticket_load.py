@@ -1,4 +1,8 @@
-"""The incremental ticket load and the tables derived from its version log."""
+"""The incremental ticket load and the tables derived from its version log.
+
+A run costs what its batch costs. The mark comes from the catalog, stored rows are fetched by key from sorted files, and
+a version that gains follow-ups is taken back by a delete marker.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,17 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.aggregates import group_concat
 from loadbay.operators.cleaning import stamp_load
 from loadbay.operators.custom_fields import field_titles
-from loadbay.operators.incremental import high_watermark, unstored_versions
-from loadbay.operators.joins import lookup_join
-from loadbay.operators.versions import VERSION_KEY, dated, latest, version_history
+from loadbay.operators.incremental import frontier, unstored_versions
+from loadbay.operators.joins import lookup_join, union_by_name
+from loadbay.operators.skipping import KeySet
+from loadbay.operators.versions import VERSION_KEY, VERSION_RANK, dated, latest, version_history
 from loadbay.plans.helpdesk.ticket_lookups import METRICS, SIDE_CONVERSATIONS, LookupLoad, tickets_to_ask
 from loadbay.plans.helpdesk.ticket_rows import (
     ID_LISTS,
@@ -27,21 +32,19 @@ from loadbay.plans.helpdesk.ticket_rows import (
     redacted,
     titled_column,
 )
-from loadbay.plans.helpdesk.ticket_views import DIRECTORY, TRACKED, refresh_customer_view
+from loadbay.plans.helpdesk.ticket_views import CUSTOMER_VIEWS, DIRECTORY, TRACKED
+from loadbay.plans.helpdesk.version_loads import follow_log
 from loadbay.plans.replay import TWO_RUNS, replay
-from loadbay.session import concurrently
+from loadbay.sinks.corrections import CorrectableLog
 from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
-from loadbay.sinks.tables import BATCH, LogTable, SnapshotTable
+from loadbay.sinks.tables import BATCH, SnapshotTable
+from loadbay.sinks.views import View, refresh_views
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import literal_rows, read_tables
 from loadbay.sources.lookups import RecordedService, TicketService
 from loadbay.staging import stage
 
-# Closed versions without follow-ups are the only stored rows that a later run can change. They get partitions of
-# their own, so the fill reads and rewrites nothing else.
-AWAITS = "awaits_followups"
-
 # The metrics of loaded tickets are kept apart from those of the load that follows sync times, which has its own mark.
 _RELATED = (
     replace(METRICS, target="loaded_ticket_metrics"),
@@ -49,12 +52,17 @@ _RELATED = (
 )
 
 
-def ticket_log(warehouse: Warehouse) -> LogTable:
-    return warehouse.log("tickets", section=AWAITS)
+def ticket_log(warehouse: Warehouse) -> CorrectableLog:
+    return warehouse.correctable("tickets", VERSION_KEY, marks=VERSION_RANK)
 
 
 def load_tickets(
-    warehouse: Warehouse, feed: DataFrame, field_table: DataFrame, service: TicketService | None, run: Run
+    warehouse: Warehouse,
+    feed: DataFrame,
+    field_table: DataFrame,
+    service: TicketService | None,
+    run: Run,
+    views: Sequence[View] = CUSTOMER_VIEWS,
 ) -> None:
     """Append the ticket versions changed since the log's mark, and bring everything that depends on them up to date.
 
@@ -64,7 +72,7 @@ def load_tickets(
     """
     with RunLog(warehouse).job("load_tickets", run) as job:
         job.rows = append_tickets(warehouse, feed, field_table, service, job, run)
-        refresh_ticket_tables(warehouse, service, job, run)
+        refresh_ticket_tables(warehouse, service, job, run, views)
 
 
 def append_tickets(
@@ -79,38 +87,46 @@ def append_tickets(
     log = ticket_log(warehouse)
     titles = _reloaded_titles(warehouse.snapshot("loaded_ticket_fields"), field_table, job)
     with job.step("columns"):
-        if not log.exists:
-            log.create(_sectioned(_stamped(dated(feed), {}, run)).schema)
-        columns = evolve_schema(log, titles)
+        if not log.entries.exists:
+            log.create(_stamped(dated(feed), {}, run).schema)
+        columns = evolve_schema(log.entries, titles)
+        log.show_columns()
     _complete_batches(warehouse, service, run.now, job)
 
     with job.step("load") as step:
-        mark = high_watermark(log.read(), "updated_at")
-        changed = dated(redacted(feed, titles, columns), since=mark)
-        rows = _stamped(unstored_versions(changed, log.read(), mark), columns, run)
-        if mark is not None:
-            rows = stage(rows)
-            awaiting = log.read().filter(F.col(AWAITS) == 1).drop(AWAITS)
-            rows = rows.unionByName(backfill_followups(rows, awaiting, run.now))
-        step.rows = log.append(_sectioned(rows), run.id)
+        known, step.rows = log.entries.statistics(), 0
+        mark = known.high_watermark("updated_at")
+        edge = frontier(dated(feed, since=mark))
+        if edge != known.note.get("frontier"):
+            changed, filled = dated(redacted(feed, titles, columns), since=mark), None
+            overlap = mark and log.entries.read_since("updated_at", mark)
+            rows = _stamped(unstored_versions(changed, overlap, mark), columns, run)
+            if mark is not None:
+                rows = stage(rows)
+                filled = backfill_followups(rows, log.read_removable(), run.now)
+                rows = rows.unionByName(filled.drop(BATCH))
+            step.rows = log.append(rows, run.id, _awaits_followups(), removed=filled, frontier=edge)
     return step.rows
 
 
-def refresh_ticket_tables(warehouse: Warehouse, service: TicketService | None, job: LoggedJob, run: Run) -> None:
-    """Carry new batches into `ticket_current` and `ticket_history`, and then rebuild `customer_tickets`.
+def refresh_ticket_tables(
+    warehouse: Warehouse, service: TicketService | None, job: LoggedJob, run: Run, views: Sequence[View]
+) -> None:
+    """Carry new batches into `ticket_current` and `ticket_history`, and their changes into the `views`, in order.
 
-    The first two get the rows of the batches' tickets only. The view needs loaded users and organizations, and is
-    rebuilt whenever one of the three logs has grown since its last build. If none has, nothing is written.
+    The views need loaded users and organizations, whose latest versions are kept in `user_current` and
+    `organization_current`. If none of the three logs has grown, nothing is written.
     """
     _complete_batches(warehouse, service, run.now, job)
     if not all(map(warehouse.has, ["ticket_current", *DIRECTORY])):
         return
-    log, directory = ticket_log(warehouse), [warehouse.read(name) for name in DIRECTORY]
-    sizes = [len(log.batches()), *concurrently(warehouse.spark, [versions.count for versions in directory])]
-    builds, inputs = warehouse.log("customer_tickets_builds"), "_".join(map(str, sizes))
-    if not builds.has_batch(inputs):
-        refresh_customer_view(warehouse, *directory, job)
-        builds.append(literal_rows(warehouse.spark, [(run.now,)], "built_at timestamp"), inputs)
+    job.steps_at_once(
+        {
+            f"refresh {current}": partial(follow_log, warehouse.keyed(current, ["id"]), warehouse.log(log))
+            for log, current in DIRECTORY.items()
+        }
+    )
+    refresh_views(warehouse, views, job, run)
 
 
 def _reloaded_titles(stored: SnapshotTable, field_table: DataFrame, job: LoggedJob) -> dict[int, str]:
@@ -127,8 +143,9 @@ def _reloaded_titles(stored: SnapshotTable, field_table: DataFrame, job: LoggedJ
 def backfill_followups(arrived: DataFrame, awaiting: DataFrame, now: datetime) -> DataFrame:
     """New copies of the awaiting versions that arrived tickets name as their parent, with those tickets listed."""
     children = arrived.select(column(PARENT).alias("id"), F.col("id").alias("child_id")).dropna().distinct()
-    lists = group_concat(children, ["id"], ["child_id"], {"followup_ids": F.col("child_id")})
-    return stamp_load(lookup_join(awaiting.drop("followup_ids"), lists, ["id"], "inner"), now)
+    lists = stage(group_concat(children, ["id"], ["child_id"], {"followup_ids": F.col("child_id")}))
+    parents = KeySet.of(lists.select("id")).pick(awaiting, ["id"])
+    return stamp_load(lookup_join(parents.drop("followup_ids"), lists, ["id"], "inner", stored=True), now)
 
 
 def _stamped(versions: DataFrame, columns: Mapping[int, str], run: Run) -> DataFrame:
@@ -136,31 +153,33 @@ def _stamped(versions: DataFrame, columns: Mapping[int, str], run: Run) -> DataF
     return stamp_load(flat_tickets(versions, columns), run.now, **constants)
 
 
-def _sectioned(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(AWAITS, (F.col("status").eqNullSafe("closed") & F.col("followup_ids").isNull()).cast("int"))
+def _awaits_followups() -> Column:
+    """Closed versions without follow-ups are the only stored rows that a later run can change."""
+    return F.col("status").eqNullSafe("closed") & F.col("followup_ids").isNull()
 
 
 def _complete_batches(warehouse: Warehouse, service: TicketService | None, now: datetime, job: LoggedJob) -> None:
     """Carry every stored batch that is not marked complete into the dependent tables. Each step may be repeated."""
     log, completed = ticket_log(warehouse), warehouse.log("completed_ticket_batches")
-    done = completed.batches()
-    for turn, run_id in enumerate(sorted(map(int, log.batches() - done)), start=len(done)):
-        batch, run = log.read_batch(run_id).drop(AWAITS), Run(run_id, now)
-        arrived, filled = batch.filter(F.col("load_run") == run_id), batch.filter(F.col("load_run") != run_id)
+    current, history = warehouse.keyed("ticket_current", ["id"]), warehouse.keyed("ticket_history", VERSION_KEY)
+    done = completed.statistics()
+    pending = log.entries.statistics().batches_after(done.newest)
+    if pending is None:
+        pending = sorted(log.entries.batches() - completed.batches(), key=int)
+    for turn, run_id in enumerate(map(int, pending), start=done.note.get("turns", 0)):
+        batch, run = log.added_by(run_id), Run(run_id, now)
+        arrived = batch.filter(F.col("load_run") == run_id)
         lookups = {
             lookup.endpoint: partial(LookupLoad(warehouse, lookup, service).load, tickets_to_ask(arrived, lookup), run)
             for lookup in _RELATED
             if service is not None
         }
         upkeep = {
-            "drop superseded": partial(_drop_filled, log, filled),
-            "refresh ticket_current": partial(_merge_current, warehouse.keyed("ticket_current", ["id"]), batch, turn),
-            "refresh ticket_history": partial(
-                _extend_history, warehouse.keyed("ticket_history", VERSION_KEY), log.read(), arrived, turn
-            ),
+            "refresh ticket_current": partial(_merge_current, current, batch, turn),
+            "refresh ticket_history": partial(_extend_history, history, arrived, turn),
         }
         job.steps_at_once(lookups | upkeep)
-        completed.append(literal_rows(warehouse.spark, [(now,)], "completed_at timestamp"), run_id)
+        completed.append(literal_rows(warehouse.spark, [(now,)], "completed_at timestamp"), run_id, turns=turn + 1)
 
 
 def _merge_current(current: KeyedTable, batch: DataFrame, turn: int) -> int:
@@ -169,27 +188,14 @@ def _merge_current(current: KeyedTable, batch: DataFrame, turn: int) -> int:
     return current.merge(batch, turn, lambda stored, new: latest(new.unionByName(stored), ["id"], rank), stored=True)
 
 
-def _extend_history(history: KeyedTable, log: DataFrame, arrived: DataFrame, turn: int) -> int:
-    """Write the history of each ticket that has new versions."""
-    versions = log.select(*VERSION_KEY, "export_id", *TRACKED)
+def _extend_history(history: KeyedTable, arrived: DataFrame, turn: int) -> int:
+    """Write the new versions and the one before them, whose range they close. None is older than a stored one."""
+    versions = arrived.select(*VERSION_KEY, "export_id", *TRACKED)
     if not turn:
         return history.upsert(version_history(versions, stored=True), turn)
-    # A filled version is in the log twice until its older copy has been dropped.
-    theirs = lookup_join(versions, arrived.select("id"), ["id"], "left_semi", stored=True).distinct()
-    return history.upsert(version_history(theirs), turn)
-
-
-def _drop_filled(log: LogTable, filled: DataFrame) -> int:
-    """Remove the awaiting rows of which `filled` holds newer copies; return the number of such copies."""
-
-    def drop_from(run_id: int) -> None:
-        awaiting = log.read_batch(run_id).filter(F.col(AWAITS) == 1)
-        still_awaiting = awaiting.join(filled.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
-        log.rewrite({BATCH: run_id, AWAITS: 1}, still_awaiting)
-
-    copies_by_run = dict(filled.groupBy("load_run").count().collect())
-    concurrently(log.spark, [partial(drop_from, run_id) for run_id in copies_by_run])
-    return sum(copies_by_run.values())
+    last_stored = history.lookup(KeySet.of(arrived.select("id"))).filter("is_current")
+    continued = union_by_name([last_stored.select(*versions.columns, "version_no"), versions])
+    return history.upsert(version_history(continued), turn)
 
 
 def ticket_incremental_load(spark: SparkSession, data_dir: str, runs: Sequence[Run] = TWO_RUNS) -> DataFrame:

@@ -29,6 +29,7 @@ from loadbay.sources.lookups import RecordedService, TicketService
 from loadbay.sources.schemas import METRICS_ANSWER, SIDE_CONVERSATIONS_ANSWER, SLAS_ANSWER
 
 REJECTS = "failed_lookups"
+_SYNC_MARK = "max_ticket_sync"
 _REJECT_COLUMNS = """
     ticket_id bigint, endpoint string, run_id bigint, reason string, status int, failed_at timestamp,
     date_inserted timestamp
@@ -149,7 +150,7 @@ class LookupLoad:
         for batch in sorted(self.landing.batches() - self.target.batches()):
             answers = self.lookup.parsed(self.landing.read_batch(batch))
             rows = self.lookup.rows(answers.drop("status", "body", "fetched_at", "reason", "failed"))
-            appended += self.target.append(rows, batch)
+            appended += self.target.tracking(*{_SYNC_MARK} & set(rows.columns)).append(rows, batch)
         return appended
 
     def open_failures(self) -> DataFrame:
@@ -194,7 +195,7 @@ def load_changed_tickets(load: LookupLoad, feed: DataFrame, run: Run) -> None:
         with job.step("resume") as step:
             step.rows = load.append_landed()
         with job.step("fetch") as step:
-            mark = high_watermark(load.target.read_if_exists(), "max_ticket_sync")
+            mark = load.target.tracking(_SYNC_MARK).statistics().high_watermark(_SYNC_MARK)
             synced_until = high_watermark(feed, "synced_at")
             changed = changed_keys(feed, "id", "synced_at", mark, synced_until).toDF("ticket_id")
             step.rows = load.fetch(changed, run, max_ticket_sync=F.lit(synced_until).cast("timestamp"))

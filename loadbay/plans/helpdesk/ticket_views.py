@@ -11,14 +11,37 @@ from loadbay.operators.versions import current_version, distinct_versions, versi
 from loadbay.plans.replay import ONE_RUN
 from loadbay.sinks.publishing import refresh_materialized
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
+from loadbay.sinks.views import Lookup, View
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_tables
 
 # The columns that history tables repeat; all others are a join away, in the log.
 TRACKED = ("status", "priority", "organization_id", "requester_id", "assignee_id", "group_id")
 
-# The tables that the user and organization loads write by default.
-DIRECTORY = ("users", "organizations")
+# The logs that the user and organization loads write by default, and the tables of their latest versions.
+DIRECTORY = {"users": "user_current", "organizations": "organization_current"}
+
+NOT_DELETED = "status IS DISTINCT FROM 'deleted'"
+
+_AGE = {"version_count": ("count", "1"), "first_updated_at": ("min", "valid_from")}
+_ORGANIZATION = {"organization_name": "name", "account_id": "account_id", "plan": "plan"}
+_REQUESTER = {"requester_name": "name", "requester_role": "role"}
+
+# How the ticket load keeps `customer_view` up to date.
+CUSTOMER_VIEWS = (
+    View("ticket_ages", "ticket_history", list(_AGE), group_by="id", totals=_AGE),
+    View(
+        "customer_tickets",
+        "ticket_current",
+        ["updated_at", "status", "priority", *_AGE, "organization_id", *_ORGANIZATION, "requester_id", *_REQUESTER],
+        NOT_DELETED,
+        [
+            Lookup("ticket_ages", "id", {name: name for name in _AGE}),
+            Lookup("organization_current", "organization_id", _ORGANIZATION),
+            Lookup("user_current", "requester_id", _REQUESTER),
+        ],
+    ),
+)
 
 
 def customer_view(history: DataFrame, current: DataFrame, users: DataFrame, organizations: DataFrame) -> DataFrame:

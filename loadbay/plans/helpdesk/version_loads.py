@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from loadbay.functions.strings import encode_pii, list_to_text
 from loadbay.functions.times import utc, utc_date
 from loadbay.operators.cleaning import nullify_sentinels, stamp_load
-from loadbay.operators.incremental import high_watermark, unstored_versions
+from loadbay.operators.incremental import frontier, unstored_versions
 from loadbay.operators.nested import flatten_structs, stringify_nested
-from loadbay.operators.versions import VERSION_KEY, dated, distinct_versions
+from loadbay.operators.versions import VERSION_KEY, VERSION_RANK, dated, distinct_versions, latest
 from loadbay.plans.replay import TWO_RUNS, landed_before, replay
 from loadbay.session import concurrently
+from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
@@ -67,25 +68,42 @@ class VersionLoad:
     def append(self, job: LoggedJob, run: Run) -> int:
         """Fetch, clean and load as steps of `job`; return the number of new versions. Without any, no batch is added.
 
-        The append is all or nothing and carries the mark, so any rerun is safe.
+        The append is all or nothing and carries the mark, so any rerun is safe. The mark comes from the catalog, and
+        only the batches that reach into the overlap are read; none is if the feed has not moved.
         """
+        target = self.target.tracking(*VERSION_RANK)
         with job.step("fetch") as step:
-            stored = self.target.read_if_exists()
-            step.rows, mark = concurrently(
-                self.target.spark, [self.feed.count, partial(high_watermark, stored, "updated_at")]
-            )
-        with job.step("clean") as step:
+            known = target.statistics()
+            mark = known.high_watermark("updated_at")
             since = mark and mark - self.lookback
+            offered = dated(self.feed, since)
+            step.rows, edge = concurrently(target.spark, [self.feed.count, partial(frontier, offered)])
+        with job.step("clean") as step:
+            is_idle = not self.lookback and edge == known.note.get("frontier")
+            stored = since and target.read_since("updated_at", since)
             # Flattening comes first, so no plain address gets into a shuffle file.
-            fresh = unstored_versions(self.flatten(dated(self.feed, since)), stored, since)
+            fresh = unstored_versions(self.flatten(offered.limit(0) if is_idle else offered), stored, since)
             recovered = F.coalesce(F.col("updated_at") < F.lit(mark), F.lit(False))
-            written = self.target.write(stamp_load(fresh, run.now, recovered=recovered), run.id)
+            written = target.write(stamp_load(fresh, run.now, recovered=recovered), run.id)
             step.rows = written.rows
         with job.step("load") as step:
-            step.rows = self.target.publish(written) if written.rows else 0
+            step.rows = target.publish(written if written.rows else written._replace(folders=[]), frontier=edge)
         return step.rows
 
 
+def follow_log(current: KeyedTable, log: LogTable) -> int:
+    """Merge the batches that a version log has gained into a table of each record's latest version."""
+    state, known = current.state(), log.statistics()
+    gained = known.batches_after(state.progress.get("log_batch"))
+    if gained == []:
+        return 0
+
+    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest(arrived.unionByName(stored), ["id"], VERSION_RANK)
+
+    return current.merge(log.read_batches(gained), state.version + 1, newest, stored=True, log_batch=known.newest)
+
+
 def run_loads(warehouse: Warehouse, loads: Sequence[VersionLoad], run: Run, resumes: Sequence[int] = ()) -> None:
     """Run the loads in order and raise the first failure. Loads that succeeded in the runs `resumes` are skipped."""
     log = RunLog(warehouse)

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.plans.helpdesk.ticket_load import append_tickets, refresh_ticket_tables
+from loadbay.plans.helpdesk.ticket_views import CUSTOMER_VIEWS
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_organizations, flat_users
 from loadbay.plans.replay import TWO_RUNS, landed_before
 from loadbay.session import concurrently
 from loadbay.sinks.run_log import Run, RunLog
+from loadbay.sinks.views import View
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, read_tables
 from loadbay.sources.lookups import TicketService
@@ -35,9 +37,14 @@ class HelpdeskFeeds(NamedTuple):
 
 
 def load_helpdesk(
-    warehouse: Warehouse, feeds: HelpdeskFeeds, field_table: DataFrame, run: Run, service: TicketService | None = None
+    warehouse: Warehouse,
+    feeds: HelpdeskFeeds,
+    field_table: DataFrame,
+    run: Run,
+    service: TicketService | None = None,
+    views: Sequence[View] = CUSTOMER_VIEWS,
 ) -> None:
-    """Append to the three logs side by side, then refresh `ticket_current`, `ticket_history` and `customer_tickets`.
+    """Append to the three logs side by side, then refresh `ticket_current`, `ticket_history` and the `views`.
 
     The refresh reads stored tables alone, so a changed user or organization also reaches tickets that did not change.
     A run that finds nothing new changes none of these tables. If the refresh fails, the loaded rows and the old view
@@ -51,7 +58,7 @@ def load_helpdesk(
         tickets = partial(append_tickets, warehouse, feeds.tickets, field_table, service, job.part("tickets"), run)
         others = [partial(load.append, job.part(load.name), run) for load in directory]
         job.rows = sum(concurrently(warehouse.spark, [tickets, *others]))
-        refresh_ticket_tables(warehouse, service, job, run)
+        refresh_ticket_tables(warehouse, service, job, run, views)
 
 
 def helpdesk_warehouse_load(spark: SparkSession, data_dir: str, runs: Sequence[Run] = TWO_RUNS) -> DataFrame:

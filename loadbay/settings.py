@@ -12,11 +12,10 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadbay.operators.incremental import high_watermark
+from loadbay.operators.versions import VERSION_RANK
 from loadbay.sinks.run_log import Run
-from loadbay.sinks.tables import LogTable, SnapshotTable, Table
+from loadbay.sinks.tables import LogTable, SnapshotTable
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.csv_files import csv_scan
 from loadbay.sources.feeds import deliveries, land_feed, refuse_undeclared_keys
@@ -74,7 +73,7 @@ class JobSettings:
             return self.database(place["database"]).table(place["table"])
         return self.warehouse.snapshot(place["table"])
 
-    def feed(self, records: str, target: Table, lookback: timedelta = timedelta(0), name: str = "feed") -> DataFrame:
+    def feed(self, records: str, target: LogTable, lookback: timedelta = timedelta(0), name: str = "feed") -> DataFrame:
         """The feed `name` as a landed source, or from an `api` and `url`, asked from the target's mark onward.
 
         Live records must fit the declared `layout`, but for its `ignored_keys`.
@@ -82,12 +81,12 @@ class JobSettings:
         place = self.own[name]
         if "api" not in place:
             return self.source(name)
-        stored, layout = target.read_if_exists(), place.get("layout", FEED_RECORDS[records])
-        mark = high_watermark(stored, "updated_at")
+        known, layout = target.tracking(*VERSION_RANK).statistics(), place.get("layout", FEED_RECORDS[records])
+        mark = known.high_watermark("updated_at")
         start_time = int((mark - lookback).timestamp()) if mark else 0
         pages = land_feed(self._client(place["api"]), place["url"], start_time, self._landing(records))
         refuse_undeclared_keys(pages, records, layout, place.get("ignored_keys", ()))
-        next_id = stored.agg(F.max("export_id") + 1).first()[0] if mark else 0
+        next_id = known.greatest("export_id") + 1 if mark else 0
         return deliveries(pages, records, layout, first_id=next_id)
 
     def pages(self) -> DataFrame:

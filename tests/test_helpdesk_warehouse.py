@@ -1,10 +1,19 @@
 """The joint helpdesk load. The records are made up for the test."""
 
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark.sql import functions as F
+
 from loadbay.functions.times import utc
+from loadbay.plans.helpdesk.ticket_views import customer_view
 from loadbay.plans.helpdesk.warehouse_load import HelpdeskFeeds, load_helpdesk
+from loadbay.session import concurrently
 from loadbay.sinks.run_log import Run, RunLog
+from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_tables
-from tests.support import assert_rows, rows, stopping_before, write_tables
+from tests.support import assert_rows, measured_work, rows, stopping_before, write_tables
 
 TABLES = [*HelpdeskFeeds._fields, "ticket_current", "ticket_history", "customer_tickets"]
 
@@ -33,7 +42,7 @@ def test_a_renamed_user_reaches_an_unchanged_ticket_even_if_the_refresh_fails_on
         return {name: sorted(warehouse.read(name).inputFiles()) for name in TABLES}
 
     load(1, users.filter("export_id = 1"))
-    with stopping_before("customer_tickets"):
+    with stopping_before("customer_tickets_changes"):
         load(2)
     assert view() == [(1, "Old", None)] and warehouse.read("users").count() == 2
 
@@ -45,3 +54,40 @@ def test_a_renamed_user_reaches_an_unchanged_ticket_even_if_the_refresh_fails_on
     assert stored_files() == before
     outcomes = RunLog(warehouse).runs().select("job_execution_id", "status", "number_of_records")
     assert_rows(outcomes, [(1, "Success", 3), (2, "Failed", 1), (3, "Success", 0), (4, "Success", 0)])
+
+
+def test_a_small_batch_costs_the_same_on_a_log_ten_times_as_large_and_an_idle_run_opens_no_file(spark, tmp_path):
+    follow_up = version(3, -1, 2, via={"source": {"from_": {"ticket_id": 1500}}})
+    tables = {
+        "ticket_export": [version(1, 0, 1, status="closed"), version(2, 700, 2, status="deleted"), follow_up],
+        "user_export": [version(1, 0, 1, name="Old"), version(2, 900, 2, name="New")],
+        "organization_export": [version(1, 0, 1, name="Old"), version(2, 1200, 2, name="New")],
+        "ticket_fields": [],
+    }
+    *feeds, fields = read_tables(spark, write_tables(tmp_path, **tables), *tables)
+    batch = HelpdeskFeeds(*[feed.filter("export_id > 1") for feed in feeds])
+
+    def cost_of_the_batch(size):
+        warehouse, number = Warehouse.scratch(spark, "sized"), F.expr(f"explode(sequence(1L, {size}))")
+        changed_at = F.expr("concat(replace(string(timestamp_seconds(id)), ' ', 'T'), 'Z')")
+        numbered = [feed.filter("export_id = 1").withColumn("id", number) for feed in feeds]
+        tickets, *directory = (feed.withColumn("updated_at", changed_at) for feed in numbered)
+        tickets = tickets.withColumns({"requester_id": F.col("id"), "organization_id": F.col("id")})
+        load_helpdesk(warehouse, HelpdeskFeeds(tickets, *directory), fields, Run(1, utc(2024, 2, 1)))
+        with measured_work(spark) as work:
+            load_helpdesk(warehouse, batch, fields, Run(2, utc(2024, 2, 2)))
+
+        inputs = map(warehouse.read, ["ticket_history", "ticket_current", "users", "organizations"])
+        assert_rows(warehouse.read("customer_tickets"), rows(customer_view(*inputs)))
+        changes = warehouse.read("customer_tickets_log").filter("load_run = 2").select("change", "id")
+        assert_rows(changes, [("insert", -1), ("delete", 700), ("update", 900), ("update", 1200)])
+        assert rows(warehouse.read("tickets").filter("id = 1500").select("followup_ids")) == [("-1",)]
+
+        # The logs' files are spoiled on purpose, so that opening any of them would fail the run.
+        for file in {file for name in HelpdeskFeeds._fields for file in warehouse.read(name).inputFiles()}:
+            Path(urlparse(file).path).write_bytes(b"not parquet")
+        load_helpdesk(warehouse, batch, fields, Run(3, utc(2024, 2, 3)))
+        return work
+
+    small, large = concurrently(spark, [partial(cost_of_the_batch, size) for size in (20_000, 200_000)])
+    assert large.rows_read < 1.5 * small.rows_read and large.rows_written == small.rows_written < 100

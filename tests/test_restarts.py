@@ -135,7 +135,8 @@ def stopped_ticket_loads(request, spark, inputs, undisturbed):
 @pytest.mark.parametrize(
     "stopped_table",
     [
-        *TICKET_TABLES[:4],
+        "tickets_entries",
+        *TICKET_TABLES[1:4],
         "ticket_current_changes",
         "ticket_history_changes",
         "loaded_ticket_metrics_answers",
