@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from loadbay.functions.strings import normalize_id
 from loadbay.operators.joins import lookup_join, union_by_name
 from loadbay.operators.ordered import along, previous
+from loadbay.operators.skipping import KeySet
+from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import LogTable
 from loadbay.sinks.warehouse import Warehouse
@@ -138,13 +140,15 @@ def apply_adjustment_files(
     Files take effect in the order of their modification times, unless `receipts` gives `dropped_at` and `line_id`
     per `file_name` and `line_no`. A file whose name and whole content were applied before changes nothing. The lines
     of the others go to `applied_adjustments`, from which the accounts that this run names are worked out again, so a
-    rerun after any stop is safe.
+    rerun after any stop is safe. No other account is written.
     """
-    spark, accounts, staging = warehouse.spark, warehouse.snapshot(dimension), warehouse.snapshot("staged_adjustments")
+    spark, staging = warehouse.spark, warehouse.snapshot("staged_adjustments")
     with RunLog(warehouse).job("apply_adjustments", run) as job:
         with job.step("stage") as step:
+            accounts = _keyed_dimension(warehouse, dimension)
             parsed = stage(parse_lines(_in_turn(read_lines(spark, claim_files(spark, ready_folder)), receipts)))
-            verdicts = stage(file_verdicts(parsed, accounts.read(), "file_path", require_header=require_header))
+            mentioned = stage(accounts.lookup(KeySet.of(parsed.select("account_id").dropna())))
+            verdicts = stage(file_verdicts(parsed, mentioned, "file_path", require_header=require_header))
             data = parsed.filter("is_data").drop("is_data", "problem", "line_text")
             accepted = lookup_join(data, _distinct_accepted_files(parsed, verdicts), ["file_path"], "inner")
             staged_lines = step.rows = staging.replace(accepted.drop("file_path"))
@@ -152,24 +156,33 @@ def apply_adjustment_files(
         named_accounts = staging.read().groupBy("account_id").agg(F.count("*").alias("line_count"))
         reports = {
             "rejected_adjustment_files": verdicts.filter(F.col("outcome") == FAILED),
-            "unknown_accounts": named_accounts.join(accounts.read(), "account_id", "left_anti"),
+            "unknown_accounts": named_accounts.join(mentioned, "account_id", "left_anti"),
             "header_differences": header_differences(parsed),
         }
         steps = {f"report {name}": partial(warehouse.snapshot(name).replace, rows) for name, rows in reports.items()}
-        applied = warehouse.log("applied_adjustments")
+        applied = warehouse.log("applied_adjustments", sorted_by=["account_id"])
         steps["record"] = partial(_append_new_files, applied, staging.read(), run)
         job.rows = job.steps_at_once(steps)["record"]
 
-        if staged_lines or "adjustments" not in accounts.read().columns:
+        if staged_lines:
             with job.step("update") as step:
-                named = staging.read().select("account_id")
-                their_lines = lookup_join(applied.read(), named, ["account_id"], "left_semi", stored=True)
-                step.rows = accounts.replace(adjusted_accounts(accounts.read(), their_lines))
+                named = KeySet.of(staging.read().select("account_id"))
+                theirs, their_lines = (named.pick(rows, ["account_id"]) for rows in (mentioned, applied.read()))
+                step.rows = accounts.upsert(adjusted_accounts(theirs, their_lines), accounts.state().version + 1)
         with job.step("archive") as step:
             step.rows = archive_files(verdicts)
     return accounts.read()
 
 
+def _keyed_dimension(warehouse: Warehouse, name: str) -> KeyedTable:
+    """The dimension as a keyed table. Whenever it has been loaded in full, those rows become its base as they lie."""
+    table, loaded = warehouse.keyed(name, ["account_id"]), warehouse.snapshot(name)
+    if version := loaded.version():
+        uncounted = "" if "adjustments" in loaded.read().columns else ", 0L AS adjustments"
+        table.start_from(f"SELECT *{uncounted} FROM {version}")
+    return table
+
+
 def _distinct_accepted_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """`file_path` and `file_digest`, which covers the name and every line, of the first of each set of equal files."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "file_name", "line_no", "line_text")) for half in range(2)]

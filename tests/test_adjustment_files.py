@@ -10,7 +10,7 @@ from loadbay.plans.replay import ONE_RUN
 from loadbay.sources.csv_files import csv_scan
 from loadbay.sources.drop_folder import read_lines
 from loadbay.streaming import inbox
-from tests.support import Stopped, assert_rows, rows, settings, stopping_before
+from tests.support import Stopped, assert_rows, measured_work, rows, settings, stopping_before
 
 ACCOUNTS = [(1, "Retail", "Ann", Decimal(1)), (2, None, "Bo", None)]
 FILES = {
@@ -91,7 +91,7 @@ def test_a_null_marker_keeps_empty_text_and_quoted_line_breaks_can_be_allowed(sp
     assert rows(scanned) == [(1, ""), (2, None), (3, "a\nb")]
 
 
-@pytest.mark.parametrize("stopped_table", ["applied_adjustments", "accounts"])
+@pytest.mark.parametrize("stopped_table", ["applied_adjustments", "accounts_changes"])
 def test_files_are_applied_in_arrival_order_and_archived_afterwards(warehouse, accounts, tmp_path, stopped_table):
     ready = tmp_path / "ready"
     drop(ready, [])
@@ -126,6 +126,19 @@ def test_a_line_counts_again_in_a_new_drop_of_the_same_name(warehouse, accounts,
     assert_rows(adjusted, [(1, "Retail", "Bo", Decimal(1), 3), (2, None, "Bo", Decimal(2), 3)])
 
 
+def test_a_one_line_file_writes_one_account_also_after_a_full_load_of_the_dimension(spark, warehouse, tmp_path):
+    drop(tmp_path / "ready", [])
+    for load in range(2):
+        columns = ["id AS account_id", f"'load {load}' AS segment", "'Ann' AS owner", "decimal(0) + 0.00 AS balance"]
+        warehouse.snapshot("accounts").replace(spark.range(50_000).selectExpr(*columns))
+        (tmp_path / "ready" / f"{load}.csv").write_text(f"{','.join(HEADER)}\n{load},,Cy,,")
+        with measured_work(spark) as work:
+            adjusted = apply_adjustment_files(warehouse, str(tmp_path / "ready"), ONE_RUN)
+        counts = adjusted.groupBy("segment", "owner", "adjustments").count()
+        assert_rows(counts, [(f"load {load}", "Ann", 0, 49_999), (f"load {load}", "Cy", 1, 1)])
+        assert work.rows_written < 30
+
+
 def test_files_of_any_name_are_applied_and_those_with_another_header_are_not(warehouse, accounts, tmp_path):
     header, ready = ",".join(HEADER), tmp_path / "ready"
     good = {"_fix.csv": f"{header}\n1,Fixed,,,", ".10%: a+b._COPYING_": f"\ufeff{header}\n2,Hidden,,,"}
