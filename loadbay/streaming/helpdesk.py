@@ -110,7 +110,7 @@ def stream_closing_metrics(
     a batch is joined only with the stored rows whose times it can reach.
     """
     closings, fetches = warehouse.log("ticket_closings"), warehouse.log("metrics_fetches")
-    result = warehouse.keyed("closing_metrics", ["export_id"])
+    result = warehouse.keyed("closing_metrics", ["export_id", "response_id"], "synced_at IS NOT NULL")
     closed = feed.filter(F.col("status") == "closed").select("export_id", F.col("id").alias("ticket_id"), "synced_at")
     served = responses.filter((F.col("endpoint") == METRICS.endpoint) & (F.col("status") == 200))
     fetched = METRICS.parsed(served).select(
@@ -133,8 +133,11 @@ def stream_closing_metrics(
             (near_closings.filter(F.col(BATCH) != str(number)), fetches.read_batch(number)),
         ]
         new_pairs = [join_within(*pair, ["ticket_id"], "synced_at", "fetched_at", within) for pair in sides]
-        changes = union_by_name([*new_pairs, closings.read_batch(number)]).select(*columns)
-        result.merge(changes, number, _matches_replace_blanks)
+        pairs = stage(union_by_name(new_pairs))
+        # A row with nothing but its `export_id` withdraws the closing's row without a response.
+        matched = pairs.select("export_id").distinct()
+        unmatched = closings.read_batch(number).join(matched, "export_id", "left_anti")
+        result.upsert(union_by_name([pairs, unmatched, matched]).select(*columns), number)
 
     both = union_by_name([closed, fetched]).select(*columns)
     result.create(both.schema)
@@ -142,12 +145,6 @@ def stream_closing_metrics(
     return result.read()
 
 
-def _matches_replace_blanks(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    rows, is_match = stored.unionByName(arrived), F.col("response_id").isNotNull()
-    newly_matched = arrived.filter(is_match).select("export_id").distinct()
-    return rows.filter(is_match).unionByName(rows.filter(~is_match).join(newly_matched, "export_id", "left_anti"))
-
-
 def closed_ticket_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the tickets and the responses, and return every closing with the metrics fetched in the next hour."""
     feed, responses = (stream_feed(spark, data_dir, name) for name in ("ticket_export", "ticket_responses"))

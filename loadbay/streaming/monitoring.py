@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.times import plus_seconds
 from loadbay.operators.joins import union_by_name
+from loadbay.operators.skipping import KeySet
 from loadbay.plans.monitoring.runs import RUN, first_failure, step_finishes
 from loadbay.sinks.warehouse import Warehouse
-from loadbay.staging import stage
+from loadbay.staging import stage, stage_measured
 from loadbay.streaming.runner import drain, stream_feed
 
+# Stored rows are skipped by the first key, so that is the run's number.
+_RUN_KEY = ["job_execution_id", "job_name"]
 
-def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
-    """The runs that failed, hid a failed step, or fell silent for `stalled_after` while other runs went on."""
-    has_failure, finished = F.col("first_failure").isNotNull(), F.col("finished")
-    newest = runs.agg(F.max("last_seen_at")).scalar()
-    silent = plus_seconds(F.col("last_seen_at"), int(stalled_after.total_seconds())) < newest
+
+def _due_at(stalled_after: timedelta) -> Column:
+    """The microsecond after which a run that is still open and has not failed counts as stalled; else null."""
+    is_open = ~F.col("finished") & F.col("first_failure").isNull()
+    return F.when(is_open, F.unix_micros("last_seen_at") + stalled_after // timedelta(microseconds=1))
+
+
+def run_alerts(runs: DataFrame, stalled_after: timedelta, clock: int) -> DataFrame:
+    """The runs that failed, hid a failed step, or are silent for over `stalled_after` at the microsecond `clock`."""
+    has_failure = F.col("first_failure").isNotNull()
     alert = (
-        F.when(has_failure & finished, "hidden_failure").when(has_failure, "failed").when(~finished & silent, "stalled")
+        F.when(has_failure & F.col("finished"), "hidden_failure")
+        .when(has_failure, "failed")
+        .when(_due_at(stalled_after) < clock, "stalled")
     )
     return runs.select(
         *RUN,
@@ -32,45 +41,67 @@ def run_alerts(runs: DataFrame, stalled_after: timedelta) -> DataFrame:
     ).dropna(subset="alert")
 
 
-def stream_job_alerts(
-    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1)
-) -> DataFrame:
-    """Fold arriving steps into one row per run, write the alerts that each batch changes, and return `job_alerts`.
+def _per_run(steps: DataFrame) -> DataFrame:
+    return steps.groupBy(*RUN).agg(
+        F.bool_or(step_finishes()).alias("finished"),
+        F.max("exec_timestamp").alias("last_seen_at"),
+        first_failure().alias("first_failure"),
+    )
+
+
+def _folded(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    summaries = {"finished": F.bool_or, "last_seen_at": F.max, "first_failure": F.min}
+    return stored.unionByName(arrived).groupBy(*RUN).agg(*[fold(name).alias(name) for name, fold in summaries.items()])
 
-    A run's row holds only minima and maxima, so steps may come in any order and any number of times.
+
+class AlertKeeper:
+    """Keeps `job_alerts` from batches of steps, reading only the runs that a batch names or that have fallen due.
+
+    A run's row in `watched_runs` holds only minima and maxima, so steps may come in any order and any number of times.
+    `run_deadlines` has the open runs, sorted by the time at which they stall. The clock is the latest step so far.
     """
-    runs, alerts = warehouse.keyed("watched_runs", RUN), warehouse.keyed("job_alerts", RUN, "alert IS NOT NULL")
-
-    def fold(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(arrived)
-            .groupBy(*RUN)
-            .agg(
-                F.bool_or("finished").alias("finished"),
-                F.max("last_seen_at").alias("last_seen_at"),
-                F.min("first_failure").alias("first_failure"),
-            )
-        )
 
-    def per_run(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*RUN).agg(
-            F.bool_or(step_finishes()).alias("finished"),
-            F.max("exec_timestamp").alias("last_seen_at"),
-            first_failure().alias("first_failure"),
-        )
+    def __init__(self, warehouse: Warehouse, stalled_after: timedelta = timedelta(hours=1)) -> None:
+        self.stalled_after = stalled_after
+        self.runs = warehouse.keyed("watched_runs", _RUN_KEY)
+        self.deadlines = warehouse.keyed("run_deadlines", ["due_at", *_RUN_KEY], "_is_pending")
+        self.alerts = warehouse.keyed("job_alerts", _RUN_KEY, "alert IS NOT NULL")
+
+    def update(self, steps: DataFrame, number: int) -> None:
+        """Take in a batch. The alerts are written last and carry the clock, so a stopped batch can come again."""
+        state = self.alerts.state()
+        latest = F.greatest(F.max(F.unix_micros("last_seen_at")), F.lit(state.progress.get("clock", -(2**63))))
+        arrived, measured = stage_measured(_per_run(steps), clock=latest)
+        if state.has_merged(number):
+            return
+        clock = measured["clock"]
+        self.runs.merge(arrived, number, _folded, stored=True)
+        changed = self.runs.changes.read_batch(number)
+        is_pending = F.col("due_at") >= clock
+        deadlines = changed.select(_due_at(self.stalled_after).alias("due_at"), *_RUN_KEY).filter(is_pending)
+        if state.merged:
+            deadlines = deadlines.unionByName(self.deadlines.read().filter(~is_pending))
+        self.deadlines.upsert(deadlines.withColumn("_is_pending", is_pending), number)
+        alerts = self._changed_alerts(number, clock) if state.merged else run_alerts(changed, self.stalled_after, clock)
+        self.alerts.upsert(alerts, number, clock=clock)
+
+    def _changed_alerts(self, number: int, clock: int) -> DataFrame:
+        """New and corrected alerts, and a row without an alert for each that is withdrawn."""
+        written = [table.changes.read_batch(number).select(*_RUN_KEY) for table in (self.runs, self.deadlines)]
+        concerned = KeySet.of(union_by_name(written))
+        due = stage(run_alerts(self.runs.lookup(concerned), self.stalled_after, clock))
+        raised = self.alerts.lookup(concerned)
+        return union_by_name([due.subtract(raised), raised.select(*RUN).subtract(due.select(*RUN))])
 
-    def update(batch: DataFrame, number: int) -> None:
-        runs.merge(per_run(batch), number, fold)
-        due, raised = run_alerts(runs.read(), stalled_after), alerts.read()
-        if number:
-            due = stage(due)
-            due = union_by_name([due.subtract(raised), raised.select(*RUN).subtract(due.select(*RUN))])
-        alerts.upsert(due, number)
-
-    runs.create(per_run(steps).schema)
-    alerts.create(run_alerts(runs.read(), stalled_after).schema)
-    drain(steps.drop("number_of_records", "message"), update, warehouse, "job_alerts")
-    return alerts.read()
+
+def stream_job_alerts(
+    warehouse: Warehouse, steps: DataFrame, stalled_after: timedelta = timedelta(hours=1)
+) -> DataFrame:
+    """Follow arriving steps, write the alerts that each batch changes, and return `job_alerts`."""
+    keeper = AlertKeeper(warehouse, stalled_after)
+    keeper.alerts.create(run_alerts(_per_run(steps), stalled_after, 0).schema)
+    drain(steps.drop("number_of_records", "message"), keeper.update, warehouse, "job_alerts")
+    return keeper.alerts.read()
 
 
 def job_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table
 from loadbay.streaming import helpdesk, helpdesk_sql, monitoring, monitoring_sql
 from loadbay.streaming.runner import stream_feed
-from tests.support import assert_matches_sql, assert_rows, rows, side_by_side, stopping_before
+from tests.support import assert_matches_sql, assert_rows, measured_work, rows, side_by_side, stopping_before
 
 PARTS = 3
 
@@ -82,6 +82,7 @@ def stopped_streams(request, spark, rough_dir, tmp_path_factory):
         (closing_metrics, "metrics_fetches"),
         (closing_metrics, "closing_metrics_changes"),
         (job_alerts, "watched_runs_changes"),
+        (job_alerts, "run_deadlines_changes"),
         (job_alerts, "job_alerts_changes"),
         (failure_windows, "request_windows_changes"),
     ],
@@ -97,3 +98,20 @@ def test_a_title_added_between_batches_gets_its_column(spark, warehouse, rough_d
     helpdesk.stream_tickets(warehouse, stream_feed(spark, str(tmp_path), "ticket_export", 1), lambda: next(growing))
     filled = warehouse.read("streamed_tickets").groupBy("load_batch").agg(F.count("`fields.Product Area`") > 0)
     assert_rows(filled, [("0", False), ("1", True)])
+
+
+def test_a_batch_of_steps_reads_only_its_own_runs_and_those_that_fall_due(spark, warehouse):
+    def steps(runs, name, minute):
+        values = [f"'{name}' AS step_name", "'Success' AS status"]
+        values += [f"timestamp_seconds({minute} * 60) AS exec_timestamp"]
+        return spark.range(*runs, numPartitions=1).selectExpr("'job' AS job_name", "id AS job_execution_id", *values)
+
+    keeper = monitoring.AlertKeeper(warehouse)
+    keeper.update(steps((3, 100_000), "finish", 0).union(steps((0, 3), "connect", "(10 * id)")), 0)
+    batches = [((-1, 0), "finish", 70), ((2, 3), "load", 75), ((0, 1), "finish", 5), ((-2, -1), "finish", 135)]
+    for number, (batch, stalled) in enumerate(zip(batches, [[0], [0, 1], [1], [1]]), 1):
+        with measured_work(spark) as work:
+            keeper.update(steps(*batch), number)
+        assert_rows(keeper.alerts.read().select("job_execution_id", "alert"), [(run, "stalled") for run in stalled])
+        assert work.rows_read < 2000
+    assert rows(keeper.deadlines.read().select("job_execution_id")) == [(2,)]
