@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.plans.text import examples, next_word_model, vocabulary, word_pairs
 from loadbay.sources.folders import read_table
+from tests.plain_kneser_ney import PlainModel
 from tests.support import assert_rows, data_folder, rows
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -42,6 +44,7 @@ def test_examples_are_as_wide_as_needed_and_their_labels_read_as_vectors(spark,
 def test_a_temperature_sharpens_probabilities(frame):
     pairs = frame([("a", "b", 1), ("a", "c", 4)], "context_word string, next_word string, pair_count bigint")
     assert_rows(word_pairs.with_probabilities(pairs, 0.5), [("a", "b", 1, 0.2, 1 / 17), ("a", "c", 4, 0.8, 16 / 17)])
+    assert_rows(word_pairs.with_probabilities(pairs, 1e-4), [("a", "b", 1, 0.2, 0.0), ("a", "c", 4, 0.8, 1.0)])
     with pytest.raises(ValueError, match="temperature"):
         word_pairs.with_probabilities(pairs, 0)
 
@@ -78,16 +81,14 @@ def test_every_document_draws_a_follower_of_its_last_known_word(spark, rough_dir
 
 def test_the_model_predicts_the_likeliest_training_word_and_beats_a_constant_guess(spark):
     data_dir = data_folder("sf0.001")
-    documents, followers = words_of(spark, data_dir), defaultdict(Counter)
+    documents = words_of(spark, data_dir)
+    training = [words for doc_id, words in documents.items() if doc_id % 10]
+    plain = PlainModel(list(map(" ".join, training)))
+    best_alone = max(plain.vocabulary, key=lambda word: plain.probability((), word))
 
-    def contexts(words, pos):
-        return [(2, *words[max(pos - 2, 0) : pos]), (1, words[pos - 1]), ()] if pos else [()]
-
-    for doc_id, words in documents.items():
-        for pos, word in enumerate(words if doc_id % 10 else []):
-            for context in contexts(words, pos):
-                followers[context][word] += 1
-    best = {context: (max(counts.values()), counts.total()) for context, counts in followers.items()}
+    @cache
+    def best(context):
+        return max(plain.probability(context, word) for word in [best_alone, *plain.counts.get(context[1:], ())])
 
     predictions = rows(next_word_model.next_word_model_training(spark, data_dir))
     held_out = [
@@ -95,10 +96,9 @@ def test_the_model_predicts_the_likeliest_training_word_and_beats_a_constant_gue
     ]
     assert sorted(row[:3] for row in predictions) == sorted(place for place in held_out if place[1])
     for doc_id, pos, _, predicted, probability in predictions:
-        context = next(context for context in contexts(documents[doc_id], pos) if context in followers)
-        most, total = best[context]
-        assert followers[context][predicted] == most and probability == pytest.approx(most / total)
+        context = plain.context(documents[doc_id], pos)
+        assert probability == pytest.approx(plain.probability(context, predicted)) == best(context)
 
-    constant_guess = followers[()].most_common(1)[0][0]
+    constant_guess = Counter(word for words in training for word in words).most_common(1)[0][0]
     right = sum(actual == predicted for _, _, actual, predicted, _ in predictions)
     assert right >= 1.5 * sum(actual == constant_guess for _, _, actual, _, _ in predictions)
