@@ -16,23 +16,27 @@ from loadbay.plans.finance.adjustments import apply_adjustment_files
 from loadbay.plans.finance.closed_periods import load_closed_period_revenue
 from loadbay.plans.finance.revenue import refresh_revenue_feed
 from loadbay.plans.helpdesk import ticket_lookups as lookups
+from loadbay.plans.helpdesk.downstream_views import DOWNSTREAM_VIEWS, KEPT_COLUMNS, maintain_views
 from loadbay.plans.helpdesk.list_loads import reload_list
 from loadbay.plans.helpdesk.ticket_load import load_tickets, ticket_log
-from loadbay.plans.helpdesk.ticket_views import DIRECTORY, refresh_ticket_views
+from loadbay.plans.helpdesk.ticket_views import CUSTOMER_VIEWS, DIRECTORY, refresh_ticket_views
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_organizations, flat_users
 from loadbay.plans.helpdesk.warehouse_load import HelpdeskFeeds, load_helpdesk
+from loadbay.plans.inferred_load import InferredLoad
 from loadbay.plans.projects.child_tables import load_project_tables
 from loadbay.plans.projects.lookup_tables import reload_project_lookups
 from loadbay.plans.projects.wide_table import load_wide_projects
 from loadbay.plans.ratings import average_ratings
 from loadbay.plans.text.answers import answer_prompts
-from loadbay.plans.text.next_word_model import train_next_word_model
+from loadbay.plans.text.kneser_ney import NextWordModel, train_next_word_model
+from loadbay.plans.text.next_word_model import evaluate_next_word_model
 from loadbay.session import build_session
 from loadbay.settings import JobSettings, read_settings
 from loadbay.sinks.delivery import deliver
 from loadbay.sinks.publishing import refresh_materialized
 from loadbay.sinks.replication import UNKNOWN_OBJECT, replicate_manifest, snapshot_schema
 from loadbay.sinks.run_log import Run, RunLog
+from loadbay.sinks.views import View
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.layouts import RecordLayout
 from loadbay.sources.schemas import CURSOR_RECORDS
@@ -48,9 +52,17 @@ Job = Callable[[JobSettings], object]
 _COMMON_ENTRIES = ("attach", "deliver")
 
 
+def _views(job: JobSettings) -> list[View]:
+    return list(map(View.from_settings, job.own.get("views", ())))
+
+
+def _options(job: JobSettings, *names: str) -> dict[str, Any]:
+    return {name: job.own[name] for name in names if name in job.own}
+
+
 def _tickets(job: JobSettings) -> None:
-    feed = job.feed("tickets", ticket_log(job.warehouse))
-    load_tickets(job.warehouse, feed, job.source("fields"), job.service(), job.run)
+    feed = job.feed("tickets", ticket_log(job.warehouse).entries)
+    load_tickets(job.warehouse, feed, job.source("fields"), job.service(), job.run, [*CUSTOMER_VIEWS, *_views(job)])
 
 
 def _versions(records: str, flatten: Callable[[DataFrame], DataFrame], job: JobSettings) -> None:
@@ -60,9 +72,15 @@ def _versions(records: str, flatten: Callable[[DataFrame], DataFrame], job: JobS
 
 
 def _helpdesk(job: JobSettings) -> None:
-    feeds = {name: job.feed(name, job.warehouse.log(name), name=name) for name in HelpdeskFeeds._fields}
+    logs = {"tickets": ticket_log(job.warehouse).entries} | {name: job.warehouse.log(name) for name in DIRECTORY}
+    feeds = HelpdeskFeeds(**{name: job.feed(name, log, name=name) for name, log in logs.items()})
     service = job.service() if "answers" in job.own else None
-    load_helpdesk(job.warehouse, HelpdeskFeeds(**feeds), job.source("fields"), job.run, service)
+    load_helpdesk(job.warehouse, feeds, job.source("fields"), job.run, service, [*CUSTOMER_VIEWS, *_views(job)])
+
+
+def _downstream_views(job: JobSettings) -> None:
+    feeds = {name: job.source(name) for name in KEPT_COLUMNS}
+    maintain_views(job.warehouse, feeds, job.run, _views(job) or DOWNSTREAM_VIEWS)
 
 
 def _database(job: JobSettings) -> None:
@@ -76,6 +94,11 @@ def _declared(job: JobSettings) -> None:
     DeclaredLoad(job.warehouse, job.own["target"], layout, job.own["answer_id"]).run(job.source("answers"), job.run)
 
 
+def _inferred(job: JobSettings) -> None:
+    load = InferredLoad(job.warehouse, **_options(job, "target", "record_path", "answer_id", "most_columns"))
+    load.run(job.source("answers"), job.run)
+
+
 def _changed_tickets(lookup: lookups.Lookup, job: JobSettings) -> None:
     lookups.load_changed_tickets(lookups.LookupLoad(job.warehouse, lookup, job.service()), job.source("feed"), job.run)
 
@@ -159,13 +182,22 @@ def _inbox_stream(job: JobSettings) -> None:
     stream_adjustment_inbox(job.warehouse, job.own["ready_folder"], job.source("accounts"))
 
 
-def _train_next_word_model(job: JobSettings) -> None:
-    train_next_word_model(job.warehouse, job.source("documents"))
+def _train_next_word_model(job: JobSettings) -> int:
+    return train_next_word_model(job.warehouse, job.source("documents"), **_options(job, "context_words", "discount"))
+
+
+def _evaluate_next_word_model(job: JobSettings) -> None:
+    options = _options(job, "context_words", "discount", "hold_out_every")
+    evaluate_next_word_model(job.warehouse, job.source("documents"), job.run, **options)
 
 
 def _answer_prompts(job: JobSettings) -> int:
-    draw = {name: job.own[name] for name in ("temperature", "seed") if name in job.own}
-    return job.target().replace(answer_prompts(job.warehouse, job.source("prompts"), **draw))
+    model, draw = NextWordModel.load(job.warehouse), _options(job, "temperature", "seed")
+    return job.target().replace(answer_prompts(model, job.source("prompts"), **draw))
+
+
+def _purge_tickets(job: JobSettings) -> int:
+    return ticket_log(job.warehouse).purge()
 
 
 def _compact(job: JobSettings) -> int:
@@ -195,6 +227,7 @@ _SINGLE_STEPS = {
     "replicate_manifest": _manifest,
     "snapshot_schema": _snapshot,
     "compact_tables": _compact,
+    "purge_tickets": _purge_tickets,
     "train_next_word_model": _train_next_word_model,
     "answer_prompts": _answer_prompts,
     "stream_tickets": _ticket_stream,
@@ -213,6 +246,7 @@ JOBS: dict[str, Job] = {
     "load_helpdesk": _helpdesk,
     "load_database": _database,
     "load_declared": _declared,
+    "load_inferred": _inferred,
     "load_metrics": partial(_changed_tickets, lookups.METRICS),
     "load_slas": partial(_changed_tickets, lookups.SLAS),
     "retry_metrics": partial(_retry, lookups.METRICS),
@@ -220,12 +254,14 @@ JOBS: dict[str, Job] = {
     "load_side_conversations": _side_conversations,
     **{f"reload_{entity}": partial(_list, entity) for entity in CURSOR_RECORDS},
     "refresh_ticket_views": _ticket_views,
+    "maintain_views": _downstream_views,
     "reload_project_lookups": _project_lookups,
     "reload_projects": _wide_projects,
     "reload_revenue": _revenue,
     "refresh_revenue_feed": _revenue_feed,
     "apply_adjustments": _adjustments,
     "refresh_tables": _derived_tables,
+    "evaluate_next_word_model": _evaluate_next_word_model,
     **{name: partial(_as_one_step, name, action) for name, action in _SINGLE_STEPS.items()},
 }
 

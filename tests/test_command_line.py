@@ -16,7 +16,7 @@ from loadbay.plans.helpdesk.ticket_views_sql import TICKET_VIEWS_REFRESH
 from loadbay.plans.projects.records import MAIN_WORKSPACE
 from loadbay.plans.replay import ONE_RUN, TWO_RUNS
 from loadbay.plans.text.answers import answer_prompts
-from loadbay.plans.text.next_word_model import store_word_counts
+from loadbay.plans.text.kneser_ney import NextWordModel, train_next_word_model
 from loadbay.settings import read_settings, with_secrets
 from loadbay.sinks.run_log import RunLog
 from loadbay.sinks.tables import SchemaMismatch
@@ -27,6 +27,8 @@ from loadbay.sources.schemas import FEED_RECORDS
 from tests.fake_api import FakeApi
 from tests.support import assert_matches_sql, assert_rows, data_folder, rows
 
+EXAMPLE = read_settings(Path(__file__).parent.parent / "settings.example.toml")
+
 
 def raw(name):
     return {"parquet": table_path(data_folder("sf0.001"), name)}
@@ -42,8 +44,7 @@ def run(spark, warehouse):
 
 
 def test_the_example_settings_name_real_jobs():
-    example = read_settings(Path(__file__).parent.parent / "settings.example.toml")
-    assert example["jobs"].keys() <= JOBS.keys()
+    assert EXAMPLE["jobs"].keys() <= JOBS.keys()
 
 
 def test_secrets_come_from_the_environment(monkeypatch):
@@ -63,7 +64,7 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     tables |= {"organizations": "organization_export", "answers": "ticket_responses", "pages": "api_pages"}
     tables |= {"projects": "project_export", "revenue": "planned_revenue", "periods": "accounting_periods"}
     tables |= {"accounts": "accounts", "source": "accounts", "catalogue": "part", "ratings": "lineitem"}
-    tables |= {"documents": "documents", "prompts": "documents"}
+    tables |= {"documents": "documents", "prompts": "documents", "tickets": "ticket_export"}
     common = {name: raw(table) for name, table in tables.items()} | {
         "folder": data_folder("sf0.001"),
         "workspace": MAIN_WORKSPACE,
@@ -75,7 +76,8 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     jobs = {name: {**common, "target": {"table": f"{name}_target"}} for name in JOBS} | {
         "load_users": {"feed": raw("user_export"), "lookback_days": 7},
         "load_organizations": {"feed": raw("organization_export")},
-        "load_helpdesk": {**common, "tickets": raw("ticket_export")},
+        "load_helpdesk": {**common, "views": EXAMPLE["jobs"]["load_helpdesk"]["views"]},
+        "load_inferred": {**EXAMPLE["jobs"]["load_inferred"], "answers": raw("api_pages")},
         "load_database": {**common, "database": "marts", "targets": {"tickets": "t", "fields": "f", "projects": "p"}},
         "load_declared": {
             "answers": raw("ticket_responses"),
@@ -96,17 +98,21 @@ def test_every_job_runs_and_logs_itself_under_its_name(spark, warehouse, run, tm
     without_rows = RunLog(warehouse).runs().filter("number_of_records = 0").select("job_name")
     # The three single loads have left nothing for `load_helpdesk`.
     idle = ["load_helpdesk", "retry_metrics", "retry_slas", "reload_ticket_fields", "apply_adjustments"]
+    idle += ["purge_tickets"]
     assert_rows(without_rows, [(name,) for name in idle])
     for name, sql in {"customer_tickets": TICKET_VIEWS_REFRESH, "groups": GROUPS_FULL_LOAD}.items():
         assert_matches_sql(warehouse.read(name), sql, data_folder("sf0.001"))
     documents = read_table(spark, data_folder("sf0.001"), "documents")
-    store_word_counts(operations, documents)
-    assert_rows(warehouse.read("answer_prompts_target"), rows(answer_prompts(operations, documents)))
+    train_next_word_model(operations, documents)
+    answers = answer_prompts(NextWordModel.load(operations), documents)
+    assert_rows(warehouse.read("answer_prompts_target"), rows(answers))
+    assigned = warehouse.read("ticket_current").filter("status IN ('new', 'open')").dropna(subset="assignee_id")
+    assert_rows(warehouse.read("agent_workload").drop("untouched_since"), rows(assigned.groupBy("assignee_id").count()))
 
 
 def test_the_ticket_load_feeds_the_customer_view_and_loads_reach_a_database(spark, warehouse, run):
-    def delivering(name):
-        return {"deliver": {"database": "reports", "tables": {name: f"our_{name}"}}}
+    def delivering(*names):
+        return {"deliver": {"database": "reports", "tables": {name: f"our_{name}" for name in names}}}
 
     database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     tickets = {"feed": raw("ticket_export"), "fields": raw("ticket_fields"), "answers": raw("ticket_responses")}
@@ -114,7 +120,7 @@ def test_the_ticket_load_feeds_the_customer_view_and_loads_reach_a_database(spar
     jobs = {
         "load_users": {"feed": raw("user_export")} | delivering("users"),
         "load_organizations": {"feed": raw("organization_export")},
-        "load_tickets": tickets | delivering("ticket_current"),
+        "load_tickets": tickets | delivering("ticket_current", "tickets"),
         "reload_groups": {"pages": raw("api_pages")} | delivering("groups"),
         "reload_projects": projects | delivering("wide_projects"),
     }
@@ -126,7 +132,7 @@ def test_the_ticket_load_feeds_the_customer_view_and_loads_reach_a_database(spar
         FROM ({TICKET_VIEWS_REFRESH})
     """
     assert_matches_sql(warehouse.read("customer_tickets"), as_loaded, data_folder("sf0.001"))
-    for name in ("users", "ticket_current", "groups", "wide_projects"):
+    for name in ("users", "ticket_current", "tickets", "groups", "wide_projects"):
         assert_rows(database.table(f"our_{name}").read(), rows(warehouse.read(name)))
 
 
