@@ -1,12 +1,13 @@
 """A linear-chain conditional random field with the labels 0 and 1.
 
-Sequences lie end to end in one feature matrix, and `offsets` says where each starts. They advance together, so the
-number of array operations follows the longest sequence and not the number of items.
+Sequences lie end to end in one feature matrix, and `offsets` says where each starts. In training they advance
+together, so the number of array operations follows the longest sequence and not the number of items.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -24,16 +25,18 @@ class ChainCrf:
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The best labelling of each sequence, by Viterbi's algorithm. Ties go to label 0."""
-        steps, best = _steps(offsets), features @ self.weights + self.bias
-        came_from = np.zeros(best.shape, np.int8)
-        for items in steps:
-            paths = best[items - 1, :, None] + self.transitions
-            came_from[items] = paths.argmax(axis=1)
-            best[items] += paths.max(axis=1)
-        labels = best.argmax(axis=1)
-        for items in reversed(steps):
-            labels[items - 1] = came_from[items, labels[items]]
-        return labels
+        own = features @ self.weights + self.bias
+        (stay_0, rise), (fall, stay_1) = self.transitions.tolist()
+        # With two labels, all that matters is how far the best path to label 1 leads the best path to label 0.
+        leads, labels = (own[:, 1] - own[:, 0]).tolist(), [0] * len(own)
+        for start, end in pairwise(offsets.tolist()):
+            for item in range(start + 1, end):
+                leads[item] += max(rise, leads[item - 1] + stay_1) - max(stay_0, leads[item - 1] + fall)
+            lead_needed = 0.0
+            for item in reversed(range(start, end)):
+                labels[item] = leads[item] > lead_needed
+                lead_needed = rise - stay_1 if labels[item] else stay_0 - fall
+        return np.array(labels, np.int8)
 
     def expectations(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each item's chance of each label, and the expected number of each transition, by forward-backward."""

@@ -1,14 +1,17 @@
 """Keep the documents that are long enough, do not repeat themselves, and are mostly content.
 
-A conditional random field labels each line as content or boilerplate, in the light of its neighbours.
+A conditional random field labels each line as content or boilerplate, by its make-up, by whether the corpus uses it
+as a template, and in the light of its neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.chain_crf import ChainCrf, fit_crf
@@ -18,15 +21,16 @@ from loadbay.llm.documents import (
     offsets_of,
     read_documents,
     whole_text,
-    with_text_results,
+    with_block_results,
 )
 from loadbay.llm.quality_classifier import labelled_texts
+from loadbay.llm.terms import flat_lists, owners
 from loadbay.llm.text_counts import PROFILE_WIDTH, TextCounts, profile
 from loadbay.operators.joins import lookup_join
 from loadbay.sources.folders import read_table
-from loadbay.staging import stage
+from loadbay.staging import stage, unique_name
 
-_LINE_FEATURES = PROFILE_WIDTH + 3
+_LINE_FEATURES = PROFILE_WIDTH + 4
 _SEQUENCE_LINES = 32
 _COUNT_COLUMNS = {
     "n_words": "words",
@@ -37,55 +41,93 @@ _COUNT_COLUMNS = {
 }
 
 
-def line_features(counts: TextCounts) -> np.ndarray:
-    """Per line: its length and make-up, and whether it is the first, the last or the only one of its text."""
-    first = np.zeros(counts.line_offsets[-1], bool)
+def line_features(counts: TextCounts, template_lines: pa.Array) -> np.ndarray:
+    """Per line: its length and make-up, whether it is its text's first, last or only one, and whether a template."""
+    first, is_template = np.zeros((2, counts.line_offsets[-1]), bool)
     first[counts.line_offsets[:-1]] = True
-    last = np.roll(first, -1)
-    return np.column_stack([profile(counts.per_line), first, last, first & last])
+    last, (places, offsets) = np.roll(first, -1), flat_lists(template_lines)
+    is_template[counts.line_offsets[owners(offsets)] + places] = True
+    return np.column_stack([profile(counts.per_line), first, last, first & last, is_template])
+
+
+def find_templates(docs: DataFrame, least_texts: int = 10) -> DataFrame:
+    """Per `text_hash`, the places of a text's `template_lines`, if it has any. Only hashes are shuffled.
+
+    A template is a line of any length that `least_texts` different texts have beside a majority of their own. Texts
+    that are mostly shared lines do not count, so being copied often makes no template of a document.
+    """
+    lines = F.split(whole_text(), "\n")
+    described = F.transform(lines, lambda line, place: F.struct(place, F.xxhash64(line), F.octet_length(line)))
+    texts = docs.select(_text_hash(), F.octet_length("text"), described).toDF("text_hash", "text_bytes", "lines")
+    placed = texts.select("text_hash", "text_bytes", F.inline_outer("lines").alias("place", "line", "bytes"))
+    hashed = stage(placed.filter("bytes > 0"))
+    frequent = hashed.groupBy("line").count().filter(F.col("count") >= least_texts).select("line")
+    shared = stage(lookup_join(hashed, frequent, ["line"], "left_semi").distinct())
+
+    is_mostly_own = (2 * F.sum("bytes") < F.max("text_bytes")).alias("is_mostly_own")
+    by_text = shared.groupBy("text_hash").agg(F.collect_set("line").alias("lines"), is_mostly_own)
+    votes = by_text.filter("is_mostly_own").select(F.explode("lines").alias("line")).groupBy("line").count()
+    uses = lookup_join(shared, votes.filter(F.col("count") >= least_texts), ["line"], "left_semi")
+    return stage(uses.groupBy("text_hash").agg(F.collect_list("place").alias("template_lines")))
+
+
+def _text_hash() -> Column:
+    return F.struct(F.xxhash64("text").alias("high"), F.crc32(whole_text()).alias("low"))
+
+
+def _with_template_lines(docs: DataFrame, templates: DataFrame, name: str) -> DataFrame:
+    key = unique_name("text_hash")
+    keyed = docs.withColumn(key, _text_hash())
+    return lookup_join(keyed, templates.toDF(key, name), [key], stored=True).drop(key)
+
+
+def _with_line_results(
+    docs: DataFrame, template_lines: Column, compute: Callable[[TextCounts, np.ndarray], Sequence], schema: str
+) -> DataFrame:
+    """Add the columns of `schema`, which `compute` returns for the counts and line features of a block of texts."""
+
+    def from_block(block: pa.StructArray) -> Sequence:
+        counts = TextCounts.of(block.field("text"))
+        return compute(counts, line_features(counts, block.field("places")))
+
+    places = F.coalesce(template_lines, F.array()).cast("array<int>").alias("places")
+    marked = F.struct(whole_text().alias("text"), places)
+    return with_block_results(docs, marked, lambda block: pc.binary_length(block.field("text")), from_block, schema)
 
 
 def weakly_labelled_lines(
-    docs: DataFrame, labels: DataFrame, most_ids: int = 4000, template_copies: int = 10, template_bytes: int = 120
+    docs: DataFrame, labels: DataFrame, most_ids: int = 4000, templates: DataFrame | None = None
 ) -> DataFrame:
     """Training texts for a corpus whose labels judge only whole documents: at most `most_ids` labelled ids.
 
-    `boilerplate` marks all lines of a poor document, and the template lines of any: those of up to `template_bytes`
-    that at least `template_copies` documents of the whole corpus have.
+    `boilerplate` marks all lines of a poor document, and the `template_lines` of any. These come from `templates`, by
+    default from `find_templates` over the whole corpus.
     """
-    lines = F.split(whole_text(), "\n")
-    short_lines = F.filter(lines, lambda line: F.octet_length(line).between(1, template_bytes))
-    templates = (
-        docs.select(F.explode(F.array_distinct(F.transform(short_lines, lambda line: F.xxhash64(line)))).alias("line"))
-        .groupBy("line")
-        .agg((F.count("*") >= template_copies).alias("is_template"))
-        .filter("is_template")
-    )
-    examples = stage(labelled_texts(docs, labels, most_ids).withColumn("example", F.monotonically_increasing_id()))
-    hashes = F.posexplode(F.transform(lines, lambda line: F.xxhash64(line))).alias("place", "line")
-    mark = F.struct("place", ((F.col("quality") < 0.5) | F.col("is_template").isNotNull()).alias("boilerplate"))
-    marks = (
-        lookup_join(examples.select("example", "quality", hashes), templates, ["line"])
-        .groupBy("example")
-        .agg(F.sort_array(F.collect_list(mark))["boilerplate"].alias("boilerplate"))
-    )
-    return examples.join(marks, "example").select("text", "boilerplate")
+    templates = find_templates(docs) if templates is None else templates
+    examples = _with_template_lines(stage(labelled_texts(docs, labels, most_ids)), templates, "template_lines")
+
+    def flags(counts: TextCounts, features: np.ndarray) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(counts.line_offsets, features[:, -1] > 0)]
+
+    flagged = _with_line_results(examples, F.col("template_lines"), flags, "is_template array<boolean>")
+    boilerplate = F.transform("is_template", lambda is_template: is_template | (F.col("quality") < 0.5))
+    return flagged.select("text", boilerplate.alias("boilerplate"), "template_lines")
 
 
 def fit_line_model(examples: DataFrame, training_sequences: int = 5000) -> ChainCrf:
-    """Learn from `text` and `boilerplate`, an array with a flag per line; other rows are passed over.
+    """Learn from `text`, `boilerplate`, an array with a flag per line, and any `template_lines`.
 
-    Texts are cut into sequences of 32 lines, and the features of at most `training_sequences` are collected.
-    Without examples, the model calls every line content.
+    Rows with other flags are passed over. Texts are cut into sequences of 32 lines, and the features of at most
+    `training_sequences` are collected. Without examples, the model calls every line content.
     """
 
-    def features(texts: pa.Array) -> list[pa.Array]:
-        counts = TextCounts.of(texts)
-        return [pa.ListArray.from_arrays(counts.line_offsets * _LINE_FEATURES, line_features(counts).ravel())]
+    def listed(counts: TextCounts, features: np.ndarray) -> list[pa.Array]:
+        return [pa.ListArray.from_arrays(counts.line_offsets * _LINE_FEATURES, features.ravel())]
 
+    template_lines = F.col("template_lines") if "template_lines" in examples.columns else F.lit(None)
     flags = F.size("boilerplate")
     sequences = (
-        with_text_results(examples.select("text", "boilerplate"), features, "features array<double>")
+        _with_line_results(examples, template_lines, listed, "features array<double>")
         .filter((flags * _LINE_FEATURES == F.size("features")) & (flags == F.size(F.array_compact("boilerplate"))))
         .select(
             F.inline(
@@ -110,8 +152,11 @@ def apply_quality_rules(
     least_words: int = 50,
     most_repeat_percent: int = 50,
     least_content_share: float = 0.5,
+    templates: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge every row by its whole text, without a shuffle. These columns are added, or replace their namesakes:
+    """Judge every row by its whole text and its `templates`, by default those that `find_templates` finds in `docs`.
+
+    These columns are added, or replace their namesakes:
 
     - `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` and `n_repeat_words`, as `TextCounts` defines them;
     - `boilerplate`, a flag per line, and `content_share`, the share of word characters in the other lines;
@@ -119,12 +164,12 @@ def apply_quality_rules(
     - `kept`: it has not failed so, and has at least `least_content_share`.
 
     Null and empty texts count 0 of everything and are not kept. Repeated rows and null ids get the verdict of their
-    text, ties between labellings go to content, and an empty table stays empty.
+    text, ties between labellings go to content, and an empty table stays empty. A very long text takes time and memory
+    in proportion to its words and lines.
     """
 
-    def judge(texts: pa.Array) -> list:
-        counts = TextCounts.of(texts)
-        boilerplate = model.decode(line_features(counts), counts.line_offsets) == 1
+    def judge(counts: TextCounts, features: np.ndarray) -> list:
+        boilerplate = model.decode(features, counts.line_offsets) == 1
         characters = counts.per_line["word_chars"]
         return [
             *[counts.total(counts.per_line[name]) for name in _COUNT_COLUMNS.values()],
@@ -135,7 +180,10 @@ def apply_quality_rules(
     schema = "".join(f"{name} bigint, " for name in _COUNT_COLUMNS) + "boilerplate array<boolean>, content_share double"
     words = F.col("n_words")
     base_failed = (words < least_words) | (100 * F.col("n_repeat_words") > most_repeat_percent * words)
-    return with_text_results(docs, judge, schema).withColumns(
+    places = unique_name("template_lines")
+    marked = _with_template_lines(docs, find_templates(docs) if templates is None else templates, places)
+    judged = _with_line_results(marked, F.col(places), judge, schema).drop(places)
+    return judged.withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & (F.col("content_share") >= least_content_share)}
     )
 
@@ -143,8 +191,9 @@ def apply_quality_rules(
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and the verdict of every document, with a line model learned from the corpus and its labels."""
     docs = read_documents(spark, data_dir)
-    model = fit_line_model(weakly_labelled_lines(docs, read_table(spark, data_dir, "labels")))
-    return apply_quality_rules(docs, model).select(
+    templates = find_templates(docs)
+    model = fit_line_model(weakly_labelled_lines(docs, read_table(spark, data_dir, "labels"), templates=templates))
+    return apply_quality_rules(docs, model, templates=templates).select(
         "doc_id",
         *_COUNT_COLUMNS,
         "base_failed",

@@ -31,6 +31,7 @@ _SPACE = list(_BYTE_CLASSES).index("spaces")
 _CHARACTER_COUNTS = [name for name in _BYTE_CLASSES if name not in ("spaces", "continuations")]
 _WORD_COUNTS = ["word_chars", "short_words", "new_words", "echoed_words", "repeat_words"]
 _SHORT_WORD_BYTES = 3
+_BYTES_AT_ONCE = 1 << 18
 
 PROFILE_WIDTH = 1 + len(_CHARACTER_COUNTS) + len(_WORD_COUNTS) + 2
 
@@ -83,10 +84,16 @@ def profile(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _count_characters(classes: np.ndarray, line_starts: np.ndarray) -> dict[str, np.ndarray]:
-    lines, width = len(line_starts) - 1, len(_BYTE_CLASSES)
-    cells = np.repeat(np.arange(lines) * width, np.diff(line_starts))
-    cells += classes
-    counts = dict(zip(_BYTE_CLASSES, np.bincount(cells, minlength=lines * width).reshape(lines, width).T))
+    """Counted a stretch at a time, so that a very long text needs no number for each of its bytes."""
+    width = len(_BYTE_CLASSES)
+    totals = np.zeros((len(line_starts) - 1, width), np.int64)
+    for start in range(0, len(classes), _BYTES_AT_ONCE):
+        end = min(start + _BYTES_AT_ONCE, len(classes))
+        first, last = np.searchsorted(line_starts, start, "right") - 1, np.searchsorted(line_starts, end)
+        cells = np.repeat(np.arange(last - first) * width, np.diff(line_starts[first : last + 1].clip(start, end)))
+        cells += classes[start:end]
+        totals[first:last] += np.bincount(cells, minlength=(last - first) * width).reshape(-1, width)
+    counts = dict(zip(_BYTE_CLASSES, totals.T))
     return counts | {"word_chars": sum(counts[name] for name in _CHARACTER_COUNTS)}
 
 

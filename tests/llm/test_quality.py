@@ -5,13 +5,20 @@ from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loadbay.llm.boosting import fit_trees, logistic
 from loadbay.llm.chain_crf import ChainCrf, fit_crf
 from loadbay.llm.documents import bounded_sample, offsets_of
-from loadbay.llm.quality_classifier import corpus_quality_model, fit_quality_model, quality_scores, score_quality
+from loadbay.llm.quality_classifier import (
+    corpus_quality_model,
+    document_statistics,
+    fit_quality_model,
+    quality_scores,
+    score_quality,
+)
 from loadbay.llm.quality_rules import apply_quality_rules, fit_line_model, quality_verdicts, weakly_labelled_lines
 from tests.llm.corpus import ODD_ROWS, as_rows, documents, paragraphs, prose, stored, stored_texts, words_of
 from tests.support import assert_rows, data_folder, plan_of, rows, write_tables
@@ -91,11 +98,45 @@ def test_weak_labels_mark_poor_documents_and_lines_common_in_the_whole_corpus(sp
     docs = documents(spark, as_rows([f"Home\nstory {number}" for number in range(12)] + [None]))
     labels = frame([(0, 1), (1, 0), (2, None), (None, 0), (12, 1)], LABELS)
     assert_rows(
-        weakly_labelled_lines(docs, labels),
+        weakly_labelled_lines(docs, labels).select("text", "boilerplate"),
         [("Home\nstory 0", [True, False]), ("Home\nstory 1", [True, True]), (None, [False])],
     )
 
 
+def test_a_long_template_that_reads_like_prose_is_boilerplate_and_a_much_copied_text_is_not(spark, frame):
+    notice, original = prose(0, 110), paragraphs(1, 5, words=110)
+    stories = [paragraphs(seed, 4, words=110) for seed in range(2, 62)]
+    texts = [[*lines[: seed % 5], notice, *lines[seed % 5 :]] for seed, lines in enumerate(stories)]
+    texts += [[*original, prose(seed, 110)] for seed in range(100, 130)]
+    docs = documents(spark, as_rows(list(map("\n".join, texts))))
+    model = fit_line_model(weakly_labelled_lines(docs, frame([(doc_id, 1) for doc_id in range(40)], LABELS)))
+    expected = [(doc_id, [line == notice for line in lines], True) for doc_id, lines in enumerate(texts)]
+    assert len(notice) > 500
+    assert_rows(apply_quality_rules(docs, model).select("doc_id", "boilerplate", "kept"), expected)
+
+
+def test_a_text_of_a_million_lines_is_judged_whole(spark, line_model):
+    judged = apply_quality_rules(documents(spark, as_rows(["|\n" * 999_999])), line_model)
+    assert rows(judged.select("n_symbols", F.size("boilerplate"), "kept")) == [(999_999, 1_000_000, False)]
+
+
+def test_document_statistics_equal_plain_counts():
+    def plain_statistics(text):
+        words, lines = words_of(text), text.split("\n")
+        classes = ["[a-z]", "[A-Z]", "[0-9]", "[#*$%&|<>]", "[.,]", "[!?]", "[^\x00-\x7f]"]
+        characters = [len(re.findall(pattern, text)) for pattern in classes]
+        count, length, _, repeated_lines, repeats, _ = plain_counts(text)
+        short, echoed = sum(len(word.encode()) <= 3 for word in words), sum(a == b for a, b in pairwise(words))
+        shares = [part / max(length, 1) for part in (length - sum(characters), *characters)]
+        shares += [part / max(count, 1) for part in (length, short, len(set(words)), echoed, repeats)]
+        shares += [part / len(lines) for part in (repeated_lines, sum(line.endswith(".") for line in lines))]
+        longest = max(len(words_of(line)) for line in lines)
+        return [*np.log1p([count, *shares]), count / len(lines), longest / max(count, 1)]
+
+    texts = [*stored_texts("sf0.001").values(), *[row[1] or "" for row in ODD_ROWS]]
+    np.testing.assert_allclose(document_statistics(pa.array(texts)), list(map(plain_statistics, texts)), rtol=1e-6)
+
+
 def test_the_rules_keep_the_good_documents_of_the_corpus_and_drop_the_poor(spark):
     verdicts = quality_verdicts(spark, data_folder("sf0.01")).toArrow()
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in stored_texts().items()]
