@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from loadbay.files import stored_bytes
 from loadbay.functions.names import column
 from loadbay.operators.joins import salted_join
-from loadbay.session import HOT_KEY_ROWS, Limit
+from loadbay.session import HOT_KEY_ROWS, Limit, shuffle_width
 from loadbay.sources.folders import read_table, table_path
 from loadbay.staging import stage, unique_name
 
@@ -50,29 +50,60 @@ def bounded_sample(df: DataFrame, most: int) -> DataFrame:
     return df.filter(draw < int(share * _DRAWS)).orderBy(draw).limit(most)
 
 
+def sampled_texts(docs: DataFrame, most: int) -> DataFrame:
+    """A `bounded_sample` of distinct `doc_id` and `text`. Only hashes meet in one task; the texts are fetched after."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    chosen = bounded_sample(keyed.select("key"), most)
+    return keyed.join(F.broadcast(chosen), "key", "left_semi").drop("key").distinct()
+
+
 def row_key(docs: DataFrame) -> Column:
     """Stands for a row while its text stays behind. Keys rise with `doc_id`, null last; equal rows share one."""
     cells = [part for name in docs.columns for part in (column(name).isNull(), column(name).cast("string"))]
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*cells).alias("content"))
 
 
+def planned_key(docs: DataFrame) -> Column:
+    """The `ROW_KEY` of a plan for `docs`. It names the columns that it was made from, which `rejoin` needs."""
+    return F.col(ROW_KEY).alias(ROW_KEY, metadata={"made_from": docs.columns})
+
+
 def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row per decision, with the columns of the document that its `ROW_KEY` stands for.
 
     Texts move once, and where ids tie, equal rows are folded on the way. Only if an id is a hot key do they move a
-    second time, so that the many decisions about it are spread over tasks.
+    second time, so that the many decisions about it are spread over tasks. Columns may have been added since the
+    decisions were made. If one was dropped, or a document has changed or gone, the job fails.
     """
+    made_from = decisions.schema[ROW_KEY].metadata.get("made_from", docs.columns)
+    if missing := [name for name in made_from if name not in docs.columns]:
+        raise ValueError(f"The plan tells documents apart by columns that these lack: {', '.join(missing)}")
     # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
-    key, stored_type = unique_name(ROW_KEY), decisions.schema[ROW_KEY].dataType
-    keyed = docs.withColumn(key, row_key(docs).cast(stored_type)).drop(*set(decisions.columns) - {ROW_KEY})
+    key, found, stored_type = unique_name(ROW_KEY), unique_name("found"), decisions.schema[ROW_KEY].dataType
+    own_key = row_key(docs.select(*map(column, made_from))).cast(stored_type)
+    keyed = docs.withColumns({key: own_key, found: F.lit(True)}).drop(*set(decisions.columns) - {ROW_KEY})
     decisions = decisions.withColumnRenamed(ROW_KEY, key)
     most_rows_of_an_id = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
     if most_rows_of_an_id > 1:
         keyed = keyed.dropDuplicates([key])
     if most_rows_of_an_id <= HOT_KEY_ROWS.of(docs.sparkSession):
-        return keyed.join(decisions, key).drop(key)
-    joined = salted_join(stage(decisions), keyed, [key], "inner")
-    return joined.select(*[column(name) for name in keyed.columns + decisions.columns if name != key])
+        joined = decisions.join(keyed, key, "left")
+    else:
+        joined = salted_join(stage(decisions), keyed, [key])
+    checked = joined.filter(F.coalesce(found, F.raise_error("The plan names a document that has changed or is gone.")))
+    return checked.select(*[column(name) for name in keyed.columns + decisions.columns if name not in (key, found)])
+
+
+def rejoin_in_order(docs: DataFrame, decisions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`rejoin`, range-sorted by columns of the decisions and then by id.
+
+    The ranges are found on the decisions alone, so the texts are not read an extra time to sample them.
+    """
+    ranges, place = shuffle_width(docs.sparkSession), unique_name("range")
+    in_ranges = stage(decisions).repartitionByRange(ranges, *order, ROW_KEY)
+    joined = rejoin(docs, stage(in_ranges.withColumn(place, F.spark_partition_id())))
+    in_order = joined.repartitionById(ranges, place).sortWithinPartitions(place, *order, F.asc_nulls_last("doc_id"))
+    return in_order.drop(place)
 
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

@@ -9,10 +9,20 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import HOT_DOCUMENTS, ROW_KEY, WORD, read_documents, rejoin, row_key, whole_text
+from loadbay.llm.documents import (
+    HOT_DOCUMENTS,
+    ROW_KEY,
+    WORD,
+    planned_key,
+    read_documents,
+    rejoin_in_order,
+    row_key,
+    whole_text,
+)
 from loadbay.operators.joins import lookup_join
 from loadbay.operators.nested import let
 from loadbay.operators.ordered import along, batch_ordinal, running_sum
@@ -20,6 +30,9 @@ from loadbay.staging import stage, stage_measured
 
 CORPUS_WEIGHTS = (1.0, 2.0, 3.0)
 
+# Spark numbers a file by its task and within that task. Both numbers can outgrow their padding.
+_FILE_NUMBERS = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+
 
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, budget_share: float = 1.0, most_epochs: int = 3, seed: int = 0
@@ -52,9 +65,8 @@ def plan_mix(
     middles = [epoch * F.col("source_size") + F.col("so_far") - F.col("size") / 2 for epoch in range(most_epochs)]
     demanded = F.filter(F.array(*middles), lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target") * F.col("integral")))
-    return lookup_join(queued, sources, ["origin"], stored=True).select(
-        f"{ROW_KEY}.doc_id", "origin.source", "size", "source_size", "target", positions.alias("positions"), ROW_KEY
-    )
+    described = [f"{ROW_KEY}.doc_id", "origin.source", "size", "source_size", "target", positions.alias("positions")]
+    return lookup_join(queued, sources, ["origin"], stored=True).select(*described, planned_key(docs))
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -106,10 +118,28 @@ def _moment_of(demand: Column) -> Column:
 def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents as often as their `plan` takes them, with `epoch` and `position`, range-sorted by position.
 
-    Ties go by id. The two columns replace their namesakes, and all others are passed on.
+    Ties go by id. The two columns replace their namesakes, and all others are passed on. The job fails if a planned
+    document, or one of its columns, is missing.
     """
     takes = plan.select(ROW_KEY, F.posexplode("positions").alias("epoch", "position"))
-    return _in_training_order(rejoin(docs, takes))
+    return rejoin_in_order(docs, takes, ["position"])
+
+
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """Add `sequence`, from 0 through the files by number; null if the rows do not come straight from files.
+
+    Spark reads files in any order, so the order in which a mix was written would otherwise be lost.
+    """
+    try:
+        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return docs.withColumn("sequence", F.lit(None).cast("bigint"))
+    task, piece = (F.regexp_extract("file_path", _FILE_NUMBERS, group).try_cast("bigint") for group in (1, 2))
+    files = placed.groupBy("file_path").count().withColumns({"task": task, "piece": piece})
+    counted = along(files, [], ["task", "piece", "file_path"], so_far=running_sum(F.col("count")))
+    starts = counted.select("file_path", (F.col("so_far") - F.col("count")).alias("start"))
+    sequence = F.col("start") + F.col("row_index")
+    return lookup_join(placed, starts, ["file_path"]).select(*docs.columns, sequence.alias("sequence"))
 
 
 def _in_training_order(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
 from loadbay.functions.names import column
-from loadbay.llm.documents import HOT_DOCUMENTS, ROW_KEY, read_documents, rejoin, row_key, whole_text
+from loadbay.llm.documents import (
+    HOT_DOCUMENTS,
+    ROW_KEY,
+    planned_key,
+    read_documents,
+    rejoin_in_order,
+    row_key,
+    whole_text,
+)
 from loadbay.operators.ordered import along, row_number, running_sum
 from loadbay.sources.folders import literal_rows
 from loadbay.staging import stage, stage_measured
@@ -63,7 +71,7 @@ def assign_shards(
 
     placed = along(points, ["shard"], [ROW_KEY, "serial"], stored=True, hot_rows=HOT_DOCUMENTS, place=row_number())
     slot = (F.col("place") - 1).alias("slot")
-    return placed.select(f"{ROW_KEY}.doc_id", "size", "text_crc32", "shard", slot, ROW_KEY)
+    return placed.select(f"{ROW_KEY}.doc_id", "size", "text_crc32", "shard", slot, planned_key(docs))
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:
@@ -105,10 +113,10 @@ def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """Write `docs` as `assign_shards` placed them to a new folder, with a subfolder per shard and rows in slot order.
 
-    A shard that is more than a task's share is written by several tasks, as consecutive files.
+    A shard that is more than a task's share is written by several tasks, as consecutive files. The write fails if a
+    placed document, or one of its columns, is missing.
     """
-    placed = rejoin(docs, placement.select(ROW_KEY, "shard", "slot"))
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered = rejoin_in_order(docs, placement.select(ROW_KEY, "shard", "slot"), ["shard", "slot"])
     ordered.write.parquet(folder, partitionBy="shard")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loadbay.llm.documents import ROW_KEY, read_documents, rejoin, row_key, with_text_results
+from loadbay.llm.documents import ROW_KEY, read_documents, row_key, with_text_results
 from loadbay.llm.pigeonhole import BITS, bits_of, spanning_links
 from loadbay.operators.graphs import connected_components
 from loadbay.operators.joins import lookup_join
-from loadbay.staging import stage
+from loadbay.staging import stage, stage_measured, unique_name
 
 _HASH_SEED = 42
 _VOTES_AT_ONCE = 1 << 15
@@ -44,7 +44,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3
 
     Equal fingerprints are folded into one before the search, so a large group of copies costs no more than one text.
     """
+    return _with_leaders(docs, shingle_words, most_bits).drop(ROW_KEY)
 
+
+def _with_leaders(docs: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:
     def fingerprints(texts: pa.Array) -> list[list[int]]:
         return [[simhash(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]]
 
@@ -67,13 +70,26 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3
         leader["doc_id"].alias("component_id"),
         F.coalesce("size", F.lit(1)).alias("component_size"),
         leader.alias("leader"),
+        ROW_KEY,
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, most_bits: int = 3) -> DataFrame:
-    """Exactly one row of each component of `find_near_copies`, its leader, with all its columns."""
-    leaders = find_near_copies(docs, shingle_words, most_bits).select(F.col("leader").alias(ROW_KEY))
-    return rejoin(docs, leaders.distinct())
+    """Exactly one row of each component of `find_near_copies`, its leader, with all its columns.
+
+    The keys of the other rows are anti-joined, so a text that stays is not shuffled unless its very row is repeated.
+    """
+    key, leads = unique_name(ROW_KEY), F.bool_or(F.col(ROW_KEY) == F.col("leader")).alias("leads")
+    in_groups = _with_leaders(docs, shingle_words, most_bits).filter("component_size > 1")
+    by_key = in_groups.groupBy(F.col(ROW_KEY).alias(key)).agg(leads, F.count("*").alias("rows"))
+    surplus, measured = stage_measured(by_key.filter("NOT leads OR rows > 1"), repeated_leaders=F.count_if("leads"))
+
+    keyed = docs.withColumn(key, row_key(docs))
+    kept = lookup_join(keyed, surplus.select(key), [key], "left_anti", stored=True)
+    if measured["repeated_leaders"]:
+        repeated = lookup_join(keyed, surplus.filter("leads").select(key), [key], "left_semi", stored=True)
+        kept = kept.union(repeated.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.llm.documents import ROW_KEY, rejoin, row_key
+from loadbay.llm.mixing import mix_sources, plan_mix, ramped_schedules
+from loadbay.llm.sharding import assign_shards, write_shards
 from loadbay.staging import stage
+from tests.llm.corpus import as_rows, documents
 from tests.support import assert_rows, plan_of, rows, settings
 
 
@@ -25,3 +29,15 @@ def test_a_row_that_fills_a_third_of_the_table_gets_each_decision_once_and_is_sp
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
         assert joined.columns == ["doc_id", "text", "slot"] and joined.select("slot").distinct().count() == 30_000
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
+
+
+def test_a_plan_takes_added_columns_and_refuses_documents_that_it_was_not_made_for(spark, tmp_path):
+    docs = documents(spark, as_rows([f"text {number}" for number in range(20)]))
+    plan, placement = stage(plan_mix(docs, ramped_schedules(docs))), assign_shards(docs, ["source"], shards=1)
+    widened = docs.select(F.lit(1).alias("added"), *reversed(docs.columns))
+    assert_rows(mix_sources(widened, plan).select("doc_id", "added"), [(number, 1) for number in range(20)])
+    with pytest.raises(ValueError, match="lack: n_chars"):
+        mix_sources(docs.drop("n_chars"), plan)
+    with pytest.raises(Exception, match="changed or is gone"):
+        write_shards(docs.replace("text 7", "edited"), placement, str(tmp_path / "shards"))
+    assert not (tmp_path / "shards" / "_SUCCESS").exists()
