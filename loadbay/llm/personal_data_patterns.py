@@ -47,7 +47,6 @@ _ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})
 _DIGIT_GROUP = re.compile(r"\([0-9]++\)|\+?[0-9]++")
 _GROUP_JOINTS = {"", " ", "-", ".", "/", ",", " - ", " / "}
 _NUMBER_DIGITS = range(7, 20)
-_MOST_GROUPS = 6
 GENERATORS = ("mailbox", "number", "host", "account")
 
 # Every rule and generator needs one of these, so a line without any holds nothing.
@@ -87,9 +86,9 @@ def _numbers(text: str) -> Iterator[Span]:
     run: list[tuple[int, int]] = []
     end = 0
     for group in _DIGIT_GROUP.finditer(text):
-        joined = run[1 - _MOST_GROUPS :] if text[end : group.start()] in _GROUP_JOINTS else []
+        joined = [*(run if text[end : group.start()] in _GROUP_JOINTS else []), (group.start(), 0)]
         added, end = len(group[0].strip("+()")), group.end()
-        run = [(start, digits + added) for start, digits in [*joined, (group.start(), 0)]]
+        run = [(start, digits + added) for start, digits in joined if digits + added <= _NUMBER_DIGITS[-1]]
         yield from (Span("number", start, end) for start, digits in run if digits in _NUMBER_DIGITS)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import bounded_sample, with_text_results
+from loadbay.llm.documents import sampled_texts, with_text_results
 from loadbay.llm.personal_data_patterns import OTHER_CUES, PERSONAL_CUES, account_remainder, passes_luhn, rule_spans
 from loadbay.staging import stage, stage_measured
 
@@ -40,14 +40,17 @@ _HARMLESS_FORMATS = """
     *@%.#.## | * at %.## | * at *.* | * @ %#.## | *::* | a::b | XY######## | AB## #### #### | PO##############
 """
 _FILLS = {"#": string.digits, "%": string.digits[2:], "^": string.hexdigits[:16]}
-_WORDS_AROUND = 8
-_LONGEST_WORD = 60
+_CHARACTERS_AROUND = 60
 _CUE_SHARE = 0.4
+_CUE_ENDINGS = ("", "", ":", " is", " no.", " number", " me on")
+
+# This share of the values are numbers in a random grouping. Both classes get them, so only a cue tells them apart.
+_FREE_NUMBER_SHARE = 0.3
 
 
 def surrogate_examples(docs: DataFrame, examples: int = 8000, most_documents: int = 1000) -> DataFrame:
     """About `examples` rows of `text` and `spans`, cut from at most `most_documents` documents."""
-    sample, measured = stage_measured(bounded_sample(docs.select("doc_id", "text"), most_documents))
+    sample, measured = stage_measured(sampled_texts(docs, most_documents))
     per_document = math.ceil(examples / max(measured["rows"], 1))
 
     def from_block(texts: pa.Array) -> list[list]:
@@ -59,20 +62,28 @@ def surrogate_examples(docs: DataFrame, examples: int = 8000, most_documents: in
 
 def _examples(text: str, count: int) -> list[tuple[str, list[tuple[int, int]]]]:
     random, examples = Random(zlib.crc32(text.encode())), []
-    words = [word for word in text.split() if len(word) <= _LONGEST_WORD]
     personal, harmless = (re.split(r" \| |\n +", formats.strip()) for formats in (_PERSONAL_FORMATS, _HARMLESS_FORMATS))
     for _ in range(count):
-        is_personal, middle = random.random() < 0.5, random.randint(0, len(words))
-        before, after = words[max(0, middle - _WORDS_AROUND) : middle], words[middle : middle + _WORDS_AROUND]
-        value = _invent(random.choice(personal if is_personal else harmless), before + after, random)
-        if random.random() < _CUE_SHARE:
-            before.append(random.choice(PERSONAL_CUES if is_personal else OTHER_CUES) + random.choice(["", ":"]))
+        is_personal, is_free = random.random() < 0.5, random.random() < _FREE_NUMBER_SHARE
+        middle = random.randint(0, len(text))
+        before = text[max(0, middle - _CHARACTERS_AROUND) : middle].split()
+        after = text[middle : middle + _CHARACTERS_AROUND].split()
+        layout = _free_number(random) if is_free else random.choice(personal if is_personal else harmless)
+        value = _invent(layout, before + after, random)
+        if (is_free and is_personal) or random.random() < _CUE_SHARE:
+            before.append(random.choice(PERSONAL_CUES if is_personal else OTHER_CUES) + random.choice(_CUE_ENDINGS))
         passage, end = " ".join([*before, value, *after]), len(" ".join([*before, value]))
         known = [(span.start, span.end) for span in rule_spans(passage)]
         examples.append((passage, known + [(end - len(value), end)] * is_personal))
     return examples
 
 
+def _free_number(random: Random) -> str:
+    """A format of 8 to 14 digits, from unbroken to a group for each."""
+    joint, cut_share = random.choice("  -."), random.choice([0, 0.2, 0.2, 0.35, 0.5, 0.9])
+    return "#" + "".join(joint * (random.random() < cut_share) + "#" for _ in range(random.randint(7, 13)))
+
+
 def _invent(layout: str, words: list[str], random: Random) -> str:
     fills = _FILLS | {"*": [word.lower() for word in words if word.isalpha() and len(word) > 3] or ["someone"]}
     value = "".join(random.choice(fills.get(character, character)) for character in layout)

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.documents import bounded_sample, read_documents, whole_text
+from loadbay.llm.documents import read_documents, sampled_texts, whole_text
 from loadbay.llm.spans import SPAN, regexp_spans, span_summary
-from loadbay.operators.nested import let
+from loadbay.operators.nested import let, with_computed
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
@@ -29,6 +29,22 @@ _SHORTEST_ASSIGNED_VALUE = 12
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _STATES = len(_ALPHABET) + 1
 
+# Words that programmers name things with. Prose has few of them.
+PROGRAMMING_WORDS = """
+    abstract access adapter address allocate argument array async attribute authorize backend binary block buffer
+    builder byte cache callback check child class client close collection column command compile config connection
+    context convert copy count create current cursor database debug decode default delete descriptor directory dispatch
+    display document dynamic element empty encode entry environment equal error event exception execute exit export
+    expression extension factory field file filter finder flag flush format frame function future generator get global
+    graph group handler hash header helper import index initialize input instance interface invalid iterator job join
+    key keyword length library list loader local lock logger lookup manager mapping match maximum memory message
+    metadata method minimum module name namespace network next node null number object offset option output overflow
+    package parameter parser path pattern pipe policy prefix process property protocol proxy query queue range reader
+    record reference register request response result runtime schema sequence server session set signal size socket
+    source stack state stream string subtype support switch symbol syntax system table temporary thread timeout token
+    trace type unique unknown update user valid value variable version view warning window worker wrapper writer zero
+""".split()
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -74,13 +90,17 @@ def fit_randomness_model(samples: DataFrame, smoothing: float = 0.1) -> Randomne
 def corpus_samples(docs: DataFrame, most_documents: int = 1000, most_phrases: int = 8000) -> DataFrame:
     """Labelled samples for a corpus that has none, from at most `most_phrases` word pairs of `most_documents` texts.
 
-    A pair, joined in one of the usual naming styles, is an ordinary identifier in the corpus's own languages. Its
-    digest, in one of the usual encodings, is a random string.
+    A pair with up to three `PROGRAMMING_WORDS`, joined in one of the usual naming styles, is an ordinary identifier.
+    Its digest, in one of the usual encodings, is a random string.
     """
-    pairs = F.regexp_extract_all(whole_text(), F.lit(r"(?<!\S)[A-Za-z]{2,24} [A-Za-z]{2,24}(?!\S)"), 0)
-    texts = bounded_sample(docs.select("doc_id", "text"), most_documents)
+    pairs = F.regexp_extract_all(whole_text(), F.lit(r"(?<!\S)[A-Za-z]{2,}+ [A-Za-z]{2,}+(?!\S)"), 0)
+    texts = sampled_texts(docs, most_documents)
     all_phrases = texts.select(F.explode(pairs).alias("phrase")).distinct()
+    vocabulary = F.split(F.lit(" ".join(PROGRAMMING_WORDS)), " ")
+    picks = [F.pmod(F.hash("phrase", F.lit(turn)), F.lit(len(PROGRAMMING_WORDS) * 3 // 2)) for turn in range(3)]
+    before, *after = (F.get(vocabulary, pick) for pick in picks)
     phrases = all_phrases.orderBy(F.xxhash64("phrase")).limit(most_phrases)
+    phrases = with_computed(phrases, "phrase", F.concat_ws(" ", before, "phrase", *after))
 
     def one_of(*styles: Column) -> Column:
         return F.array(*styles)[F.pmod(F.hash("phrase"), F.lit(len(styles)))]
@@ -92,6 +112,9 @@ def corpus_samples(docs: DataFrame, most_documents: int = 1000, most_phrases: in
     numbered = F.concat_ws(" ", lower, F.crc32("phrase") % 3000)
     identifier = one_of(
         camel,
+        F.concat(F.left(lower, F.lit(1)), F.substr(camel, F.lit(2))),
+        *[F.concat(F.lit("_"), name) for name in (camel, joined(lower, "_"))],
+        F.concat(F.lit("__"), joined(lower, "_"), F.lit("__")),
         *[joined(lower, separator) for separator in ("", "_", "-", "/")],
         *[joined(upper, separator) for separator in ("", "_")],
         *[joined(numbered, separator) for separator in ("_", "-")],

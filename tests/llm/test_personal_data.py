@@ -4,11 +4,12 @@ import hashlib
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
 from loadbay.llm.documents import read_documents
 from loadbay.llm.personal_data import fit_span_model, personal_data_findings, redact_personal_data
-from loadbay.llm.personal_data_patterns import rule_spans
+from loadbay.llm.personal_data_patterns import candidate_spans, rule_spans, span_features
 from loadbay.llm.personal_data_surrogates import surrogate_examples
 from tests.llm.corpus import ODD_ROWS, as_rows, documents, stored_texts
 from tests.support import assert_rows, data_folder, rows
@@ -88,6 +89,39 @@ def test_precision_and_recall_on_surrogates_in_other_documents(spark, model):
     assert hits > 0.97 * found and hits > 0.95 * true
 
 
+def test_a_number_in_any_number_of_groups_is_proposed_whole():
+    for number in ("00 33 1 23 45 67 89", "4 1 5 5 5 5 0 1 3 4", "-".join("7" * 19)):
+        assert ("number", 0, len(number), None) in candidate_spans(number)
+
+
+def test_context_decides_about_formats_that_no_list_has(spark, model):
+    random = Random(3)
+    formats = ["##########", "#########", "0### ### ###", "00 ## # ## ## ## ##", "# # # # # # # # # #", "######-####"]
+    formats += ["###.###.###-##", "(0#) #### ####", "0##/### ## ##", "## ### ### ###", "#-####-#####-##-#"]
+    numbers = [re.sub("#", lambda _: str(random.randrange(10)), layout) for layout in formats * 20]
+    personal = [f"{random.choice(['call', 'my ssn is', 'Phone:', 'passport no.'])} {number} now" for number in numbers]
+    harmless = [f"{random.choice(['the order', 'Invoice no.', 'its serial is'])} {number} now" for number in numbers]
+    hidden = [not re.search("[0-9]", text) for text in redacted(spark, model, personal + harmless)]
+    hits, false_alarms = sum(hidden[: len(numbers)]), sum(hidden[len(numbers) :])
+    assert hits >= 0.9 * len(numbers) and false_alarms <= 0.05 * hits
+
+
+def test_the_added_spans_equal_a_plain_greedy_choice_among_all_candidates(spark, model):
+    def plainly_added(text):
+        ruled, taken = {place for _, start, end in by_rule(text) for place in range(start, end)}, set()
+        features = {span: np.array([span_features(text, span)], np.float32) for span in candidate_spans(text)}
+        chances = {span: model.chances(described)[0] for span, described in features.items()}
+        for span in sorted(chances, key=lambda span: (-chances[span], span.start - span.end, span.start)):
+            places = set(range(span.start, span.end))
+            if chances[span] >= model.thresholds[span.kind] and not places & taken and not places <= ruled:
+                taken |= places
+                yield span[:3]
+
+    examples = surrogate_examples(read_documents(spark, data_folder("sf0.001")), examples=400)
+    for text, spans in rows(redact_personal_data(examples, model).select("text", "personal_data")):
+        assert {span[:3] for span in spans if span[3] is not None} == set(plainly_added(text))
+
+
 def test_very_long_runs_take_linear_time(spark, model):
     harmless = ["a" * 300_000 + "@", "7" * 300_000, "+1" + " " * 300_000]
     texts = [*harmless, "0" * 9000 + "1.2.3.4", "kim@example.org, " * 5000]

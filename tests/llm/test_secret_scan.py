@@ -4,6 +4,9 @@ import hashlib
 import math
 import re
 import string
+from collections import Counter
+from importlib import import_module
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -72,6 +75,32 @@ def test_the_score_is_the_log_likelihood_ratio_of_the_two_chains(spark, frame):
     assert score == pytest.approx(math.log((0.25 + unseen) / unseen), abs=0.01)
 
 
+def test_few_hand_written_identifiers_are_taken_for_keys(spark, model):
+    modules = "argparse asyncio builtins decimal inspect logging os re socket sqlite3 ssl traceback typing unittest"
+    names = {name for module in modules.split() for name in dir(import_module(module)) if len(name) >= 16}
+    flagged = [name for name, spans in scanned(documents(spark, as_rows(sorted(names))), model) if spans]
+    assert len(names) > 500 and len(flagged) < 0.01 * len(names)
+
+
+def test_training_and_scanning_equal_plain_markov_chains(spark):
+    samples = rows(corpus_samples(read_documents(spark, data_folder("sf0.001")), most_phrases=500))
+    steps = Counter((is_random, *step) for sample, is_random in samples for step in pairwise(f" {sample}"))
+    starts = Counter(step[:2] for step in steps.elements())
+
+    def log_chance(is_random, token):
+        shares = [steps[is_random, *step] / max(starts[is_random, step[0]], 1) for step in pairwise(f" {token}")]
+        return sum(math.log(0.9 * share + 0.1 / 67) for share in shares)
+
+    model = fit_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    text = " \xe9 ".join(sample[::-1] for sample, _ in samples[:300])
+    tokens = re.finditer("[A-Za-z0-9+/_-]{16,}", text)
+    ratios = {token.span(): log_chance(True, token[0]) - log_chance(False, token[0]) for token in tokens}
+    [(_, spans)] = scanned(documents(spark, as_rows([text])), model)
+    found = {(start, end): score for kind, start, end, score in spans if kind == "random"}
+    assert {span for span, ratio in ratios.items() if ratio > 8.05} <= found.keys() < ratios.keys()
+    assert all(score >= 8 and score == pytest.approx(ratios[span], abs=0.05) for span, score in found.items())
+
+
 def test_an_empty_table_trains_a_neutral_model_and_stays_empty(no_docs):
     model = fit_randomness_model(corpus_samples(no_docs))
     assert not any(model.log_ratios) and scanned(no_docs, model) == []
