@@ -11,27 +11,24 @@ import argparse
 from collections.abc import Sequence
 from hashlib import sha256
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.files import exists, list_names, stored_bytes
 from loadbay.llm.documents import read_documents
 from loadbay.llm.line_dedup import remove_repeated_chunks
-from loadbay.llm.mixing import mix_sources, plan_mix, ramped_schedules
+from loadbay.llm.mixing import in_stored_order, mix_sources, plan_mix, ramped_schedules
 from loadbay.llm.quality_classifier import corpus_quality_model, score_quality
 from loadbay.llm.sentence_pieces import Vocabulary, encode_pieces
 from loadbay.llm.simhash import drop_near_copies
-from loadbay.operators.joins import lookup_join
-from loadbay.operators.ordered import along, running_sum
 from loadbay.session import build_session
 from loadbay.sources.folders import table_path
 from loadbay.staging import stage, staging_scope, unique_name
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Spark numbers a file by its task and within that task. Both numbers can outgrow their padding.
-_FILE_NUMBERS = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
+# A document left with less of its text was mostly a copy, and its scraps would pass for a new one.
+LEAST_REMAINING_SHARE = 1 / 3
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +40,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out chunks of lines that a document with a smaller id has too, and count `n_chars` again where that happens.
 
-    A document that loses all its text goes. Rows that repeat in id and text are treated alike.
+    A document goes if less than `LEAST_REMAINING_SHARE` of its characters remain. Rows that repeat in id and text are
+    treated alike.
     """
-    cleaned, was_cut = remove_repeated_chunks(docs.select(DOCUMENT_COLUMNS)), F.col("n_removed_chunks") > 0
+    cleaned = remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("whole_length")))
+    was_cut = F.col("n_removed_chunks") > 0
     return (
-        cleaned.filter(~was_cut | (F.col("text") != ""))
+        cleaned.filter(~was_cut | (F.length("text") >= LEAST_REMAINING_SHARE * F.col("whole_length")))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)
     )
@@ -66,28 +65,11 @@ def order_by_curriculum(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every row, repeated ones too, and its `sequence` number in the training order."""
-    encoded = encode_pieces(_in_stored_order(docs.select(DOCUMENT_COLUMNS)), Vocabulary.load())
+    encoded = encode_pieces(in_stored_order(docs.select(DOCUMENT_COLUMNS)), Vocabulary.load())
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", "sequence", "token_ids", n_tokens, "round_trips")
 
 
-def _in_stored_order(docs: DataFrame) -> DataFrame:
-    """Add `sequence`, from 0 through the files by number; null if the rows do not come straight from files.
-
-    Spark reads files in any order, so the order in which the mix was written would otherwise be lost.
-    """
-    try:
-        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
-    except AnalysisException:
-        return docs.withColumn("sequence", F.lit(None).cast("bigint"))
-    task, piece = (F.regexp_extract("file_path", _FILE_NUMBERS, group).try_cast("bigint") for group in (1, 2))
-    files = placed.groupBy("file_path").count().withColumns({"task": task, "piece": piece})
-    counted = along(files, [], ["task", "piece", "file_path"], so_far=running_sum(F.col("count")))
-    starts = counted.select("file_path", (F.col("so_far") - F.col("count")).alias("start"))
-    sequence = F.col("start") + F.col("row_index")
-    return lookup_join(placed, starts, ["file_path"]).select(*docs.columns, sequence.alias("sequence"))
-
-
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("line_dedup", remove_repeated_passages),
