@@ -34,7 +34,7 @@ _SAMPLE_MARGIN = 1.6
 
 
 def similar_documents(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, *, count_links: bool = False, group_tokens: int = 1 << 16
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, *, count_links: bool = False, group_tokens: int = 65_536
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 

@@ -1,16 +1,16 @@
-from collections import Counter
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loadbay.llm.boosting import logistic
 from loadbay.llm.documents import read_documents
 from loadbay.llm.mixing import plan_mix, ramped_schedules
+from loadbay.llm.quality_classifier import corpus_quality_model, document_statistics
 from loadbay.llm.sentence_pieces import Vocabulary, decode_pieces
 from loadbay.staging import stage
-from tests.llm.corpus import ODD_ROWS, as_rows, documents, stored
+from tests.llm.corpus import ODD_ROWS, as_rows, documents, paragraphs, stored, words_of
 from tests.llm.test_line_dedup import plainly_deduplicated
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tests.support import assert_rows, data_folder, rows, settings
@@ -40,12 +40,19 @@ def test_good_documents_pass_the_classifier_and_poor_ones_go(results):
     assert sum((row["doc_id"] in kept) == row["quality"] for row in labels) > 0.99 * len(labels)
 
 
-def test_repeated_chunks_and_emptied_documents_go(results):
-    cleaned = plainly_deduplicated(texts(results["quality_classifier"]))
-    expected = [(doc_id, text, len(text)) for doc_id, text, *_ in cleaned if text]
+def test_repeated_chunks_and_documents_that_are_little_else_go(results):
+    whole = texts(results["quality_classifier"])
+    cleaned = plainly_deduplicated(whole)
+    expected = [(doc_id, text, len(text)) for doc_id, text, *_ in cleaned if 3 * len(text) >= len(whole[doc_id])]
     assert_rows(results["line_dedup"].select("doc_id", "text", "n_chars"), expected)
 
 
+def test_the_scraps_of_a_near_copy_do_not_pass_for_a_new_document(spark):
+    originals = ["\n".join(paragraphs(seed, 40)) for seed in range(50)]
+    docs = documents(spark, as_rows(originals + [f"{text[:3000]} edited {text[3000:]}" for text in originals]))
+    assert texts(corpus_pipeline.remove_repeated_passages(spark, docs, "")) == dict(enumerate(originals))
+
+
 def test_the_first_document_of_each_component_stays(results):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts(results["line_dedup"]).items()}
     group = plain_components(prints.values())
@@ -70,11 +77,37 @@ def test_the_training_order_holds_where_file_numbers_gain_a_digit(spark, tmp_pat
     assert_rows(encoded.select("doc_id", "sequence"), [(place, place) for place in range(len(numbers))])
 
 
-@pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows(spark, odd_docs, name, apply_stage):
-    ids = Counter(rows(stage(apply_stage(spark, odd_docs, data_folder("sf0.001"))).select("doc_id")))
-    given = Counter(row[:1] for row in ODD_ROWS)
-    assert ids[(108,)] and ids <= (given + given + given if name == "source_mixing" else given)
+def on_odd_rows(spark, odd_docs, name):
+    return dict(corpus_pipeline.STAGES)[name](spark, odd_docs, data_folder("sf0.001"))
+
+
+def test_the_classifier_keeps_exactly_the_odd_rows_whose_text_scores_high_enough(spark, odd_docs):
+    model = corpus_quality_model(spark, data_folder("sf0.001"))
+    scores = logistic(model.margins(document_statistics(pa.array([row[1] or "" for row in ODD_ROWS]))))
+    expected = [row for row, score in zip(ODD_ROWS, scores) if score >= 0.3]
+    assert_rows(on_odd_rows(spark, odd_docs, "quality_classifier"), expected)
+    assert [row[0] for row in expected].count(109) == 3
+
+
+def test_line_dedup_drops_only_the_odd_row_without_an_id_that_repeats_another(spark, odd_docs):
+    assert_rows(on_odd_rows(spark, odd_docs, "line_dedup"), ODD_ROWS[:7] + ODD_ROWS[8:])
+
+
+def test_of_odd_rows_one_blank_text_and_one_of_each_copy_stay(spark, odd_docs):
+    expected = [row for place, row in enumerate(ODD_ROWS) if place not in (1, 2, 3, 7, 11)]
+    assert_rows(on_odd_rows(spark, odd_docs, "simhash_near_dedup"), expected)
+
+
+def test_odd_rows_with_words_are_mixed_as_often_as_their_sources_allow(spark, odd_docs):
+    # The long text is nearly all of the corpus, so every other source is used up three times over.
+    expected = [row for row in ODD_ROWS if words_of(row[1]) for _ in range(1 if row[3] == "long" else 3)]
+    assert_rows(on_odd_rows(spark, odd_docs, "source_mixing"), expected)
+
+
+def test_every_odd_row_is_encoded_once_and_decodes_to_its_text(spark, odd_docs):
+    decoded = decode_pieces(on_odd_rows(spark, odd_docs, "sentencepiece_encoding"), Vocabulary.load())
+    expected = [(doc_id, text or "", lang, source) for doc_id, text, lang, source, _ in ODD_ROWS]
+    assert_rows(decoded.select("doc_id", "text", "lang", "source"), expected)
 
 
 def test_an_empty_corpus_runs_through(spark, no_docs, frame, tmp_path):

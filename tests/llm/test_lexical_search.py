@@ -41,7 +41,8 @@ def plain_search(records, items, top=20, k=12, b=25):
 def test_a_score_worked_by_hand(spark, frame):
     docs = documents(spark, as_rows(["Red red-fox", "hen", "?!"]))
     # Two documents have four terms. "red" weighs 1000 ln 2, and the first document's length factor is 75 + 37.
-    assert rows(search(docs, frame([(7, "RED, red")], ITEMS))) == [(7, 1, 0, 2 * 693 * (2 * 10**9 // (2000 + 12 * 112)))]
+    score = 2 * 693 * (2 * 10**9 // (2000 + 12 * 112))
+    assert rows(search(docs, frame([(7, "RED, red")], ITEMS))) == [(7, 1, 0, score)]
 
 
 @pytest.mark.parametrize(("partitions", "broadcast_bytes"), [(1, 1 << 20), (13, 2048)])
@@ -55,8 +56,9 @@ def test_any_partitioning_and_any_blocks_give_the_plain_ranking(spark, frame, pa
 
 
 def test_odd_rows_and_empty_tables(spark, frame, odd_docs, no_docs):
-    items = [(1, None), (2, ""), (3, "one TWO"), (3, "one TWO"), (3, "caf\xe9\xa0中文 \xc9 \xe9"), (None, prose(1000, 30))]
-    items += [(4, prose(3000, 30)), (5, "unheard"), (6, "x" * 200_000), (7, prose(5000, 50_000))]
+    items = [(1, None), (2, ""), (3, "one TWO"), (3, "one TWO"), (3, "caf\xe9\xa0中文 \xc9 \xe9")]
+    items += [(None, prose(1000, 30)), (4, prose(3000, 30)), (5, "unheard")]
+    items += [(6, "x" * 200_000), (7, prose(5000, 50_000))]
     asked = with_clashing_columns(frame(items, ITEMS))
     assert_rows(search(odd_docs, asked, top=3), plain_search(ODD_ROWS, items, 3))
     for docs, wanted in ((no_docs, asked), (odd_docs, frame([], ITEMS)), (odd_docs, frame([(1, "?")], ITEMS))):
