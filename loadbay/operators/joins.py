@@ -100,7 +100,9 @@ def reduced_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
         return salted_join(facts, dimension, keys, how, sample)
 
     marked = bloom.marked(facts, passes)
-    joined = salted_join(marked.filter(passes).drop(passes), dimension, keys, how, sample.filter(passes))
+    # Spark would move a semi or anti join below the filter, unless that seems to depend on where a row lies.
+    possible = marked.filter(F.when(F.spark_partition_id() >= 0, F.col(passes))).drop(passes)
+    joined = salted_join(possible, dimension, keys, how, sample.filter(passes))
     if how in ("inner", "left_semi"):
         return joined
     return joined.union(marked.filter(~F.col(passes)).drop(passes).join(dimension.limit(0), list(keys), how))

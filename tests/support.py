@@ -159,7 +159,9 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
     jobs = engine.statusTracker().getJobIdsForTag(tag)
-    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+    stages = {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}
+    # Skipped stages did no work, and Spark forgets them first.
+    for stage_id in filter(tracker.getStageInfo, stages):
         metrics = engine.statusStore().lastStageAttempt(stage_id)
         work.rows_read += metrics.inputRecords()
         work.rows_written += metrics.outputRecords()
