@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from loadbay.functions.names import column, quoted
 from loadbay.operators.joins import lookup_join
-from loadbay.staging import unique_name
+from loadbay.staging import PAGE_ROWS, unique_name
 
 _LISTED_VALUES = 1024
 _RANGES = 128
@@ -54,11 +54,15 @@ class KeySet:
 
 
 def _condition(name: str, lowest: Sequence[int | None], is_complete: bool) -> str:
-    """Parquet skips pages by ranges, and not by a long list. The list prunes buckets and makes the filter exact."""
+    """Parquet skips pages by ranges, and not by a long list. The list prunes buckets and makes the filter exact.
+
+    The ranges leave out the widest gaps, among those that have room for a page of ids.
+    """
     values = [value for value in lowest if value is not None]
     choices = [f"{name} IS NULL"] if len(values) < len(lowest) else []
     if values:
-        cuts = nlargest(_RANGES - 1, range(1, len(values)), key=lambda place: values[place] - values[place - 1])
+        gaps = [(high - low, place) for place, (low, high) in enumerate(pairwise(values), 1)]
+        cuts = [place for width, place in nlargest(_RANGES - 1, gaps) if width > PAGE_ROWS]
         ranges = [(values[first], values[end - 1]) for first, end in pairwise([0, *sorted(cuts), len(values)])]
         in_ranges = " OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in ranges)
         choices.append(f"{name} IN ({', '.join(map(str, values))}) AND ({in_ranges})" if is_complete else in_ranges)

@@ -13,11 +13,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay.functions.names import column
 from loadbay.operators.aggregates import group_concat
 from loadbay.operators.cleaning import stamp_load
-from loadbay.operators.custom_fields import field_titles
+from loadbay.operators.custom_fields import field_titles, missing_field_columns
 from loadbay.operators.incremental import frontier, unstored_versions
 from loadbay.operators.joins import lookup_join, union_by_name
 from loadbay.operators.skipping import KeySet
@@ -88,7 +89,8 @@ def append_tickets(
     titles = _reloaded_titles(warehouse.snapshot("loaded_ticket_fields"), field_table, job)
     with job.step("columns"):
         if not log.entries.exists:
-            log.create(_stamped(dated(feed), {}, run).schema)
+            fixed = _stamped(dated(feed), {}, run).schema
+            log.create(StructType([*fixed, *missing_field_columns(fixed, titles)]))
         columns = evolve_schema(log.entries, titles)
         log.show_columns()
     _complete_batches(warehouse, service, run.now, job)
@@ -96,9 +98,8 @@ def append_tickets(
     with job.step("load") as step:
         known, step.rows = log.entries.statistics(), 0
         mark = known.high_watermark("updated_at")
-        edge = frontier(dated(feed, since=mark))
-        if edge != known.note.get("frontier"):
-            changed, filled = dated(redacted(feed, titles, columns), since=mark), None
+        changed, filled = dated(redacted(feed, titles, columns), since=mark), None
+        if (edge := frontier(changed)) != known.note.get("frontier"):
             overlap = mark and log.entries.read_since("updated_at", mark)
             rows = _stamped(unstored_versions(changed, overlap, mark), columns, run)
             if mark is not None:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from loadbay.files import in_hadoop
 from loadbay.functions.names import quoted
 
-SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+PAGE_ROWS = 256
+SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
