@@ -53,8 +53,8 @@ def line_features(counts: TextCounts, template_lines: pa.Array) -> np.ndarray:
 def find_templates(docs: DataFrame, least_texts: int = 10) -> DataFrame:
     """Per `text_hash`, the places of a text's `template_lines`, if it has any. Only hashes are shuffled.
 
-    A template is a line of any length that `least_texts` different texts have beside a majority of their own. Texts
-    that are mostly shared lines do not count, so being copied often makes no template of a document.
+    A line of any length is a template if most of the different texts that have it, and at least `least_texts`, are
+    mostly their own. So being copied often, with or without edits, makes no template of a document.
     """
     lines = F.split(whole_text(), "\n")
     described = F.transform(lines, lambda line, place: F.struct(place, F.xxhash64(line), F.octet_length(line)))
@@ -66,8 +66,10 @@ def find_templates(docs: DataFrame, least_texts: int = 10) -> DataFrame:
 
     is_mostly_own = (2 * F.sum("bytes") < F.max("text_bytes")).alias("is_mostly_own")
     by_text = shared.groupBy("text_hash").agg(F.collect_set("line").alias("lines"), is_mostly_own)
-    votes = by_text.filter("is_mostly_own").select(F.explode("lines").alias("line")).groupBy("line").count()
-    uses = lookup_join(shared, votes.filter(F.col("count") >= least_texts), ["line"], "left_semi")
+    votes = F.count_if("is_mostly_own")
+    is_template = ((votes >= least_texts) & (2 * votes > F.count("*"))).alias("is_template")
+    by_line = by_text.select("is_mostly_own", F.explode("lines").alias("line")).groupBy("line").agg(is_template)
+    uses = lookup_join(shared, by_line.filter("is_template"), ["line"], "left_semi")
     return stage(uses.groupBy("text_hash").agg(F.collect_list("place").alias("template_lines")))
 
 

@@ -107,7 +107,7 @@ def test_a_long_template_that_reads_like_prose_is_boilerplate_and_a_much_copied_
     notice, original = prose(0, 110), paragraphs(1, 5, words=110)
     stories = [paragraphs(seed, 4, words=110) for seed in range(2, 62)]
     texts = [[*lines[: seed % 5], notice, *lines[seed % 5 :]] for seed, lines in enumerate(stories)]
-    texts += [[*original, prose(seed, 110)] for seed in range(100, 130)]
+    texts += [[*original, prose(seed, 110 if seed % 3 else 900)] for seed in range(100, 140)]
     docs = documents(spark, as_rows(list(map("\n".join, texts))))
     model = fit_line_model(weakly_labelled_lines(docs, frame([(doc_id, 1) for doc_id in range(40)], LABELS)))
     expected = [(doc_id, [line == notice for line in lines], True) for doc_id, lines in enumerate(texts)]
