@@ -22,7 +22,7 @@ from loadbay.operators.joins import union_by_name
 from loadbay.operators.skipping import KeySet
 from loadbay.session import Limit
 from loadbay.sinks.catalog import show_as
-from loadbay.sinks.tables import BATCH, LogTable, SnapshotTable
+from loadbay.sinks.tables import BATCH, LogTable, SchemaMismatch, SnapshotTable
 from loadbay.staging import stage
 
 BUCKET_ROWS = Limit("spark.loadbay.bucketRows", 500_000)
@@ -102,6 +102,8 @@ class KeyedTable:
         """Define the table, empty, or give an existing one the columns that it lacks."""
         self.changes.extend(schema)
         state = self.state()
+        if not state.merged and self.changes.batches():
+            raise SchemaMismatch(f"{self.changes.name} has batches of which no merge has left a record")
         show_as(self.spark, self.name, self._view(state))
         return state
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import utc
 from loadbay.operators.skipping import KeySet
 from loadbay.sinks.keyed import BUCKET_ROWS
-from loadbay.sinks.tables import BATCH
+from loadbay.sinks.tables import BATCH, SchemaMismatch
 from tests.support import after_each_stop, assert_rows, measured_work, plan_of, rows, settings, stopping_before
 
 
@@ -79,6 +79,12 @@ def test_compaction_keeps_rows_deletions_and_the_memory_of_merged_batches(spark,
     assert rows(table.lookup(KeySet.of(frame([(None,), (2,)], "id int")), version=3)) == [(None, "a", None)]
 
 
+def test_batches_that_were_not_merged_by_this_table_are_refused_rather_than_dropped(spark, warehouse):
+    warehouse.log("current_changes").append(ones(spark.range(3)), 0)
+    with pytest.raises(SchemaMismatch, match="no merge has left a record"):
+        warehouse.keyed("current", ["id"]).upsert(ones(spark.range(1)), 1)
+
+
 @pytest.mark.parametrize("step", [5000, 40, 3])
 @pytest.mark.parametrize(
     "key", [["nullif(id, 0) - 99 AS a"], ["nullif(id, 0) AS a", "nullif(id % 2, 0) AS b"], ["hex(id) AS a"]]
