@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.names import quoted, sql_literal
+from loadbay.functions.names import column
 from loadbay.functions.times import utc_date
 from loadbay.operators.incremental import unseen_rows
 from loadbay.operators.joins import union_by_name
@@ -93,16 +94,18 @@ class InferredLoad:
 
     def cells(self) -> DataFrame:
         """The target in long form: a row per value, with its `path`, its `column_type` and that type's value column."""
-        layout, spark = self.layout(), self.warehouse.spark
-        names, cells = layout.column_names(_PLACE), []
-        for path, column_type in layout.column_types().items():
-            values = [quoted(names[path]) if name == column_type else "NULL" for name in COLUMN_TYPES]
-            cell = f"struct({sql_literal(path)}, {sql_literal(column_type)}, {', '.join(values)})"
-            cells.append(f"if({quoted(names[path])} IS NULL, NULL, CAST({cell} AS struct<{_CELL}>))")
-        if not cells:
-            return literal_rows(spark, [], f"answer_id bigint, pos int, {_CELL}")
-        filled = f"inline(array_compact(array({', '.join(cells)})))"
-        return self.warehouse.read(self.target).selectExpr("answer_id", "pos", filled)
+        layout = self.layout()
+        names = layout.column_names(_PLACE)
+
+        def cell(path: str, column_type: str | None) -> Column:
+            values = [column(names[path]) if name == column_type else F.lit(None) for name in COLUMN_TYPES]
+            described = F.struct(F.lit(path), F.lit(column_type), *values).cast(f"struct<{_CELL}>")
+            return F.when(column(names[path]).isNotNull(), described)
+
+        if not names:
+            return literal_rows(self.warehouse.spark, [], f"answer_id bigint, pos int, {_CELL}")
+        cells = F.array_compact(F.array(*starmap(cell, layout.column_types().items())))
+        return self.warehouse.read(self.target).select("answer_id", "pos", F.inline(cells))
 
     def _first_quarters(self, records: DataFrame) -> dict[Slot, str]:
         slots = records.select("quarter", F.explode("slots").alias("slot")).groupBy("slot").agg(F.min("quarter"))

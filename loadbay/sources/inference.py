@@ -95,10 +95,13 @@ class InferredLayout:
         return {path: _widest({slot.kind for slot in slots}) for path, slots in self.filled_slots().items()}
 
     def column_names(self, reserved: Sequence[str]) -> dict[str, str]:
-        """Each path's column is named like it. A name that is taken, ignoring case, gets underscores appended."""
+        """Each path's column is named like it. A name that is taken, ignoring case, gets underscores appended.
+
+        Spark would replace `${...}` in a statement by a setting or an environment variable, so that is broken up.
+        """
         names, taken = {}, {"", *map(str.lower, reserved)}
         for path in self.filled_slots():
-            names[path] = path
+            names[path] = path.replace("${", "$_{")
             while names[path].lower() in taken:
                 names[path] += "_"
             taken.add(names[path].lower())

@@ -86,7 +86,7 @@ def test_columns_are_added_and_widened_without_losing_or_rewriting_a_value(wareh
 def test_repeated_keys_deep_objects_long_numbers_and_odd_names_are_kept(warehouse, frame):
     records = [
         '{"a": 1, "a": {"b": "x", "b": [1, {"c": null}]}, "wide": 123456789012345678901, "f": 2.0}',
-        '{"deep": ' + '{"d": ' * 9 + '"end"' + "}" * 9 + ', "wide": "text", "f": 1e2}',
+        '{"deep": ' + '{"d": ' * 9 + '"end"' + "}" * 9 + ', "wide": "text", "f": 1e2, "${env:PATH}": 1}',
         '{"": 1, "it\'s `a`, \\"b\\"": "\\u00e9\\n", "é": false, "empty": {}, "list": [], "huge": 9223372036854775808}',
     ]
     answers = [(number, None, 200, f'{{"m": [{record}]}}') for number, record in enumerate(records)]
