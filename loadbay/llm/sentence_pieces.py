@@ -8,9 +8,11 @@ the search allows just those steps. Either way the ids are those that the model'
 from __future__ import annotations
 
 import os
+from array import array
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -83,10 +85,25 @@ class Vocabulary:
         def likelihood(_: str, piece: str) -> float:
             return self.scores.get(piece, unknown)
 
-        def stability(before: str, piece: str) -> float:
-            return 0.0 if self.merged(before + piece) == ([before, piece] if before else [piece]) else FORBIDDEN
+        return _Stability(self).of if self.ranks_merges else likelihood
 
-        return lru_cache(_REMEMBERED)(stability) if self.ranks_merges else likelihood
+
+class _Stability:
+    """Scores the steps that BPE leaves apart with 0 and forbids the others. Its memory starts afresh when full."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary, self.remembered = vocabulary, 0
+        self.after: dict[str, dict[str, float]] = defaultdict(dict)
+
+    def of(self, before: str, piece: str) -> float:
+        score = self.after[before].get(piece)
+        if score is None:
+            self.remembered = (self.remembered + 1) % _REMEMBERED
+            if not self.remembered:
+                self.after.clear()
+            stays_apart = self.vocabulary.merged(before + piece) == ([before, piece] if before else [piece])
+            score = self.after[before][piece] = 0.0 if stays_apart else FORBIDDEN
+        return score
 
 
 class PieceCodec:
@@ -103,9 +120,10 @@ class PieceCodec:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = pc.dictionary_encode(cut_bytes(data, cuts))
-        searched = pa.array(map(self._search, stretches.dictionary.to_pylist()), pa.list_(pa.int32()))
-        ids = searched.take(stretches.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_offsets)), ids.values)
+        searched = pa.array(map(self._search, stretches.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        packed, offsets = flat_bytes(searched.take(stretches.indices))
+        ids = packed.view(np.intc)
+        return pa.ListArray.from_arrays(offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize, ids)
 
     def decode(self, ids: pa.Array) -> list[str]:
         numbers = pc.fill_null(ids.flatten(), -1).to_numpy()
@@ -133,20 +151,27 @@ class PieceCodec:
         return bridges.ravel()
 
     @cached_property
-    def _search(self) -> Callable[[bytes], tuple[int, ...]]:
-        vocabulary = self.vocabulary
+    def _search(self) -> Callable[[bytes], bytes]:
+        """From a stretch to its ids, packed as bytes, which keeps the remembered ones small."""
+        vocabulary, remembered = self.vocabulary, {}
         trie, step_score = piece_trie(vocabulary.ids), vocabulary.step_score()
         known = {piece: (number,) for piece, number in vocabulary.ids.items()}
 
         def ids_of(piece: str) -> tuple[int, ...]:
             return known.get(piece) or tuple(vocabulary.byte_ids[byte] for byte in piece.encode())
 
-        def search(stretch: bytes) -> tuple[int, ...]:
-            pieces = best_pieces(stretch.decode(errors="replace"), trie, step_score)
-            return tuple(chain.from_iterable(map(ids_of, pieces)))
+        def search(stretch: bytes) -> bytes:
+            packed = remembered.get(stretch)
+            if packed is None:
+                pieces = best_pieces(stretch.decode(errors="replace"), trie, step_score)
+                packed = array("i", chain.from_iterable(map(ids_of, pieces))).tobytes()
+                if len(remembered) == _REMEMBERED:
+                    remembered.clear()
+                if len(stretch) <= _LONGEST_REMEMBERED_BYTES:
+                    remembered[stretch] = packed
+            return packed
 
-        remembered = lru_cache(_REMEMBERED)(search)
-        return lambda stretch: remembered(stretch) if len(stretch) <= _LONGEST_REMEMBERED_BYTES else search(stretch)
+        return search
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -168,6 +193,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_and_verify(texts: pa.Array) -> list[pa.Array]:
         codec = kept_by_worker.value.setdefault("codec", PieceCodec(vocabulary))
+        # The caches need the room that Arrow's allocator would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         ids = codec.encode(texts)
         return [ids, pc.equal(pa.array(codec.decode(ids), texts.type), texts)]
 
