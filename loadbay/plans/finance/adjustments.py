@@ -16,6 +16,7 @@ from loadbay.functions.strings import normalize_id
 from loadbay.operators.joins import lookup_join, union_by_name
 from loadbay.operators.ordered import along, previous
 from loadbay.operators.skipping import KeySet
+from loadbay.session import concurrently
 from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.tables import LogTable
@@ -143,10 +144,13 @@ def apply_adjustment_files(
     rerun after any stop is safe. No other account is written.
     """
     spark, staging = warehouse.spark, warehouse.snapshot("staged_adjustments")
+
+    def parse_files() -> DataFrame:
+        return stage(parse_lines(_in_turn(read_lines(spark, claim_files(spark, ready_folder)), receipts)))
+
     with RunLog(warehouse).job("apply_adjustments", run) as job:
         with job.step("stage") as step:
-            accounts = _keyed_dimension(warehouse, dimension)
-            parsed = stage(parse_lines(_in_turn(read_lines(spark, claim_files(spark, ready_folder)), receipts)))
+            parsed, accounts = concurrently(spark, [parse_files, partial(_keyed_dimension, warehouse, dimension)])
             mentioned = stage(accounts.lookup(KeySet.of(parsed.select("account_id").dropna())))
             verdicts = stage(file_verdicts(parsed, mentioned, "file_path", require_header=require_header))
             data = parsed.filter("is_data").drop("is_data", "problem", "line_text")
