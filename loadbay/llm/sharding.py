@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes that keep similar documents together: the leaves of a k-d tree over metadata.
 
-All nodes of a level are split in one pass, each at the exact byte-weighted median of its widest dimension. Texts
-take no part in that; they move only when the shards are written.
+Each node is split at the exact byte-weighted median of its widest dimension. The metadata is sorted once, to number
+the slots, and the texts move only when the shards are written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
+from pyspark.sql.types import DateType, IntegralType, NumericType, TimestampType
 
 from loadbay.functions.names import column
 from loadbay.llm.documents import (
@@ -23,9 +23,9 @@ from loadbay.llm.documents import (
     row_key,
     whole_text,
 )
-from loadbay.operators.ordered import along, row_number, running_sum
-from loadbay.sources.folders import literal_rows
-from loadbay.staging import stage, stage_measured
+from loadbay.llm.kd_tree import KdTree
+from loadbay.operators.ordered import along, row_number
+from loadbay.staging import stage_measured
 
 RECORD_OVERHEAD_BYTES = 16
 CORPUS_SHARDS = 40
@@ -42,8 +42,9 @@ def assign_shards(
     with too few documents some shards stay empty.
 
     Numbers and times are ordered by value, null first; other dimensions by a hash, with null as one more value.
-    Rows that tie in a dimension are divided by id, and repeated rows are placed one by one, so even a value that
-    most rows share is spread evenly. Other columns only order rows of one id. An empty table gives no rows.
+    Rows that tie in a dimension are divided by id, or by its hash if it is no whole number. Repeated rows are placed
+    one by one, so even a value that most rows share is spread evenly. Other columns only order rows of one id. An
+    empty table gives no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and a positive number of either shards or target_bytes.")
@@ -53,23 +54,15 @@ def assign_shards(
             F.monotonically_increasing_id().alias("serial"),
             (F.octet_length(whole_text()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
             F.crc32(whole_text()).alias("text_crc32"),
-            F.array(*[_coordinate(docs, name) for name in dimensions]).alias("point"),
-            F.lit(0).alias("shard"),
+            F.array(*[_coordinate(docs, name) for name in dimensions]).alias("coordinates"),
         ),
         bytes=F.sum("size"),
     )
     leaves = shards or math.ceil((measured["bytes"] or 1) / target_bytes)
 
-    # A node is named by the first of the shards below it, and knows how many `leaves` it must end up with.
-    points = points.withColumn("leaves", F.lit(leaves))
-    root_widths = None
-    for _ in range((leaves - 1).bit_length() if measured["rows"] else 0):
-        nodes = _measure_nodes(points, len(dimensions))
-        root_widths = root_widths or nodes[0].widths
-        splits = [(node.shard, node.bytes, _widest(node.widths, root_widths)) for node in nodes]
-        points = stage(_split(points, literal_rows(docs.sparkSession, splits, "shard int, bytes bigint, axis int")))
-
-    placed = along(points, ["shard"], [ROW_KEY, "serial"], stored=True, hot_rows=HOT_DOCUMENTS, place=row_number())
+    points = points.withColumns({"weight": F.col("size"), "ties": _ties(docs)})
+    in_shards = KdTree.fit(points, leaves).with_leaves(points, "shard").drop("weight", "coordinates", "ties")
+    placed = along(in_shards, ["shard"], [ROW_KEY, "serial"], hot_rows=HOT_DOCUMENTS, place=row_number())
     slot = (F.col("place") - 1).alias("slot")
     return placed.select(f"{ROW_KEY}.doc_id", "size", "text_crc32", "shard", slot, planned_key(docs))
 
@@ -84,30 +77,12 @@ def _coordinate(docs: DataFrame, name: str) -> Column:
     return F.xxhash64(column(name).cast("string")).cast("double")
 
 
-def _measure_nodes(points: DataFrame, axes: int) -> list:
-    """The `bytes` and the `widths` along each axis of every node; there are no more of them than shards."""
-    widths = [F.zeroifnull(F.max(F.col("point")[axis]) - F.min(F.col("point")[axis])) for axis in range(axes)]
-    return points.groupBy("shard").agg(F.sum("size").alias("bytes"), F.array(*widths).alias("widths")).collect()
-
-
-def _widest(widths: Sequence[float], root_widths: Sequence[float]) -> int:
-    """Dimensions have different units, so each is measured against the whole corpus. The first wins a tie."""
-    shares = [width / whole if whole else 0.0 for width, whole in zip(widths, root_widths)]
-    return shares.index(max(shares))
-
-
-def _split(points: DataFrame, splits: DataFrame) -> DataFrame:
-    """Halve each node's leaves and divide its bytes in the same proportion; a row goes where its middle byte is."""
-    on_axis = points.join(F.broadcast(splits), "shard").withColumn("coordinate", F.col("point")[F.col("axis")])
-    order = ["coordinate", ROW_KEY, "serial"]
-    summed = along(on_axis, ["shard"], order, stored=True, hot_rows=HOT_DOCUMENTS, so_far=running_sum(F.col("size")))
-    left_leaves = F.shiftright("leaves", 1)
-    goes_left = F.col("so_far") - F.col("size") / 2 < F.col("bytes") * (left_leaves / F.col("leaves"))
-    child = {
-        "shard": F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + left_leaves),
-        "leaves": F.when(goes_left, left_leaves).otherwise(F.col("leaves") - left_leaves),
-    }
-    return summed.withColumns(child).select(*points.columns)
+def _ties(docs: DataFrame) -> Column:
+    """The `ROW_KEY` and the `serial` number of a row, as whole numbers."""
+    key = F.col(ROW_KEY)
+    is_whole = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    doc_id = F.zeroifnull(key["doc_id"]) if is_whole else F.xxhash64(key["doc_id"])
+    return F.array(key["unnamed"].cast("bigint"), doc_id, key["content"], "serial")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
