@@ -75,9 +75,9 @@ def ancestor_pairs(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     pairs_before = -1
     while progress["rows"] > pairs_before:
         pairs_before = progress["rows"]
-        further = pairs.toDF("node", "via").join(pairs.toDF("via", "ancestor"), "via").drop("via")
-        pairs, progress = stage_measured(pairs.union(further).distinct())
-    return pairs.join(selves.select("ancestor"), "ancestor", "left_semi").select("node", "ancestor")
+        further = lookup_join(pairs.toDF("node", "via"), pairs.toDF("via", "ancestor"), ["via"], "inner", stored=True)
+        pairs, progress = stage_measured(pairs.union(further.drop("via")).distinct())
+    return lookup_join(pairs, selves.select("ancestor"), ["ancestor"], "left_semi").select("node", "ancestor")
 
 
 def reach_from_starts(nodes: DataFrame, key: str, successor: str, start: str) -> DataFrame:
@@ -92,7 +92,7 @@ def reach_from_starts(nodes: DataFrame, key: str, successor: str, start: str) ->
         further = state.select(F.col(key).alias("ahead"), F.col("ahead").alias("_further"))
         landings = state.filter("reached").select(F.col("ahead").alias(key), F.lit(True).alias("_landed")).distinct()
         doubled = (
-            state.join(further, "ahead", "left")
+            lookup_join(state, further, ["ahead"], stored=True)
             .join(landings, key, "left")
             .select(
                 key,

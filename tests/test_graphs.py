@@ -38,12 +38,12 @@ def test_a_forest_without_any_root_ends(frame):
     assert_rows(climbed, [(1, None, None), (2, None, None)])
 
 
-def test_each_ancestor_is_listed_once(frame):
+def test_each_ancestor_is_listed_once(frame, any_size):
     pairs = graphs.ancestor_pairs(frame(list(PARENTS.items()), "id int, parent int"), "id", "parent")
     assert_rows(pairs, [(node, ancestor) for node in PARENTS for ancestor in line_of(node)[0]])
 
 
-def test_reach_follows_chains_into_loops(frame):
+def test_reach_follows_chains_into_loops(frame, any_size):
     nodes = frame([(*link, link[0] in (33, 76)) for link in PARENTS.items()], "id int, next int, starts boolean")
     reached = graphs.reach_from_starts(nodes, "id", "next", "starts")
     assert_rows(reached, [(node,) for start in (33, 76) for node in line_of(start)[0]])
@@ -71,7 +71,11 @@ def test_the_rows_around_a_hub_are_spread_over_the_tasks(spark, monkeypatch):
     with settings(spark, AS_IF_LARGE | unaided):
         assert graphs.climb_to_roots(star, "id", "hub").filter("root = 2000").count() == 4000
         assert graphs.connected_components(star).filter("component = 0").count() == 3999
-    assert len(shares) >= 4 and max(shares) < 1 / 3
+        assert (measured := len(shares)) >= 4
+        assert graphs.ancestor_pairs(star, "id", "hub").count() == 7999
+        assert len(shares) == measured + 2
+        assert graphs.reach_from_starts(star.withColumn("starts", F.col("id") == 7), "id", "hub", "starts").count() == 2
+    assert len(shares) == measured + 4 and max(shares) < 1 / 3
 
 
 def test_no_edges_give_no_components(frame):
