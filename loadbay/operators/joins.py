@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from math import isqrt
+from operator import and_
 from statistics import fmean
 from urllib.parse import unquote
 
@@ -51,6 +53,22 @@ def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*[column(name).cast("string") if name in as_text else column(name) for name in df.columns])
 
 
+def _row_salt(df: DataFrame) -> Column:
+    """A hash of the row and its partition, which spreads equal rows too and is the same when a task is run again."""
+    return F.hash(_row_hash(df), F.spark_partition_id())
+
+
+def _compared_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the types that a join compares them in, so that they hash alike on both sides."""
+    names = list(map(column, keys))
+    compared_as = left.select(names).union(right.select(names)).schema.toNullable()
+    return [name.cast(field.dataType).alias(field.name) for name, field in zip(names, compared_as)]
+
+
+def _lanes(df: DataFrame) -> int:
+    return min(_LANES_PER_TASK * shuffle_width(df.sparkSession), _MOST_LANES)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether `df` is small enough to be copied to every executor. It is measured unless its files are huge."""
     spark, most = df.sparkSession, BROADCAST_BYTES.of(df.sparkSession)
@@ -86,9 +104,7 @@ def reduced_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], ho
     The others cannot match. They are dropped or, in a left or anti join, read a second time and passed on unshuffled.
     The filter is left out if it would exceed the broadcast limit, or if most of a sample of the facts passes it.
     """
-    names = list(map(column, keys))
-    compared_as = facts.select(names).union(dimension.select(names)).schema.toNullable()
-    key_hash = F.xxhash64(*[name.cast(field.dataType) for name, field in zip(names, compared_as)])
+    names, key_hash = list(map(column, keys)), F.xxhash64(*_compared_keys(facts, dimension, keys))
     bloom = BloomFilter.of(dimension, key_hash, dimension.count())
     if bloom is None:
         return salted_join(facts, dimension, keys, how)
@@ -116,15 +132,14 @@ def salted_join(
     Hot keys are found in a thin sample of the facts, which is drawn here unless it is given. The lane is a hash of the
     row and its partition. So equal rows are spread too, and a re-run task sends every row where the lost one did.
     """
-    lanes = min(_LANES_PER_TASK * shuffle_width(facts.sparkSession), _MOST_LANES)
-    key_hash = F.xxhash64(*map(column, keys))
+    lanes, key_hash = _lanes(facts), F.xxhash64(*map(column, keys))
     sample = _thin_sample(facts.select(*map(column, keys))) if sample is None else sample
     hot_hashes = _hot_hashes(sample, key_hash, lanes)
     if not hot_hashes:
         return facts.join(dimension, list(keys), how)
 
     lane, fact_types = unique_name("lane"), facts.schema.toNullable()
-    row_lane = F.pmod(F.hash(_row_hash(facts), F.spark_partition_id()), F.lit(lanes))
+    row_lane = F.pmod(_row_salt(facts), F.lit(lanes))
     dimension_hash = F.xxhash64(*[column(key).try_cast(fact_types[key].dataType) for key in keys])
     last_lane = F.when(dimension_hash.isin(hot_hashes), lanes - 1).otherwise(0)
     return (
@@ -134,6 +149,35 @@ def salted_join(
     )
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored or cheap frames in which a key may be hot on either side, or on both.
+
+    A side deals its hot keys into strips, and the other side's rows of those keys are copied to every strip. A key
+    that is hot on both becomes a grid, in which each pair of rows meets in exactly one cell.
+    """
+    lanes, compared = _lanes(left), _compared_keys(left, right, keys)
+    on_left, on_right = (F.xxhash64(F.lit(side), *compared) for side in ("left", "right"))
+    all_keys = left.select(on_left.alias("key")).union(right.select(on_right))
+    hot_hashes = _hot_hashes(_thin_sample(all_keys), F.col("key"), lanes)
+    if not hot_hashes:
+        return left.join(right, list(keys))
+
+    is_hot = [on_left.isin(hot_hashes), on_right.isin(hot_hashes)]
+    strips = [F.when(is_hot[0] & is_hot[1], isqrt(lanes) + 1).when(own, lanes).otherwise(1) for own in is_hot]
+    cell = unique_name("cell")
+
+    def in_cells(df: DataFrame, own: int, other: int) -> DataFrame:
+        copied = df.withColumn(cell, F.explode(F.sequence(F.lit(0), strips[other] - 1)))
+        strip = {own: F.pmod(_row_salt(df), strips[own]), other: F.col(cell)}
+        place = F.struct(*compared, (strip[0] * lanes + strip[1]).alias(cell))
+        complete = copied.filter(reduce(and_, [column(key).isNotNull() for key in keys]))
+        # The number of tasks is fixed, because adaptive execution would size them by the rows before they multiply.
+        return complete.withColumn(cell, place).repartition(shuffle_width(df.sparkSession), cell)
+
+    joined = in_cells(left, 0, 1).join(in_cells(right, 1, 0).drop(*keys), cell).drop(cell)
+    return joined.select(*map(column, [*keys, *joined.drop(*keys).columns]))
+
+
 def _thin_sample(facts: DataFrame) -> DataFrame:
     return facts.sample(min(1.0, _SAMPLES_OF_A_HOT_KEY / HOT_KEY_ROWS.of(facts.sparkSession)), seed=0)
 
@@ -186,17 +230,15 @@ def join_within(
 ) -> DataFrame:
     """Pair rows of equal keys whose right time lies from the left time to `span` later, both ends included.
 
-    Time is cut into cells of one span and joined on, so a busy key meets only its neighbours in time.
+    Time is cut into cells of one span and joined on, so a busy key meets only its neighbours in time. A burst within
+    one cell is spread by `grid_join`, for which both sides should be stored or cheap.
     """
     width = span // timedelta(microseconds=1)
     start, arrival = F.unix_micros(column(left_time)), F.unix_micros(column(right_time))
     first_cell = start - F.pmod(start, F.lit(width))
-    return (
-        left.withColumn("_cell", F.explode(F.array(first_cell, first_cell + width)))
-        .join(right.withColumn("_cell", arrival - F.pmod(arrival, F.lit(width))), [*keys, "_cell"])
-        .filter(arrival.between(start, start + width))
-        .drop("_cell")
-    )
+    reaching = left.withColumn("_cell", F.explode(F.array(first_cell, first_cell + width)))
+    arriving = right.withColumn("_cell", arrival - F.pmod(arrival, F.lit(width)))
+    return grid_join(reaching, arriving, [*keys, "_cell"]).filter(arrival.between(start, start + width)).drop("_cell")
 
 
 def outer_join_all(frames: Sequence[DataFrame], key: str) -> DataFrame:

@@ -105,6 +105,25 @@ def test_a_time_span_includes_both_ends(frame):
     )
 
 
+def test_a_grid_pairs_rows_once_whichever_side_a_key_is_hot_on(frame, any_size):
+    left_sizes, right_sizes = {1: 90, 2: 2, 3: 60, 4: 1, None: 50}, {1: 2, 2: 90, 3: 60, 5: 1, None: 50}
+    left, right = (
+        frame([(key, number // 2) for key, count in sizes.items() for number in range(count)], schema)
+        for sizes, schema in ((left_sizes, "key int, a int"), (right_sizes, "key bigint, b int"))
+    )
+    assert_rows(joins.grid_join(left, right, ["key"]), rows(left.join(right, "key")))
+    assert not rows(joins.grid_join(left, right.limit(0), ["key"]))
+
+
+@pytest.mark.parametrize(("starts", "arrivals"), [(1, 6000), (6000, 1), (400, 400)])
+def test_a_burst_of_one_key_within_a_span_is_spread_over_the_tasks(spark, as_if_large, starts, arrivals):
+    left = spark.range(starts).selectExpr("1 AS key", "timestamp_millis(id) AS began")
+    right = spark.range(arrivals).selectExpr("1L AS key", "timestamp_millis(10000 + id) AS came")
+    pairs = joins.join_within(left, right, ["key"], "began", "came", timedelta(hours=1))
+    sizes = [size for _, size in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == starts * arrivals and max(sizes) < sum(sizes) / 3
+
+
 def test_joining_many_frames_equals_a_chain_of_full_joins(frame, any_size):
     sizes = [{1: 5, 2: 1, 3: 9, None: 2}, {1: 7, 2: 2, 4: 1}, {1: 4, 3: 3, None: 1}]
     frames = [
