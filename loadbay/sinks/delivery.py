@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.names import column
+from loadbay.operators.joins import lookup_join
 from loadbay.sinks.tables import BATCH
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.jdbc import DatabaseTable, delimited, text_literal
+from loadbay.staging import stage_measured, unique_name
+
+# Up to this many batches are named in a filter, so that no other batch is opened.
+_NAMED_BATCHES = 1024
+_NO_SECTION = "none"
 
 
 def deliver(warehouse: Warehouse, name: str, target: DatabaseTable) -> int:
@@ -17,6 +24,7 @@ def deliver(warehouse: Warehouse, name: str, target: DatabaseTable) -> int:
 
     A snapshot table or view reloads the target and keeps its definition. Of a log table, only the batches that the
     target lacks or holds with another row count are sent; if the log has gained columns, the target is made anew.
+    The database gets the list of those batches as a table, so the statements do not grow with a backlog.
     """
     rows, parts = warehouse.read(name), warehouse.partition_columns(name)
     if BATCH not in parts:
@@ -26,18 +34,44 @@ def deliver(warehouse: Warehouse, name: str, target: DatabaseTable) -> int:
     if set(rows.columns) - set(target.read().columns):
         return target.replace(rows)
 
-    own, theirs = [F.col(part).cast("string") for part in parts], [_as_text(part) for part in parts]
-    named = ", ".join(f"{value} AS part_{index}" for index, value in enumerate(theirs))
-    held = target.database.query(f"SELECT {named}, COUNT(*) AS held FROM {target.name} GROUP BY {', '.join(theirs)}")
-    stored, delivered = ({tuple(row) for row in counts.collect()} for counts in (rows.groupBy(*own).count(), held))
-    stale = {counted[:-1] for counted in stored ^ delivered}
-    if not stale:
+    stale, measured = stage_measured(_stale_partitions(rows, parts, target), in_target=F.count_if("in_target"))
+    if not measured["rows"]:
         return 0
-    is_stale = reduce(or_, [reduce(and_, [part == value for part, value in zip(own, values)]) for values in stale])
-    in_target = [" AND ".join(f"{part} = {text_literal(v)}" for part, v in zip(theirs, values)) for values in stale]
-    return target.append(rows.filter(is_stale), in_place_of=" OR ".join(in_target))
+    fresh = _rows_of(rows, stale.select(*map(column, parts)))
+    if not measured["in_target"]:
+        return target.append(fresh)
+    with target.work_table(stale.filter("in_target").drop("in_target")) as (listed, _):
+        same = [f"{_as_text(part, target)} = CAST(stale.{delimited(part)} AS VARCHAR(255))" for part in parts]
+        return target.append(fresh, f"EXISTS (SELECT 1 FROM {listed.name} stale WHERE {' AND '.join(same)})")
+
+
+def _stale_partitions(rows: DataFrame, parts: Sequence[str], target: DatabaseTable) -> DataFrame:
+    """The partitions whose row counts differ, as text, and whether each is `in_target`. The database counts its own."""
+    theirs = [_as_text(part, target) for part in parts]
+    named = ", ".join(f"{value} AS part_{index}" for index, value in enumerate(theirs))
+    names = ", ".join(f"part_{index}" for index in range(len(parts)))
+    counted = f"SELECT {names}, COUNT(*) AS held FROM (SELECT {named} FROM {target.name}) parts GROUP BY {names}"
+    held = target.database.query(counted).toDF(*parts, "held")
+    stored = rows.groupBy(*map(_own_text, parts)).agg(F.count("*").alias("stored"))
+    differing = stored.join(held, list(parts), "full").filter("stored IS DISTINCT FROM held")
+    return differing.select(*map(column, parts), F.col("held").isNotNull().alias("in_target"))
+
+
+def _rows_of(rows: DataFrame, partitions: DataFrame) -> DataFrame:
+    batches = [batch for (batch,) in partitions.select(BATCH).distinct().take(_NAMED_BATCHES + 1)]
+    if len(batches) <= _NAMED_BATCHES:
+        rows = rows.filter(F.col(BATCH).isin(batches))
+    key, partition = unique_name("partition"), F.struct(*map(_own_text, partitions.columns))
+    wanted = partitions.select(partition.alias(key))
+    return lookup_join(rows.withColumn(key, partition), wanted, [key], "left_semi", stored=True).drop(key)
+
+
+def _own_text(part: str) -> Column:
+    return F.coalesce(column(part).cast("string"), F.lit(_NO_SECTION)).alias(part)
 
 
-def _as_text(part: str) -> str:
+def _as_text(part: str, table: DatabaseTable) -> str:
     """Not every database groups or compares large objects, and a partition's name is short."""
-    return f"CAST({delimited(part)} AS VARCHAR(255))" if part == BATCH else f"TRIM(CAST({delimited(part)} AS CHAR(20)))"
+    value = f"{table.name}.{delimited(part)}"
+    text = f"CAST({value} AS VARCHAR(255))" if part == BATCH else f"TRIM(CAST({value} AS CHAR(20)))"
+    return f"COALESCE({text}, {text_literal(_NO_SECTION)})"
