@@ -24,12 +24,14 @@ from loadbay.staging import stage
 
 BITS = 64
 _CELL_BITS = 16
-_BUCKET_BITS = 4
 _CANDIDATES_PER_PROBE = 16
 _PROBES_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1 << 20
 _VISIT = "part int, signature bigint, fingerprint bigint, is_member boolean, is_probe boolean"
 
+# Storing, shuffling and grouping one row takes about as long as verifying this many candidates of a crowded bucket.
+_CANDIDATES_PER_ROW = 256
+
 
 def bits_of(fingerprints: np.ndarray) -> np.ndarray:
     """A row of 64 zeros and ones per fingerprint, lowest bit first."""
@@ -50,9 +52,9 @@ class ProbePlan:
 
     @classmethod
     def fit(cls, fingerprints: DataFrame, distance: int, parts: int | None = None) -> ProbePlan:
-        """Measure all fingerprints. By default, parts are as many as leave about 16 or fewer in a usual bucket."""
+        """Measure all fingerprints. By default, their number decides the `cheapest_parts`."""
         count = fingerprints.count()
-        parts = parts or min(distance + 1, max(2, BITS // max(1, count.bit_length() - _BUCKET_BITS)))
+        parts = parts or cheapest_parts(count, distance)
 
         def set_together(bits: np.ndarray) -> np.ndarray:
             return (bits.T.astype(float) @ bits).ravel()
@@ -97,6 +99,23 @@ class ProbePlan:
                     yield _visits(part, signatures[some, None] ^ flips, fingerprints[some, None], False, True)
 
 
+def cheapest_parts(count: int, distance: int) -> int:
+    """The number of parts with the least expected work for `count` evenly spread fingerprints.
+
+    Fewer parts have emptier buckets but need more probes, and each probe is a row to shuffle.
+    """
+
+    def work(parts: int) -> float:
+        widths, units = (map(len, np.array_split(range(total), parts)) for total in (BITS, distance + 1))
+        return sum(
+            math.comb(width, radius) * (_CANDIDATES_PER_ROW + count / 2**width)
+            for width, spent in zip(widths, units)
+            for radius in range(spent)
+        )
+
+    return min(range(min(distance + 1, BITS), 0, -1), key=work)
+
+
 def correlated_groups(both_set: np.ndarray, parts: int) -> list[np.ndarray]:
     """Equally large groups of bits, each grown by the free bit that is most correlated with it.
 

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from loadbay.llm.pigeonhole import ProbePlan, bits_of, cheapest_thresholds, correlated_groups, spanning_links
+from loadbay.llm.pigeonhole import (
+    ProbePlan,
+    bits_of,
+    cheapest_parts,
+    cheapest_thresholds,
+    correlated_groups,
+    spanning_links,
+)
 from loadbay.llm.simhash import drop_near_copies, find_near_copies, near_copy_components
 from tests.llm.corpus import ODD_ROWS, stored_texts, words_of
 from tests.support import assert_rows, data_folder, rows
@@ -76,6 +83,11 @@ def test_thresholds_are_the_cheapest_that_the_principle_allows():
         assert tuple(chosen) == min(allowed, key=lambda choice: own[range(3), np.add(choice, 1)].sum())
 
 
+def test_parts_become_fewer_only_once_full_buckets_cost_more_than_the_probes():
+    assert [cheapest_parts(count, 3) for count in (0, 2 * 10**6, 5 * 10**7, 5 * 10**8, 5 * 10**10)] == [4, 4, 4, 3, 2]
+    assert cheapest_parts(10**6, 0) == 1
+
+
 def test_correlated_bits_share_a_part_which_a_common_value_then_avoids(frame):
     random, tied = Random(1), list(range(0, 64, 4))
     mask = sum(1 << bit for bit in tied)
