@@ -30,6 +30,11 @@ HOT_DOCUMENTS = Limit(HOT_KEY_ROWS.setting, 1000)
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BLOCK_BYTES = 1 << 20
 _DRAWS = 1 << 52
+_MOST_ROUTED_TIES = 16
+
+# Takes documents, their decisions and the name of the decisions' range column. It returns each document once for every
+# decision that may be about it, with that column and any others that tell such decisions apart.
+Route = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,35 +80,63 @@ def rejoin(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     second time, so that the many decisions about it are spread over tasks. Columns may have been added since the
     decisions were made. If one was dropped, or a document has changed or gone, the job fails.
     """
-    made_from = decisions.schema[ROW_KEY].metadata.get("made_from", docs.columns)
-    if missing := [name for name in made_from if name not in docs.columns]:
-        raise ValueError(f"The plan tells documents apart by columns that these lack: {', '.join(missing)}")
-    # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
-    key, found, stored_type = unique_name(ROW_KEY), unique_name("found"), decisions.schema[ROW_KEY].dataType
-    own_key = row_key(docs.select(*map(column, made_from))).cast(stored_type)
-    keyed = docs.withColumns({key: own_key, found: F.lit(True)}).drop(*set(decisions.columns) - {ROW_KEY})
-    decisions = decisions.withColumnRenamed(ROW_KEY, key)
-    most_rows_of_an_id = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
-    if most_rows_of_an_id > 1:
-        keyed = keyed.dropDuplicates([key])
-    if most_rows_of_an_id <= HOT_KEY_ROWS.of(docs.sparkSession):
-        joined = decisions.join(keyed, key, "left")
-    else:
-        joined = salted_join(stage(decisions), keyed, [key])
-    checked = joined.filter(F.coalesce(found, F.raise_error("The plan names a document that has changed or is gone.")))
-    return checked.select(*[column(name) for name in keyed.columns + decisions.columns if name not in (key, found)])
+    return _Pairing(docs, decisions).by_key()
 
 
-def rejoin_in_order(docs: DataFrame, decisions: DataFrame, order: Sequence[str]) -> DataFrame:
+def rejoin_in_order(
+    docs: DataFrame, decisions: DataFrame, order: Sequence[str], route: Route | None = None
+) -> DataFrame:
     """`rejoin`, range-sorted by columns of the decisions and then by id.
 
-    The ranges are found on the decisions alone, so the texts are not read an extra time to sample them.
+    The ranges are found on the decisions alone, so the texts are not read an extra time to sample them. Texts move to
+    meet their decisions and then to their range. With a `route` they go straight to their range and meet the decisions
+    there, unless an id has so many rows that a route would copy them to one another's ranges too often.
     """
     ranges, place = shuffle_width(docs.sparkSession), unique_name("range")
     in_ranges = stage(decisions).repartitionByRange(ranges, *order, ROW_KEY)
-    joined = rejoin(docs, stage(in_ranges.withColumn(place, F.spark_partition_id())))
-    in_order = joined.repartitionById(ranges, place).sortWithinPartitions(place, *order, F.asc_nulls_last("doc_id"))
-    return in_order.drop(place)
+    pairing = _Pairing(docs, stage(in_ranges.withColumn(place, F.spark_partition_id())))
+    if route and pairing.most_rows_of_an_id <= _MOST_ROUTED_TIES:
+        joined = pairing.within_ranges(route, place, ranges)
+    else:
+        joined = pairing.by_key().repartitionById(ranges, place)
+    return joined.sortWithinPartitions(place, *order, F.asc_nulls_last("doc_id")).drop(place)
+
+
+class _Pairing:
+    """Documents and decisions under one `key`, and the two ways in which they can meet."""
+
+    def __init__(self, docs: DataFrame, decisions: DataFrame) -> None:
+        made_from = decisions.schema[ROW_KEY].metadata.get("made_from", docs.columns)
+        if missing := [name for name in made_from if name not in docs.columns]:
+            raise ValueError(f"The plan tells documents apart by columns that these lack: {', '.join(missing)}")
+        self.key, self.found = unique_name(ROW_KEY), unique_name("found")
+        # A stored key has nullable fields. If the join had to cast for that, it would shuffle the texts a second time.
+        own_key = row_key(docs.select(*map(column, made_from))).cast(decisions.schema[ROW_KEY].dataType)
+        keyed = docs.withColumns({self.key: own_key, self.found: F.lit(True)})
+        self.docs = keyed.drop(*set(decisions.columns) - {ROW_KEY})
+        self.decisions = decisions.withColumnRenamed(ROW_KEY, self.key)
+        self.most_rows_of_an_id = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+
+    def by_key(self) -> DataFrame:
+        docs = self._folded(self.docs, [self.key])
+        if self.most_rows_of_an_id <= HOT_KEY_ROWS.of(docs.sparkSession):
+            return self._checked(self.decisions.join(docs, self.key, "left"))
+        return self._checked(salted_join(stage(self.decisions), docs, [self.key]))
+
+    def within_ranges(self, route: Route, place: str, ranges: int) -> DataFrame:
+        """Both sides are partitioned by their range, which is among the join's keys, so the join moves no row."""
+        routed = route(self.docs, self.decisions, place).repartitionById(ranges, place)
+        shared = [name for name in self.decisions.columns if name in routed.columns]
+        decisions = self.decisions.repartitionById(ranges, place)
+        return self._checked(decisions.join(self._folded(routed, shared).hint("merge"), shared, "left"))
+
+    def _folded(self, docs: DataFrame, keys: list[str]) -> DataFrame:
+        return docs.dropDuplicates(keys) if self.most_rows_of_an_id > 1 else docs
+
+    def _checked(self, joined: DataFrame) -> DataFrame:
+        failure = F.raise_error("The plan names a document that has changed or is gone.")
+        names = [name for name in self.docs.columns + self.decisions.columns if name not in (self.key, self.found)]
+        return joined.filter(F.coalesce(self.found, failure)).select(*map(column, names))
 
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ order, epoch after epoch, and each takes the position at which the demand reache
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,14 @@ from loadbay.llm.documents import (
 from loadbay.operators.joins import lookup_join
 from loadbay.operators.nested import let
 from loadbay.operators.ordered import along, batch_ordinal, running_sum
-from loadbay.staging import stage, stage_measured
+from loadbay.session import shuffle_width
+from loadbay.staging import stage, stage_measured, unique_name
 
 CORPUS_WEIGHTS = (1.0, 2.0, 3.0)
 
+# A document is compared with about so many stretches of its source's queue to find its range.
+_STRETCHES_PER_CELL = 16
+
 # Spark numbers a file by its task and within that task. Both numbers can outgrow their padding.
 _FILE_NUMBERS = r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$"
 
@@ -53,7 +58,7 @@ def plan_mix(
             row_key(docs).alias(ROW_KEY),
             F.struct("source").alias("origin"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
-            F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+            _draw("doc_id", seed).alias("draw"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
@@ -65,8 +70,15 @@ def plan_mix(
     middles = [epoch * F.col("source_size") + F.col("so_far") - F.col("size") / 2 for epoch in range(most_epochs)]
     demanded = F.filter(F.array(*middles), lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(demanded, lambda middle: _moment_of(middle / F.col("target") * F.col("integral")))
-    described = [f"{ROW_KEY}.doc_id", "origin.source", "size", "source_size", "target", positions.alias("positions")]
-    return lookup_join(queued, sources, ["origin"], stored=True).select(*described, planned_key(docs))
+    described = [f"{ROW_KEY}.doc_id", "origin.source", "size", "source_size", "target"]
+    return lookup_join(queued, sources, ["origin"], stored=True).select(
+        *described, positions.alias("positions", metadata={"seed": seed}), planned_key(docs)
+    )
+
+
+def _draw(doc_id: str, seed: int) -> Column:
+    """What orders the queue of a source."""
+    return F.xxhash64(doc_id, F.lit(seed))
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -121,8 +133,32 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Ties go by id. The two columns replace their namesakes, and all others are passed on. The job fails if a planned
     document, or one of its columns, is missing.
     """
-    takes = plan.select(ROW_KEY, F.posexplode("positions").alias("epoch", "position"))
-    return rejoin_in_order(docs, takes, ["position"])
+    takes, seed = F.posexplode("positions").alias("epoch", "position"), plan.schema["positions"].metadata.get("seed")
+    if seed is None or "source" not in plan.columns:
+        return rejoin_in_order(docs, plan.select(ROW_KEY, takes), ["position"])
+    queued = unique_name("queued")
+    decisions = plan.select(ROW_KEY, F.struct("source", f"{ROW_KEY}.doc_id").alias(queued), takes)
+    return rejoin_in_order(docs, decisions, ["position"], partial(_to_ranges, queued=queued, seed=seed)).drop(queued)
+
+
+def _to_ranges(docs: DataFrame, takes: DataFrame, place: str, queued: str, seed: int) -> DataFrame:
+    """Each document with every `epoch` that takes it and the range of that take, found without looking up its row.
+
+    Within a source and an epoch, positions rise with the draw, so a range holds one stretch of draws. The table of
+    stretches grows with sources times ranges and not with the documents. While it can be broadcast, no text moves here.
+    """
+    cell, first, last = map(unique_name, ("cell", "first", "last"))
+    cell_bits = max(1, (shuffle_width(docs.sparkSession) // _STRETCHES_PER_CELL).bit_length())
+    planned, own = _draw(f"{queued}.doc_id", seed), _draw("doc_id", seed)
+
+    def cell_of(source: str, draw: Column) -> Column:
+        return F.xxhash64(F.xxhash64(source), F.shiftright(draw, 64 - cell_bits))
+
+    stretches = takes.groupBy(cell_of(f"{queued}.source", planned).alias(cell), "epoch", place).agg(
+        F.min(planned).alias(first), F.max(planned).alias(last)
+    )
+    nearby = lookup_join(docs.withColumn(cell, cell_of("source", own)), stretches, [cell], "inner")
+    return nearby.filter(own.between(F.col(first), F.col(last))).drop(cell, first, last)
 
 
 def in_stored_order(docs: DataFrame) -> DataFrame:

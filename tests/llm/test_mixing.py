@@ -6,7 +6,7 @@ import pytest
 
 from loadbay.llm.mixing import curriculum_mix, mix_sources, plan_mix, ramped_schedules
 from tests.llm.corpus import ODD_ROWS, documents, stored, words_of
-from tests.support import assert_rows, data_folder, plan_of, rows
+from tests.support import assert_rows, data_folder, plan_of, rows, settings
 
 SCHEDULES = "source string, weights array<double>"
 
@@ -76,6 +76,25 @@ def test_texts_are_shuffled_once_to_meet_the_plan_and_once_to_be_sorted(odd_docs
     assert len(re.findall(r"^\(\d+\) Exchange\nInput .*\b(text|valueSet)#", plan, re.MULTILINE)) == 2
 
 
+@pytest.mark.parametrize(("ranges", "copies"), [(1, 1), (40, 1), (8, 5), (8, 60)])
+def test_routed_texts_arrive_in_the_planned_order_after_one_shuffle(spark, ranges, copies):
+    sources = ["large"] * 7 + ["small", "tiny", None]
+    records = [(doc_id, "word " * (1 + doc_id % 7), "en", sources[doc_id % 10], 0) for doc_id in range(400)]
+    records += [(None, f"form {copy % 2}", "en", "tiny", 0) for copy in range(copies)]
+    docs = documents(spark, records)
+    plan = plan_mix(docs, ramped_schedules(docs), seed=11)
+    takes = rows(plan.selectExpr("doc_id", "source", "posexplode(positions)"))
+    takes.sort(key=lambda take: (take[3], take[0] is None, take[0] or 0))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(ranges)}):
+        mixed = mix_sources(docs, plan)
+        text_shuffles = re.findall(r"^\(\d+\) Exchange\nInput .*\b(text|valueSet)#", plan_of(mixed), re.MULTILINE)
+        found = rows(mixed)
+    assert mixed.columns == [*docs.columns, "epoch", "position"]
+    assert [(row[0], row[3], *row[5:]) for row in found] == takes
+    assert {row[:5] for row in found} <= set(records)
+    assert len(text_shuffles) == (2 if copies == 60 else 1)
+
+
 def test_odd_rows_meet_their_targets_and_an_empty_table_stays_empty(odd_docs, no_docs):
     plan = plan_mix(odd_docs, ramped_schedules(odd_docs))
     described = plan.selectExpr("doc_id", "source", "size", "source_size", "target", "size * size(positions) AS taken")

@@ -41,3 +41,6 @@ def test_a_plan_takes_added_columns_and_refuses_documents_that_it_was_not_made_f
     with pytest.raises(Exception, match="changed or is gone"):
         write_shards(docs.replace("text 7", "edited"), placement, str(tmp_path / "shards"))
     assert not (tmp_path / "shards" / "_SUCCESS").exists()
+    for altered in (docs.replace("text 7", "edited"), docs.filter("doc_id <> 7"), docs.filter("doc_id < 0")):
+        with pytest.raises(Exception, match="changed or is gone"):
+            mix_sources(altered, plan).collect()
