@@ -132,7 +132,7 @@ class LookupLoad:
         judged = answers.withColumns(
             {"reason": reason, "failed": reason.isNotNull().cast("int"), "load_run": F.lit(run.id).cast("bigint")}
         )
-        return self.landing.append(stamp_load(judged.drop("answer"), run.now, **stamps), run.id)
+        return self.landing.append(stamp_load(judged.drop("answer"), run.now, **stamps), run.id, last_run=run.id)
 
     def set_failures_aside(self) -> int:
         """Move failed requests from the landing table to the reject table, from where they can be asked again."""
@@ -144,13 +144,31 @@ class LookupLoad:
         return moved
 
     def append_landed(self) -> int:
-        """Turn every landed batch that the target lacks into its rows; return their number."""
-        self.set_failures_aside()
+        """Turn every landed batch that the target lacks into its rows; return their number. Failures go aside."""
+        appending = partial(self._append_in_order, self._pending_batches())
+        return concurrently(self.warehouse.spark, [appending, self.set_failures_aside])[0]
+
+    def _pending_batches(self) -> list[str]:
+        """The batches with usable answers that the target lacks, the recent ones last and in the order of landing.
+
+        The target notes the batch that it took last. All batches are listed only if that is not a recent one.
+        """
+        if not self.landing.exists:
+            return []
+        landed = self.landing.statistics()
+        later = landed.batches_after(self.target.statistics().note.get("landed_batch"))
+        if later is not None:
+            return [batch for batch in later if self.landing.partitions(**{BATCH: batch, "failed": 0})]
+        turns = {batch.name: turn for turn, batch in enumerate(landed.recent)}
+        usable = {partition[BATCH] for partition in self.landing.partitions(failed=0)}
+        return sorted(usable - self.target.batches(), key=lambda batch: (turns.get(batch, -1), batch))
+
+    def _append_in_order(self, batches: Sequence[str]) -> int:
         appended = 0
-        for batch in sorted(self.landing.batches() - self.target.batches()):
-            answers = self.lookup.parsed(self.landing.read_batch(batch))
+        for batch in batches:
+            answers = self.lookup.parsed(self.landing.read_batch(batch).filter("failed = 0"))
             rows = self.lookup.rows(answers.drop("status", "body", "fetched_at", "reason", "failed"))
-            appended += self.target.tracking(*{_SYNC_MARK} & set(rows.columns)).append(rows, batch)
+            appended += self.target.tracking(*{_SYNC_MARK} & set(rows.columns)).append(rows, batch, landed_batch=batch)
         return appended
 
     def open_failures(self) -> DataFrame:

@@ -18,7 +18,7 @@ from loadbay.sinks.tables import BATCH, SchemaMismatch
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import read_table, read_tables
 from loadbay.sources.lookups import RecordedService
-from tests.support import assert_rows, data_folder, rows, side_by_side, stopping_before, write_tables
+from tests.support import after_each_stop, assert_rows, data_folder, rows, side_by_side, stopping_before, write_tables
 
 FIRST, SECOND = TWO_RUNS
 RERUN = Run(3, REPORT_TIME)
@@ -182,6 +182,20 @@ def test_side_conversations_are_not_appended_twice(warehouse, inputs):
         assert_rows(lookups.load_side_conversations(warehouse, feed, service, run).select("ticket_id"), [(1,), (12,)])
 
 
+def test_a_backlog_of_answers_survives_stops_and_later_loads_list_no_old_batch(warehouse, inputs, frame, monkeypatch):
+    load = lookups.LookupLoad(warehouse, lookups.SIDE_CONVERSATIONS, inputs[2])
+    answered, unanswered = (frame([(ticket,)], "ticket_id bigint") for ticket in (1, -1))
+    for run_id, tickets in {9: answered, 10: answered.union(unanswered), 11: unanswered}.items():
+        load.fetch(tickets, Run(run_id, FIRST.now))
+    for _ in after_each_stop(load.append_landed):
+        assert load.target.batches() in (set(), {"9"}, {"9", "10"})
+
+    monkeypatch.delattr(type(load.target), "batches")
+    assert [load.load(answered, Run(run_id, FIRST.now)) for run_id in (12, 12, 5)] == [1, 0, 1]
+    assert_rows(load.read().select("load_run"), [(9,), (10,), (12,), (5,)])
+    assert_rows(load.rejects.read().select("run_id"), [(10,), (11,)])
+
+
 def test_a_lookup_without_any_usable_answer_has_an_empty_table(warehouse, inputs):
     feed, _, service = inputs
     load = lookups.LookupLoad(warehouse, lookups.SLAS, service)
