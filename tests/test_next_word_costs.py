@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import frequent_first_join
+from loadbay.plans.text.answers import answer_prompts
 from loadbay.plans.text.counting import BLOCK_PAIRS, count_followers
 from loadbay.plans.text.kneser_ney import NextWordModel, train_next_word_model
+from loadbay.plans.text.word_pairs import draw_followers
 from loadbay.session import HOT_KEY_ROWS
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import literal_rows
@@ -49,3 +51,20 @@ def test_broadcasting_only_the_frequent_keys_equals_a_plain_join(spark, as_if_la
     dimension = spark.range(40).selectExpr("id AS key", "1000 div (id * id + 1) AS uses")
     for how in ("left", "inner"):
         assert_rows(frequent_first_join(facts, dimension, "key", "uses", how), rows(facts.join(dimension, "key", how)))
+
+
+def test_several_temperatures_share_one_copy_of_the_followers(spark, frame, trained):
+    model, _ = trained
+    followers = model.rows.filter(F.col("context").isin("", "w0", "w1 w0")).count()
+    with measured_work(spark) as work:
+        answers = rows(answer_prompts(model, frame([("w1 w0",)], "text string"), [0.5, 1.0]).select("temperature"))
+    assert sorted(answers) == [(0.5,), (1.0,)] and work.rows_written < 1.5 * followers
+
+
+def test_drawing_by_runs_gives_the_words_of_a_direct_draw(spark):
+    asked = spark.range(500).selectExpr("id", "if(id = 0, 'unseen', 'go') AS context_word")
+    followers = spark.range(1, 101).selectExpr(
+        "'go' AS context_word", "string(1000 + id) AS next_word", "id / 5050 AS tempered", "id div 7 AS run"
+    )
+    direct = rows(draw_followers(asked, "id", F.xxhash64("id"), followers.drop("run")))
+    assert_rows(draw_followers(asked, "id", F.xxhash64("id"), followers, "run"), direct)
