@@ -36,6 +36,7 @@ from loadbay.plans.helpdesk.ticket_rows import (
 from loadbay.plans.helpdesk.ticket_views import CUSTOMER_VIEWS, DIRECTORY, TRACKED
 from loadbay.plans.helpdesk.version_loads import follow_log
 from loadbay.plans.replay import TWO_RUNS, replay
+from loadbay.session import compilable_code
 from loadbay.sinks.corrections import CorrectableLog
 from loadbay.sinks.keyed import KeyedTable
 from loadbay.sinks.run_log import LoggedJob, Run, RunLog
@@ -71,7 +72,7 @@ def load_tickets(
     completing any batch whose own run stopped before it got through them. Without a `service`, no metrics or side
     conversations are fetched.
     """
-    with RunLog(warehouse).job("load_tickets", run) as job:
+    with compilable_code(warehouse.spark), RunLog(warehouse).job("load_tickets", run) as job:
         job.rows = append_tickets(warehouse, feed, field_table, service, job, run)
         refresh_ticket_tables(warehouse, service, job, run, views)
 

@@ -13,7 +13,7 @@ from loadbay.plans.helpdesk.ticket_load import append_tickets, refresh_ticket_ta
 from loadbay.plans.helpdesk.ticket_views import CUSTOMER_VIEWS
 from loadbay.plans.helpdesk.version_loads import VersionLoad, flat_organizations, flat_users
 from loadbay.plans.replay import TWO_RUNS, landed_before
-from loadbay.session import concurrently
+from loadbay.session import compilable_code, concurrently
 from loadbay.sinks.run_log import Run, RunLog
 from loadbay.sinks.views import View
 from loadbay.sinks.warehouse import Warehouse
@@ -54,7 +54,7 @@ def load_helpdesk(
         VersionLoad("users", feeds.users, warehouse.log("users"), flat_users),
         VersionLoad("organizations", feeds.organizations, warehouse.log("organizations"), flat_organizations),
     ]
-    with RunLog(warehouse).job("load_helpdesk", run) as job:
+    with compilable_code(warehouse.spark), RunLog(warehouse).job("load_helpdesk", run) as job:
         tickets = partial(append_tickets, warehouse, feeds.tickets, field_table, service, job.part("tickets"), run)
         others = [partial(load.append, job.part(load.name), run) for load in directory]
         job.rows = sum(concurrently(warehouse.spark, [tickets, *others]))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
@@ -24,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM never compiles a larger method, and flattening a wide record generates one.
+_METHOD_LIMIT, _COMPILED_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -56,8 +60,7 @@ def _tune_for_loads(spark: SparkSession) -> None:
     wanted = {
         # The default timestamp encoding has no statistics, so filters on load marks would skip no file.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # The JVM never compiles a larger method, and flattening a wide record generates one.
-        "spark.sql.codegen.hugeMethodLimit": 8000,
+        _METHOD_LIMIT: _COMPILED_BYTES,
         # By default, listing ten thousand dropped files takes ten thousand tasks.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -67,6 +70,18 @@ def _tune_for_loads(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's generated methods small enough to be compiled, unless the session has its own limit."""
+    if is_unset := spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, _COMPILED_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_METHOD_LIMIT)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -69,6 +69,11 @@ class MergeState:
         """Whether the rows as they were after this batch can still be told apart from later ones."""
         return version >= self.oldest_version and version in [self.through, *dict(self.sizes)]
 
+    def has_one_layer(self, after: int, until: int) -> bool:
+        """Whether a span of batches is at most one batch, or the base alone, so that no row in it replaces another."""
+        has_base = self.base_rows is not None and after < self.through
+        return until - max(after, self.through) <= (0 if has_base else 1)
+
     def changed_after(self, version: int) -> bool:
         return version < self.through or any(rows for batch, rows in self.sizes if batch > version)
 
@@ -95,6 +100,13 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def read_now(self) -> DataFrame:
+        """The rows of `read` as the last merge left them. Unlike the view, this ranks no batch that stands alone."""
+        state, rows = self.state(), self.read()
+        if not state.has_one_layer(-1, state.version):
+            return rows
+        return self._stored(state, -1, state.version).filter(self.shown).select(*map(quoted, rows.columns))
+
     def state(self) -> MergeState:
         return MergeState.of(self.changes)
 
@@ -134,13 +146,14 @@ class KeyedTable:
         state = self.state()
         if version is not None and not state.can_show(version):
             raise ValueError(f"{self.name} no longer knows its rows after batch {version}")
-        stored = self._stored(state, -1, state.version if version is None else version)
-        return self._newest(wanted.pick(stored, self.keys[: len(wanted.keys.columns)])).filter(self.shown)
+        until = state.version if version is None else version
+        rows = wanted.pick(self._stored(state, -1, until), self.keys[: len(wanted.keys.columns)])
+        return self._newest(rows, state.has_one_layer(-1, until)).filter(self.shown)
 
     def written_after(self, version: int) -> DataFrame:
         """The newest rows, deletions too, of every key that a later batch wrote; after a compaction, of more keys."""
         state = self.state()
-        return self._newest(self._stored(state, version, state.version))
+        return self._newest(self._stored(state, version, state.version), state.has_one_layer(version, state.version))
 
     def compact(self) -> int:
         """Write all shown rows to a new base; return their number. The view's rows are the same at every step."""
@@ -211,7 +224,9 @@ class KeyedTable:
             return recent
         return union_by_name([recent, self.base.read().withColumn(BATCH, F.lit(state.through))])
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
+    def _newest(self, stored: DataFrame, is_one_layer: bool = False) -> DataFrame:
+        if is_one_layer:
+            return stored.drop(BATCH)
         age = F.rank().over(Window.partitionBy(*map(quoted, self.keys)).orderBy(F.desc(BATCH)))
         return stored.withColumn(BATCH, age).filter(F.col(BATCH) == 1).drop(BATCH)
 

@@ -114,8 +114,8 @@ class MaintainedView:
 
     def rebuilt(self) -> DataFrame:
         """All rows of the view, computed from all rows of its inputs."""
-        rows = self.source.read().filter(self.view.where)
-        tables = [self.inputs[lookup.table].read() for lookup in self.view.lookups]
+        rows = self.source.read_now().filter(self.view.where)
+        tables = [self.inputs[lookup.table].read_now() for lookup in self.view.lookups]
         return self._finished(self._totalled(rows) if self.totals else rows, tables)
 
     def refresh(self, run: Run) -> Counter[str]:

@@ -48,6 +48,17 @@ def test_a_hundred_keys_read_a_small_share_of_a_million_rows_and_the_base_is_nev
     assert re.search(r"SelectedBucketsCount: 1 out of 2", plan_of(table.lookup(KeySet.of(spark.range(1)))))
 
 
+def test_a_batch_or_a_base_that_stands_alone_is_read_without_a_shuffle(spark, warehouse):
+    table = warehouse.keyed("current", ["id"])
+    with settings(spark, {BUCKET_ROWS.setting: 5000}), measured_work(spark) as work:
+        table.upsert(ones(spark.range(10_000)), 0)
+        assert len(rows(table.written_after(-1))) == 10_000
+        table.upsert(ones(spark.range(9000, 11_000)), 1)
+        assert len(rows(table.written_after(0))) == 2000
+    assert work.rows_shuffled == table.base.read().count() == 10_000
+    assert table.written_after(-1).count() == table.read_now().count() == 11_000
+
+
 def test_batches_are_folded_so_that_a_late_merge_costs_what_an_early_one_does(spark, warehouse, frame):
     table, dice, totals, costs = warehouse.keyed("current", ["id"]), Random(0), dict.fromkeys(range(50_000), 1), []
     table.upsert(ones(spark.range(50_000)), 0)
