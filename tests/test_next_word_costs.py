@@ -10,10 +10,12 @@ from loadbay.operators.joins import frequent_first_join
 from loadbay.plans.text.answers import answer_prompts
 from loadbay.plans.text.counting import BLOCK_PAIRS, count_followers
 from loadbay.plans.text.kneser_ney import NextWordModel, train_next_word_model
+from loadbay.plans.text.next_word_model import predict_next_words
 from loadbay.plans.text.word_pairs import draw_followers
 from loadbay.session import HOT_KEY_ROWS
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import literal_rows
+from tests.plain_kneser_ney import PlainModel
 from tests.support import assert_rows, measured_work, rows, settings
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -68,3 +70,24 @@ def test_drawing_by_runs_gives_the_words_of_a_direct_draw(spark):
     )
     direct = rows(draw_followers(asked, "id", F.xxhash64("id"), followers.drop("run")))
     assert_rows(draw_followers(asked, "id", F.xxhash64("id"), followers, "run"), direct)
+
+
+def test_a_prediction_scores_few_of_the_words_seen_after_its_context(spark, frame, trained, as_if_large):
+    model, _ = trained
+    with measured_work(spark) as work:
+        assert len(rows(predict_next_words(model, frame([(0, "w1 w0 w0")], DOCUMENTS)))) == 2
+    assert work.rows_shuffled < 3 * model.vocabulary_size
+
+
+def test_predictions_equal_the_likeliest_of_all_words(frame, warehouse):
+    texts = random_texts(80, 12, 30)
+    held_out, plain = [*texts[60:], "new w1 new new w0"], PlainModel(texts[:60])
+    train_next_word_model(warehouse, frame(list(enumerate(texts[:60])), DOCUMENTS))
+    expected = []
+    for doc_id, words in enumerate(map(str.split, held_out)):
+        for pos in range(1, len(words)):
+            context = plain.context(words, pos)
+            probability, word = max((plain.probability(context, word), word) for word in plain.vocabulary)
+            expected.append((doc_id, pos, words[pos], word, probability))
+    documents = frame(list(enumerate(held_out)), DOCUMENTS)
+    assert_rows(predict_next_words(NextWordModel.load(warehouse), documents), expected)
