@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.strings import words
 from loadbay.plans.text.vocabulary import PADDING_ID, encode_tokens, read_documents, store_vocabulary
 from loadbay.sinks.warehouse import Warehouse
 from loadbay.sources.folders import literal_rows
-from loadbay.staging import stage_measured
+
+# An example repeats all but one id of the one before. A codec finds that in plain ids, but not in bit-packed codes.
+_OVERLAPPING_IDS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def padded_examples(encoded: DataFrame, width: int) -> DataFrame:
@@ -41,10 +44,13 @@ def store_examples(warehouse: Warehouse, documents: DataFrame, context_words: in
     Examples are as wide as the longest document needs, up to `context_words`.
     """
     vocabulary = store_vocabulary(warehouse, documents)
-    encoded, measured = stage_measured(encode_tokens(documents, ["doc_id"], vocabulary), longest=F.max("word_count"))
-    width, label_size = min(context_words, max((measured["longest"] or 0) - 1, 0)), vocabulary.count() + 1
+    lengths = documents.groupBy("doc_id").agg(F.sum(F.size(words(F.col("text")))).alias("word_count"))
+    (longest,) = lengths.agg(F.max("word_count")).first()
+    width, label_size = min(context_words, max((longest or 0) - 1, 0)), vocabulary.count() + 1
+    encoded = encode_tokens(documents, ["doc_id"], vocabulary)
     examples = padded_examples(encoded, width).withColumn("one_hot_label", one_hot(F.col("label"), label_size))
-    warehouse.snapshot("examples").replace(examples)
+    with warehouse.snapshot("examples").replacing(_OVERLAPPING_IDS) as add:
+        add(examples)
     warehouse.snapshot("example_layout").replace(
         literal_rows(warehouse.spark, [(width, label_size)], "width int, label_size int")
     )

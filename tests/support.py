@@ -145,6 +145,7 @@ class Work:
     rows_read: int = 0
     rows_written: int = 0
     rows_shuffled: int = 0
+    bytes_written: int = 0
 
 
 @contextmanager
@@ -166,6 +167,7 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += metrics.inputRecords()
         work.rows_written += metrics.outputRecords()
         work.rows_shuffled += metrics.shuffleWriteRecords()
+        work.bytes_written += metrics.outputBytes()
 
 
 class Stopped(RuntimeError):

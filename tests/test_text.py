@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadbay.plans.text import examples, next_word_model, vocabulary, word_pairs
 from loadbay.sources.folders import read_table
 from tests.plain_kneser_ney import PlainModel
-from tests.support import assert_rows, data_folder, rows
+from tests.support import assert_rows, data_folder, measured_work, rows, settings
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -41,6 +41,20 @@ def test_examples_are_as_wide_as_needed_and_their_labels_read_as_vectors(spark,
     assert all(vector == SparseVector(4, [label], [1.0]) for label, vector in vectors.collect())
 
 
+def test_an_example_takes_a_few_bytes_although_it_has_sixteen_predictors(spark, warehouse):
+    text = "array_join(transform(sequence(1, 1001), pos -> hex(pmod(xxhash64(id, pos), 5000))), ' ') AS text"
+    with measured_work(spark) as work:
+        stored = examples.store_examples(warehouse, spark.range(200).selectExpr("id AS doc_id", text))
+    assert stored.count() == 200_000 and work.bytes_written < 12 * 200_000
+
+
+def test_a_text_that_spans_batches_keeps_its_order(frame, spark, warehouse, any_size):
+    known = vocabulary.store_vocabulary(warehouse, frame([(1, "a b c d e f g h i")], DOCUMENTS))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        encoded = vocabulary.encode_tokens(frame([(None, "i a new h b a")], DOCUMENTS), ["doc_id"], known)
+        assert_rows(encoded, [(None, [9, 1, 8, 2, 1], 6)])
+
+
 def test_a_temperature_sharpens_probabilities(frame):
     pairs = frame([("a", "b", 1), ("a", "c", 4)], "context_word string, next_word string, pair_count bigint")
     assert_rows(word_pairs.with_probabilities(pairs, 0.5), [("a", "b", 1, 0.2, 1 / 17), ("a", "c", 4, 0.8, 16 / 17)])
